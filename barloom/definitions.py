@@ -1,8 +1,8 @@
 """What the jobs return, stated in plain DuckDB SQL.
 
 The ``sql`` folders beside the jobs hold one statement per result, written for clarity and with no regard for
-scale. They share no code with the jobs, and the tests compare the two. A statement reads the input tables
-by name, and other statements that it lists in a ``-- uses:`` line.
+scale. They share no code with the jobs, and the tests compare the two. A statement reads the input tables by
+name and includes another statement as ``{{name}}``. Instants are returned as plain UTC timestamps.
 """
 
 from __future__ import annotations
@@ -18,16 +18,8 @@ def defined_results() -> list[str]:
 
 
 def definition(name: str) -> str:
-    """One self-contained statement, with those it builds on as common table expressions."""
-    *needed, _ = dict.fromkeys(_in_order_of_use(name))
-    tables = [f"{other} AS (\n{_statements()[other]})" for other in needed]
-    return "WITH " + ",\n".join([*tables, f"result AS (\n{_statements()[name]})"]) + "\nSELECT * FROM result"
-
-
-def _in_order_of_use(name: str) -> list[str]:
-    uses = re.search(r"^-- uses: (.*)$", _statements()[name], re.MULTILINE)
-    used = uses.group(1).split(", ") if uses else []
-    return [*(deeper for other in used for deeper in _in_order_of_use(other)), name]
+    """One self-contained statement, with everything it includes filled in."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"\n{definition(included[1])}", _statements()[name])
 
 
 @cache
