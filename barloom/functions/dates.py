@@ -13,13 +13,12 @@ _AFTER_HOURS_FROM = 17 * 60
 
 def is_bar_date(text: str) -> str:
     """Whether the text is a real ``yyyy-MM-dd`` date, alone or with a real ``THH:mm:ss`` and optional ``Z``."""
-    return f"({text} RLIKE r'{_BAR_DATE_FORMAT}' AND try_cast({text} AS TIMESTAMP_NTZ) IS NOT NULL)"
+    return f"({text} RLIKE r'{_BAR_DATE_FORMAT}' AND {_epoch_seconds(text)} IS NOT NULL)"
 
 
 def parse_bar_date(text: str) -> str:
     """The instant that a valid bar date names."""
-    since_epoch = f"try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-    return f"timestamp_seconds(CAST({since_epoch} AS BIGINT))"
+    return f"timestamp_seconds({_epoch_seconds(text)})"
 
 
 def utc_day(instant: str) -> str:
@@ -58,3 +57,10 @@ def trading_session(minute_of_day: str) -> str:
         f"CASE WHEN {minute_of_day} < {_REGULAR_FROM} THEN 'pre_market' "
         f"WHEN {minute_of_day} >= {_AFTER_HOURS_FROM} THEN 'after_hours' ELSE 'regular' END"
     )
+
+
+def _epoch_seconds(text: str) -> str:
+    """A plain date, the usual case, parses several times faster as a date than as a timestamp."""
+    of_date = f"unix_date(try_cast({text} AS DATE)) * {SECONDS_PER_DAY}L"
+    of_time = f"CAST(try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS BIGINT)"
+    return f"IF(octet_length({text}) = 10, {of_date}, {of_time})"

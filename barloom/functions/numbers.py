@@ -15,25 +15,19 @@ def finite(value: str, otherwise: str = "NULL") -> str:
     return f"IF({is_finite(value)}, {value}, {otherwise})"
 
 
-def round_half_up(value: str, otherwise: str = "NULL") -> str:
-    """``floor(x * 10000 + 0.5) / 10000`` in double arithmetic, or ``otherwise`` where that is not finite.
+def round_half_up(value: str) -> str:
+    """``floor(x * 10000 + 0.5) / 10000`` in double arithmetic, null where that is not finite.
 
     This is the rounding of prices and returns, which later steps build on, so it is defined to the last bit.
     Spark's ``floor`` returns a 64-bit integer; doubles beyond that range are whole numbers already.
     """
     scaled = f"(({value}) * 1e4 + 0.5D)"
-    return (
-        f"CASE WHEN abs({scaled}) < 9e18 THEN floor({scaled}) / 1e4 "
-        f"WHEN {is_finite(scaled)} THEN {scaled} / 1e4 ELSE {otherwise} END"
-    )
+    return _where_finite(scaled, f"IF(abs({scaled}) < 9e18, floor({scaled}), {scaled}) / 1e4")
 
 
 def round_result(value: str) -> str:
-    """A reported value at four decimals, null where it is not finite. Adding zero turns -0.0 into 0.0."""
-    return (
-        f"CASE WHEN abs({value}) < 1e15 THEN rint(({value}) * 1e4) / 1e4 + 0D "
-        f"WHEN {is_finite(value)} THEN {value} END"
-    )
+    """A reported value at four decimals, null where it is not finite."""
+    return _where_finite(f"({value})", f"IF(abs({value}) < 1e15, rint(({value}) * 1e4) / 1e4, {value})")
 
 
 def ten_thousandths(value: str) -> str:
@@ -60,3 +54,12 @@ def correlation(first: str, second: str) -> str:
     """Aggregate: Pearson correlation, null where either side is constant (``corr`` would fail the job)."""
     ratio = f"try_divide(covar_pop({first}, {second}), stddev_pop({first}) * stddev_pop({second}))"
     return f"IF({varies(first)} AND {varies(second)}, {ratio}, NULL)"
+
+
+def _where_finite(value: str, result: str) -> str:
+    """``x - x`` is NaN unless x is finite, and adding its zero turns -0.0 into 0.0.
+
+    Unlike a ``CASE``, this form lets Spark compute x once. With some thirty rounded columns in a row, that
+    keeps the generated method below the size at which the JVM stops compiling it.
+    """
+    return f"nanvl({result} + ({value} - {value}), NULL)"

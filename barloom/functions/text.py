@@ -8,6 +8,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A valid ticker. Nearly all arrive in this form already, so it is tried before anything is converted.
+_TICKER = r"r'^[A-Z]{1,5}\z'"
+
 # The label that the vendor uses for a sector or industry it does not know.
 UNKNOWN_LABEL = "Unknown"
 
@@ -19,12 +22,12 @@ def strip(text: str) -> str:
 
 def standard_ticker(text: str) -> str:
     """A ticker as it is stored: stripped and in upper case."""
-    return f"upper({strip(text)})"
+    return f"IF({text} RLIKE {_TICKER}, {text}, upper({strip(text)}))"
 
 
 def is_ticker(text: str) -> str:
     """Whether the standard form of the text is one to five letters A-Z."""
-    return rf"({standard_ticker(text)} RLIKE r'^[A-Z]{{1,5}}\z')"
+    return f"({text} RLIKE {_TICKER} OR upper({strip(text)}) RLIKE {_TICKER})"
 
 
 def list_items(text: str) -> str:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, aliased, formulas
-from barloom.operators.indicators import BAR_ORDER
+from barloom.operators.feed import BAR_IDENTITY, Feed
 from barloom.scaling.joins import lookup
 from barloom.scaling.scratch import checkpoint
-from barloom.scaling.series import Series, per_series
+from barloom.scaling.series import Series
 from barloom.sources.schemas import PRICES
 
 MIN_BARS = 20
@@ -26,7 +26,7 @@ _SIGNALS = {
 _NORMAL_SPREAD = 2.5631
 
 
-def anomaly_scores(bars: DataFrame, alert_from: float) -> DataFrame:
+def anomaly_scores(feed: Feed, alert_from: float) -> DataFrame:
     """Score each bar by the largest robust z-score of its signals, and name that signal as the ``cause``.
 
     A ticker's normal behaviour is the median and the 10-90% spread of each signal, which the anomalies
@@ -35,9 +35,9 @@ def anomaly_scores(bars: DataFrame, alert_from: float) -> DataFrame:
 
     def signals(series: Series) -> DataFrame:
         linked = series.rolling(1, {"previous_close": f"lag(close_price) OVER {series.window()}"})
-        return linked.rows.selectExpr("record_id", "ticker", "bar_time", *aliased(**{name: f for name, (f, _) in _SIGNALS.items()}))
+        return linked.rows.selectExpr(*BAR_IDENTITY, *aliased(**{name: f for name, (f, _) in _SIGNALS.items()}))
 
-    measured = checkpoint(per_series(bars.selectExpr("ticker", *BAR_ORDER, *PRICES, "volume"), ["ticker"], BAR_ORDER, signals))
+    measured = checkpoint(feed.per_ticker([*PRICES, "volume"], signals))
     deciles = {f"usual_{name}": f"percentile_approx({name}, array(0.1, 0.5, 0.9), 2000)" for name in _SIGNALS}
     normal = measured.groupBy("ticker").agg(*aggregates(bars="count(*)", **deciles)).where(f"bars >= {MIN_BARS}")
     deviations = {
@@ -47,7 +47,7 @@ def anomaly_scores(bars: DataFrame, alert_from: float) -> DataFrame:
     causes = " ".join(f"WHEN abs({name}_z) THEN '{name}'" for name in _SIGNALS)
     return (
         lookup(measured, checkpoint(normal), ["ticker"])
-        .selectExpr("record_id", "ticker", "bar_time", *aliased(**deviations))
+        .selectExpr(*BAR_IDENTITY, *aliased(**deviations))
         .withColumns(formulas(anomaly_score=f"greatest({', '.join(f'abs({z})' for z in deviations)})"))
         .withColumns(formulas(cause=f"CASE anomaly_score {causes} END", is_alert=f"(anomaly_score >= {float(alert_from)}D) IS TRUE"))
     )

@@ -21,8 +21,12 @@ BASIC_COLUMNS = [
 MID_CAP_FROM = 2_000_000_000
 LARGE_CAP_FROM = 10_000_000_000
 
-DAILY_RETURN = round_half_up(percent_change("close_price", "open_price"), otherwise="0D")
+DAILY_RETURN = f"coalesce({round_half_up(percent_change('close_price', 'open_price'))}, 0D)"
 TYPICAL_PRICE = round_half_up("(high_price + low_price + close_price) / 3")
+MARKET_CAP_CATEGORY = (
+    f"CASE WHEN market_cap >= {LARGE_CAP_FROM} THEN 'Large' WHEN market_cap >= {MID_CAP_FROM} THEN 'Mid' "
+    "WHEN market_cap <> 0 THEN 'Small' END"
+)
 RETURN_SIGN = "IF(daily_return >= 0, 'positive', 'negative')"
 
 
@@ -40,9 +44,6 @@ def with_bar_metrics(bars: DataFrame) -> DataFrame:
             typical_price=TYPICAL_PRICE,
             relative_volume=f"IF(average_volume > 0, {relative_volume}, 1D)",
             pe_growth=round_half_up("nullif(trailing_pe, 0D) - nullif(forward_pe, 0D)"),
-            market_cap_category=(
-                f"CASE WHEN market_cap >= {LARGE_CAP_FROM} THEN 'Large' "
-                f"WHEN market_cap >= {MID_CAP_FROM} THEN 'Mid' WHEN market_cap <> 0 THEN 'Small' END"
-            ),
+            market_cap_category=MARKET_CAP_CATEGORY,
         )
     ).withColumns(formulas(volume_weighted_price=round_half_up("nullif(typical_price, 0D) * volume")))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from barloom.functions import aggregates, aliased, formulas
 from barloom.functions.dates import second_of_day, trading_session, utc_day
 from barloom.operators.bar_metrics import TYPICAL_PRICE, with_daily_return
+from barloom.scaling.hot_keys import HotKeys
+from barloom.sources.schemas import PRICES
 
 BY_DAY = "PARTITION BY ticker ORDER BY trade_day"
 
@@ -21,21 +23,20 @@ def corrected_bars(bars: DataFrame) -> DataFrame:
     return bars.groupBy("ticker", "bar_time").agg(*aggregates(**latest))
 
 
-def daily_candles(bars: DataFrame) -> DataFrame:
-    """One candle per ticker and UTC day, from the corrected bars; company fields come from the day's last."""
-    return with_daily_return(
-        corrected_bars(bars)
-        .withColumns(formulas(trade_day=utc_day("bar_time")))
-        .groupBy("ticker", "trade_day")
-        .agg(
-            *aggregates(
-                **_merged_candle("bar_time"),
-                bars="count(*)",
-                sector="max_by(sector, bar_time)",
-                market_cap="max_by(market_cap, bar_time)",
-            )
-        )
-    )
+def daily_candles(bars: DataFrame, hot_tickers: HotKeys) -> DataFrame:
+    """One candle per ticker and UTC day, from the corrected bars; company fields come from the day's last.
+
+    Most tickers have about one bar per candle, so aggregating before a shuffle would gain nothing. They are
+    shuffled once, by ticker, which also serves whatever is computed per ticker next. Hot tickers are first
+    reduced to one bar per day by aggregations that spread over the cluster.
+    """
+    bars = bars.selectExpr("record_id", "ticker", "bar_time", *PRICES, "volume", "1L AS bars", "sector", "market_cap")
+    if hot_tickers:
+        ordinary, oversized = hot_tickers.separate(bars)
+        bars = ordinary.unionByName(_merged_by_day(corrected_bars(oversized)).drop("trade_day"))
+    corrected_later = "lead(bar_time) OVER (PARTITION BY ticker ORDER BY bar_time, record_id) <=> bar_time"
+    counted = bars.withColumns(formulas(superseded=corrected_later)).where("NOT superseded")
+    return with_daily_return(_merged_by_day(counted).drop("record_id", "bar_time"))
 
 
 def resample(candles: DataFrame) -> DataFrame:
@@ -70,6 +71,15 @@ def session_activity(bars: DataFrame) -> DataFrame:
     )
 
 
+def _merged_by_day(bars: DataFrame) -> DataFrame:
+    of_last_bar = {name: f"max_by({name}, bar_time)" for name in ("record_id", "bar_time", "sector", "market_cap")}
+    return (
+        bars.withColumns(formulas(trade_day=utc_day("bar_time")))
+        .groupBy("ticker", "trade_day")
+        .agg(*aggregates(**_merged_candle("bar_time"), bars="sum(bars)", **of_last_bar))
+    )
+
+
 def _merged_candle(time: str) -> dict[str, str]:
     return {
         "open_price": f"min_by(open_price, {time})",

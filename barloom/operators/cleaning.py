@@ -27,7 +27,7 @@ _FIRST_BROKEN_RULE = (
     "CASE " + " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in RULES.items()) + " END"
 )
 
-_ROUNDED_PRICES = {price: round_half_up(price, otherwise=price) for price in PRICES}
+_ROUNDED_PRICES = {price: f"coalesce({round_half_up(price)}, {price})" for price in PRICES}
 
 _STANDARD_FORM = {
     "ticker": standard_ticker("ticker"),

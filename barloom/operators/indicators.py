@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 from barloom.config import DEFAULT_CONFIG, TransformConfig
 from barloom.functions.numbers import percent_change, round_result
-from barloom.scaling.series import LENGTH, POSITION, Series, per_series
+from barloom.operators.feed import Feed
+from barloom.scaling.concurrency import run_together
+from barloom.scaling.series import LENGTH, POSITION, Series
 
 INDICATOR_COLUMNS = [
     "ma_7",
@@ -21,20 +25,19 @@ INDICATOR_COLUMNS = [
     "rsi_14",
 ]
 
-# The order of a ticker's bars. A repeated delivery is a bar of its own, after the one it repeats.
-BAR_ORDER = ["bar_time", "record_id"]
+# What the indicators are computed from.
+INDICATOR_INPUTS = ["close_price", "volume", "daily_return"]
 
 # RSI levels from which a ticker counts as overbought and oversold.
 OVERBOUGHT = 70
 OVERSOLD = 30
 
 
-def with_indicators(series: Series, config: TransformConfig = DEFAULT_CONFIG, alone: str | None = None) -> Series:
+def with_indicators(series: Series, batch_bars: str | int = LENGTH, config: TransformConfig = DEFAULT_CONFIG) -> Series:
     """Add the ``INDICATOR_COLUMNS`` and their chart forms ``volatility_pct``, ``volume_direction`` and ``zone``.
 
-    The rows need ``close_price``, ``volume`` and ``daily_return``. A series gets indicators if it fills the
-    short window, and its batch holds more bars than that. So a series that is ``alone`` in its batch needs
-    one bar more; pass that condition where the batch is not the whole input.
+    A series gets indicators if it fills the short window, and its batch holds more bars than that.
+    ``batch_bars`` is the batch's size, as a number or a formula; by default each series is a batch of its own.
     """
     short, long, slow, rsi = config.short_period, config.long_period, config.volatility_window, config.rsi_period
 
@@ -66,10 +69,9 @@ def with_indicators(series: Series, config: TransformConfig = DEFAULT_CONFIG, al
         "volume_trend": percent_change("volume", "_volume_mean"),
         "rsi_14": "100 * try_divide(_gains, _gains + _losses)",
     }
-    long_enough = f"{LENGTH} >= {short} + int({alone or series.alone})"
-    return rolled.derive(
-        **{name: f"IF({long_enough}, {round_result(value)}, NULL)" for name, value in unrounded.items()}
-    ).derive(
+    long_enough = f"{LENGTH} >= {short} AND {batch_bars} > {short}"
+    gated = rolled.derive(**{name: f"IF({long_enough}, {value}, NULL)" for name, value in unrounded.items()})
+    return gated.derive(**{name: round_result(name) for name in INDICATOR_COLUMNS}).derive(
         volatility_pct="volatility_7 * 100",
         volume_direction="IF(close_price < _previous, 'down', 'up')",
         zone=(
@@ -79,16 +81,18 @@ def with_indicators(series: Series, config: TransformConfig = DEFAULT_CONFIG, al
     )
 
 
-def series_inputs(bars: DataFrame) -> DataFrame:
-    """Only what the ordered computations read, so that nothing else is sorted or checkpointed."""
-    return bars.selectExpr("record_id", "ticker", "bar_time", "close_price", "volume", "daily_return")
-
+def over_indicators(
+    feed: Feed,
+    compute: Callable[[Series], DataFrame],
+    columns: Sequence[str] = (),
+    config: TransformConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Apply ``compute`` to each ticker's bars with their indicators and the given further columns.
 
-def indicators_per_bar(bars: DataFrame, columns: list[str], config: TransformConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each bar's identity with the chosen indicator columns; the windows of the others are never computed."""
-    return per_series(
-        series_inputs(bars),
-        ["ticker"],
-        BAR_ORDER,
-        lambda series: with_indicators(series, config).rows.selectExpr("record_id", "ticker", "bar_time", *columns),
+    The windows of indicators that ``compute`` does not use are never evaluated.
+    """
+    batch_bars, _ = run_together(
+        feed.records.sparkSession, lambda: feed.count_up_to(config.short_period + 1), lambda: feed.hot_tickers
     )
+    needed = list(dict.fromkeys([*INDICATOR_INPUTS, *columns]))
+    return feed.per_ticker(needed, lambda series: compute(with_indicators(series, batch_bars, config)))

@@ -8,15 +8,17 @@ from barloom.functions import aggregates, aliased, formulas
 from barloom.functions.dates import utc_month
 from barloom.functions.numbers import correlation, is_finite, ten_thousandths, varies
 from barloom.functions.text import is_named
-from barloom.operators.bar_metrics import with_bar_metrics
+from barloom.operators.bar_metrics import MARKET_CAP_CATEGORY
 from barloom.operators.extraction import latest_profiles
-from barloom.operators.indicators import BAR_ORDER, with_indicators
-from barloom.operators.peer_groups import with_peer_comparison
+from barloom.operators.feed import Feed
+from barloom.operators.indicators import over_indicators
+from barloom.operators.peer_groups import PeerMeans
 from barloom.operators.risk import with_risk
+from barloom.scaling.concurrency import run_together
 from barloom.scaling.joins import lookup
 from barloom.scaling.numbering import first_per_key, top_per_key
 from barloom.scaling.scratch import checkpoint
-from barloom.scaling.series import LENGTH, POSITION, PRODUCT, Series, per_series
+from barloom.scaling.series import IS_LAST, PRODUCT, Series
 
 INDEX_BASE = 100
 MIN_BETA_DAYS = 30
@@ -110,20 +112,17 @@ def return_quantiles(bars: DataFrame) -> DataFrame:
     )
 
 
-def screen(bars: DataFrame, limit: int) -> DataFrame:
+def screen(feed: Feed, limit: int) -> DataFrame:
     """The tickers with the best Sharpe ratio per sector and size class, as of each one's last bar."""
-    needed = with_bar_metrics(bars).selectExpr(
-        "ticker", *BAR_ORDER, "close_price", "volume", "daily_return", "sector", "industry", "trailing_pe", "market_cap_category"
-    )
-    last_bars = per_series(
-        needed,
-        ["ticker"],
-        BAR_ORDER,
-        lambda series: with_risk(with_indicators(series)).rows.where(f"{POSITION} = {LENGTH}"),
+    company = ["sector", "industry", "trailing_pe", f"{MARKET_CAP_CATEGORY} AS market_cap_category"]
+    last_bars, peers = run_together(
+        feed.records.sparkSession,
+        lambda: over_indicators(feed, lambda series: with_risk(series).rows.where(IS_LAST), company),
+        lambda: PeerMeans(feed.bars),
     )
     eligible = last_bars.where(f"{is_named('sector')} AND market_cap_category IS NOT NULL AND sharpe_ratio IS NOT NULL")
     ranked = top_per_key(eligible, ["sector", "market_cap_category"], "sharpe_ratio DESC, ticker", limit, "place")
-    return with_peer_comparison(ranked, needed).selectExpr(
+    return peers.compare(ranked).selectExpr(
         "sector",
         "market_cap_category",
         "place",

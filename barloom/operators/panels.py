@@ -12,6 +12,8 @@ from barloom.operators.bar_metrics import RETURN_SIGN, with_daily_return
 from barloom.operators.cleaning import clean_quotes
 from barloom.operators.indicators import with_indicators
 from barloom.operators.periods import distinct_quotes, in_latest_periods
+from barloom.scaling.concurrency import run_together
+from barloom.scaling.hot_keys import find_hot_keys
 from barloom.scaling.joins import lookup
 from barloom.scaling.numbering import first_per_key
 from barloom.scaling.scratch import checkpoint
@@ -47,7 +49,7 @@ _TREND_SUMS = {
     "_latest": "max(bar_time)",
     "_lowest": "min(close_price)",
     "_highest": "max(close_price)",
-    "_mean_time": f"avg({_SECONDS})",
+    "_time_sum": f"sum({_SECONDS})",
     "_mean_close": "avg(close_price)",
     "_time_variance": f"var_pop({_SECONDS})",
     "_covariance": f"covar_pop({_SECONDS}, close_price)",
@@ -57,7 +59,7 @@ _SLOPE = (
     "ELSE try_divide(_covariance, _time_variance) END"
 )
 _TREND = {
-    "trend_close": f"_mean_close + {_SLOPE} * ({_SECONDS} - _mean_time)",
+    "trend_close": f"_mean_close + {_SLOPE} * (({_SECONDS} * _points - _time_sum) / _points)",
     "slope_per_day": f"{_SLOPE} * {SECONDS_PER_DAY}",
 }
 
@@ -71,10 +73,11 @@ def chart_series(history: DataFrame) -> DataFrame:
     """The ``CHART_COLUMNS`` of every symbol and period. Each period is a batch of its own."""
 
     def charts(series: Series) -> DataFrame:
-        measured = with_indicators(series, alone="true").with_totals(**_TREND_SUMS)
+        measured = with_indicators(series).with_totals(**_TREND_SUMS)
         return measured.derive(return_sign=RETURN_SIGN, **_TREND).rows.selectExpr(*CHART_COLUMNS)
 
-    return per_series(period_bars(history), ["symbol", "period_code"], ["trade_date", "quote_id"], charts)
+    bars, hot = run_together(history.sparkSession, lambda: period_bars(history), lambda: find_hot_keys(history, ["symbol"]))
+    return per_series(bars, ["symbol", "period_code"], ["trade_date", "quote_id"], charts, hot)
 
 
 def with_trend(bars: DataFrame) -> DataFrame:

@@ -24,21 +24,26 @@ PEER_COLUMNS = [
 _MEANS = {"mean_return": "avg(daily_return)", "mean_pe": "avg(nullif(trailing_pe, 0D))"}
 
 
-def with_peer_comparison(bars: DataFrame, population: DataFrame) -> DataFrame:
-    """Add the ``PEER_COLUMNS``, measured against the means of ``population``.
+class PeerMeans:
+    """The mean return and valuation of every sector and industry of a batch.
 
-    A sector can hold most of the feed, so the means are aggregated and looked up, not taken over a window.
+    A sector can hold most of the batch, so the means are aggregated and looked up, not taken over a window.
     """
-    means = checkpoint(_memberships(population).groupBy("group_kind", "label").agg(*aggregates(**_MEANS)))
-    small = fits_broadcast(means)
-    for kind in ("sector", "industry"):
-        # Inside a struct a null label equals a null label.
-        of_kind = means.where(f"group_kind = '{kind}'").selectExpr(
-            "struct(label) AS _group", *(f"{name} AS _{kind}_{name}" for name in _MEANS)
-        )
-        keyed = bars.withColumns(formulas(_group=f"struct({kind} AS label)"))
-        bars = lookup(keyed, of_kind, ["_group"], small=small).drop("_group")
-    return _compared(bars)
+
+    def __init__(self, bars: DataFrame) -> None:
+        self._means = checkpoint(_memberships(bars).groupBy("group_kind", "label").agg(*aggregates(**_MEANS)))
+        self._small = fits_broadcast(self._means)
+
+    def compare(self, bars: DataFrame) -> DataFrame:
+        """Add the ``PEER_COLUMNS``."""
+        for kind in ("sector", "industry"):
+            # Inside a struct a null label equals a null label.
+            of_kind = self._means.where(f"group_kind = '{kind}'").selectExpr(
+                "struct(label) AS _group", *(f"{name} AS _{kind}_{name}" for name in _MEANS)
+            )
+            keyed = bars.withColumns(formulas(_group=f"struct({kind} AS label)"))
+            bars = lookup(keyed, of_kind, ["_group"], small=self._small).drop("_group")
+        return _compared(bars)
 
 
 def with_peer_comparison_within(bars: DataFrame, batch: str) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, formulas
 from barloom.operators.candles import BY_DAY
-from barloom.operators.indicators import BAR_ORDER, series_inputs, with_indicators
-from barloom.scaling.series import LENGTH, MAX, POSITION, SUM, Series, per_series
+from barloom.operators.feed import Feed
+from barloom.operators.indicators import over_indicators
+from barloom.scaling.series import IS_LAST, MAX, POSITION, SUM, Series
 
 
-def crossovers(bars: DataFrame) -> DataFrame:
+def crossovers(feed: Feed) -> DataFrame:
     """The bars on which the short average passes the long one. Touching it is not crossing."""
 
     def crossings(series: Series) -> DataFrame:
-        averaged = with_indicators(series).derive(_side="int(sign(ma_7 - ma_30))")
+        averaged = series.derive(_side="int(sign(ma_7 - ma_30))")
         # The side on which the short average last stood, carried over the bars where the two are level.
         carried = averaged.running("_stand", MAX, f"IF(_side <> 0, struct({POSITION}, _side), NULL)")
         compared = carried.rolling(1, {"_side_before": f"lag(_stand._side) OVER {series.window()}"})
@@ -22,15 +23,15 @@ def crossovers(bars: DataFrame) -> DataFrame:
             "record_id", "ticker", "bar_time", "IF(_side > 0, 'up', 'down') AS direction", "ma_7", "ma_30"
         )
 
-    return per_series(series_inputs(bars), ["ticker"], BAR_ORDER, crossings)
+    return over_indicators(feed, crossings)
 
 
-def rsi_episodes(bars: DataFrame) -> DataFrame:
+def rsi_episodes(feed: Feed) -> DataFrame:
     """The maximal runs of consecutive bars that are all overbought or all oversold."""
     in_episode = "zone IN ('overbought', 'oversold')"
 
     def episodes(series: Series) -> DataFrame:
-        zoned = with_indicators(series).rolling(1, {"_zone_before": f"lag(zone) OVER {series.window()}"})
+        zoned = series.rolling(1, {"_zone_before": f"lag(zone) OVER {series.window()}"})
         numbered = zoned.running("episode_no", SUM, f"IF({in_episode} AND zone IS DISTINCT FROM _zone_before, 1, 0)")
         return (
             numbered.rows.where(in_episode)
@@ -41,12 +42,12 @@ def rsi_episodes(bars: DataFrame) -> DataFrame:
                     end_time="max(bar_time)",
                     bars="count(*)",
                     extreme_rsi="IF(zone = 'overbought', max(rsi_14), min(rsi_14))",
-                    is_open=f"bool_or({POSITION} = {LENGTH})",
+                    is_open=f"bool_or({IS_LAST})",
                 )
             )
         )
 
-    return per_series(series_inputs(bars), ["ticker"], BAR_ORDER, episodes)
+    return over_indicators(feed, episodes)
 
 
 def drawdown_episodes(candles: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ import math
 from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, aliased, formulas
-from barloom.operators.indicators import BAR_ORDER
+from barloom.operators.feed import Feed
 from barloom.scaling.joins import lookup
 from barloom.scaling.scratch import checkpoint
-from barloom.scaling.series import LENGTH, POSITION, Series, per_series
+from barloom.scaling.series import LENGTH, POSITION, Series
 
 EMA_SPANS = {"ema_7": 7, "ema_30": 30}
 RSI_PERIOD = 14
@@ -30,10 +30,9 @@ _DECAYS = {
 STRETCH = 2048
 
 
-def smoothed_indicators(bars: DataFrame, stretch: int = STRETCH) -> DataFrame:
+def smoothed_indicators(feed: Feed, stretch: int = STRETCH) -> DataFrame:
     """The exponential averages ``ema_7`` and ``ema_30`` and the RSI with Wilder's smoothing, for every bar."""
-    closes = bars.select("record_id", "ticker", "bar_time", "close_price")
-    inputs = per_series(closes, ["ticker"], BAR_ORDER, _recurrence_inputs).withColumns(
+    inputs = feed.per_ticker(["close_price"], _recurrence_inputs).withColumns(
         formulas(_stretch=f"({POSITION} - 1) DIV {stretch}", _step=f"({POSITION} - 1) % {stretch} + 1")
     )
 

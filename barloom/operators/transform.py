@@ -8,38 +8,49 @@ from barloom.config import DEFAULT_CONFIG, TRANSFORMATION_VERSION, TransformConf
 from barloom.functions import formulas
 from barloom.functions.numbers import NULL_DOUBLE
 from barloom.operators.bar_metrics import BASIC_COLUMNS, with_bar_metrics, with_daily_return
-from barloom.operators.indicators import BAR_ORDER, INDICATOR_COLUMNS, with_indicators
-from barloom.operators.peer_groups import PEER_COLUMNS, with_peer_comparison, with_peer_comparison_within
+from barloom.operators.cleaning import BAR_COLUMNS
+from barloom.operators.feed import BAR_IDENTITY, Feed
+from barloom.operators.indicators import INDICATOR_COLUMNS, over_indicators, with_indicators
+from barloom.operators.peer_groups import PEER_COLUMNS, PeerMeans, with_peer_comparison_within
 from barloom.operators.risk import RISK_COLUMNS, with_risk
-from barloom.scaling.series import LENGTH, Series, per_series
+from barloom.scaling.concurrency import run_together
+from barloom.scaling.series import Series
 
 METRIC_COLUMNS = [*BASIC_COLUMNS, *INDICATOR_COLUMNS, *PEER_COLUMNS, *RISK_COLUMNS]
 
 
-def transform_feed(bars: DataFrame, config: TransformConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add the ``METRIC_COLUMNS`` to clean bars that form one batch of any size.
+def transform_feed(feed: Feed, config: TransformConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The feed's clean bars with the ``METRIC_COLUMNS``.
 
     Indicators and risk share one shuffle by ticker. The other metrics are added after it, which keeps the
     shuffled rows narrow.
     """
-    returns = with_daily_return(bars)
-    enriched = returns
-    if config.technical_indicators or config.risk_metrics:
-        enriched = per_series(returns, ["ticker"], BAR_ORDER, lambda series: _ordered_metrics(series, config))
-    if config.sector_analysis:
-        enriched = with_peer_comparison(enriched, returns)
-    return _in_layout(enriched, bars.columns)
+    carried = [name for name in feed.bars.columns if name not in BAR_IDENTITY]
+
+    def with_ordered_metrics() -> DataFrame:
+        if config.technical_indicators:
+            return over_indicators(feed, lambda series: _with_risk_phase(series, config), carried, config)
+        return feed.per_ticker(carried, lambda series: with_risk(series).rows) if config.risk_metrics else feed.bars
+
+    enriched, peers = run_together(
+        feed.records.sparkSession,
+        with_ordered_metrics,
+        lambda: PeerMeans(feed.bars) if config.sector_analysis else None,
+    )
+    return _in_layout(peers.compare(enriched) if peers else enriched, ["record_id", *BAR_COLUMNS])
 
 
 def transform_documents(bars: DataFrame, document: str, config: TransformConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add the ``METRIC_COLUMNS`` where the bars of each JSON ``document`` are a batch of their own.
+    """Add the ``METRIC_COLUMNS`` where the clean bars of each JSON ``document`` are a batch of their own.
 
     A document arrived as a single value, so its bars fit in a task, and one shuffle serves every phase.
     """
     returns = with_daily_return(bars).repartition(document)
     series = Series.bounded(returns, [document, "ticker"], ["bar_time", "record_no"])
-    counted = series.derive(_batch_bars=f"count(*) OVER (PARTITION BY {document})")
-    enriched = _ordered_metrics(counted, config, alone=f"_batch_bars = {LENGTH}")
+    if config.technical_indicators:
+        counted = series.derive(_batch_bars=f"count(*) OVER (PARTITION BY {document})")
+        series = with_indicators(counted, "_batch_bars", config)
+    enriched = _with_risk_phase(series, config)
     if config.sector_analysis:
         enriched = with_peer_comparison_within(enriched, document)
     return _in_layout(enriched, bars.columns)
@@ -52,12 +63,8 @@ def with_metadata(records: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_metrics(series: Series, config: TransformConfig, alone: str | None = None) -> DataFrame:
-    if config.technical_indicators:
-        series = with_indicators(series, config, alone)
-    if config.risk_metrics:
-        series = with_risk(series)
-    return series.rows
+def _with_risk_phase(series: Series, config: TransformConfig) -> DataFrame:
+    return (with_risk(series) if config.risk_metrics else series).rows
 
 
 def _in_layout(enriched: DataFrame, bar_columns: list[str]) -> DataFrame:

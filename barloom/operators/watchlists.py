@@ -14,7 +14,7 @@ from barloom.operators.risk import with_risk
 from barloom.scaling.components import connected_components
 from barloom.scaling.joins import fan_out_join, fits_broadcast, lookup
 from barloom.scaling.scratch import checkpoint
-from barloom.scaling.series import LENGTH, POSITION, Series
+from barloom.scaling.series import IS_LAST, LENGTH, Series
 
 MIN_COMMON_DAYS = 20
 
@@ -36,7 +36,7 @@ def portfolio_risk(requests: DataFrame, history: DataFrame) -> DataFrame:
     days = Series.bounded(per_day, ["request_id"], ["trade_date"])
     return (
         with_risk(days.with_totals(tickers="sum(joined)"), rounded=False)
-        .rows.where(f"{POSITION} = {LENGTH}")
+        .rows.where(IS_LAST)
         .selectExpr(
             "request_id",
             "tickers",

@@ -1,20 +1,13 @@
-"""The two views of the raw feed that most jobs start from."""
+"""Opening the raw feed of a data folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from barloom.operators.bar_metrics import with_daily_return
-from barloom.operators.candles import daily_candles
-from barloom.operators.cleaning import clean
+from barloom.operators.feed import Feed
 from barloom.sources.inputs import read_table
 
 
-def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid delivery in standard form, with its ``daily_return``."""
-    return with_daily_return(clean(read_table(spark, data_dir, "raw_bars")))
-
-
-def read_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One corrected candle per ticker and day."""
-    return daily_candles(clean(read_table(spark, data_dir, "raw_bars")))
+def read_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """All of ``raw_bars`` as one batch."""
+    return Feed(read_table(spark, data_dir, "raw_bars"))

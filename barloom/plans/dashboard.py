@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import panels
-from barloom.plans.bars import read_bars
+from barloom.plans.bars import read_feed
 from barloom.sources.inputs import read_table
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import ddl
@@ -32,15 +32,15 @@ def stats_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line through each ticker's closes, and give its value at every bar."""
-    closes = read_bars(spark, data_dir).select("record_id", "ticker", "bar_time", "close_price")
+    closes = read_feed(spark, data_dir).bars.select("record_id", "ticker", "bar_time", "close_price")
     return panels.with_trend(closes).drop("close_price")
 
 
 def sector_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each sector's performance as the mean of its tickers' latest returns."""
-    return panels.sector_heat(read_bars(spark, data_dir))
+    return panels.sector_heat(read_feed(spark, data_dir).bars)
 
 
 def returns_histogram(spark: SparkSession, data_dir: str, bin_width: float = 0.5) -> DataFrame:
     """Count each ticker's returns in bins of a fixed width."""
-    return panels.return_histogram(read_bars(spark, data_dir), bin_width)
+    return panels.return_histogram(read_feed(spark, data_dir).bars, bin_width)

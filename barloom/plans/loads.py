@@ -12,7 +12,7 @@ from barloom.functions.dates import utc_day
 from barloom.operators.extraction import of_symbols
 from barloom.operators.periods import DEFAULT_PERIOD
 from barloom.operators.requests import new_request, requested_symbols
-from barloom.plans.bars import read_bars, read_candles
+from barloom.plans.bars import read_feed
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.numbering import first_per_key
 from barloom.scaling.scratch import checkpoint
@@ -29,7 +29,7 @@ def warehouse_initial_load(spark: SparkSession, data_dir: str, output_dir: str |
     """Build the star schema from the raw feed, with one fact per ticker and day, and return its facts."""
     output = Output(spark, output_dir, "warehouse_initial_load")
     warehouse = Warehouse(spark, output.folder)
-    _load_bars(warehouse, checkpoint(measured_bars(read_bars(spark, data_dir))), output)
+    _load_bars(warehouse, checkpoint(measured_bars(read_feed(spark, data_dir))), output)
     return warehouse.named_facts().selectExpr(
         "ticker_symbol", "date_key", "period_code", "fact_id", "ticker_key", *REPORTED_MEASURES
     )
@@ -40,7 +40,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: s
     output = Output(spark, output_dir, "warehouse_incremental_load")
     warehouse = Warehouse(spark, output.folder)
     measured, _ = run_together(
-        spark, lambda: checkpoint(measured_bars(read_bars(spark, data_dir))), lambda: warehouse.copy_from(data_dir)
+        spark, lambda: checkpoint(measured_bars(read_feed(spark, data_dir))), lambda: warehouse.copy_from(data_dir)
     )
     return _load_bars(warehouse, measured, output).selectExpr(
         "ticker_symbol", "trade_day", "new_ticker", "new_date", *REPORTED_MEASURES
@@ -72,7 +72,7 @@ def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_corrections_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace provisional values in the stored facts with the corrected daily candles, and add missing days."""
     warehouse = _copy(spark, data_dir, Output(spark, output_dir, "fact_corrections_upsert"), *STAR_TABLES)
-    return warehouse.apply_corrections(read_candles(spark, data_dir)).selectExpr(
+    return warehouse.apply_corrections(read_feed(spark, data_dir).candles()).selectExpr(
         "ticker_symbol AS ticker", "trade_day", "action", "facts_written", *PRICES, "volume"
     )
 
@@ -97,7 +97,7 @@ def dim_ticker_register(spark: SparkSession, data_dir: str, output_dir: str | No
     """Give every ticker of the raw feed a dimension row, described by its latest profile or by defaults."""
     table = _copy(spark, data_dir, Output(spark, output_dir, "dim_ticker_register"), "dim_ticker").tickers
     stored = table.read()
-    symbols = checkpoint(read_bars(spark, data_dir).selectExpr("ticker AS ticker_symbol").distinct())
+    symbols = checkpoint(read_feed(spark, data_dir).bars.selectExpr("ticker AS ticker_symbol").distinct())
     profiles = read_table(spark, data_dir, "vendor_profiles")
     added = table.append(dimensions.new_tickers(symbols, stored, dimensions.highest_key(stored, "ticker_key"), profiles))
     known = dimensions.current_tickers(stored).join(symbols, "ticker_symbol", "left_semi")
@@ -110,7 +110,7 @@ def dim_date_extend(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Extend the date dimension with the days of the raw feed, and derive the calendar attributes."""
     table = _copy(spark, data_dir, Output(spark, output_dir, "dim_date_extend"), "dim_date").dates
     stored = table.read()
-    days = read_bars(spark, data_dir).selectExpr(f"{utc_day('bar_time')} AS full_date")
+    days = read_feed(spark, data_dir).bars.selectExpr(f"{utc_day('bar_time')} AS full_date")
     added = table.append(dimensions.with_calendar(dimensions.new_dates(days, stored)))
     extended = dimensions.with_calendar(dimensions.marked_union(dimensions.date_keys(stored), added))
     return extended.selectExpr("* EXCEPT (is_new)", "is_new")
@@ -121,7 +121,7 @@ def dim_time_extend(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = _copy(spark, data_dir, Output(spark, output_dir, "dim_time_extend"), "dim_time").times
     stored = table.read()
     requested = dimensions.at_closing_time(requested_symbols(read_table(spark, data_dir, "load_requests")))
-    slots = requested.select(*dimensions.TIME_SLOT).union(dimensions.intraday_slots(read_bars(spark, data_dir)))
+    slots = requested.select(*dimensions.TIME_SLOT).union(dimensions.intraday_slots(read_feed(spark, data_dir).bars))
     missing = dimensions.new_times(slots, stored, dimensions.highest_key(stored, "time_key"))
     added = table.append(dimensions.with_session(missing))
     extended = dimensions.with_session(dimensions.marked_union(dimensions.time_keys(stored), added))

@@ -5,66 +5,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import candles, market, risk, signals, watchlists
-from barloom.plans.bars import read_bars, read_candles
+from barloom.plans.bars import read_feed
 from barloom.sources.inputs import read_table
 from barloom.sources.schemas import PRICES
 
 
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce repeated, corrected and intraday bars to one candle per ticker and day."""
-    return read_candles(spark, data_dir).selectExpr(
+    return read_feed(spark, data_dir).candles().selectExpr(
         "ticker", "trade_day", *PRICES, "volume", "bars", "daily_return", "sector", "market_cap"
     )
 
 
 def weekly_monthly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample daily candles to weeks and months, for charts of long periods."""
-    return candles.resample(read_candles(spark, data_dir))
+    return candles.resample(read_feed(spark, data_dir).candles())
 
 
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split intraday trading into pre-market, regular and after-hours sessions."""
-    return candles.session_activity(read_bars(spark, data_dir))
+    return candles.session_activity(read_feed(spark, data_dir).bars)
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each ticker's declines from a peak, with their depth and day of recovery."""
-    return signals.drawdown_episodes(read_candles(spark, data_dir))
+    return signals.drawdown_episodes(read_feed(spark, data_dir).candles())
 
 
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test how often daily returns fall below their rolling 5% historical value at risk."""
-    return risk.backtest_value_at_risk(read_candles(spark, data_dir))
+    return risk.backtest_value_at_risk(read_feed(spark, data_dir).candles())
 
 
 def top_movers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Rank each trading day's biggest gainers and losers."""
-    return market.top_movers(read_candles(spark, data_dir), limit)
+    return market.top_movers(read_feed(spark, data_dir).candles(), limit)
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each trading day's advancing and declining tickers and its new yearly highs and lows."""
-    return market.breadth(read_candles(spark, data_dir))
+    return market.breadth(read_feed(spark, data_dir).candles())
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a daily return index for every sector, weighted by market value."""
-    return market.sector_index(read_candles(spark, data_dir))
+    return market.sector_index(read_feed(spark, data_dir).candles())
 
 
 def sector_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly each ticker's returns follow the rest of its sector."""
-    return market.sector_beta(read_candles(spark, data_dir))
+    return market.sector_beta(read_feed(spark, data_dir).candles())
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of returns in every sector and month."""
-    return market.return_quantiles(read_bars(spark, data_dir))
+    return market.return_quantiles(read_feed(spark, data_dir).bars)
 
 
 def stock_screener(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Shortlist the best risk-adjusted tickers of each sector and size class, with their latest indicators."""
-    return market.screen(read_bars(spark, data_dir), limit)
+    return market.screen(read_feed(spark, data_dir), limit)
 
 
 def trailing_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def watchlist_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the daily returns of every two tickers that are requested together."""
-    return watchlists.pair_correlations(read_table(spark, data_dir, "load_requests"), read_candles(spark, data_dir))
+    return watchlists.pair_correlations(read_table(spark, data_dir, "load_requests"), read_feed(spark, data_dir).candles())
 
 
 def correlation_groups(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:

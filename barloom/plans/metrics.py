@@ -6,88 +6,81 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import peer_groups, risk, signals, smoothing
 from barloom.operators.bar_metrics import BASIC_COLUMNS, RETURN_SIGN, with_bar_metrics
-from barloom.operators.indicators import BAR_ORDER, indicators_per_bar
-from barloom.plans.bars import read_bars
-from barloom.scaling.series import LENGTH, POSITION, per_series
-
-_BAR = ["record_id", "ticker", "bar_time"]
+from barloom.operators.feed import BAR_IDENTITY
+from barloom.operators.indicators import over_indicators
+from barloom.plans.bars import read_feed
+from barloom.scaling.series import IS_LAST, LENGTH
 
 
 def basic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each bar's return, range, typical price, relative volume, traded value and valuation class."""
-    return with_bar_metrics(read_bars(spark, data_dir)).selectExpr(*_BAR, *BASIC_COLUMNS, f"{RETURN_SIGN} AS return_sign")
+    return with_bar_metrics(read_feed(spark, data_dir).bars).selectExpr(*BAR_IDENTITY, *BASIC_COLUMNS, f"{RETURN_SIGN} AS return_sign")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 7-bar and 30-bar averages, the price's distance from them and its bar-to-bar change."""
     columns = ["ma_7", "ma_30", "price_change_pct", "price_vs_ma7", "price_vs_ma30"]
-    return indicators_per_bar(read_bars(spark, data_dir), columns)
+    return _indicators(spark, data_dir, columns)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the standard deviation of each ticker's last 7 and last 30 returns."""
-    return indicators_per_bar(read_bars(spark, data_dir), ["volatility_7", "volatility_30", "volatility_pct"])
+    return _indicators(spark, data_dir, ["volatility_7", "volatility_30", "volatility_pct"])
 
 
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each bar's volume with its 7-bar average, and mark it as up or down volume."""
-    return indicators_per_bar(read_bars(spark, data_dir), ["volume", "volume_ma_7", "volume_trend", "volume_direction"])
+    return _indicators(spark, data_dir, ["volume", "volume_ma_7", "volume_trend", "volume_direction"])
 
 
 def rsi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 14-bar relative strength index and its overbought or oversold zone."""
-    return indicators_per_bar(read_bars(spark, data_dir), ["rsi_14", "zone"])
+    return _indicators(spark, data_dir, ["rsi_14", "zone"])
 
 
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exponential averages and the smoothed RSI over each ticker's whole history."""
-    return smoothing.smoothed_indicators(read_bars(spark, data_dir))
+    return smoothing.smoothed_indicators(read_feed(spark, data_dir))
 
 
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bars on which the short moving average crosses the long one."""
-    return signals.crossovers(read_bars(spark, data_dir))
+    return signals.crossovers(read_feed(spark, data_dir))
 
 
 def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches during which a ticker stays overbought or oversold."""
-    return signals.rsi_episodes(read_bars(spark, data_dir))
+    return signals.rsi_episodes(read_feed(spark, data_dir))
 
 
 def sector_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each bar's return and price-earnings ratio with those of its sector and industry."""
-    bars = read_bars(spark, data_dir)
-    compared = peer_groups.with_peer_comparison(bars, bars)
+    bars = read_feed(spark, data_dir).bars
+    compared = peer_groups.PeerMeans(bars).compare(bars)
     return compared.selectExpr("record_id", "ticker", "sector", "industry", *peer_groups.PEER_COLUMNS)
 
 
 def group_average_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the mean return and valuation of every sector and every industry."""
-    return peer_groups.group_averages(read_bars(spark, data_dir))
+    return peer_groups.group_averages(read_feed(spark, data_dir).bars)
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each ticker's compounded return, its running peak and the drawdown from that peak."""
-    return per_series(
-        read_bars(spark, data_dir).select(*_BAR, "daily_return"),
-        ["ticker"],
-        BAR_ORDER,
-        lambda series: risk.with_drawdown(series).rows.selectExpr(*_BAR, "cumulative_return", "peak", "drawdown"),
-    )
+    drawdowns = read_feed(spark, data_dir).per_ticker(["daily_return"], lambda series: risk.with_drawdown(series).rows)
+    return drawdowns.selectExpr(*BAR_IDENTITY, "cumulative_return", "peak", "drawdown")
 
 
 def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each ticker's maximum drawdown, Sharpe ratio, value at risk, skewness and kurtosis."""
-    return per_series(
-        read_bars(spark, data_dir).select(*_BAR, "daily_return"),
-        ["ticker"],
-        BAR_ORDER,
-        lambda series: risk.with_risk(series)
-        .rows.where(f"{POSITION} = {LENGTH}")
-        .selectExpr("ticker", f"{LENGTH} AS bars", *risk.RISK_COLUMNS),
-    )
+    measured = read_feed(spark, data_dir).per_ticker(["daily_return"], lambda series: risk.with_risk(series).rows)
+    return measured.where(IS_LAST).selectExpr("ticker", f"{LENGTH} AS bars", *risk.RISK_COLUMNS)
 
 
 def approx_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every ticker's 5% and 1% value at risk in one pass, without sorting its history."""
-    return risk.estimated_value_at_risk(read_bars(spark, data_dir))
+    return risk.estimated_value_at_risk(read_feed(spark, data_dir).bars)
+
+
+def _indicators(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return over_indicators(read_feed(spark, data_dir), lambda series: series.rows.selectExpr(*BAR_IDENTITY, *columns))

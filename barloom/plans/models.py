@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import anomalies, clusters, forecasts, peers, robust_trend, sectors
 from barloom.models.fitted import Fitted
-from barloom.plans.bars import read_bars, read_candles
+from barloom.plans.bars import read_feed
 from barloom.plans.metrics import risk_metrics
 from barloom.sources.outputs import Output
 
@@ -17,7 +17,7 @@ def direction_model(
     spark: SparkSession, data_dir: str, cutoff: date = forecasts.DEFAULT_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Learn before the cut-off whether a ticker's next return is positive, and score the days from it on."""
-    fitted = forecasts.forecast_direction(read_candles(spark, data_dir), cutoff)
+    fitted = forecasts.forecast_direction(read_feed(spark, data_dir).candles(), cutoff)
     return _reported(fitted, Output(spark, output_dir, "direction_model"))
 
 
@@ -25,7 +25,7 @@ def volatility_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = forecasts.DEFAULT_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Learn before the cut-off to forecast the next seven days' volatility, and score the days from it on."""
-    fitted = forecasts.forecast_volatility(read_candles(spark, data_dir), cutoff)
+    fitted = forecasts.forecast_volatility(read_feed(spark, data_dir).candles(), cutoff)
     return _reported(fitted, Output(spark, output_dir, "volatility_forecast"))
 
 
@@ -37,22 +37,22 @@ def risk_clusters(spark: SparkSession, data_dir: str, groups: int = 5, output_di
 
 def sector_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer each ticker's sector from its returns, for use where the vendor gives none."""
-    return _reported(sectors.infer_sectors(read_candles(spark, data_dir)), Output(spark, output_dir, "sector_inference"))
+    return _reported(sectors.infer_sectors(read_feed(spark, data_dir).candles()), Output(spark, output_dir, "sector_inference"))
 
 
 def approx_nearest_peers(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Find for every ticker the others, in any sector, whose recent returns are most alike."""
-    return peers.nearest_peers(read_candles(spark, data_dir), limit)
+    return peers.nearest_peers(read_feed(spark, data_dir).candles(), limit)
 
 
 def robust_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each ticker's price trend so that a few extreme closes do not tilt it."""
-    return robust_trend.robust_trends(read_candles(spark, data_dir))
+    return robust_trend.robust_trends(read_feed(spark, data_dir).candles())
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str, alert_from: float = 8.0) -> DataFrame:
     """Score every valid bar against its ticker's normal price and volume behaviour, and alert on the odd ones."""
-    return anomalies.anomaly_scores(read_bars(spark, data_dir), alert_from)
+    return anomalies.anomaly_scores(read_feed(spark, data_dir), alert_from)
 
 
 def _reported(fitted: Fitted, output: Output) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.config import DEFAULT_CONFIG, TransformConfig
 from barloom.errors import NoValidRecordsError
 from barloom.operators import payloads
-from barloom.operators.cleaning import clean
 from barloom.operators.indicators import INDICATOR_COLUMNS
 from barloom.operators.peer_groups import PEER_COLUMNS
 from barloom.operators.risk import RISK_COLUMNS
 from barloom.operators.transform import METRIC_COLUMNS, transform_documents, transform_feed, with_metadata
+from barloom.plans.bars import read_feed
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.scratch import checkpoint
 from barloom.sources.inputs import read_table, use_all_cores
@@ -51,9 +51,9 @@ def transform_records(
     ``fail_if_empty`` turns into a ``NoValidRecordsError``.
     """
     output = Output(spark, output_dir, "transform_records")
-    raw = read_table(spark, data_dir, "raw_bars")
+    feed = read_feed(spark, data_dir)
     records, received = run_together(
-        spark, lambda: output.publish("enriched", with_metadata(transform_feed(clean(raw), config))), raw.count
+        spark, lambda: output.publish("enriched", with_metadata(transform_feed(feed, config))), feed.records.count
     )
     processed = records.count()
     error = None if processed else NO_VALID_RECORDS
@@ -66,7 +66,7 @@ def transform_records(
 def transform_with_config(spark: SparkSession, data_dir: str, config: TransformConfig = TREND_CONFIG) -> DataFrame:
     """Show the metrics that depend on the configuration, for trying out other windows and phases."""
     log.info("configuration in force: %s", config)
-    return transform_feed(clean(read_table(spark, data_dir, "raw_bars")), config).selectExpr(
+    return transform_feed(read_feed(spark, data_dir), config).selectExpr(
         "record_id", "ticker", "bar_time", "daily_return", *INDICATOR_COLUMNS, *PEER_COLUMNS, *RISK_COLUMNS
     )
 
@@ -75,7 +75,7 @@ def transform_json_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TransformConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Export the enriched records as strictly valid JSON lines, and read them back as a consumer would."""
-    records = with_metadata(transform_feed(clean(read_table(spark, data_dir, "raw_bars")), config))
+    records = with_metadata(transform_feed(read_feed(spark, data_dir), config))
     output = Output(spark, output_dir, "transform_json_export")
     folder = output.export_json("export", records.withColumnRenamed("bar_time", "bar_date"))
     output.report(exported_to=folder)

@@ -4,40 +4,41 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.scaling.scratch import checkpoint
 
+# Fixes the number of rows from which a key is split. Unset, it is one core's share of the rows, within limits:
+# below the lower one splitting costs more than it saves, above the upper one a task starts to spill.
 TASK_ROWS_SETTING = "spark.barloom.taskRows"
+_TASK_ROWS_LIMITS = (50_000, 2_000_000)
 
 # Only this many keys are ever split, which bounds every broadcast of hot keys. Any other key holds less
 # than 1/20,000 of the rows and is processed whole.
 MAX_HOT_KEYS = 20_000
 
-# Below the first number splitting costs more than it saves; above the second a task starts to spill.
-_MIN_TASK_ROWS = 50_000
-_MAX_TASK_ROWS = 2_000_000
 _MAX_TASKS = 50_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more than ``task_rows`` rows. ``table`` holds the key columns and ``_rows``."""
+    """The keys with more than ``task_rows`` rows, which together fill ``tasks`` tasks.
 
-    table: DataFrame
-    found: bool
-    task_rows: int
-    tasks: int
-    single_key: bool
+    ``table`` holds the key columns and ``_rows``. The object is false if there is no such key.
+    """
 
+    table: DataFrame | None = None
+    task_rows: int = 0
+    tasks: int = 0
 
-def rows_per_task(spark: SparkSession, total_rows: int) -> int:
-    """One core's fair share of the rows, within sensible limits, unless the session fixes the number."""
-    fixed = spark.conf.get(TASK_ROWS_SETTING, None)
-    share = total_rows // spark.sparkContext.defaultParallelism
-    wanted = int(fixed) if fixed else min(max(share, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
-    return max(wanted, total_rows // _MAX_TASKS, 1)
+    def __bool__(self) -> bool:
+        return self.table is not None
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        keys = F.broadcast(self.table.drop("_rows"))
+        return rows.join(keys, keys.columns, "left_anti"), rows.join(keys, keys.columns, "left_semi")
 
 
 def key_sizes(rows: DataFrame, keys: list[str], name: str = "_rows") -> DataFrame:
@@ -45,16 +46,23 @@ def key_sizes(rows: DataFrame, keys: list[str], name: str = "_rows") -> DataFram
     return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {name}"))
 
 
-def find_hot_keys(sizes: DataFrame) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: list[str]) -> HotKeys:
+    """Count the rows of every key and pick the hot ones."""
+    return pick_hot_keys(key_sizes(rows, keys))
+
+
+def pick_hot_keys(sizes: DataFrame) -> HotKeys:
     """Pick the hot keys from a table with one row per key and its size in ``_rows``."""
-    largest = checkpoint(sizes.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS))
-    keys, total, most = largest.coalesce(1).selectExpr("count(*)", "sum(_rows)", "max(_rows)").first()
-    total = int(total or 0)
-    task_rows = rows_per_task(sizes.sparkSession, total)
-    return HotKeys(
-        table=largest.where(f"_rows > {task_rows}"),
-        found=keys > 0 and most > task_rows,
-        task_rows=task_rows,
-        tasks=total // task_rows + 1,
-        single_key=keys == 1,
-    )
+    spark = sizes.sparkSession
+    fixed = spark.conf.get(TASK_ROWS_SETTING, None)
+    fewest, most = (int(fixed), int(fixed)) if fixed else _TASK_ROWS_LIMITS
+    total, largest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
+    share = int(total) // spark.sparkContext.defaultParallelism
+    task_rows = max(min(max(share, fewest), most), int(total) // _MAX_TASKS)
+    if largest <= task_rows:
+        return HotKeys()
+    table = checkpoint(sizes.where(f"_rows > {task_rows}").orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS))
+    hot_rows = int(table.selectExpr("sum(_rows)").first()[0])
+    # Hot keys have stages to themselves, so their rows are cut finely enough to keep every core busy.
+    task_rows = max(min(task_rows, hot_rows // spark.sparkContext.defaultParallelism + 1), fewest)
+    return HotKeys(table, task_rows, -(-hot_rows // task_rows))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from barloom.functions import formulas
-from barloom.scaling.hot_keys import find_hot_keys, key_sizes
+from barloom.scaling.hot_keys import find_hot_keys, key_sizes, pick_hot_keys
+from barloom.scaling.scratch import checkpoint
 
 _TILE = ["_left_tile", "_right_tile"]
-_WAYS = ["_left_ways", "_right_ways"]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -35,8 +35,8 @@ def lookup(
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), keys, how)
-    hot = find_hot_keys(key_sizes(rows, keys))
-    if not hot.found:
+    hot = find_hot_keys(rows, keys)
+    if not hot:
         return rows.join(table, keys, how)
     ways = hot.table.selectExpr(*keys, f"ceil(_rows / {hot.task_rows}) AS _left_ways", "1L AS _right_ways")
     left, right = _tiled(rows, ways, keys, "left", "right"), _tiled(table, ways, keys, "right", "left")
@@ -50,18 +50,21 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
     key form a rectangle, which is cut into roughly square tiles of one task's worth of output each. Both
     sides are read more than once.
     """
+    cores = left.sparkSession.sparkContext.defaultParallelism
     if fits_broadcast(right):
-        cores = left.sparkSession.sparkContext.defaultParallelism
         return left.repartition(cores, *left.columns).join(F.broadcast(right), keys)
     sides = key_sizes(left, keys, "_left_rows").join(key_sizes(right, keys, "_right_rows"), keys)
-    hot = find_hot_keys(sides.withColumns(formulas(_rows="double(_left_rows) * _right_rows")))
+    hot = pick_hot_keys(checkpoint(sides.withColumns(formulas(_rows="double(_left_rows) * _right_rows"))))
+    tasks = max(hot.tasks, cores, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if not hot:
+        return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
     tiles = f"ceil(_rows / {hot.task_rows})"
     left_ways = f"least({tiles}, ceil(sqrt({tiles} * (_left_rows / _right_rows))))"
     ways = hot.table.selectExpr(
         *keys, f"{left_ways} AS _left_ways", f"ceil({tiles} / {left_ways}) AS _right_ways"
     )
-    left = _tiled(left, ways, keys, "left", "right").repartition(hot.tasks, *keys, *_TILE)
-    right = _tiled(right, ways, keys, "right", "left").repartition(hot.tasks, *keys, *_TILE)
+    left = _tiled(left, ways, keys, "left", "right").repartition(tasks, *keys, *_TILE)
+    right = _tiled(right, ways, keys, "right", "left").repartition(tasks, *keys, *_TILE)
     return left.join(right.hint("merge"), [*keys, *_TILE]).drop(*_TILE)
 
 

@@ -9,15 +9,18 @@ from barloom.functions import aggregates, formulas
 from barloom.scaling.scratch import checkpoint
 
 
+def with_local_numbers(rows: DataFrame) -> DataFrame:
+    """Add the partition, ``_part``, and a ``_serial`` that is consecutive within it. Store the result before use."""
+    return rows.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
+
+
 def number_rows(rows: DataFrame, name: str, start: int = 1) -> tuple[DataFrame, int]:
     """Number the rows consecutively, in partition order, and return them with their count.
 
     Every partition counts its own rows, and one offset per partition joins the counts up. The rows are
     checkpointed on the way, so each keeps its number however often it is read or a task is retried.
     """
-    frozen = checkpoint(
-        rows.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
-    )
+    frozen = checkpoint(with_local_numbers(rows))
     parts = frozen.groupBy("_part").agg(*aggregates(lowest="min(_serial)", size="count(*)")).collect()
     shifts = [0] * (1 + max((part for part, _, _ in parts), default=0))
     count = 0

@@ -20,13 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, formulas
-from barloom.scaling.hot_keys import HotKeys, find_hot_keys, key_sizes
+from barloom.scaling.hot_keys import HotKeys, find_hot_keys
 from barloom.scaling.joins import lookup
-from barloom.scaling.numbering import number_rows
-from barloom.scaling.scratch import checkpoint
+from barloom.scaling.numbering import with_local_numbers
+from barloom.scaling.scratch import checkpoint, stage
 
 POSITION = "_position"
 LENGTH = "_length"
+IS_LAST = f"{POSITION} = {LENGTH}"
+
+# Blocks reach tasks by hash, which evens out only if there are many more blocks than tasks.
+_BLOCKS_PER_TASK = 16
 
 _WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -51,13 +55,11 @@ class Series:
     rows: DataFrame
     keys: list[str]
     order: list[str]
-    alone: bool = False
 
     @staticmethod
-    def bounded(rows: DataFrame, keys: list[str], order: list[str], alone: bool = False) -> Series:
-        """Use directly where the length has a natural limit, such as one row per day. ``alone`` says that
-        the rows hold a single series."""
-        series = Series(rows, keys, order, alone)
+    def bounded(rows: DataFrame, keys: list[str], order: list[str]) -> Series:
+        """Use directly where the length has a natural limit, such as one row per day."""
+        series = Series(rows, keys, order)
         position = f"CAST(row_number() OVER {series.window()} AS BIGINT)"
         return series.derive(**{POSITION: position, LENGTH: f"count(*) OVER {series._spec(_WHOLE_FRAME)}"})
 
@@ -97,16 +99,16 @@ class Series:
         return f"(PARTITION BY {', '.join(self._partition())} ORDER BY {', '.join(self.order)} {frame})"
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True)
 class SplitSeries(Series):
-    """Oversized series, cut into blocks of ``hot.task_rows`` consecutive rows."""
+    """Oversized series, cut into blocks of consecutive rows."""
 
     hot: HotKeys
 
     @staticmethod
     def cut(rows: DataFrame, keys: list[str], order: list[str], hot: HotKeys) -> SplitSeries:
         """Number and cut ``rows``, which are exactly the rows of the hot keys."""
-        series = SplitSeries(_ranked(rows, keys, order, hot), keys, [POSITION], hot.single_key, hot=hot)
+        series = SplitSeries(_ranked(rows, keys, order, hot), keys, [POSITION], hot)
         return series.derive(_block=series._block_of(POSITION))
 
     def rolling(self, lookback: int, *steps: Mapping[str, str]) -> Series:
@@ -135,35 +137,49 @@ class SplitSeries(Series):
         return self._attach(nearest.groupBy(*self.keys).agg(*aggregates(**{name: f"sum({weight} * _value)"})))
 
     def _attach(self, per_key: DataFrame) -> Series:
-        """Join one row of aggregates per hot key, of which there are at most ``MAX_HOT_KEYS``."""
-        return replace(self, rows=self.rows.join(F.broadcast(checkpoint(per_key)), self.keys, "left"))
+        return replace(self, rows=lookup(self.rows, checkpoint(per_key), self.keys))
 
     def _partition(self) -> list[str]:
         return [*self.keys, "_block"]
 
     def _block_of(self, position: str) -> str:
-        return f"(({position} - 1) DIV {self.hot.task_rows})"
+        return f"(({position} - 1) DIV {max(self.hot.task_rows // _BLOCKS_PER_TASK, 1)})"
 
 
 def per_series(
-    rows: DataFrame, keys: list[str], order: list[str], compute: Callable[[Series], DataFrame]
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    compute: Callable[[Series], DataFrame],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Apply ``compute`` to every series of ``rows``, splitting those that are too long for one task."""
-    hot = find_hot_keys(key_sizes(rows, keys))
-    if not hot.found:
-        return compute(Series.bounded(rows, keys, order, hot.single_key))
-    hot_keys = F.broadcast(hot.table.select(*keys))
-    ordinary = compute(Series.bounded(rows.join(hot_keys, keys, "left_anti"), keys, order))
-    oversized = compute(SplitSeries.cut(rows.join(hot_keys, keys, "left_semi"), keys, order, hot))
-    return ordinary.unionByName(oversized.drop("_block"))
+    """Apply ``compute`` to every series of ``rows``, splitting those that are too long for one task.
+
+    ``hot`` only decides which way a series takes, never its result. So where ``rows`` is costly to compute it
+    may come from a cheaper table, such as the unvalidated source, and may name only some of the keys.
+    """
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return compute(Series.bounded(rows, keys, order))
+    ordinary, oversized = hot.separate(rows)
+    in_blocks = compute(SplitSeries.cut(oversized, keys, order, hot)).drop("_block")
+    return compute(Series.bounded(ordinary, keys, order)).unionByName(in_blocks)
 
 
 def _ranked(rows: DataFrame, keys: list[str], order: list[str], hot: HotKeys) -> DataFrame:
-    """Add position and length: number all rows in one distributed sort, then subtract each series' start."""
+    """Add position and length with one distributed sort.
+
+    Each range of the sort numbers its own rows, and one summary row per series and range joins them up.
+    """
     in_order = rows.repartitionByRange(hot.tasks, *keys, *order).sortWithinPartitions(*keys, *order)
-    numbered, _ = number_rows(in_order, POSITION)
-    starts = hot.table.selectExpr(
-        *keys, f"_rows AS {LENGTH}", f"sum(_rows) OVER (ORDER BY {', '.join(keys)}) - _rows AS _start"
+    numbered = stage(with_local_numbers(in_order))
+    by_series = f"PARTITION BY {', '.join(keys)}"
+    ranges = numbered.groupBy(*keys, "_part").agg(*aggregates(lowest="min(_serial)", size="count(*)"))
+    offsets = ranges.selectExpr(
+        *keys,
+        "_part",
+        f"sum(size) OVER ({by_series} ORDER BY _part) - size - lowest + 1 AS _shift",
+        f"sum(size) OVER ({by_series}) AS {LENGTH}",
     )
-    located = numbered.join(F.broadcast(checkpoint(starts)), keys, "left")
-    return located.withColumn(POSITION, F.expr(f"{POSITION} - _start")).drop("_start")
+    located = lookup(numbered, checkpoint(offsets), [*keys, "_part"])
+    return located.selectExpr(*rows.columns, f"_serial + _shift AS {POSITION}", LENGTH)

@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own case mapping gives the same tickers as ICU's, whose tables take seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The JVM never compiles a longer method, and the widest projections here would run ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Tuning only: results are the same without these, and the cluster's own values take precedence.
@@ -20,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No record is ever too late, so streaming state never expires and has to live on disk.

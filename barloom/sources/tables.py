@@ -78,7 +78,8 @@ class Table:
         crowded = [name for name, folders in self._live_pieces().items() if len(folders) > max_pieces]
         if crowded and self.partition_by:
             chosen = F.col(self.partition_by).cast("string").isin([name.split("=")[1] for name in crowded])
-            self.replace_partitions(self.read(lambda rows: rows.where(chosen)))
+            # Unlike a repartition, the hint lets adaptive execution split a large partition over many tasks.
+            self.replace_partitions(self.read(lambda rows: rows.where(chosen)).hint("rebalance", self.partition_by))
         elif crowded:
             self.replace(self.read().hint("rebalance"))
 
@@ -125,9 +126,6 @@ class Table:
         number = 1 + max((int(name.removeprefix("commit=").split("-")[0]) for name in attempts), default=0)
         commit = f"commit={number:08d}-{kind}"
         rows = rows.to(self._fields)
-        if self.partition_by:
-            # Unlike a repartition, this lets adaptive execution split a large partition over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.config import DEFAULT_CONFIG
 from barloom.functions import aggregates, formulas
 from barloom.functions.dates import midnight, utc_day, utc_month
-from barloom.operators.bar_metrics import with_daily_return
 from barloom.operators.candles import corrected_bars
-from barloom.operators.cleaning import clean
-from barloom.operators.indicators import series_inputs, with_indicators
+from barloom.operators.feed import BAR_IDENTITY, Feed
+from barloom.operators.indicators import INDICATOR_INPUTS, with_indicators
 from barloom.scaling.joins import fits_broadcast, lookup
 from barloom.scaling.scratch import checkpoint
 from barloom.scaling.series import per_series
@@ -38,8 +37,8 @@ def stream_indicators(
 ) -> DataFrame:
     """Keep moving averages, volatility and RSI up to date; a correction replaces the bar it corrects."""
     output = Output(spark, output_dir, "stream_indicators")
-    bars = with_daily_return(clean(stream_table(spark, data_dir, "raw_bars", schedule.files_per_batch)))
-    run_stream(series_inputs(bars), update_indicators, output, schedule)
+    bars = Feed(stream_table(spark, data_dir, "raw_bars", schedule.files_per_batch)).bars
+    run_stream(bars.select(*BAR_IDENTITY, *INDICATOR_INPUTS), update_indicators, output, schedule)
     return indicator_table(output).read().selectExpr("ticker", "bar_time", "record_id", *LIVE_INDICATORS)
 
 
@@ -55,18 +54,18 @@ def update_indicators(arrivals: DataFrame, batch_no: int, output: Output) -> Non
     """
     table = indicator_table(output)
     counts = Table(output.spark, output.path("bar_counts"), "ticker string, month date, bars bigint", key=("ticker", "month"))
+    stored_bars = counts.read().selectExpr("coalesce(sum(bars), 0)").first()[0]
+    needed = DEFAULT_CONFIG.short_period + 1
     # While the whole table is too short for indicators, any arrival can switch them on for another ticker.
-    starting = counts.read().selectExpr("coalesce(sum(bars), 0)").first()[0] <= DEFAULT_CONFIG.short_period
+    starting = stored_bars < needed
     if starting:
-        bars = arrivals.unionByName(series_inputs(table.read())).withColumns(formulas(is_affected="true"))
+        bars = arrivals.unionByName(table.read().select(arrivals.columns)).withColumns(formulas(is_affected="true"))
     else:
         bars = _with_stored_context(arrivals, table, counts.read())
     merged = checkpoint(corrected_bars(bars))
+    all_bars = merged.limit(needed).count() if starting else stored_bars
     revised = per_series(
-        merged,
-        ["ticker"],
-        ["bar_time"],
-        lambda series: with_indicators(series, alone=None if starting else "false").rows.where("is_affected"),
+        merged, ["ticker"], ["bar_time"], lambda series: with_indicators(series, all_bars).rows.where("is_affected")
     )
     table.append(revised.withColumns(formulas(bar_year=f"year({utc_day('bar_time')})")))
     months = merged.withColumns(formulas(month=utc_month("bar_time"))).groupBy("ticker", "month")
@@ -103,5 +102,5 @@ def _with_stored_context(arrivals: DataFrame, table: Table, counts: DataFrame) -
         recent = lookup(stored.where(f"bar_year >= {first_year}"), reach, ["ticker"], "inner", small)
         return recent.where(f"bar_time >= {midnight('read_from')}")
 
-    bars = arrivals.unionByName(series_inputs(table.read(within_reach)))
+    bars = arrivals.unionByName(table.read(within_reach).select(arrivals.columns))
     return lookup(bars, reach, ["ticker"], small=small).selectExpr(*bars.columns, "(bar_time < write_from) IS NOT TRUE AS is_affected")

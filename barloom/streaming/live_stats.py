@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators.bar_metrics import with_daily_return
-from barloom.operators.cleaning import clean
+from barloom.operators.feed import Feed
 from barloom.operators.panels import key_statistics
 from barloom.sources.inputs import stream_table
 from barloom.sources.outputs import Output
@@ -26,7 +25,7 @@ def stream_stats_panel(
     This is a streaming aggregation: the state is one fixed-size row per ticker, however many bars it has.
     """
     output = Output(spark, output_dir, "stream_stats_panel")
-    bars = with_daily_return(clean(stream_table(spark, data_dir, "raw_bars", schedule.files_per_batch)))
+    bars = Feed(stream_table(spark, data_dir, "raw_bars", schedule.files_per_batch)).bars
     run_stream(key_statistics(bars, ["ticker"], "record_id"), publish_changes, output, schedule, "update")
     return statistics_table(output).read()
 

@@ -84,8 +84,9 @@ def new_dates(days: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def new_times(slots: DataFrame, stored: DataFrame, after: int) -> DataFrame:
-    """A row for each time slot that is not stored yet; keys follow ``after``."""
-    return number_rows(slots.select(*TIME_SLOT).distinct().join(stored, TIME_SLOT, "left_anti"), "time_key", after + 1)[0]
+    """A row for each time slot that is not stored yet; keys follow ``after``. The clock bounds their number."""
+    missing = slots.select(*TIME_SLOT).distinct().join(stored, TIME_SLOT, "left_anti")
+    return missing.withColumns(formulas(time_key=f"{after}L + row_number() OVER (ORDER BY {', '.join(TIME_SLOT)})"))
 
 
 def at_closing_time(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barloom.functions import formulas
-from barloom.operators.indicators import BAR_ORDER, with_indicators
-from barloom.scaling.series import Series, per_series
+from barloom.operators.feed import BAR_IDENTITY, Feed
+from barloom.operators.indicators import over_indicators
+from barloom.scaling.series import Series
 from barloom.sources.inputs import FACT_PARTITION
 from barloom.sources.schemas import PRICES, STORED_PRICE
 
@@ -25,36 +26,27 @@ MEASURES = [*PRICES, "volume", *FACT_INDICATORS]
 # Reports show indicators as doubles.
 REPORTED_MEASURES = [*PRICES, "volume", *(f"double({name}) AS {name}" for name in FACT_INDICATORS)]
 
-# The first values that decimal(12,4) and decimal(8,4) cannot hold are 1e8 and 1e4.
-PRICES_FIT = f"greatest({', '.join(PRICES)}) < 1e8"
+# The first values that decimal(12,4) and decimal(8,4) cannot hold are 1e8 and 1e4. No price of a valid bar
+# exceeds its high.
+PRICES_FIT = "high_price < 1e8"
 BAR_FITS = f"{PRICES_FIT} AND coalesce(daily_return, 0D) < 1e4"
 FITS = f"{BAR_FITS} AND greatest(ma_7, ma_30, 0D) < 1e8 AND coalesce(volatility, 0D) < 1e4"
 
 
-def with_fact_indicators(series: Series, alone: str | None = None) -> DataFrame:
-    """Add the ``FACT_INDICATORS``. In the warehouse an indicator of 0 means "none", and is stored as null."""
-    return (
-        with_indicators(series, alone=alone)
-        .derive(
-            ma_7="nullif(ma_7, 0D)",
-            ma_30="nullif(ma_30, 0D)",
-            rsi="round(nullif(rsi_14, 0D), 2)",
-            daily_return="nullif(daily_return, 0D)",
-            volatility="nullif(volatility_7, 0D)",
-        )
-        .rows
-    )
+def as_stored(indicators: Series) -> DataFrame:
+    """Derive the ``FACT_INDICATORS``. In the warehouse an indicator of 0 means "none", and is stored as null."""
+    return indicators.derive(
+        ma_7="nullif(ma_7, 0D)",
+        ma_30="nullif(ma_30, 0D)",
+        rsi="round(nullif(rsi_14, 0D), 2)",
+        daily_return="nullif(daily_return, 0D)",
+        volatility="nullif(volatility_7, 0D)",
+    ).rows
 
 
-def measured_bars(bars: DataFrame) -> DataFrame:
-    """The ``MEASURES`` of every bar of one batch. Bars that will not become facts still count in the windows."""
-    identity = ["ticker", *BAR_ORDER]
-    return per_series(
-        bars.selectExpr(*identity, *PRICES, "volume", "daily_return"),
-        ["ticker"],
-        BAR_ORDER,
-        lambda series: with_fact_indicators(series).selectExpr(*identity, *MEASURES),
-    )
+def measured_bars(feed: Feed) -> DataFrame:
+    """The ``MEASURES`` of every bar. Bars that will not become facts still count in the windows."""
+    return over_indicators(feed, lambda series: as_stored(series).selectExpr(*BAR_IDENTITY, *MEASURES), PRICES)
 
 
 def with_stored_prices(rows: DataFrame) -> DataFrame:

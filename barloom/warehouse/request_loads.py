@@ -15,13 +15,14 @@ from barloom.functions import aggregates, aliased, formulas
 from barloom.operators.bar_metrics import with_daily_return
 from barloom.operators.cleaning import clean_quotes
 from barloom.operators.extraction import ASK, quotes_in_windows
+from barloom.operators.indicators import with_indicators
 from barloom.operators.periods import distinct_quotes, with_period_bounds
 from barloom.operators.requests import REQUEST_ORDER, listed_items, requested_symbols
 from barloom.scaling.joins import lookup
 from barloom.scaling.numbering import first_per_key
 from barloom.scaling.scratch import checkpoint
 from barloom.scaling.series import per_series
-from barloom.warehouse.facts import FITS, MEASURES, REPORTED_MEASURES, with_fact_indicators
+from barloom.warehouse.facts import FITS, MEASURES, REPORTED_MEASURES, as_stored
 
 _WINDOW = ["symbol", "period_code", "last_date"]
 
@@ -46,7 +47,7 @@ class RequestLoads:
     def candidates(self) -> DataFrame:
         """One candidate fact per ticker, day and period: that of the earliest load with a bar that fits."""
         measured = per_series(
-            self.bars, _WINDOW, ["trade_date", "quote_id"], lambda series: with_fact_indicators(series, alone="true")
+            self.bars, _WINDOW, ["trade_date", "quote_id"], lambda series: as_stored(with_indicators(series))
         )
         winners = first_per_key(measured.where(FITS), ["symbol", "trade_date", "period_code"], "earliest, quote_id")
         return winners.selectExpr(

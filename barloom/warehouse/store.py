@@ -45,6 +45,7 @@ class _KeyBook:
     tickers: DataFrame
     tickers_are_small: bool
     dates: DataFrame
+    years: list[int]
     times: DataFrame
 
     def add_keys(self, rows: DataFrame) -> DataFrame:
@@ -99,9 +100,8 @@ class Warehouse:
         fit. The result keeps those names, and ``new_ticker`` and ``new_date`` mark new dimension rows.
         """
         facts, book = self._as_facts(candidates)
-        years = [year for (year,) in facts.select(FACT_PARTITION).distinct().collect()]
         # A stored fact whose key had no dimension row is an orphan, not an earlier write of the same fact.
-        stored = self._facts_of(years).selectExpr(*FACT_KEY, "false AS _needs_new_row")
+        stored = self._facts_of(book.years).selectExpr(*FACT_KEY, "false AS _needs_new_row")
         marked = facts.withColumns(formulas(_needs_new_row="new_ticker OR new_date OR new_time"))
         return book.add_names(self.facts.append(marked.join(stored, stored.columns, "left_anti")))
 
@@ -119,12 +119,10 @@ class Warehouse:
         changes = checkpoint(paired.where(f"stored IS DISTINCT FROM {observed}").drop("stored"))
 
         unmatched = changes.where("fact_id IS NULL").selectExpr(*day, *_OBSERVED, f"'{DEFAULT_PERIOD}' AS period_code")
-        inserts, _ = self._as_facts(unmatched)
+        inserts, book = self._as_facts(unmatched)
         updates = changes.where("fact_id IS NOT NULL")
-        touched = inserts.select(FACT_PARTITION).union(updates.select(FACT_PARTITION))
-        years = [year for (year,) in touched.distinct().collect()]
         merged = (
-            self._facts_of(years)
+            self._facts_of([*book.years, *_years(updates)])
             .join(updates.selectExpr("fact_id", f"{observed} AS corrected"), "fact_id", "left")
             .withColumns(formulas(**{name: f"coalesce(corrected.{name}, {name})" for name in _OBSERVED}))
         )
@@ -153,7 +151,7 @@ class Warehouse:
             lambda: self._time_keys(numbered, used.time_key),
             lambda: self._serials.replace(self.spark.range(1, numPartitions=1).selectExpr(*aliased(**reserved))),
         )
-        book = _KeyBook(tickers, fits_broadcast(tickers), dates, times)
+        book = _KeyBook(*tickers, *dates, times)
         return with_partition(book.add_keys(numbered)).withColumns(formulas(created_at="current_timestamp()")), book
 
     def _used_serials(self) -> Row:
@@ -161,19 +159,21 @@ class Warehouse:
         source = self._serials if self._serials.exists() else self.facts
         return source.read().selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in _SERIALS)).first()
 
-    def _ticker_keys(self, candidates: DataFrame, used: int) -> DataFrame:
+    def _ticker_keys(self, candidates: DataFrame, used: int) -> tuple[DataFrame, bool]:
         stored = self.tickers.read()
         after = max(used, dimensions.highest_key(stored, "ticker_key"))
         added = self.tickers.append(dimensions.new_tickers(candidates, stored, after))
         known = dimensions.current_tickers(stored).select("ticker_symbol", "ticker_key")
-        return dimensions.marked_union(known, added, "new_ticker")
+        keys = dimensions.marked_union(known, added, "new_ticker")
+        return keys, fits_broadcast(keys)
 
-    def _date_keys(self, candidates: DataFrame) -> DataFrame:
+    def _date_keys(self, candidates: DataFrame) -> tuple[DataFrame, list[int]]:
         stored = self.dates.read()
-        missing = dimensions.new_dates(candidates.selectExpr("trade_day AS full_date"), stored)
-        added = self.dates.append(dimensions.with_calendar(missing))
+        days = checkpoint(candidates.selectExpr("trade_day AS full_date").distinct())
+        added = self.dates.append(dimensions.with_calendar(dimensions.new_dates(days, stored)))
         keys = dimensions.marked_union(dimensions.date_keys(stored), added, "new_date")
-        return keys.withColumnRenamed("full_date", "trade_day")
+        used = checkpoint(keys.join(F.broadcast(days), "full_date", "left_semi"))
+        return used.withColumnRenamed("full_date", "trade_day"), _years(with_partition(used))
 
     def _time_keys(self, candidates: DataFrame, used: int) -> DataFrame:
         stored = self.times.read()
@@ -182,3 +182,7 @@ class Warehouse:
         added = self.times.append(dimensions.with_session(missing))
         at_close = " AND ".join(f"{name} = {value}" for name, value in dimensions.CLOSING_TIME.items())
         return dimensions.marked_union(dimensions.time_keys(stored), added, "new_time").where(at_close)
+
+
+def _years(facts: DataFrame) -> list[int]:
+    return [year for (year,) in facts.select(FACT_PARTITION).distinct().collect()]

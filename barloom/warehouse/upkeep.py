@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions import aggregates, aliased, formulas
+from barloom.functions import aggregates, aliased
 from barloom.operators.bar_metrics import with_daily_return
 from barloom.operators.cleaning import clean_quotes
+from barloom.operators.indicators import with_indicators
 from barloom.scaling.series import Series
 from barloom.sources.schemas import PRICES
-from barloom.warehouse.facts import FACT_INDICATORS, FACT_KEY, with_fact_indicators
+from barloom.warehouse.facts import FACT_INDICATORS, FACT_KEY, as_stored
 from barloom.warehouse.star import join_dates, join_tickers, join_times
 
 _OBSERVED = [*PRICES, "volume"]
@@ -45,8 +46,8 @@ def indicators_from_history(facts: DataFrame, tickers: DataFrame, dates: DataFra
         .groupBy(*series_key, "full_date")
         .agg(*aggregates(fact_id="min(fact_id)", **_FIRST_FACT))
     )
-    series = Series.bounded(with_daily_return(days), series_key, ["full_date"], alone=True)
-    return with_fact_indicators(series).selectExpr("fact_id", *series_key, "full_date", *FACT_INDICATORS)
+    series = Series.bounded(with_daily_return(days), series_key, ["full_date"])
+    return as_stored(with_indicators(series)).selectExpr("fact_id", *series_key, "full_date", *FACT_INDICATORS)
 
 
 def with_backfill(facts: DataFrame, indicators: DataFrame) -> DataFrame:
