@@ -17,6 +17,11 @@ def defined_results() -> list[str]:
     return sorted(_statements())
 
 
+def states_every_column(name: str) -> bool:
+    """False where a statement leaves out a column that differs from run to run, as its first line then says."""
+    return not _statements()[name].startswith("-- Leaves out")
+
+
 def definition(name: str) -> str:
     """One self-contained statement, with everything it includes filled in."""
     return re.sub(r"\{\{(\w+)\}\}", lambda included: f"\n{definition(included[1])}", _statements()[name])

@@ -20,9 +20,9 @@ from barloom.sources.inputs import FACT_PARTITION, read_table
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import PRICES
 from barloom.warehouse import dimensions, ticker_history, upkeep
-from barloom.warehouse.facts import FITS, MEASURES, REPORTED_MEASURES, measured_bars, with_partition
+from barloom.warehouse.facts import FACT_KEY, FITS, MEASURES, REPORTED_MEASURES, measured_bars, with_partition
 from barloom.warehouse.request_loads import RequestLoads, requested_facts
-from barloom.warehouse.store import STAR_TABLES, Warehouse
+from barloom.warehouse.store import STAR_TABLES, Warehouse, read_facts
 
 
 def warehouse_initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,17 +79,18 @@ def fact_corrections_upsert(spark: SparkSession, data_dir: str, output_dir: str
 
 def fact_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the fact table with one fact per ticker, date and time key; the first write wins."""
-    kept = with_partition(upkeep.deduplicate(read_table(spark, data_dir, "fact_stock_prices")))
-    output = Output(spark, output_dir, "fact_deduplicate")
-    return output.publish("fact_stock_prices", kept, FACT_PARTITION).drop(FACT_PARTITION)
+    kept = with_partition(upkeep.deduplicate(read_facts(spark, data_dir)))
+    written = Output(spark, output_dir, "fact_deduplicate").publish("fact_stock_prices", kept, FACT_PARTITION)
+    return written.selectExpr(*FACT_KEY, "fact_id", *PRICES, "volume", "created_at", "copies_removed")
 
 
 def fact_indicator_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the fact table with indicators from each ticker's whole stored history, and return them."""
-    facts, *dimension_tables = (read_table(spark, data_dir, name) for name in STAR_TABLES)
+    facts = read_facts(spark, data_dir)
+    dimension_tables = [read_table(spark, data_dir, name) for name in ("dim_ticker", "dim_date", "dim_time")]
     indicators = checkpoint(upkeep.indicators_from_history(facts, *dimension_tables))
-    filled = with_partition(upkeep.with_backfill(facts, indicators))
-    Output(spark, output_dir, "fact_indicator_backfill").publish("fact_stock_prices", filled, FACT_PARTITION)
+    warehouse = Warehouse(spark, Output(spark, output_dir, "fact_indicator_backfill").folder)
+    warehouse.facts.replace(with_partition(upkeep.with_backfill(facts, indicators)))
     return indicators
 
 

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from barloom.errors import TickerNotFoundError
 from barloom.sources.inputs import read_table
 from barloom.warehouse import reports, ticker_history, upkeep
+from barloom.warehouse.facts import FACT_INDICATORS
 from barloom.warehouse.star import join_dates, join_tickers
+from barloom.warehouse.store import read_facts
 
 
-def latest_facts(spark: SparkSession, data_dir: str, ticker: str | None = None, limit: int = 100) -> DataFrame:
+def latest_facts(
+    spark: SparkSession, data_dir: str, ticker: str | None = None, limit: int = 100, indicators: bool = False
+) -> DataFrame:
     """Serve the newest stored facts of every current ticker, or of one, given in any case."""
     tickers = read_table(spark, data_dir, "dim_ticker")
     if ticker is not None:
@@ -19,7 +23,8 @@ def latest_facts(spark: SparkSession, data_dir: str, ticker: str | None = None,
         tickers = tickers.where(F.col("ticker_symbol") == symbol)
         if tickers.where("is_current").isEmpty():
             raise TickerNotFoundError(f"Ticker not found: {symbol}")
-    return reports.newest_facts(read_table(spark, data_dir, "fact_stock_prices"), tickers, limit)
+    newest = reports.newest_facts(read_facts(spark, data_dir), tickers, limit)
+    return newest if indicators else newest.drop(*FACT_INDICATORS)
 
 
 def warehouse_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,11 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
 
 def _tiled(rows: DataFrame, ways: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Give each row one strip of its own side, by a hash that retries repeat, and every strip of the other."""
-    return rows.join(F.broadcast(ways), keys, "left").selectExpr(
+    # Inside a struct null equals null, so rows that lack a key are spread like any other hot key.
+    key = f"struct({', '.join(keys)}) AS _key"
+    hot = F.broadcast(ways.selectExpr(key, "_left_ways", "_right_ways"))
+    marked = rows.selectExpr("*", key).join(hot, "_key", "left")
+    return marked.selectExpr(
         *rows.columns,
         f"coalesce(pmod(xxhash64({', '.join(rows.columns)}), _{own}_ways), 0) AS _{own}_tile",
         f"explode(sequence(0L, coalesce(_{other}_ways, 1) - 1)) AS _{other}_tile",

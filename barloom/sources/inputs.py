@@ -12,17 +12,19 @@ from barloom.sources.tables import Table
 FACT_PARTITION = "fact_year"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
     Where a job of this library has published ``<data_dir>/<name>`` that table is read instead, so the
-    output folder of a load can be the data folder of a report.
+    output folder of a load can be the data folder of a report. A wider ``schema`` reads columns that the files
+    may or may not have.
     """
+    schema = schema or SCHEMAS[name]
     partition = FACT_PARTITION if name == "fact_stock_prices" else None
-    published = Table(prepare(spark), f"{data_dir}/{name}", SCHEMAS[name], partition)
+    published = Table(prepare(spark), f"{data_dir}/{name}", schema, partition)
     if published.exists():
         return published.read().drop(FACT_PARTITION)
-    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+    return spark.read.schema(schema).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
 def stream_table(

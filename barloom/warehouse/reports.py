@@ -9,6 +9,7 @@ from barloom.functions.numbers import percent_change
 from barloom.scaling.numbering import top_per_key
 from barloom.sources.schemas import PRICES
 from barloom.warehouse.dimensions import current_tickers
+from barloom.warehouse.facts import FACT_INDICATORS
 from barloom.warehouse.star import join_dates, join_tickers, join_times
 
 # 2^14 registers give a standard error of 0.8%.
@@ -25,6 +26,7 @@ def newest_facts(facts: DataFrame, tickers: DataFrame, limit: int) -> DataFrame:
         "date_key",
         *(f"nullif({price}, 0) AS {price}" for price in PRICES),
         "volume",
+        *FACT_INDICATORS,
         "count(*) OVER (PARTITION BY ticker_symbol) AS total_records",
     )
 

@@ -33,11 +33,16 @@ _CALENDAR = (
     "is_weekend boolean, is_holiday boolean"
 )
 # source_id is the raw record or the request that wrote the fact.
-_FACTS = f"{SCHEMAS['fact_stock_prices']}, {ddl(FACT_INDICATORS)}, source_id bigint, {FACT_PARTITION} int"
+_FACTS = f"{SCHEMAS['fact_stock_prices']}, {ddl(FACT_INDICATORS)}, source_id bigint"
 _SERIALS = ["fact_id", "ticker_key", "time_key"]
 _OBSERVED = [*PRICES, "volume"]
 
 
+def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts with their indicators and source, which are null where the table has no such columns."""
+    return read_table(spark, data_dir, "fact_stock_prices", _FACTS)
+
+
 @dataclass(frozen=True)
 class _KeyBook:
     """The dimension keys that one load uses, each marked if that load created it."""
@@ -68,23 +73,30 @@ class Warehouse:
         self.tickers = Table(spark, f"{folder}/dim_ticker", SCHEMAS["dim_ticker"])
         self.dates = Table(spark, f"{folder}/dim_date", f"{SCHEMAS['dim_date']}, {_CALENDAR}")
         self.times = Table(spark, f"{folder}/dim_time", f"{SCHEMAS['dim_time']}, trading_session string")
-        self.facts = Table(spark, f"{folder}/fact_stock_prices", _FACTS, FACT_PARTITION, sort_by=(FACT_PARTITION, "date_key"))
+        self.facts = Table(
+            spark,
+            f"{folder}/fact_stock_prices",
+            f"{_FACTS}, {FACT_PARTITION} int",
+            partition_by=FACT_PARTITION,
+            sort_by=(FACT_PARTITION, "date_key"),
+        )
         # One row with the highest numbers that any fact uses, so that a load need not scan for them.
         self._serials = Table(spark, f"{folder}/fact_serials", ddl(dict.fromkeys(_SERIALS, "bigint")))
 
     def copy_from(self, data_dir: str, names: Sequence[str] = STAR_TABLES) -> None:
         """Take over tables of the star schema in ``data_dir``. Those that exist here are left as they are."""
-        targets = {
-            "fact_stock_prices": (self.facts, with_partition),
-            "dim_ticker": (self.tickers, lambda rows: rows),
-            "dim_date": (self.dates, dimensions.with_calendar),
-            "dim_time": (self.times, dimensions.with_session),
+        read = partial(read_table, self.spark, data_dir)
+        copies = {
+            "fact_stock_prices": (self.facts, lambda: with_partition(read_facts(self.spark, data_dir))),
+            "dim_ticker": (self.tickers, lambda: read("dim_ticker")),
+            "dim_date": (self.dates, lambda: dimensions.with_calendar(read("dim_date"))),
+            "dim_time": (self.times, lambda: dimensions.with_session(read("dim_time"))),
         }
 
         def copy(name: str) -> None:
-            table, with_derived_columns = targets[name]
+            table, source = copies[name]
             if not table.exists():
-                table.replace(with_derived_columns(read_table(self.spark, data_dir, name)))
+                table.replace(source())
 
         run_together(self.spark, *(partial(copy, name) for name in names))
 

@@ -51,8 +51,9 @@ def indicators_from_history(facts: DataFrame, tickers: DataFrame, dates: DataFra
 
 
 def with_backfill(facts: DataFrame, indicators: DataFrame) -> DataFrame:
-    """All facts with the given indicators, null for those without. They stay doubles, so none can overflow."""
-    return facts.drop(*FACT_INDICATORS).join(indicators.select("fact_id", *FACT_INDICATORS), "fact_id", "left")
+    """All facts with the given indicators; null where there is none, or it does not fit its stored type."""
+    stored = {name: f"try_cast({name} AS {stored_type})" for name, stored_type in FACT_INDICATORS.items()}
+    return facts.drop(*FACT_INDICATORS).join(indicators.selectExpr("fact_id", *aliased(**stored)), "fact_id", "left")
 
 
 def gaps(facts: DataFrame, tickers: DataFrame, dates: DataFrame) -> DataFrame:

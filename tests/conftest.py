@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from barloom.scaling.hot_keys import TASK_ROWS_SETTING
 from barloom.session import build_session, prepare
+from barloom.sources.tables import Table
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,9 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tests run many short jobs, for which the JVM's quick compiler alone is faster.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
@@ -42,3 +48,22 @@ def strained(spark):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def failing_write():
+    """A context in which writing the table of the given name fails, as if the job were stopped just then."""
+
+    @contextmanager
+    def failing(table_name: str):
+        write = Table._write
+
+        def write_or_fail(table: Table, *arguments):
+            if table.path.endswith(f"/{table_name}"):
+                raise OSError("stopped by the test")
+            return write(table, *arguments)
+
+        with patch.object(Table, "_write", write_or_fail):
+            yield
+
+    return failing
