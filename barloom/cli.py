@@ -1,4 +1,8 @@
-"""The command line: ``python -m barloom JOB DATA_DIR [options]``. A job's parameters are its options."""
+"""The command line: ``python -m barloom JOB DATA_DIR [options]``.
+
+A job's parameters are its options. A parameter that takes a settings class, such as ``TransformConfig`` or
+``Schedule``, becomes one option per field, with the defaults of that class.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +20,7 @@ from pyspark.sql import SparkSession
 from barloom.catalog import all_jobs
 from barloom.errors import BarloomError
 from barloom.session import build_session
+from barloom.sources.inputs import FORMATS
 
 log = logging.getLogger("barloom")
 
@@ -34,7 +39,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         log.error("%s", error)
         return 1
     if options.save_result:
-        result.write.parquet(options.save_result)
+        result.write.save(options.save_result, options.format, **FORMATS[options.format])
     else:
         result.show(options.show, truncate=40)
     return 0
@@ -43,38 +48,45 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barloom", description="Spark jobs on stock-market bars.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs.items():
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         command.add_argument("--save-result", metavar="FOLDER", help="write the result to this new folder instead")
-        for parameter in _parameters(job):
-            if dataclasses.is_dataclass(parameter.default):
-                for field, kind in typing.get_type_hints(type(parameter.default)).items():
-                    _add_option(command, field, kind, getattr(parameter.default, field))
-            else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        command.add_argument("--format", choices=FORMATS, default="parquet", help="format of the saved result")
+        _add_options(command, job)
     return parser
 
 
-def _parameters(job: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(job, eval_str=True).parameters.values())[2:]
+def _parameters(target: Callable) -> list[inspect.Parameter]:
+    """The parameters of a job or a settings class that become options."""
+    parameters = inspect.signature(target, eval_str=True).parameters
+    return [parameter for name, parameter in parameters.items() if name not in ("spark", "data_dir")]
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
-    kind = (typing.get_args(annotation) or [annotation])[0]
-    reading = {bool: {"action": argparse.BooleanOptionalAction}, date: {"type": date.fromisoformat}}
-    presence = {"required": True} if default is inspect.Parameter.empty else {"default": default, "help": f"default: {default}"}
-    command.add_argument(f"--{name.replace('_', '-')}", **reading.get(kind, {"type": kind}), **presence)
+def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+    for parameter in _parameters(target):
+        kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+        if dataclasses.is_dataclass(kind):
+            _add_options(command, kind)
+            continue
+        if kind is bool:
+            reading = {"action": argparse.BooleanOptionalAction}
+        else:
+            reading = {"type": date.fromisoformat if kind is date else kind}
+        if parameter.default is parameter.empty:
+            presence = {"required": True}
+        else:
+            presence = {"default": parameter.default, "help": f"default: {parameter.default}"}
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **reading, **presence)
 
 
-def _arguments(job: Callable, options: argparse.Namespace) -> dict[str, Any]:
+def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, Any]:
     def value(parameter: inspect.Parameter) -> Any:
-        if not dataclasses.is_dataclass(parameter.default):
-            return getattr(options, parameter.name)
-        fields = dataclasses.fields(parameter.default)
-        return type(parameter.default)(**{field.name: getattr(options, field.name) for field in fields})
+        if dataclasses.is_dataclass(parameter.annotation):
+            return parameter.annotation(**_arguments(parameter.annotation, options))
+        return getattr(options, parameter.name)
 
-    return {parameter.name: value(parameter) for parameter in _parameters(job)}
+    return {parameter.name: value(parameter) for parameter in _parameters(target)}

@@ -5,6 +5,10 @@ class BarloomError(Exception):
     """Base class of this library's own errors."""
 
 
+class MissingTableError(BarloomError):
+    """A data folder lacks a table that the job reads."""
+
+
 class NoValidRecordsError(BarloomError):
     """Cleaning left nothing to transform."""
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from barloom.functions import aggregates, aliased, formulas
+from barloom.functions import aggregates, formulas
 from barloom.operators.feed import BAR_IDENTITY, Feed
 from barloom.scaling.joins import lookup
 from barloom.scaling.scratch import checkpoint
@@ -13,14 +15,24 @@ from barloom.sources.schemas import PRICES
 
 MIN_BARS = 20
 
-# What is watched, each on a logarithmic scale, with the least spread that a ticker is credited with.
-# The floors keep a flat or thinly traded ticker from alerting on its first ordinary tick.
-_SIGNALS = {
-    "move": ("ln((close_price + 1e-4) / (open_price + 1e-4))", 0.002),
-    "gap": ("ln((open_price + 1e-4) / (previous_close + 1e-4))", 0.005),
-    "range": ("ln((high_price + 1e-4) / (low_price + 1e-4))", 0.005),
-    "volume": ("ln(volume + 100D)", 0.25),
-}
+
+class _Signal(NamedTuple):
+    """Something that is watched, on a logarithmic scale.
+
+    ``least_spread`` keeps a flat or thinly traded ticker from alerting on its first ordinary tick.
+    """
+
+    name: str
+    formula: str
+    least_spread: float
+
+
+_SIGNALS = [
+    _Signal("move", "ln((close_price + 1e-4) / (open_price + 1e-4))", 0.002),
+    _Signal("gap", "ln((open_price + 1e-4) / (previous_close + 1e-4))", 0.005),
+    _Signal("range", "ln((high_price + 1e-4) / (low_price + 1e-4))", 0.005),
+    _Signal("volume", "ln(volume + 100D)", 0.25),
+]
 
 # The distance between the 10th and 90th percentile of a normal distribution, in standard deviations.
 _NORMAL_SPREAD = 2.5631
@@ -32,22 +44,25 @@ def anomaly_scores(feed: Feed, alert_from: float) -> DataFrame:
     A ticker's normal behaviour is the median and the 10-90% spread of each signal, which the anomalies
     themselves hardly move. Tickers with fewer than ``MIN_BARS`` bars get no score.
     """
-
-    def signals(series: Series) -> DataFrame:
-        linked = series.rolling(1, {"previous_close": f"lag(close_price) OVER {series.window()}"})
-        return linked.rows.selectExpr(*BAR_IDENTITY, *aliased(**{name: f for name, (f, _) in _SIGNALS.items()}))
-
-    measured = checkpoint(feed.per_ticker([*PRICES, "volume"], signals))
-    deciles = {f"usual_{name}": f"percentile_approx({name}, array(0.1, 0.5, 0.9), 2000)" for name in _SIGNALS}
+    measured = checkpoint(feed.per_ticker([*PRICES, "volume"], _measure))
+    deciles = {f"usual_{s.name}": f"percentile_approx({s.name}, array(0.1, 0.5, 0.9), 2000)" for s in _SIGNALS}
     normal = measured.groupBy("ticker").agg(*aggregates(bars="count(*)", **deciles)).where(f"bars >= {MIN_BARS}")
-    deviations = {
-        f"{name}_z": f"({name} - usual_{name}[1]) / greatest((usual_{name}[2] - usual_{name}[0]) / {_NORMAL_SPREAD}D, {floor}D)"
-        for name, (_, floor) in _SIGNALS.items()
-    }
-    causes = " ".join(f"WHEN abs({name}_z) THEN '{name}'" for name in _SIGNALS)
+    score = f"greatest({', '.join(f'abs({signal.name}_z)' for signal in _SIGNALS)})"
+    causes = " ".join(f"WHEN abs({signal.name}_z) THEN '{signal.name}'" for signal in _SIGNALS)
     return (
         lookup(measured, checkpoint(normal), ["ticker"])
-        .selectExpr(*BAR_IDENTITY, *aliased(**deviations))
-        .withColumns(formulas(anomaly_score=f"greatest({', '.join(f'abs({z})' for z in deviations)})"))
-        .withColumns(formulas(cause=f"CASE anomaly_score {causes} END", is_alert=f"(anomaly_score >= {float(alert_from)}D) IS TRUE"))
+        .selectExpr(*BAR_IDENTITY, *(f"{_z_score(signal)} AS {signal.name}_z" for signal in _SIGNALS))
+        .withColumns(formulas(anomaly_score=score))
+        .withColumns(formulas(cause=f"CASE anomaly_score {causes} END"))
+        .withColumns(formulas(is_alert=f"(anomaly_score >= {float(alert_from)}D) IS TRUE"))
     )
+
+
+def _measure(series: Series) -> DataFrame:
+    linked = series.rolling(1, {"previous_close": f"lag(close_price) OVER {series.window()}"})
+    return linked.rows.selectExpr(*BAR_IDENTITY, *(f"{signal.formula} AS {signal.name}" for signal in _SIGNALS))
+
+
+def _z_score(signal: _Signal) -> str:
+    low, median, high = (f"usual_{signal.name}[{i}]" for i in range(3))
+    return f"({signal.name} - {median}) / greatest(({high} - {low}) / {_NORMAL_SPREAD}D, {signal.least_spread}D)"

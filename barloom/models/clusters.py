@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions import aggregates
+from barloom.functions import aggregates, formulas
 from barloom.functions.numbers import varies
 from barloom.models.fitted import Fitted
 from barloom.operators.risk import RISK_COLUMNS
@@ -23,22 +23,35 @@ _SEEDS = (1, 2, 3, 4)
 def cluster_by_risk(risks: DataFrame, clusters: int) -> Fitted:
     """K-means on the standardised risk measures, with each ticker's distance to the mean of its cluster."""
     tickers = checkpoint(risks.dropna(subset=RISK_COLUMNS))
-    moments = tickers.selectExpr(*(f"array(avg({m}), IF({varies(m)}, 1 / stddev_pop({m}), 0D))" for m in RISK_COLUMNS)).first()
-    if moments[0][0] is None:
+    standardised = _standardisation(tickers)
+    if not standardised:
         return Fitted(tickers.selectExpr("ticker", "0 AS cluster_no", "0D AS distance"), {"clusters": []})
 
-    scores = ", ".join(f"({name} - {mean}D) * {scale}D" for name, (mean, scale) in zip(RISK_COLUMNS, moments))
-    points = tickers.withColumn("features", array_to_vector(F.expr(f"array({scores})")))
+    features = array_to_vector(F.array(*standardised))
+    points = tickers.withColumns(formulas(**standardised)).withColumn("features", features)
     assigned = _best_model(points, clusters).transform(points)
+    means = {f"mean_{name}": f"avg({name})" for name in [*RISK_COLUMNS, *standardised]}
     # One row per cluster, which bounds both the broadcast and the report.
     centres = checkpoint(
         assigned.groupBy("prediction")
-        .agg(*aggregates(tickers="count(*)", **{f"mean_{name}": f"avg({name})" for name in RISK_COLUMNS}))
-        .selectExpr("row_number() OVER (ORDER BY tickers DESC, prediction) - 1 AS cluster_no", "*")
+        .agg(*aggregates(tickers="count(*)", **means))
+        .withColumns(formulas(cluster_no="row_number() OVER (ORDER BY tickers DESC, prediction) - 1"))
     )
-    squares = " + ".join(f"pow(({name} - mean_{name}) * {scale}D, 2)" for name, (_, scale) in zip(RISK_COLUMNS, moments))
-    rows = assigned.join(F.broadcast(centres), "prediction").selectExpr("ticker", "cluster_no", f"sqrt({squares}) AS distance")
-    return Fitted(rows, {"clusters": [centre.asDict() for centre in centres.drop("prediction").collect()]})
+    distance = f"sqrt({' + '.join(f'pow({score} - mean_{score}, 2)' for score in standardised)}) AS distance"
+    rows = assigned.join(F.broadcast(centres), "prediction").selectExpr("ticker", "cluster_no", distance)
+    profiles = centres.select("cluster_no", "tickers", *(f"mean_{name}" for name in RISK_COLUMNS))
+    return Fitted(rows, {"clusters": [profile.asDict() for profile in profiles.collect()]})
+
+
+def _standardisation(tickers: DataFrame) -> dict[str, str]:
+    """A formula for each measure's distance from its mean, in standard deviations; none if there are no tickers."""
+    moments = tickers.selectExpr(
+        "count(*) AS tickers",
+        *(f"array(avg({name}), IF({varies(name)}, 1 / stddev_pop({name}), 0D)) AS {name}" for name in RISK_COLUMNS),
+    ).first()
+    if not moments.tickers:
+        return {}
+    return {f"{name}_z": f"({name} - {mean}D) * {scale}D" for name, (mean, scale) in zip(RISK_COLUMNS, moments[1:])}
 
 
 def _best_model(points: DataFrame, clusters: int) -> KMeansModel:

@@ -16,40 +16,55 @@ from barloom.functions import aliased, formulas
 from barloom.functions.numbers import finite
 from barloom.models.fitted import Fitted, as_training_set, linear_score
 from barloom.operators.candles import BY_DAY
-from barloom.scaling.scratch import stage
+from barloom.scaling.concurrency import run_together
+from barloom.scaling.scratch import checkpoint
 
 DEFAULT_CUTOFF = date(2024, 11, 1)
+
+# Window lengths, in candles.
 WEEK = 7
+MONTH = 30
 
 # Added to volatilities before dividing or taking logarithms, so that flat tickers stay finite.
 _VOLATILITY_FLOOR = 1e-4
 
-_DIRECTION_FEATURES = ["last_move", "last_sign", "previous_move", "week_drift", "month_drift", "share_up", "gap_to_average"]
-_VOLATILITY_FEATURES = ["week_level", "month_level", "long_level", "week_range", "month_range", "last_size"]
-
 
 def forecast_direction(candles: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Fitted:
     """The probability that the next return is not negative, from a logistic regression."""
-    scale = f"(stddev_samp(r) OVER {_last(30)} + {_VOLATILITY_FLOOR}D)"
+
+    def scaled(move: str) -> str:
+        return f"tanh(({move}) / (month_volatility + {_VOLATILITY_FLOOR}D))"
+
     examples = _examples(
         candles,
         horizon=1,
         next_up=f"lead(r) OVER ({BY_DAY}) >= 0",
-        last_move=f"tanh(r / {scale})",
-        last_sign="sign(r)",
-        previous_move=f"tanh(lag(r) OVER ({BY_DAY}) / {scale})",
-        week_drift=f"tanh(avg(r) OVER {_last(WEEK)} / {scale})",
-        month_drift=f"tanh(avg(r) OVER {_last(30)} / {scale})",
-        share_up=f"avg(int(r >= 0)) OVER {_last(30)} - 0.5D",
-        gap_to_average=f"tanh((try_divide(close_price, avg(close_price) OVER {_last(WEEK)}) - 1) / {scale})",
+        previous=f"lag(r) OVER ({BY_DAY})",
+        week_mean=f"avg(r) OVER {_last(WEEK)}",
+        week_close=f"avg(close_price) OVER {_last(WEEK)}",
+        month_mean=f"avg(r) OVER {_last(MONTH)}",
+        month_volatility=f"stddev_samp(r) OVER {_last(MONTH)}",
+        month_ups=f"avg(int(r >= 0)) OVER {_last(MONTH)}",
     )
-    training, scoring = _split(examples, _DIRECTION_FEATURES, cutoff)
-    score, trained_on = _fit(training, "next_up", _DIRECTION_FEATURES, "binomial", untrained="0D")
+    features = {
+        "last_move": scaled("r"),
+        "last_sign": "sign(r)",
+        "previous_move": scaled("previous"),
+        "week_drift": scaled("week_mean"),
+        "month_drift": scaled("month_mean"),
+        "share_up": "month_ups - 0.5D",
+        "gap_to_average": scaled("try_divide(close_price, week_close) - 1"),
+    }
+    training, scoring = _split(examples, ["r", "next_up"], features, cutoff)
+    score, trained_on = _fit(training, "next_up", list(features), "binomial", untrained="0D")
     scored = scoring.withColumns(formulas(probability_up=f"1 / (1 + exp(-({score})))", label="double(next_up)"))
     quality = {"training_examples": trained_on}
     if not scored.isEmpty():
-        quality["auc"] = BinaryClassificationEvaluator(rawPredictionCol="probability_up").evaluate(scored)
-        quality["auc_of_last_return"] = BinaryClassificationEvaluator(rawPredictionCol="r").evaluate(scored)
+        quality["auc"], quality["auc_of_last_return"] = run_together(
+            candles.sparkSession,
+            lambda: BinaryClassificationEvaluator(rawPredictionCol="probability_up").evaluate(scored),
+            lambda: BinaryClassificationEvaluator(rawPredictionCol="r").evaluate(scored),
+        )
     return Fitted(scored.select("ticker", "trade_day", "next_up", "probability_up"), quality)
 
 
@@ -63,24 +78,25 @@ def forecast_volatility(candles: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Fi
     def level(value: str) -> str:
         return f"ln({value} + {_VOLATILITY_FLOOR}D)"
 
-    day_range = "try_divide(high_price - low_price, high_price)"
     examples = _examples(
-        candles,
+        candles.withColumns(formulas(day_range="try_divide(high_price - low_price, high_price)")),
         horizon=WEEK,
         recent_volatility=f"stddev_samp(r) OVER {_last(WEEK)}",
         next_volatility=f"stddev_samp(r) OVER ({BY_DAY} ROWS BETWEEN 1 FOLLOWING AND {WEEK} FOLLOWING)",
-        week_level=level(f"stddev_samp(r) OVER {_last(WEEK)}"),
-        month_level=level(f"stddev_samp(r) OVER {_last(30)}"),
-        long_level=level(f"stddev_samp(r) OVER ({BY_DAY} ROWS UNBOUNDED PRECEDING)"),
-        week_range=level(f"avg({day_range}) OVER {_last(WEEK)}"),
-        month_range=level(f"avg({day_range}) OVER {_last(30)}"),
-        last_size=level("abs(r)"),
+        month_volatility=f"stddev_samp(r) OVER {_last(MONTH)}",
+        long_volatility=f"stddev_samp(r) OVER ({BY_DAY} ROWS UNBOUNDED PRECEDING)",
+        week_range=f"avg(day_range) OVER {_last(WEEK)}",
+        month_range=f"avg(day_range) OVER {_last(MONTH)}",
+        last_size="abs(r)",
     )
-    training, scoring = _split(examples, _VOLATILITY_FEATURES, cutoff)
+    sizes = ["recent_volatility", "month_volatility", "long_volatility", "week_range", "month_range", "last_size"]
+    features = {f"log_{size}": level(size) for size in sizes}
+    observed = ["recent_volatility", "next_volatility"]
+    training, scoring = _split(examples, observed, features, cutoff)
     label = finite(level("next_volatility"), otherwise="0D")
-    score, trained_on = _fit(training, label, _VOLATILITY_FEATURES, "gaussian", untrained="month_level")
+    score, trained_on = _fit(training, label, list(features), "gaussian", untrained="log_month_volatility")
     forecast = finite(f"greatest(exp({score}) - {_VOLATILITY_FLOOR}D, 0D)", otherwise="0D")
-    scored = scoring.selectExpr("ticker", "trade_day", "recent_volatility", "next_volatility", f"{forecast} AS forecast")
+    scored = scoring.selectExpr("ticker", "trade_day", *observed, f"{forecast} AS forecast")
     errors = scored.selectExpr(
         "avg(abs(forecast - next_volatility)) AS mean_absolute_error",
         "avg(abs(recent_volatility - next_volatility)) AS error_of_recent_volatility",
@@ -93,21 +109,22 @@ def _last(days: int) -> str:
 
 
 def _examples(candles: DataFrame, horizon: int, **columns: str) -> DataFrame:
-    """The candles with a week behind them and ``horizon`` candles ahead, the last of which is ``known_on``."""
+    """The candles with a week behind them and ``horizon`` candles ahead, the last of which is ``known_on``.
+
+    The further ``columns`` may use ``r``, the return as a fraction.
+    """
+    placement = {"day_no": f"row_number() OVER ({BY_DAY})", "known_on": f"lead(trade_day, {horizon}) OVER ({BY_DAY})"}
     return (
         candles.withColumns(formulas(r="daily_return / 100"))
-        .selectExpr(
-            "ticker",
-            "trade_day",
-            "r",
-            *aliased(day_no=f"row_number() OVER ({BY_DAY})", known_on=f"lead(trade_day, {horizon}) OVER ({BY_DAY})", **columns),
-        )
+        .withColumns(formulas(**placement, **columns))
         .where(f"day_no >= {WEEK} AND known_on IS NOT NULL")
     )
 
 
-def _split(examples: DataFrame, features: list[str], cutoff: date) -> tuple[DataFrame, DataFrame]:
-    staged = stage(examples.withColumns(formulas(**{name: finite(name, otherwise="0D") for name in features})))
+def _split(examples: DataFrame, kept: list[str], features: dict[str, str], cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The examples to train on and those to score. They are stored, because training takes several passes."""
+    usable = {name: finite(formula, otherwise="0D") for name, formula in features.items()}
+    staged = checkpoint(examples.selectExpr("ticker", "trade_day", "known_on", *kept, *aliased(**usable)))
     day = f"DATE'{cutoff.isoformat()}'"
     return staged.where(f"known_on < {day}"), staged.where(f"trade_day >= {day}")
 

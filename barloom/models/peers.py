@@ -2,68 +2,64 @@
 
 Centred and scaled to unit length, a return series is a vector whose dot product with another is their
 correlation. Sorting the vectors by the sides they take of random hyperplanes puts correlated ones close
-together (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). Each ticker is
-compared with its neighbours in many such orders. The work per ticker and order is the same even where
-thousands of series are identical, and every reported correlation is exact.
+together (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). Spark sorts the tickers
+in several such orders and cuts each order into blocks of equal size, and a ticker takes its best peers from
+every block it lands in. Blocks stay small even where thousands of series are identical, and every reported
+correlation is exact.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, formulas
 from barloom.functions.numbers import is_finite
-from barloom.scaling.numbering import top_per_key
+from barloom.scaling.numbering import number_rows, top_per_key
 from barloom.scaling.scratch import checkpoint
-from barloom.scaling.series import POSITION, Series, per_series
 
 WINDOW_DAYS = 30
 MIN_DAYS = 25
 
-_NEIGHBOURS = 16
-_SIGNATURE_BITS = 24
+_BLOCK_TICKERS = 512
+_SIGNATURE_BITS = 32
 
 
 def nearest_peers(candles: DataFrame, peers: int) -> DataFrame:
     """For each ticker that traded on most of the latest days, the ``peers`` others most correlated with it."""
-    returns = checkpoint(candles.select("ticker", "trade_day", "daily_return"))
-    latest = returns.select("trade_day").distinct().orderBy(F.desc("trade_day")).limit(WINDOW_DAYS)
-    days = [day for (day,) in latest.selectExpr("unix_date(trade_day)").collect()]
+    # The market's latest days are among the latest days of its tickers.
+    recent = top_per_key(candles, ["ticker"], "trade_day DESC", WINDOW_DAYS, "age")
+    returns = checkpoint(recent.selectExpr("ticker", "unix_date(trade_day) AS day", "daily_return"))
+    days = [day for (day,) in returns.select("day").distinct().orderBy(F.desc("day")).limit(WINDOW_DAYS).collect()]
+    on_each_day = ", ".join(f"sum(IF(day = {day}, daily_return, 0D))" for day in days)
     series = (
-        returns.withColumns(formulas(day="unix_date(trade_day)"))
-        .where(f"day >= {min(days, default=0)}")
+        returns.where(F.col("day").isin(days))
         .groupBy("ticker")
-        .agg(*aggregates(by_day="map_from_entries(collect_list(struct(day, daily_return)))"))
-        .where(f"size(by_day) >= {MIN_DAYS}")
-        .selectExpr("ticker", f"transform(from_json('{days}', 'array<int>'), day -> coalesce(by_day[day], 0D)) AS series")
+        .agg(*aggregates(days="count(*)", series=f"CAST(array({on_each_day}) AS array<double>)"))
+        .where(f"days >= {MIN_DAYS}")
     )
-    return most_correlated(series, len(days), peers)
+    return most_correlated(series, peers)
 
 
-def most_correlated(series: DataFrame, length: int, peers: int) -> DataFrame:
-    """Each ``ticker``'s best peers by its ``series`` of ``length`` numbers. Constant series take no part."""
+def most_correlated(series: DataFrame, peers: int) -> DataFrame:
+    """Each ``ticker``'s best peers by its ``series``, an array of fixed length. Constant series take no part."""
     vectors = checkpoint(_unit_vectors(series))
-    # Two series meet in one order with a chance that falls about as the cube root of the number of tickers.
-    orders = math.ceil(1.5 * max(vectors.count(), 1) ** (1 / 3))
-    neighbours = max(_NEIGHBOURS, peers)
-    dot_product = " + ".join(["0D", *(f"vector[{i}] * other.vector[{i}]" for i in range(length))])
-
-    def compare(order: Series) -> DataFrame:
-        nearby = f"collect_list(struct(ticker, vector)) OVER {order.window(neighbours + 1)}"
-        return (
-            order.rolling(neighbours, {"nearby": nearby})
-            .rows.where(f"{POSITION} > 1")
-            .selectExpr("ticker", "vector", "explode(nearby) AS other")
-            .where("other.ticker <> ticker")
-            .selectExpr("ticker AS one", "other.ticker AS another", f"{dot_product} AS correlation")
-        )
-
-    compared = per_series(_signatures(vectors, orders), ["order_no"], ["signature", "ticker"], compare)
-    both_ways = compared.selectExpr("stack(2, one, another, another, one) AS (ticker, peer)", "correlation").distinct()
-    ranked = top_per_key(both_ways, ["ticker"], "correlation DESC, peer", peers, "place")
+    tickers = max(vectors.count(), 1)
+    # Blocks are at least half full, so each holds enough others for every member.
+    blocks = math.ceil(tickers / max(_BLOCK_TICKERS, 2 * (peers + 1)))
+    # Enough for 99% of the tickers to come within 0.1 of their best peers even in pure noise, the hardest case.
+    orders = 1 + math.ceil(math.log2(blocks))
+
+    signed = vectors.select("*", F.posexplode(_signatures("vector", orders)).alias("order_no", "signature"))
+    ordered, _ = number_rows(signed.orderBy("order_no", "signature", "ticker"), "position", start=0)
+    members = ordered.selectExpr(f"position * {blocks} DIV {tickers} AS block", "ticker", "vector")
+    candidates = _best_in_blocks(members, peers)
+    distinct = candidates.repartition("ticker").groupBy("ticker", "peer").agg(F.max("correlation").alias("correlation"))
+    ranked = top_per_key(distinct, ["ticker"], "correlation DESC, peer", peers, "place")
     return ranked.select("ticker", "place", "peer", "correlation")
 
 
@@ -77,10 +73,35 @@ def _unit_vectors(series: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(vectors: DataFrame, orders: int) -> DataFrame:
-    """One row per ticker and order. A hyperplane's coordinates are hashes, so none has to be stored."""
-    side = "aggregate(transform(vector, (x, day) -> x * hash(order_no, plane, day)), 0D, (total, x) -> total + x) > 0"
-    signature = f"aggregate(sequence(1, {_SIGNATURE_BITS}), 0L, (bits, plane) -> bits * 2 + int({side}))"
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    copies = vectors.repartition(cores, "ticker").selectExpr("ticker", "vector", f"explode(sequence(1, {orders})) AS order_no")
-    return checkpoint(copies.withColumns(formulas(signature=signature)))
+def _signatures(vector: str, orders: int) -> Column:
+    """Per order, the sides that the vector takes of that order's hyperplanes, as the bits of a number."""
+
+    # Nested functions travel to the executors by value, so this package need not be installed there.
+    @F.pandas_udf("array<bigint>")
+    def sides_taken(vectors: pd.Series) -> pd.Series:
+        points = np.stack(vectors)
+        planes = np.random.default_rng(seed=0).normal(size=(points.shape[1], orders, _SIGNATURE_BITS))
+        sides = np.tensordot(points, planes, axes=1) > 0
+        return pd.Series(list(sides @ (1 << np.arange(_SIGNATURE_BITS))))
+
+    return sides_taken(vector)
+
+
+def _best_in_blocks(members: DataFrame, peers: int) -> DataFrame:
+    """Each member's best peers within its ``block``, from one matrix product per block."""
+
+    def best(block: pd.DataFrame) -> pd.DataFrame:
+        tickers, points = block["ticker"].to_numpy(), np.stack(block["vector"])
+        correlations = points @ points.T
+        np.fill_diagonal(correlations, -np.inf)
+        wanted = min(peers, len(block) - 1)
+        chosen = np.argpartition(-correlations, wanted, axis=1)[:, :wanted]
+        return pd.DataFrame(
+            {
+                "ticker": tickers.repeat(wanted),
+                "peer": tickers[chosen].ravel(),
+                "correlation": np.take_along_axis(correlations, chosen, axis=1).ravel(),
+            }
+        )
+
+    return members.groupBy("block").applyInPandas(best, "ticker string, peer string, correlation double")

@@ -32,7 +32,7 @@ def infer_sectors(candles: DataFrame) -> Fitted:
     # The sum of products over its standard error: a resemblance on few days counts for less.
     evidence = "try_divide(sum(move * others), sqrt(sum(others * others)))"
     best = (
-        fan_out_join(moves, sector_moves, ["trade_day"])
+        fan_out_join(moves, sector_moves, ["trade_day"], spread_by=["ticker"])
         .where(f"members > {own}")
         .withColumns(formulas(others=f"(total - {own} * move) / sqrt(members - {own})"))
         .groupBy("ticker", "sector")
@@ -41,27 +41,33 @@ def infer_sectors(candles: DataFrame) -> Fitted:
         .agg(*aggregates(closest="max(struct(evidence, sector)).sector"))
     )
     tickers = checkpoint(moves.select("ticker", "known_sector").distinct().join(best, "ticker", "left"))
-    rows = tickers.select("ticker", "known_sector", F.coalesce("closest", _commonest_of_others(tickers)).alias("predicted_sector"))
-    accuracy = rows.selectExpr("count(known_sector) AS held_out_tickers", "avg(int(known_sector = predicted_sector)) AS accuracy")
-    return Fitted(rows, accuracy.first().asDict())
+    prediction = F.coalesce("closest", _commonest_of_others(tickers))
+    rows = tickers.select("ticker", "known_sector", prediction.alias("predicted_sector"))
+    quality = aggregates(held_out_tickers="count(known_sector)", accuracy="avg(int(known_sector = predicted_sector))")
+    return Fitted(rows, rows.agg(*quality).first().asDict())
 
 
 def _moves_against_market(candles: DataFrame) -> DataFrame:
     """Each day's return in units of the ticker's own spread, less the market's mean. No label is involved."""
-    whole = "OVER (PARTITION BY ticker)"
-    standardised = finite(f"try_divide(daily_return - avg(daily_return) {whole}, stddev_pop(daily_return) {whole})", "0D")
+    of_ticker = {
+        "days": "count(*)",
+        "label": "max_by(sector, trade_day)",
+        "mean": "avg(daily_return)",
+        "spread": "stddev_pop(daily_return)",
+    }
+    standardised = clamp(finite("try_divide(daily_return - mean, spread)", otherwise="0D"), -3, 3)
     scored = checkpoint(
-        candles.withColumns(formulas(days=f"count(*) {whole}", label=f"max_by(sector, trade_day) {whole}", score=standardised))
+        candles.selectExpr("*", *(f"{call} OVER (PARTITION BY ticker) AS {name}" for name, call in of_ticker.items()))
         .where(f"days >= {MIN_DAYS}")
         .selectExpr(
             "ticker",
             "trade_day",
             f"IF({is_named('label')}, label, NULL) AS known_sector",
-            f"{ten_thousandths(clamp('score', -3, 3))} AS score",
+            f"{ten_thousandths(standardised)} AS move",
         )
     )
-    market = checkpoint(scored.groupBy("trade_day").agg(*aggregates(market="rint(avg(score))")))
-    return lookup(scored, market, ["trade_day"]).selectExpr("ticker", "trade_day", "known_sector", "score - market AS move")
+    market = checkpoint(scored.groupBy("trade_day").agg(*aggregates(market="rint(avg(move))")))
+    return lookup(scored, market, ["trade_day"]).withColumns(formulas(move="move - market")).drop("market")
 
 
 def _commonest_of_others(tickers: DataFrame) -> Column:

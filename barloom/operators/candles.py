@@ -30,11 +30,13 @@ def daily_candles(bars: DataFrame, hot_tickers: HotKeys) -> DataFrame:
     shuffled once, by ticker, which also serves whatever is computed per ticker next. Hot tickers are first
     reduced to one bar per day by aggregations that spread over the cluster.
     """
-    bars = bars.selectExpr("record_id", "ticker", "bar_time", *PRICES, "volume", "1L AS bars", "sector", "market_cap")
+    day = aliased(trade_day=utc_day("bar_time"), bars="1L")
+    bars = bars.selectExpr("record_id", "ticker", "bar_time", *day, *PRICES, "volume", "sector", "market_cap")
     if hot_tickers:
         ordinary, oversized = hot_tickers.separate(bars)
-        bars = ordinary.unionByName(_merged_by_day(corrected_bars(oversized)).drop("trade_day"))
-    corrected_later = "lead(bar_time) OVER (PARTITION BY ticker ORDER BY bar_time, record_id) <=> bar_time"
+        bars = ordinary.unionByName(_merged_by_day(corrected_bars(oversized)))
+    # Ordering by the day as well lets the aggregation by day reuse the window's sort.
+    corrected_later = f"lead(bar_time) OVER ({BY_DAY}, bar_time, record_id) <=> bar_time"
     counted = bars.withColumns(formulas(superseded=corrected_later)).where("NOT superseded")
     return with_daily_return(_merged_by_day(counted).drop("record_id", "bar_time"))
 
@@ -52,32 +54,26 @@ def resample(candles: DataFrame) -> DataFrame:
 def session_activity(bars: DataFrame) -> DataFrame:
     """Volume and volume-weighted price of each ticker, day and trading session, from intraday bars."""
     clock = second_of_day("bar_time")
+    whole_day = "sum(double(volume)) OVER (PARTITION BY ticker, trade_day)"
     return (
         corrected_bars(bars.where(f"{clock} > 0"))
-        .selectExpr(
-            "ticker",
-            "volume",
-            *aliased(trade_day=utc_day("bar_time"), trading_session=trading_session(f"{clock} DIV 60"), price=TYPICAL_PRICE),
-        )
+        .withColumns(formulas(trade_day=utc_day("bar_time"), trading_session=trading_session(f"{clock} DIV 60")))
         .groupBy("ticker", "trade_day", "trading_session")
         .agg(
             *aggregates(
                 bars="count(*)",
                 volume="try_sum(volume)",
-                avg_price="try_divide(sum(price * volume), sum(double(volume)))",
+                avg_price=f"try_divide(sum({TYPICAL_PRICE} * volume), sum(double(volume)))",
             )
         )
-        .withColumns(formulas(volume_share="try_divide(volume, sum(double(volume)) OVER (PARTITION BY ticker, trade_day))"))
+        .withColumns(formulas(volume_share=f"try_divide(volume, {whole_day})"))
     )
 
 
 def _merged_by_day(bars: DataFrame) -> DataFrame:
     of_last_bar = {name: f"max_by({name}, bar_time)" for name in ("record_id", "bar_time", "sector", "market_cap")}
-    return (
-        bars.withColumns(formulas(trade_day=utc_day("bar_time")))
-        .groupBy("ticker", "trade_day")
-        .agg(*aggregates(**_merged_candle("bar_time"), bars="sum(bars)", **of_last_bar))
-    )
+    merged = aggregates(**_merged_candle("bar_time"), bars="sum(bars)", **of_last_bar)
+    return bars.groupBy("ticker", "trade_day").agg(*merged)
 
 
 def _merged_candle(time: str) -> dict[str, str]:

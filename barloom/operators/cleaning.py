@@ -88,3 +88,18 @@ def counts_by_batch(records: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def counts_by_reason(records: DataFrame) -> DataFrame:
+    """One row per rule: how many records break it first, their share of all records, and the first of them."""
+    per_rule = [
+        f"struct('{rule}' AS reason, count_if(reason = '{rule}') AS records, "
+        f"min(record_id) FILTER (WHERE reason = '{rule}') AS first_record_id)"
+        for rule in RULES
+    ]
+    return (
+        records.selectExpr("record_id", f"{_FIRST_BROKEN_RULE} AS reason")
+        .agg(*aggregates(rules=f"array({', '.join(per_rule)})", received="count(*)"))
+        .selectExpr("inline(rules)", "received")
+        .selectExpr("reason", "records", "try_divide(records, received) AS share", "first_record_id")
+    )

@@ -9,7 +9,7 @@ from barloom.functions import aggregates, formulas
 from barloom.operators.periods import distinct_quotes, in_latest_periods, with_period_bounds
 from barloom.scaling.joins import fan_out_join, lookup
 from barloom.scaling.numbering import first_per_key
-from barloom.scaling.scratch import checkpoint
+from barloom.scaling.scratch import checkpoint, checkpoint_all
 from barloom.scaling.series import MAX, POSITION, per_series
 from barloom.sources.schemas import COMPANY_FIELDS, PRICES
 
@@ -48,8 +48,9 @@ def quotes_in_windows(windows: DataFrame, quotes: DataFrame) -> DataFrame:
     def month(day: str) -> str:
         return f"(year({day}) * 12 + month({day}))"
 
+    windows, quotes = checkpoint_all(windows, quotes.withColumns(formulas(_month=month("trade_date"))))
     months = windows.withColumns(formulas(_month=f"explode(sequence({month('first_date')}, {month('last_date')}))"))
-    paired = fan_out_join(months, quotes.withColumns(formulas(_month=month("trade_date"))), ["symbol", "_month"])
+    paired = fan_out_join(months, quotes, ["symbol", "_month"])
     return paired.where("trade_date BETWEEN first_date AND last_date").drop("_month")
 
 
@@ -60,7 +61,12 @@ def with_company_fields(items: DataFrame, profiles: DataFrame) -> DataFrame:
     forward. That is linear in both, where a join would pair every request with every earlier snapshot.
     """
     asked = items.selectExpr(
-        "symbol", "requested_at AS _at", "true AS _is_request", "request_id AS _id", "ticker AS _tie", "struct(*) AS item"
+        "symbol",
+        "requested_at AS _at",
+        "true AS _is_request",
+        "request_id AS _id",
+        "ticker AS _tie",
+        "struct(*) AS item",
     )
     fetched = profiles.selectExpr(
         "symbol",

@@ -7,11 +7,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from barloom.functions import aggregates, formulas
 from barloom.functions.text import standard_ticker
 from barloom.operators.bar_metrics import with_daily_return
 from barloom.operators.candles import daily_candles
 from barloom.operators.cleaning import clean
-from barloom.scaling.hot_keys import HotKeys, find_hot_keys
+from barloom.scaling.hot_keys import HotKeys, key_sizes, pick_hot_keys
 from barloom.scaling.series import Series, per_series
 
 # What identifies a bar, and the order of a ticker's bars: a repeated delivery follows the one it repeats.
@@ -33,7 +34,8 @@ class Feed:
     @cached_property
     def hot_tickers(self) -> HotKeys:
         """The tickers that are too large for one task. Invalid records count too, so one column is enough."""
-        return find_hot_keys(self.records.selectExpr(f"{standard_ticker('ticker')} AS ticker"), ["ticker"])
+        spellings = key_sizes(self.records, ["ticker"]).withColumns(formulas(ticker=standard_ticker("ticker")))
+        return pick_hot_keys(spellings.groupBy("ticker").agg(*aggregates(_rows="sum(_rows)")))
 
     def candles(self) -> DataFrame:
         """One corrected candle per ticker and day, partitioned by ticker."""

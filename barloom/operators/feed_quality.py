@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barloom.functions import aggregates, formulas
-from barloom.functions.dates import utc_month
+from barloom.functions import aggregates, aliased, formulas
+from barloom.functions.dates import utc_day, utc_month
 from barloom.functions.numbers import is_finite
 from barloom.functions.text import strip
 from barloom.sources.schemas import PRICES
 
 _DELIVERY_COLUMNS = ("record_id", "batch_id", "received_at")
 
+# The degrees of lateness that are counted, with the days of delay beyond which each applies.
+LATE_AFTER_DAYS = {"over_a_day_late": 1, "over_a_week_late": 7, "over_a_month_late": 30}
+
 
 def revisions(bars: DataFrame) -> DataFrame:
     """The bars delivered more than once, with the number of different versions. Needs ``received_at``."""
@@ -51,6 +54,17 @@ def completeness(records: DataFrame) -> DataFrame:
     )
 
 
+def lateness(bars: DataFrame) -> DataFrame:
+    """Per month of arrival, how many days after their trading day the bars came. Needs ``received_at``."""
+    delay = f"datediff({utc_day('received_at')}, {utc_day('bar_time')})"
+    late = {name: f"count_if(delay > {days})" for name, days in LATE_AFTER_DAYS.items()}
+    return (
+        bars.selectExpr(*aliased(month_start=utc_month("received_at"), delay=delay))
+        .groupBy("month_start")
+        .agg(*aggregates(bars="count(*)", **late, mean_delay_days="avg(delay)", max_delay_days="max(delay)"))
+    )
+
+
 def _count_unusable(name: str, data_type: str) -> str:
     if data_type == "string":
         return f"count_if({strip(name)} = '')"

@@ -1,4 +1,4 @@
-"""Views across the whole market: movers, breadth, sector indices, screens and dividends."""
+"""Views across the whole market: movers, breadth, sector indices and screens."""
 
 from __future__ import annotations
 
@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, aliased, formulas
 from barloom.functions.dates import utc_month
-from barloom.functions.numbers import correlation, is_finite, ten_thousandths, varies
+from barloom.functions.numbers import correlation, ten_thousandths, varies
 from barloom.functions.text import is_named
 from barloom.operators.bar_metrics import MARKET_CAP_CATEGORY
-from barloom.operators.extraction import latest_profiles
 from barloom.operators.feed import Feed
 from barloom.operators.indicators import over_indicators
 from barloom.operators.peer_groups import PeerMeans
 from barloom.operators.risk import with_risk
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.joins import lookup
-from barloom.scaling.numbering import first_per_key, top_per_key
+from barloom.scaling.numbering import top_per_key
 from barloom.scaling.scratch import checkpoint
 from barloom.scaling.series import IS_LAST, PRODUCT, Series
 
@@ -69,7 +68,8 @@ def sector_index(candles: DataFrame) -> DataFrame:
         .groupBy("sector", "trade_day")
         .agg(*aggregates(members="count(*)", sector_return="sum(daily_return * market_cap) / sum(double(market_cap))"))
     )
-    compounded = Series.bounded(returns, ["sector"], ["trade_day"]).running("growth", PRODUCT, "1 + sector_return / 100")
+    days = Series.bounded(returns, ["sector"], ["trade_day"])
+    compounded = days.running("growth", PRODUCT, "1 + sector_return / 100")
     return compounded.rows.selectExpr(*returns.columns, f"{INDEX_BASE} * growth AS index_level")
 
 
@@ -135,23 +135,3 @@ def screen(feed: Feed, limit: int) -> DataFrame:
         "price_vs_ma30",
         "pe_vs_sector_avg",
     )
-
-
-def trailing_dividends(history: DataFrame, profiles: DataFrame) -> DataFrame:
-    """What each symbol paid in the twelve months up to its last quote, beside the rate the vendor states."""
-    priced = history.where(f"close_price > 0 AND {is_finite('close_price')}")
-    is_payment = f"dividends > 0 AND {is_finite('dividends')} AND trade_date > add_months(last_date, -12)"
-    paid = (
-        first_per_key(priced, ["symbol", "trade_date"], "quote_id DESC")
-        .withColumns(formulas(last_date="max(trade_date) OVER (PARTITION BY symbol)"))
-        .groupBy("symbol", "last_date")
-        .agg(
-            *aggregates(
-                last_close="max_by(close_price, trade_date)",
-                payments=f"count_if({is_payment})",
-                paid=f"sum(IF({is_payment}, dividends, 0D))",
-            )
-        )
-        .withColumns(formulas(yield_pct="paid / last_close * 100"))
-    )
-    return paid.join(latest_profiles(profiles).selectExpr("symbol", "dividend_rate AS stated_rate"), "symbol", "left")

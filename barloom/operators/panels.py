@@ -76,7 +76,9 @@ def chart_series(history: DataFrame) -> DataFrame:
         measured = with_indicators(series).with_totals(**_TREND_SUMS)
         return measured.derive(return_sign=RETURN_SIGN, **_TREND).rows.selectExpr(*CHART_COLUMNS)
 
-    bars, hot = run_together(history.sparkSession, lambda: period_bars(history), lambda: find_hot_keys(history, ["symbol"]))
+    bars, hot = run_together(
+        history.sparkSession, lambda: period_bars(history), lambda: find_hot_keys(history, ["symbol"])
+    )
     return per_series(bars, ["symbol", "period_code"], ["trade_date", "quote_id"], charts, hot)
 
 

@@ -52,7 +52,7 @@ def parse_posts(posts: DataFrame) -> DataFrame:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Per response its ``status``, ``batch_id``, the ``entries`` of its data and all their ``elements``.
+    """Per response its ``status``, ``batch_id`` and the ``entries`` of its data, or else the ``unusable_body``.
 
     A variant sorts object members by name, so a second reading supplies the members in document order.
     """
@@ -64,6 +64,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     read = _with_document(responses, "batch_id: variant").selectExpr("*", f"{members} AS members")
     listed = read.selectExpr(
         "response_id",
+        "body",
         "document",
         _computed_once(f"transform(array_distinct(map_keys(members)), name -> {entry})", "entries"),
     )
@@ -71,6 +72,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "response_id",
         f"{json_text('document.batch_id')} AS batch_id",
         "entries",
+        "IF(entries IS NULL, body, NULL) AS unusable_body",
         "CASE WHEN document IS NULL THEN 'unreadable' WHEN entries IS NULL THEN 'no_data_key' "
         "WHEN exists(entries, entry -> array_size(entry.elements) > 0) THEN 'ok' ELSE 'no_records' END AS status",
     )
@@ -87,7 +89,8 @@ def response_elements(parsed: DataFrame) -> DataFrame:
     """One row per element of a response's lists, numbered across the lists in document order."""
     lists = "filter(entries, entry -> entry.elements IS NOT NULL)"
     named = f"transform({lists}, entry -> transform(entry.elements, element -> struct(entry.name, element)))"
-    return parsed.selectExpr("response_id", SHOWN_BATCH_ID, f"posexplode(flatten({named})) AS (place, item)").selectExpr(
+    items = parsed.selectExpr("response_id", SHOWN_BATCH_ID, f"posexplode(flatten({named})) AS (place, item)")
+    return items.selectExpr(
         "response_id", "place + 1 AS record_no", "batch_id", "item.name AS entry_name", "item.element"
     )
 
@@ -158,6 +161,17 @@ def response_outcomes(parsed: DataFrame) -> DataFrame:
     )
 
 
+def response_problems(parsed: DataFrame) -> DataFrame:
+    """One row per unusable body, with its full text, and per ticker that a response reports an error for."""
+    bodies = parsed.where("entries IS NULL").selectExpr("response_id", "status AS problem", "unusable_body AS detail")
+    tickers = (
+        parsed.selectExpr("response_id", "inline(entries)")
+        .where("elements IS NULL")
+        .selectExpr("response_id", "'ticker_error' AS problem", "name AS entry_name", "error_text AS detail")
+    )
+    return bodies.unionByName(tickers, allowMissingColumns=True)
+
+
 def transformation_outcomes(parsed: DataFrame, enriched: DataFrame) -> DataFrame:
     """The ``response_outcomes`` with the number of records transformed, and why if there were none."""
     transformed = enriched.groupBy("response_id").agg(*aggregates(transformed="count(*)"))
@@ -178,7 +192,8 @@ def _with_document(bodies: DataFrame, members: str) -> DataFrame:
     Spark's parsers stop after the first value and ignore what trails it. So the body is parsed as the first
     element of a list whose second is the body's own hash: only a well-formed body leaves that in place.
     """
-    sealed = bodies.selectExpr("*", "xxhash64(body) AS seal", "try_parse_json(concat('[', body, ',', seal, ']')) AS pair")
+    pair = "try_parse_json(concat('[', body, ',', seal, ']'))"
+    sealed = bodies.selectExpr("*", "xxhash64(body) AS seal", f"{pair} AS pair")
     intact = "try_variant_get(pair, '$[1]', 'bigint') = seal"
     document = f"IF({intact}, try_variant_get(pair, '$[0]', 'struct<{members}>'), NULL)"
     return sealed.selectExpr(*bodies.columns, _computed_once(document, "document"))

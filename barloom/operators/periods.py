@@ -5,6 +5,8 @@ A period ends on the symbol's latest trading date, so a delisted symbol still ha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, formulas
@@ -17,8 +19,6 @@ MONTH_PERIODS = {"1mo": 1, "3mo": 3, "6mo": 6, "1y": 12, "5y": 60}
 PERIOD_CODES = [*TRADING_DAY_PERIODS, *MONTH_PERIODS]
 DEFAULT_PERIOD = "1mo"
 
-_RECENT_DATES = max(TRADING_DAY_PERIODS.values())
-
 
 def known_period(code: str) -> str:
     """Formula: the code itself if it is known, else the default period."""
@@ -30,16 +30,22 @@ def distinct_quotes(history: DataFrame) -> DataFrame:
     return history.distinct()
 
 
-def in_latest_periods(quotes: DataFrame, history: DataFrame, codes: list[str] = PERIOD_CODES) -> DataFrame:
+def in_latest_periods(quotes: DataFrame, history: DataFrame, codes: Sequence[str] = PERIOD_CODES) -> DataFrame:
     """Each quote once for every ``period_code`` that covers it.
 
     Periods are measured on ``history``, where invalid quotes count as trading dates too.
     """
-    latest = f"slice(sort_array(collect_set(trade_date), false), 1, {_RECENT_DATES})"
+
+    def start(code: str) -> str:
+        if code in TRADING_DAY_PERIODS:
+            return f"array_min(slice(newest_first, 1, {TRADING_DAY_PERIODS[code]}))"
+        return _start_of_months(code, "newest_first[0]")
+
+    # The calendar bounds a symbol's set of dates, however many quotes it has.
     starts = (
         history.groupBy("symbol")
-        .agg(*aggregates(recent=latest))
-        .selectExpr("symbol", *(f"{_period_start(code)} AS _from_{code}" for code in codes))
+        .agg(*aggregates(newest_first="sort_array(collect_set(trade_date), false)"))
+        .selectExpr("symbol", *(f"{start(code)} AS _from_{code}" for code in codes))
     )
     covering = ", ".join(f"IF(trade_date >= _from_{code}, '{code}', NULL)" for code in codes)
     return (
@@ -53,36 +59,36 @@ def with_period_bounds(asks: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``first_date`` and ``last_date`` of the period as it stood on ``as_of``; null without any history.
 
     ``asks`` has one row per ``symbol``, ``as_of`` day and ``period_code``. Its rows are merged into the
-    symbol's trading dates and read the latest ones before them. The calendar bounds both per symbol.
+    symbol's trading dates and read the latest one before them. The calendar bounds both per symbol.
     """
-    by_date = f"PARTITION BY symbol ORDER BY as_of ROWS BETWEEN {_RECENT_DATES - 1} PRECEDING AND CURRENT ROW"
-    dates = (
-        history.selectExpr("symbol", "trade_date AS as_of")
-        .distinct()
-        .withColumns(formulas(recent=f"sort_array(collect_list(as_of) OVER ({by_date}), false)"))
+    dates = history.select("symbol", "trade_date").distinct().withColumns(formulas(as_of="trade_date"))
+    # Asks have no trade_date. They sort before the dates here, so the frames of dates count dates only.
+    starts = {
+        f"_from_{code}": f"min(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date ROWS {length - 1} PRECEDING)"
+        for code, length in TRADING_DAY_PERIODS.items()
+    }
+    up_to_the_day = "OVER (PARTITION BY symbol ORDER BY as_of)"
+    first_date = " ".join(
+        f"WHEN '{code}' THEN {_start_of_months(code, 'trade_date') if code in MONTH_PERIODS else f'_from_{code}'}"
+        for code in PERIOD_CODES
     )
-    dates_first = "PARTITION BY symbol ORDER BY as_of, period_code NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    start = " ".join(f"WHEN '{code}' THEN {_period_start(code)}" for code in PERIOD_CODES)
     return (
         asks.unionByName(dates, allowMissingColumns=True)
-        .withColumns(formulas(recent=f"last(recent, true) OVER ({dates_first})"))
+        .withColumns(formulas(**starts))
+        .withColumns(formulas(**{name: f"max({name}) {up_to_the_day}" for name in ["trade_date", *starts]}))
         .where("period_code IS NOT NULL")
-        .selectExpr(*asks.columns, f"CASE period_code {start} END AS first_date", "recent[0] AS last_date")
+        .selectExpr(*asks.columns, f"CASE period_code {first_date} END AS first_date", "trade_date AS last_date")
     )
 
 
 def period_extents(history: DataFrame) -> DataFrame:
     """First and last date, number of dates and number of quotes of every symbol's seven periods."""
     per_date = history.groupBy("symbol", "trade_date").agg(*aggregates(quotes="count(DISTINCT quote_id)"))
-    return (
-        in_latest_periods(per_date, history)
-        .groupBy("symbol", "period_code")
-        .agg(*aggregates(first_date="min(trade_date)", last_date="max(trade_date)", days="count(*)", quotes="sum(quotes)"))
-    )
+    extent = {"first_date": "min(trade_date)", "last_date": "max(trade_date)", "days": "count(*)"}
+    periods = in_latest_periods(per_date, history).groupBy("symbol", "period_code")
+    return periods.agg(*aggregates(**extent, quotes="sum(quotes)"))
 
 
-def _period_start(code: str) -> str:
-    """The first day that a period covers, from ``recent``, the symbol's latest dates in descending order."""
-    if code in TRADING_DAY_PERIODS:
-        return f"array_min(slice(recent, 1, {TRADING_DAY_PERIODS[code]}))"
-    return f"date_add(add_months(recent[0], -{MONTH_PERIODS[code]}), 1)"
+def _start_of_months(code: str, last_date: str) -> str:
+    """The first day of a period of calendar months that ends on ``last_date``."""
+    return f"date_add(add_months({last_date}, -{MONTH_PERIODS[code]}), 1)"

@@ -6,15 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, formulas
+from barloom.functions.dates import utc_day
+from barloom.scaling.hot_keys import find_hot_keys
+from barloom.scaling.series import SUM, Series, per_series
+
+# When a call of each step has succeeded.
+_LOADED = "(step_name = 'load' AND http_status IN (200, 201)) IS TRUE"
+_REFRESHED = "(step_name = 'refresh' AND http_status = 200) IS TRUE"
 
 # Aggregates of a run's calls. Repeated log rows change none of them.
-RUN_STEPS = {
-    "load_ok": "bool_or((step_name = 'load' AND http_status IN (200, 201)) IS TRUE)",
-    "refresh_ok": "bool_or((step_name = 'refresh' AND http_status = 200) IS TRUE)",
-}
-RUN_STATUS = "CASE WHEN load_ok AND refresh_ok THEN 'completed' WHEN load_ok OR refresh_ok THEN 'partial' ELSE 'error' END"
+RUN_STEPS = {"load_ok": f"bool_or({_LOADED})", "refresh_ok": f"bool_or({_REFRESHED})"}
+RUN_STATUS = (
+    "CASE WHEN load_ok AND refresh_ok THEN 'completed' WHEN load_ok OR refresh_ok THEN 'partial' ELSE 'error' END"
+)
 STATUS_COUNTS = {f"{status}_runs": f"count_if(status = '{status}')" for status in ("completed", "partial", "error")}
 
+# Response times, in milliseconds, above which a service counts as degraded and as unhealthy.
+SLOW_MS = 2000
+TOO_SLOW_MS = 5000
+
 
 def runs(calls: DataFrame) -> DataFrame:
     """One row per run, with the outcome of both steps and its status."""
@@ -28,13 +38,14 @@ def runs(calls: DataFrame) -> DataFrame:
 def summary(calls: DataFrame) -> DataFrame:
     """One row with the runs by status, the last run and the health that follows from it."""
     last = "max(struct(started_at, run_id, status))"
+    health = f"CASE WHEN count(*) = 0 THEN 'degraded' WHEN {last}.status = 'error' THEN 'unhealthy' ELSE 'healthy' END"
     return runs(calls).agg(
         *aggregates(
             runs_count="count(*)",
             **STATUS_COUNTS,
             last_run=f"{last}.started_at",
             status=f"coalesce({last}.status, 'initialized')",
-            health=f"CASE WHEN count(*) = 0 THEN 'degraded' WHEN {last}.status = 'error' THEN 'unhealthy' ELSE 'healthy' END",
+            health=health,
         )
     )
 
@@ -49,3 +60,59 @@ def latest_errors(calls: DataFrame, limit: int) -> DataFrame:
         .limit(limit)
         .selectExpr("row_number() OVER (ORDER BY started_at DESC, call_id DESC) AS recency", "*")
     )
+
+
+def latency(calls: DataFrame) -> DataFrame:
+    """Failures and response times of each step per day, and the health that its median response time implies.
+
+    The percentiles are exact. They are merged from counts per distinct millisecond, not from single calls.
+    """
+    health = (
+        f"CASE WHEN median_ms <= {SLOW_MS} THEN 'healthy' WHEN median_ms <= {TOO_SLOW_MS} THEN 'degraded' "
+        "ELSE 'unhealthy' END"
+    )
+    return (
+        _step_calls(calls)
+        .withColumns(formulas(call_day=utc_day("started_at")))
+        .groupBy("call_day", "step_name")
+        .agg(
+            *aggregates(
+                calls="count(*)",
+                failed_calls="count_if(NOT succeeded)",
+                slow_calls=f"count_if(duration_ms > {SLOW_MS})",
+                median_ms="median(duration_ms)",
+                p95_ms="percentile(duration_ms, 0.95D)",
+                max_ms="max(duration_ms)",
+            )
+        )
+        .withColumns(formulas(health=health))
+    )
+
+
+def outages(calls: DataFrame, min_failures: int) -> DataFrame:
+    """The stretches of at least ``min_failures`` consecutive failed calls of a step, and when each ended."""
+
+    def stretches(step: Series) -> DataFrame:
+        # Failures have the same number of successes before them as the success that ends them.
+        counted = step.running("successes", SUM, "int(succeeded)").derive(stretch="successes - int(succeeded)")
+        return counted.rows.groupBy("step_name", "stretch").agg(
+            *aggregates(
+                first_call_id="min(struct(started_at, call_id)).call_id",
+                started_at="min(started_at)",
+                recovered_at="max(started_at) FILTER (WHERE succeeded)",
+                failed_calls="count_if(NOT succeeded)",
+            )
+        )
+
+    hot = find_hot_keys(calls, ["step_name"])
+    found = per_series(_step_calls(calls), ["step_name"], ["started_at", "call_id"], stretches, hot)
+    return found.where(F.col("failed_calls") >= max(min_failures, 1)).drop("stretch")
+
+
+def _step_calls(calls: DataFrame) -> DataFrame:
+    """Each call of the two steps once, with whether it ``succeeded``."""
+    return (
+        calls.where("step_name IN ('load', 'refresh')")
+        .selectExpr("call_id", "step_name", "started_at", "duration_ms", f"{_LOADED} OR {_REFRESHED} AS succeeded")
+        .distinct()
+    )

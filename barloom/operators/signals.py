@@ -53,8 +53,9 @@ def rsi_episodes(feed: Feed) -> DataFrame:
 def drawdown_episodes(candles: DataFrame) -> DataFrame:
     """The maximal runs of days that close below an earlier close, with peak, trough and recovery."""
     so_far = f"{BY_DAY} ROWS UNBOUNDED PRECEDING"
+    next_day = f"lead(trade_day) OVER ({BY_DAY})"
     return (
-        candles.withColumns(formulas(peak=f"max(close_price) OVER ({so_far})", next_day=f"lead(trade_day) OVER ({BY_DAY})"))
+        candles.withColumns(formulas(peak=f"max(close_price) OVER ({so_far})", next_day=next_day))
         .withColumns(formulas(peak_day=f"max(IF(close_price = peak, trade_day, NULL)) OVER ({so_far})"))
         .where("close_price < peak")
         .groupBy("ticker", "peak_day")

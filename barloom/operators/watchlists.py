@@ -18,10 +18,13 @@ from barloom.scaling.series import IS_LAST, LENGTH, Series
 
 MIN_COMMON_DAYS = 20
 
+# As many calendar days as a positive 64-bit number has bits.
+_STRETCH_DAYS = 63
+
 
 def portfolio_risk(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Return and risk of each request's tickers, held in equal parts over its period."""
-    returns = checkpoint(
+    returns = (
         with_daily_return(clean_quotes(history))
         .groupBy("symbol", "trade_date")
         .agg(*aggregates(units=ten_thousandths("max_by(daily_return, quote_id)")))
@@ -52,53 +55,55 @@ def portfolio_risk(requests: DataFrame, history: DataFrame) -> DataFrame:
 def pair_correlations(requests: DataFrame, candles: DataFrame) -> DataFrame:
     """The correlation of daily returns of every two tickers that were requested together.
 
-    Each ticker's year of returns is packed into one row. A pair meets two such rows per shared year, and
-    its days are unpacked and aggregated in the same task, so no row per pair and day is ever shuffled.
+    A ticker's returns are packed into one row per stretch of days. A pair meets two such rows per shared
+    stretch, and its days are unpacked and aggregated in the same task, so no row per pair and day is shuffled.
     """
-    years = checkpoint(_packed_years(candles))
-    small = fits_broadcast(years)
-    traded = years.groupBy("ticker").agg(*aggregates(days="sum(size(returns))")).where(f"days >= {MIN_COMMON_DAYS}")
+    packed = checkpoint(_packed_returns(candles))
+    small = fits_broadcast(packed)
+    traded = packed.groupBy("ticker").agg(*aggregates(days="sum(size(returns))")).where(f"days >= {MIN_COMMON_DAYS}")
     pairs = _requested_pairs(requests, checkpoint(traded), small)
-    walked = lookup(pairs, years.selectExpr("ticker AS shorter", "year", "days", "returns"), ["shorter"], "inner", small)
-    probed = years.selectExpr("ticker AS longer", "year", "slots", "returns AS other_returns")
+    # Without a broadcast, each lookup reads its rows twice.
+    reusable = (lambda rows: rows) if small else checkpoint
+    walked = packed.selectExpr("ticker AS shorter", "stretch", "days", "returns")
+    probed = packed.selectExpr("ticker AS longer", "stretch", "day_bits", "returns AS other_returns")
+    stretches = reusable(lookup(reusable(pairs), walked, ["shorter"], "inner", small))
     return (
-        lookup(walked, probed, ["longer", "year"], "inner", small)
+        lookup(stretches, probed, ["longer", "stretch"], "inner", small)
         .selectExpr("*", "posexplode(days) AS (slot, day)")
-        .where("slots[day] >= 0")
-        .selectExpr(
-            "least(shorter, longer) AS ticker_a",
-            "greatest(shorter, longer) AS ticker_b",
-            "requests",
-            "returns[slot] AS own",
-            "other_returns[slots[day]] AS other",
-        )
-        .groupBy("ticker_a", "ticker_b", "requests")
+        .where("bit_get(day_bits, day) = 1")
+        # The other ticker's return of a day comes after one return for each of its earlier days.
+        .withColumns(formulas(own="returns[slot]", other="other_returns[bit_count(day_bits & ((1L << day) - 1))]"))
+        .groupBy("shorter", "longer", "requests")
         .agg(*aggregates(common_days="count(*)", correlation=correlation("own", "other")))
         .where(f"common_days >= {MIN_COMMON_DAYS} AND correlation IS NOT NULL")
+        .withColumns(formulas(ticker_a="least(shorter, longer)", ticker_b="greatest(shorter, longer)"))
+        .select("ticker_a", "ticker_b", "requests", "common_days", "correlation")
     )
 
 
 def correlated_groups(correlations: DataFrame, threshold: float) -> DataFrame:
     """Group the tickers that a chain of correlations of at least ``threshold`` connects."""
-    pairs = checkpoint(correlations.selectExpr("ticker_a AS a", "ticker_b AS b", f"correlation >= {float(threshold)}D AS linked"))
-    degrees = pairs.selectExpr("explode(array(a, b)) AS node", "linked").groupBy("node").agg(*aggregates(links="count_if(linked)"))
+    is_link = f"correlation >= {float(threshold)}D"
+    pairs = checkpoint(correlations.selectExpr("ticker_a AS a", "ticker_b AS b", f"{is_link} AS linked"))
     members = checkpoint(
-        degrees.join(connected_components(pairs.where("linked")), "node", "left").selectExpr(
-            "node AS ticker", "coalesce(component, node) AS component", "links"
-        )
+        pairs.selectExpr("explode(array(a, b)) AS node", "linked")
+        .groupBy("node")
+        .agg(*aggregates(links="count_if(linked)"))
+        .join(connected_components(pairs.where("linked")), "node", "left")
+        .selectExpr("node AS ticker", "coalesce(component, node) AS component", "links")
     )
     groups = members.groupBy("component").agg(*aggregates(group_ticker="min(ticker)", group_size="count(*)"))
     return lookup(members, checkpoint(groups), ["component"]).select("ticker", "group_ticker", "group_size", "links")
 
 
-def _packed_years(candles: DataFrame) -> DataFrame:
-    """Per ticker and year: its ``days`` of the year, their ``returns``, and each day's index in ``slots``."""
+def _packed_returns(candles: DataFrame) -> DataFrame:
+    """Per ticker and ``stretch``: the ``days`` it traded on, the same as ``day_bits``, and their ``returns``."""
     return (
-        candles.withColumns(formulas(year="year(trade_day)"))
-        .groupBy("ticker", "year")
-        .agg(*aggregates(points="sort_array(collect_list(struct(dayofyear(trade_day) AS day, daily_return)))"))
-        .selectExpr("ticker", "year", "points.day AS days", "points.daily_return AS returns")
-        .withColumns(formulas(slots="transform(sequence(0, 366), day -> smallint(array_position(days, day) - 1))"))
+        candles.withColumns(formulas(day=f"tinyint(pmod(unix_date(trade_day), {_STRETCH_DAYS}))"))
+        .withColumns(formulas(stretch="date_sub(trade_day, day)"))
+        .groupBy("ticker", "stretch")
+        .agg(*aggregates(day_bits="bit_or(1L << day)", points="sort_array(collect_list(struct(day, daily_return)))"))
+        .selectExpr("ticker", "stretch", "day_bits", "points.day AS days", "points.daily_return AS returns")
     )
 
 
@@ -114,7 +119,8 @@ def _requested_pairs(requests: DataFrame, traded: DataFrame, small: bool) -> Dat
         .groupBy("symbols")
         .agg(*aggregates(list_id="min(request_id)", requests="count(*)"))
     )
-    members = checkpoint(lookup(lists.selectExpr("list_id", "requests", "explode(symbols) AS ticker"), traded, ["ticker"], "inner", small))
+    listed = lists.selectExpr("list_id", "requests", "explode(symbols) AS ticker")
+    members = checkpoint(lookup(listed, traded, ["ticker"], "inner", small))
     return (
         fan_out_join(
             members.selectExpr("list_id", "requests", "ticker AS shorter", "days"),

@@ -27,6 +27,16 @@ def clean_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.counts_by_batch(read_table(spark, data_dir, "raw_bars"))
 
 
+def clean_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of the feed each cleaning rule drops, with a record to look at for each."""
+    return cleaning.counts_by_reason(read_table(spark, data_dir, "raw_bars"))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, month by month, how late bars arrive, and so how far back a correcting load has to reach."""
+    return feed_quality.lateness(cleaning.clean(read_table(spark, data_dir, "raw_bars"), ("received_at",)))
+
+
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bars that were delivered more than once, and show whether their values changed."""
     return feed_quality.revisions(cleaning.clean(read_table(spark, data_dir, "raw_bars"), ("record_id", "received_at")))

@@ -7,20 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions import formulas
+from barloom.functions import aliased
 from barloom.functions.dates import utc_day
 from barloom.operators.extraction import of_symbols
 from barloom.operators.periods import DEFAULT_PERIOD
 from barloom.operators.requests import new_request, requested_symbols
 from barloom.plans.bars import read_feed
 from barloom.scaling.concurrency import run_together
-from barloom.scaling.numbering import first_per_key
 from barloom.scaling.scratch import checkpoint
 from barloom.sources.inputs import FACT_PARTITION, read_table
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import PRICES
 from barloom.warehouse import dimensions, ticker_history, upkeep
-from barloom.warehouse.facts import FACT_KEY, FITS, MEASURES, REPORTED_MEASURES, measured_bars, with_partition
+from barloom.warehouse.facts import FACT_KEY, MEASURES, REPORTED_MEASURES, daily_measures, with_partition
 from barloom.warehouse.request_loads import RequestLoads, requested_facts
 from barloom.warehouse.store import STAR_TABLES, Warehouse, read_facts
 
@@ -29,7 +28,7 @@ def warehouse_initial_load(spark: SparkSession, data_dir: str, output_dir: str |
     """Build the star schema from the raw feed, with one fact per ticker and day, and return its facts."""
     output = Output(spark, output_dir, "warehouse_initial_load")
     warehouse = Warehouse(spark, output.folder)
-    _load_bars(warehouse, checkpoint(measured_bars(read_feed(spark, data_dir))), output)
+    _load_bars(warehouse, checkpoint(daily_measures(read_feed(spark, data_dir))), output)
     return warehouse.named_facts().selectExpr(
         "ticker_symbol", "date_key", "period_code", "fact_id", "ticker_key", *REPORTED_MEASURES
     )
@@ -40,7 +39,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: s
     output = Output(spark, output_dir, "warehouse_incremental_load")
     warehouse = Warehouse(spark, output.folder)
     measured, _ = run_together(
-        spark, lambda: checkpoint(measured_bars(read_feed(spark, data_dir))), lambda: warehouse.copy_from(data_dir)
+        spark, lambda: checkpoint(daily_measures(read_feed(spark, data_dir))), lambda: warehouse.copy_from(data_dir)
     )
     return _load_bars(warehouse, measured, output).selectExpr(
         "ticker_symbol", "trade_day", "new_ticker", "new_date", *REPORTED_MEASURES
@@ -65,7 +64,8 @@ def load_tickers(
 
 def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, without writing anything, what loading the logged requests does for every listed item."""
-    loads = RequestLoads.extract(read_table(spark, data_dir, "load_requests"), read_table(spark, data_dir, "vendor_history"))
+    requests, history = read_table(spark, data_dir, "load_requests"), read_table(spark, data_dir, "vendor_history")
+    loads = RequestLoads.extract(requests, history)
     return loads.report(loads.candidates())
 
 
@@ -100,7 +100,8 @@ def dim_ticker_register(spark: SparkSession, data_dir: str, output_dir: str | No
     stored = table.read()
     symbols = checkpoint(read_feed(spark, data_dir).bars.selectExpr("ticker AS ticker_symbol").distinct())
     profiles = read_table(spark, data_dir, "vendor_profiles")
-    added = table.append(dimensions.new_tickers(symbols, stored, dimensions.highest_key(stored, "ticker_key"), profiles))
+    last_key = dimensions.highest_key(stored, "ticker_key")
+    added = table.append(dimensions.new_tickers(symbols, stored, last_key, profiles))
     known = dimensions.current_tickers(stored).join(symbols, "ticker_symbol", "left_semi")
     return dimensions.marked_union(known, added).selectExpr(
         "ticker_symbol", "ticker_key", "is_new", *ticker_history.TRACKED, "version_no"
@@ -136,7 +137,7 @@ def ticker_history_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     changes = checkpoint(ticker_history.merge_changes(stored, read_table(spark, data_dir, "vendor_profiles")))
     table.replace(ticker_history.apply_changes(stored, changes))
     return changes.selectExpr(
-        "ticker_symbol", "version_no", "change", "ticker_key", *ticker_history.TRACKED, "effective_date", "end_date", "is_current"
+        "ticker_symbol", "version_no", "change", "ticker_key", *ticker_history.TRACKED, *ticker_history.VALIDITY
     )
 
 
@@ -147,15 +148,12 @@ def _copy(spark: SparkSession, data_dir: str, output: Output, *names: str) -> Wa
 
 
 def _load_bars(warehouse: Warehouse, measured: DataFrame, output: Output) -> DataFrame:
-    """Quarantine the bars that do not fit the decimals, and load each ticker's first other bar of a day."""
-    dated = measured.where(FITS).withColumns(formulas(trade_day=utc_day("bar_time")))
-    candidates = first_per_key(dated, ["ticker", "trade_day"], "bar_time, record_id").selectExpr(
-        "ticker AS ticker_symbol", "trade_day", f"'{DEFAULT_PERIOD}' AS period_code", "record_id AS source_id", *MEASURES
-    )
+    """Load the ``daily_measures`` that fit the stored decimals, and quarantine the others."""
+    names = aliased(ticker_symbol="ticker", period_code=f"'{DEFAULT_PERIOD}'", source_id="record_id")
     inserted, _ = run_together(
         output.spark,
-        lambda: warehouse.load(candidates),
-        lambda: output.publish("oversized_bars", measured.where(f"NOT ({FITS})")),
+        lambda: warehouse.load(measured.where("fits").selectExpr(*names, "trade_day", *MEASURES)),
+        lambda: output.publish("oversized_bars", measured.where("NOT fits").drop("fits")),
     )
     return inserted
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import candles, market, risk, signals, watchlists
+from barloom.operators import candles, dividends, market, risk, signals, watchlists
 from barloom.plans.bars import read_feed
 from barloom.sources.inputs import read_table
 from barloom.sources.schemas import PRICES
@@ -70,7 +70,12 @@ def stock_screener(spark: SparkSession, data_dir: str, limit: int = 10) -> DataF
 def trailing_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each symbol's dividends and yield of the last twelve months, beside the vendor's stated rate."""
     history, profiles = read_table(spark, data_dir, "vendor_history"), read_table(spark, data_dir, "vendor_profiles")
-    return market.trailing_dividends(history, profiles)
+    return dividends.trailing_year(history, profiles)
+
+
+def total_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the value of one share with its dividends reinvested, so that payers and non-payers compare fairly."""
+    return dividends.reinvested(read_table(spark, data_dir, "vendor_history"))
 
 
 def watchlist_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +86,8 @@ def watchlist_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the daily returns of every two tickers that are requested together."""
-    return watchlists.pair_correlations(read_table(spark, data_dir, "load_requests"), read_feed(spark, data_dir).candles())
+    requests = read_table(spark, data_dir, "load_requests")
+    return watchlists.pair_correlations(requests, read_feed(spark, data_dir).candles())
 
 
 def correlation_groups(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:

@@ -14,7 +14,8 @@ from barloom.scaling.series import IS_LAST, LENGTH
 
 def basic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each bar's return, range, typical price, relative volume, traded value and valuation class."""
-    return with_bar_metrics(read_feed(spark, data_dir).bars).selectExpr(*BAR_IDENTITY, *BASIC_COLUMNS, f"{RETURN_SIGN} AS return_sign")
+    measured = with_bar_metrics(read_feed(spark, data_dir).bars)
+    return measured.selectExpr(*BAR_IDENTITY, *BASIC_COLUMNS, f"{RETURN_SIGN} AS return_sign")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def risk_clusters(spark: SparkSession, data_dir: str, groups: int = 5, output_di
 
 def sector_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer each ticker's sector from its returns, for use where the vendor gives none."""
-    return _reported(sectors.infer_sectors(read_feed(spark, data_dir).candles()), Output(spark, output_dir, "sector_inference"))
+    fitted = sectors.infer_sectors(read_feed(spark, data_dir).candles())
+    return _reported(fitted, Output(spark, output_dir, "sector_inference"))
 
 
 def approx_nearest_peers(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:

@@ -21,3 +21,13 @@ def scheduler_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_errors(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """List the scheduler's most recent errors."""
     return run_log.latest_errors(read_table(spark, data_dir, "scheduler_calls"), limit)
+
+
+def service_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade the load and refresh services day by day, from their failures and response times."""
+    return run_log.latency(read_table(spark, data_dir, "scheduler_calls"))
+
+
+def service_outages(spark: SparkSession, data_dir: str, min_failures: int = 2) -> DataFrame:
+    """List the stretches during which a service failed call after call, and when it recovered."""
+    return run_log.outages(read_table(spark, data_dir, "scheduler_calls"), min_failures)

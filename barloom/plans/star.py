@@ -74,6 +74,11 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.gaps(*_facts_tickers_dates(spark, data_dir))
 
 
+def stale_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tickers whose stored history has fallen behind the vendor's, and the period that catches each up."""
+    return upkeep.stale_symbols(read_table(spark, data_dir, "vendor_history"), *_facts_tickers_dates(spark, data_dir))
+
+
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile every symbol's stored facts with the vendor's history, day by day."""
     return upkeep.reconcile(read_table(spark, data_dir, "vendor_history"), *_facts_tickers_dates(spark, data_dir))

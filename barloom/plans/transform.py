@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +20,10 @@ from barloom.sources.inputs import read_table, use_all_cores
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import PRICES
 
-log = logging.getLogger(__name__)
-
 # An alternative set-up: slower averages, a faster RSI and no comparison with peers.
-TREND_CONFIG = TransformConfig(sector_analysis=False, short_period=10, long_period=50, volatility_window=20, rsi_period=9)
+TREND_CONFIG = TransformConfig(
+    sector_analysis=False, short_period=10, long_period=50, volatility_window=20, rsi_period=9
+)
 
 NO_VALID_RECORDS = "No valid records after cleaning"
 
@@ -63,9 +62,14 @@ def transform_records(
     return records
 
 
-def transform_with_config(spark: SparkSession, data_dir: str, config: TransformConfig = TREND_CONFIG) -> DataFrame:
-    """Show the metrics that depend on the configuration, for trying out other windows and phases."""
-    log.info("configuration in force: %s", config)
+def transform_with_config(
+    spark: SparkSession, data_dir: str, config: TransformConfig = TREND_CONFIG, output_dir: str | None = None
+) -> DataFrame:
+    """Show the metrics that depend on the configuration, for trying out other windows and phases.
+
+    Only a report of the configuration in force is written.
+    """
+    Output(spark, output_dir, "transform_with_config").report(config=asdict(config))
     return transform_feed(read_feed(spark, data_dir), config).selectExpr(
         "record_id", "ticker", "bar_time", "daily_return", *INDICATOR_COLUMNS, *PEER_COLUMNS, *RISK_COLUMNS
     )

@@ -20,18 +20,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b").select("a", "b")
     labels = links.selectExpr("a AS node", "a AS component").limit(0)
     passes: list[tuple[DataFrame, bool]] = []
+    small = False
     while not links.isEmpty():
         choices = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
         lowest = f"min_by(choice, xxhash64({len(passes)}, choice))"
         moves = checkpoint(choices.groupBy("node").agg(*aggregates(target=lowest)))
-        small = fits_broadcast(moves)
+        # Later passes have fewer nodes, so once the moves fit a broadcast, all later moves and labels do.
+        small = small or fits_broadcast(moves)
         passes.append((moves, small))
         for end in ("a", "b"):
             links = lookup(links, moves.selectExpr(f"node AS {end}", f"target AS new_{end}"), [end], small=small)
         merged = links.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         links = stage(merged.distinct())
-    # Later passes have fewer nodes, so the labels fit a broadcast wherever the moves did.
     for moves, small in reversed(passes):
-        later = labels.withColumnRenamed("node", "target")
-        labels = lookup(moves, later, ["target"], small=small).selectExpr("node", "coalesce(component, target) AS component")
+        followed = lookup(moves, labels.withColumnRenamed("node", "target"), ["target"], small=small)
+        labels = followed.selectExpr("node", "coalesce(component, target) AS component")
     return labels

@@ -24,6 +24,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it measures small. For joins in which no key can be hot."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left", small: bool | None = None
 ) -> DataFrame:
@@ -43,21 +48,23 @@ def lookup(
     return left.join(right, [*keys, *_TILE], how).drop(*_TILE)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by: list[str] | None = None) -> DataFrame:
     """Inner join in which a key may have many rows on both sides, so the output dwarfs the input.
 
     Adaptive execution only sees input sizes and would leave such a key to one task. Here the matches of a
-    key form a rectangle, which is cut into roughly square tiles of one task's worth of output each. Both
-    sides are read more than once.
+    key form a rectangle, which is cut into roughly square tiles of one task's worth of output each. Where the
+    right side measures small it is broadcast, and the left is dealt out by ``spread_by``, by default all its
+    columns. Both sides are read more than once, so pass stored or checkpointed ones.
     """
-    cores = left.sparkSession.sparkContext.defaultParallelism
+    spark = left.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if fits_broadcast(right):
-        return left.repartition(cores, *left.columns).join(F.broadcast(right), keys)
+        return left.repartition(tasks, *(spread_by or left.columns)).join(F.broadcast(right), keys)
     sides = key_sizes(left, keys, "_left_rows").join(key_sizes(right, keys, "_right_rows"), keys)
     hot = pick_hot_keys(checkpoint(sides.withColumns(formulas(_rows="double(_left_rows) * _right_rows"))))
-    tasks = max(hot.tasks, cores, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if not hot:
         return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
+    tasks = max(tasks, hot.tasks)
     tiles = f"ceil(_rows / {hot.task_rows})"
     left_ways = f"least({tiles}, ceil(sqrt({tiles} * (_left_rows / _right_rows))))"
     ways = hot.table.selectExpr(

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.errors import NoSharedFolderError
+from barloom.scaling.concurrency import run_together
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,6 +36,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent results side by side."""
+    return run_together(frames[0].sparkSession, *(partial(checkpoint, rows) for rows in frames))
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can skip columns, and the planner learns the true size."""
     folder = fresh_folder(rows.sparkSession, "staged")

@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from barloom.errors import MissingTableError
 from barloom.session import prepare
-from barloom.sources.files import escape_glob
+from barloom.sources.files import escape_glob, find_paths
 from barloom.sources.schemas import SCHEMAS
 from barloom.sources.tables import Table
 
 FACT_PARTITION = "fact_year"
 
+# The formats that a table can come in, in order of preference, with their options. JSON is one object per
+# line. CSV has a header with the declared columns in order. In both, a value that cannot be read becomes null.
+FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"timeZone": "UTC"},
+    "csv": {"timeZone": "UTC", "header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
+    """Read ``<data_dir>/<name>.<format>``, a file or a folder, with its declared schema.
 
     Where a job of this library has published ``<data_dir>/<name>`` that table is read instead, so the
     output folder of a load can be the data folder of a report. A wider ``schema`` reads columns that the files
@@ -24,21 +35,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
     published = Table(prepare(spark), f"{data_dir}/{name}", schema, partition)
     if published.exists():
         return published.read().drop(FACT_PARTITION)
-    return spark.read.schema(schema).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+    file_format = _format_of(spark, data_dir, name)
+    path = escape_glob(f"{data_dir}/{name}.{file_format}")
+    if file_format == "csv":
+        return spark.read.load(path, "csv", SCHEMAS[name], **FORMATS["csv"]).to(StructType.fromDDL(schema))
+    return spark.read.load(path, file_format, schema, **FORMATS[file_format])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow ``<data_dir>/<name>.parquet`` as a stream; files are taken in the order they were written."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow ``<data_dir>/<name>.<format>`` as a stream; files are taken in the order they were written."""
+    file_format = _format_of(spark, data_dir, name)
+    reader = prepare(spark).readStream.options(**FORMATS[file_format])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only when it is named by a pattern, hence the braces.
-    return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+    return reader.load(f"{escape_glob(str(data_dir))}/{{{name}.{file_format}}}", file_format, SCHEMAS[name])
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread an input of a few files over the cores before costly per-row work. Larger inputs stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    for file_format in FORMATS:
+        if find_paths(spark, str(data_dir), f"{name}.{file_format}"):
+            return file_format
+    raise MissingTableError(f"{data_dir} holds no table {name} in any of the formats {', '.join(FORMATS)}")

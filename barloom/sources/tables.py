@@ -101,19 +101,18 @@ class Table:
         """The folders that make up each partition. An unpartitioned table is one nameless partition."""
         commits = self._commits()
         start = max((i for i, commit in enumerate(commits) if _kind(commit) == _REPLACE), default=0)
+        if not self.partition_by:
+            return {"": commits[start:]}
+        live = set(commits[start:])
         pieces: dict[str, list[str]] = defaultdict(list)
-        for commit in commits[start:]:
-            for partition in self._partitions(commit):
-                if _kind(commit) == _REPLACE_PARTITIONS:
-                    pieces[partition].clear()
-                pieces[partition].append(f"{commit}/{partition}")
+        for folder in find_paths(self.spark, self.path, f"commit=*/{self.partition_by}=*"):
+            commit, partition = folder.split("/")
+            if commit in live and _kind(commit) == _REPLACE_PARTITIONS:
+                pieces[partition] = [folder]
+            elif commit in live:
+                pieces[partition].append(folder)
         return pieces
 
-    def _partitions(self, commit: str) -> list[str]:
-        if not self.partition_by:
-            return [""]
-        return find_paths(self.spark, f"{self.path}/{commit}", f"{self.partition_by}=*")
-
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields]

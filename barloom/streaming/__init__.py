@@ -3,4 +3,7 @@
 Each job follows one input table and keeps its tables and its stream checkpoint in ``output_dir``; the two
 belong together. Started again on the same folder it resumes where it stopped. There are no watermarks,
 because no bar, snapshot or call is ever too late to count.
+
+On the command line a job runs every 30 seconds unless ``--once`` is given. Called from Python it runs once and
+returns its table, unless it is given a recurring ``Schedule()``.
 """

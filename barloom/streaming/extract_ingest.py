@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.operators import payloads
 from barloom.scaling.concurrency import run_together
-from barloom.scaling.joins import lookup
-from barloom.scaling.numbering import first_per_key
+from barloom.scaling.joins import broadcast_if_small
 from barloom.scaling.scratch import checkpoint
 from barloom.sources.inputs import stream_table, use_all_cores
 from barloom.sources.outputs import Output
@@ -26,7 +26,8 @@ def stream_extract_ingest(
 ) -> DataFrame:
     """Land the records of the first usable response of every batch id, however much later it is sent again."""
     output = Output(spark, output_dir, "stream_extract_ingest")
-    run_stream(stream_table(spark, data_dir, "extract_responses", schedule.files_per_batch), ingest_batch, output, schedule)
+    responses = stream_table(spark, data_dir, "extract_responses", schedule.files_per_batch)
+    run_stream(responses, ingest_batch, output, schedule)
     landed = landing_table(output).read()
     return landed.selectExpr("response_id", "record_no", "batch_id", "ticker", "bar_date", "close_price", "volume")
 
@@ -49,26 +50,18 @@ def ingest_batch(responses: DataFrame, batch_no: int, output: Output) -> None:
     parsed = checkpoint(payloads.parse_responses(use_all_cores(responses, "response_id")))
     usable = parsed.where("status = 'ok'")
 
-    claims = first_per_key(usable.where("batch_id IS NOT NULL"), ["batch_id"], "response_id")
-    # Narrowing the remembered ids down to this micro-batch's keeps their whole table out of the shuffle.
-    taken = lookup(seen.read(), usable.select("batch_id"), ["batch_id"], "left_semi")
-    firsts = claims.join(taken, "batch_id", "left_anti")
-    accepted = firsts.unionByName(usable.where("batch_id IS NULL"))
+    # Only ids take part in the decision, so the records themselves need no shuffle.
+    named = usable.where("batch_id IS NOT NULL")
+    claims = checkpoint(named.groupBy("batch_id").agg(F.min("response_id").alias("response_id")))
+    taken = seen.read().join(broadcast_if_small(claims), "batch_id", "left_semi")
+    firsts = checkpoint(claims.join(taken, "batch_id", "left_anti"))
+    accepted = usable.join(broadcast_if_small(firsts), "response_id", "left_semi")
+    records = payloads.strict_records(payloads.response_elements(accepted.union(usable.where("batch_id IS NULL"))))
     run_together(
         output.spark,
-        lambda: landing.append(payloads.strict_records(payloads.response_elements(accepted)), once_as=label),
-        lambda: problems.append(_problems(parsed, responses), once_as=label),
+        lambda: landing.append(records, once_as=label),
+        lambda: problems.append(payloads.response_problems(parsed), once_as=label),
     )
     seen.append(firsts, once_as=label)
     for table in (seen, problems):
         table.compact()
-
-
-def _problems(parsed: DataFrame, responses: DataFrame) -> DataFrame:
-    bodies = parsed.where("entries IS NULL").join(responses, "response_id").selectExpr("response_id", "status AS problem", "body AS detail")
-    tickers = (
-        parsed.selectExpr("response_id", "inline(entries)")
-        .where("elements IS NULL")
-        .selectExpr("response_id", "'ticker_error' AS problem", "name AS entry_name", "error_text AS detail")
-    )
-    return bodies.unionByName(tickers, allowMissingColumns=True)

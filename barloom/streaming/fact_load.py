@@ -13,10 +13,10 @@ from barloom.scaling.concurrency import run_together
 from barloom.scaling.numbering import first_per_key
 from barloom.sources.inputs import stream_table
 from barloom.sources.outputs import Output
-from barloom.sources.schemas import PRICES, SCHEMAS
+from barloom.sources.schemas import SCHEMAS
 from barloom.sources.tables import Table
 from barloom.streaming.runner import ON_DEMAND, Schedule, run_stream
-from barloom.warehouse.facts import BAR_FITS
+from barloom.warehouse.facts import BAR_FITS, OBSERVED
 from barloom.warehouse.store import Warehouse
 
 
@@ -28,7 +28,7 @@ def stream_fact_load(
     run_stream(stream_table(spark, data_dir, "raw_bars", schedule.files_per_batch), load_batch, output, schedule)
     facts = Warehouse(spark, output.folder).named_facts()
     return facts.selectExpr(
-        "ticker_symbol", "trade_day", "source_id AS record_id", *PRICES, "volume", "double(daily_return) AS daily_return"
+        "ticker_symbol", "trade_day", "source_id AS record_id", *OBSERVED, "double(daily_return) AS daily_return"
     )
 
 
@@ -47,8 +47,7 @@ def load_batch(records: DataFrame, batch_no: int, output: Output) -> None:
         "trade_day",
         f"'{DEFAULT_PERIOD}' AS period_code",
         "record_id AS source_id",
-        *PRICES,
-        "volume",
+        *OBSERVED,
         "nullif(daily_return, 0D) AS daily_return",
     )
     warehouse, quarantine = Warehouse(output.spark, output.folder), quarantine_table(output)

@@ -30,6 +30,7 @@ _STORED = (
     "ticker string, bar_time timestamp, record_id bigint, close_price double, volume bigint, daily_return double, "
     f"{ddl(dict.fromkeys(LIVE_INDICATORS, 'double'))}, bar_year int"
 )
+_COUNTS = "ticker string, month date, bars bigint"
 
 
 def stream_indicators(
@@ -53,7 +54,7 @@ def update_indicators(arrivals: DataFrame, batch_no: int, output: Output) -> Non
     The counts are written last. If a stop leaves them too low, the replay merely reads further back.
     """
     table = indicator_table(output)
-    counts = Table(output.spark, output.path("bar_counts"), "ticker string, month date, bars bigint", key=("ticker", "month"))
+    counts = Table(output.spark, output.path("bar_counts"), _COUNTS, key=("ticker", "month"))
     stored_bars = counts.read().selectExpr("coalesce(sum(bars), 0)").first()[0]
     needed = DEFAULT_CONFIG.short_period + 1
     # While the whole table is too short for indicators, any arrival can switch them on for another ticker.
@@ -81,12 +82,13 @@ def _with_stored_context(arrivals: DataFrame, table: Table, counts: DataFrame) -
     long enough for its early bars to get indicators.
     """
     changes = arrivals.groupBy("ticker").agg(*aggregates(changed_from="min(bar_time)"))
+    enough_from = f"max(month) FILTER (WHERE bars_since > {DEFAULT_CONFIG.lookback})"
     context = (
         counts.join(changes, "ticker")
         .where(f"month < {utc_month('changed_from')}")
         .withColumns(formulas(bars_since="sum(bars) OVER (PARTITION BY ticker ORDER BY month DESC)"))
         .groupBy("ticker")
-        .agg(*aggregates(enough_from=f"max(month) FILTER (WHERE bars_since > {DEFAULT_CONFIG.lookback})", stored_from="min(month)"))
+        .agg(*aggregates(enough_from=enough_from, stored_from="min(month)"))
     )
     reach = checkpoint(
         changes.join(context, "ticker", "left").selectExpr(
@@ -103,4 +105,5 @@ def _with_stored_context(arrivals: DataFrame, table: Table, counts: DataFrame) -
         return recent.where(f"bar_time >= {midnight('read_from')}")
 
     bars = arrivals.unionByName(table.read(within_reach).select(arrivals.columns))
-    return lookup(bars, reach, ["ticker"], small=small).selectExpr(*bars.columns, "(bar_time < write_from) IS NOT TRUE AS is_affected")
+    placed = lookup(bars, reach, ["ticker"], small=small)
+    return placed.selectExpr(*bars.columns, "(bar_time < write_from) IS NOT TRUE AS is_affected")

@@ -6,11 +6,12 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.operators import run_log
 from barloom.operators.extraction import of_symbols
 from barloom.operators.panels import chart_series
 from barloom.operators.requests import requested_symbols
@@ -31,7 +32,8 @@ def scheduled_load_cycle(
 ) -> DataFrame:
     """Load each newly arrived request, refresh the charts of its tickers and log the run; return the facts.
 
-    The log has the form of ``scheduler_calls``, so the run reports can be pointed at ``output_dir``.
+    Every cycle is reported as completed, partial or error. Its two steps are also logged in the form of
+    ``scheduler_calls``, so the scheduler reports can be pointed at ``output_dir``.
     """
     output = Output(spark, output_dir, "scheduled_load_cycle")
     requests = stream_table(spark, data_dir, "load_requests", schedule.files_per_batch)
@@ -47,6 +49,7 @@ def run_cycle(data_dir: str, requests: DataFrame, batch_no: int, output: Output)
     """
     spark = output.spark
 
+    @cache
     def requested_history() -> DataFrame:
         return of_symbols(read_table(spark, data_dir, "vendor_history"), requested_symbols(requests))
 
@@ -63,7 +66,8 @@ def run_cycle(data_dir: str, requests: DataFrame, batch_no: int, output: Output)
     loaded, refreshed = _attempt("load", load), _attempt("refresh", refresh)
     call_log = Table(spark, output.path("scheduler_calls"), SCHEMAS["scheduler_calls"])
     calls = F.array(*(step.as_call(run_id=loaded.started_micros) for step in (loaded, refreshed)))
-    call_log.append(spark.range(1, numPartitions=1).select(F.inline(calls)))
+    run = run_log.runs(call_log.append(spark.range(1, numPartitions=1).select(F.inline(calls)))).first()
+    output.report(cycle=batch_no, run_id=run.run_id, status=run.status, error=loaded.error or refreshed.error)
     call_log.compact()
     if loaded.error:
         raise loaded.error

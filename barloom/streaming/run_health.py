@@ -47,8 +47,9 @@ def recount_hours(changed_runs: DataFrame, batch_no: int, output: Output) -> Non
         "run_year",
         key=("run_year", "hour_start", "run_id"),
     )
+    status = f"IF(hour_start = array_min(hours), {RUN_STATUS}, NULL)"
     placed = changed_runs.selectExpr("*", "explode(hours) AS hour_start").withColumns(
-        formulas(status=f"IF(hour_start = array_min(hours), {RUN_STATUS}, NULL)", run_year=f"year({utc_day('hour_start')})")
+        formulas(status=status, run_year=f"year({utc_day('hour_start')})")
     )
     year, second = runs.append(placed).selectExpr("min(run_year)", "min(unix_seconds(hour_start))").first()
     if year is None:

@@ -12,20 +12,30 @@ from barloom.sources.outputs import Output
 
 @dataclass(frozen=True)
 class Schedule:
-    """By default a job works off what has arrived and returns. With ``follow`` it runs until it is stopped,
-    starting a micro-batch every ``interval_seconds``. ``files_per_batch`` limits the size of one."""
+    """When a stream works.
 
-    follow: bool = False
+    By default it starts a micro-batch every ``interval_seconds`` until it is stopped. With ``once`` it works
+    off what has arrived and returns. ``files_per_batch`` limits the size of a micro-batch.
+    """
+
+    once: bool = False
     interval_seconds: int = 30
     files_per_batch: int | None = None
 
+    @property
+    def trigger(self) -> dict[str, bool | str]:
+        """The arguments of ``DataStreamWriter.trigger``."""
+        return {"availableNow": True} if self.once else {"processingTime": f"{self.interval_seconds} seconds"}
+
 
-ON_DEMAND = Schedule()
+ON_DEMAND = Schedule(once=True)
 
 BatchHandler = Callable[[DataFrame, int, Output], None]
 
 
-def run_stream(stream: DataFrame, handle: BatchHandler, output: Output, schedule: Schedule, mode: str = "append") -> None:
+def run_stream(
+    stream: DataFrame, handle: BatchHandler, output: Output, schedule: Schedule, mode: str = "append"
+) -> None:
     """Pass each micro-batch, its number and the output folder to ``handle``.
 
     After a failure Spark delivers the same micro-batch again under the same number, so a handler has to be
@@ -35,12 +45,11 @@ def run_stream(stream: DataFrame, handle: BatchHandler, output: Output, schedule
     def handle_batch(batch: DataFrame, batch_no: int) -> None:
         handle(batch, batch_no, Output(batch.sparkSession, output.folder, output.job))
 
-    trigger = {"processingTime": f"{schedule.interval_seconds} seconds"} if schedule.follow else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(handle_batch)
         .option("checkpointLocation", output.path(f"checkpoints/{output.job}"))
-        .trigger(**trigger)
+        .trigger(**schedule.trigger)
         .start()
     )
     try:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barloom.functions import formulas
+from barloom.functions.dates import utc_day
+from barloom.functions.numbers import ten_thousandths
 from barloom.operators.feed import BAR_IDENTITY, Feed
 from barloom.operators.indicators import over_indicators
+from barloom.scaling.numbering import first_per_key
 from barloom.scaling.series import Series
 from barloom.sources.inputs import FACT_PARTITION
 from barloom.sources.schemas import PRICES, STORED_PRICE
@@ -21,10 +24,11 @@ FACT_INDICATORS = {
     "daily_return": "decimal(8,4)",
     "volatility": "decimal(8,4)",
 }
-MEASURES = [*PRICES, "volume", *FACT_INDICATORS]
+OBSERVED = [*PRICES, "volume"]
+MEASURES = [*OBSERVED, *FACT_INDICATORS]
 
 # Reports show indicators as doubles.
-REPORTED_MEASURES = [*PRICES, "volume", *(f"double({name}) AS {name}" for name in FACT_INDICATORS)]
+REPORTED_MEASURES = [*OBSERVED, *(f"double({name}) AS {name}" for name in FACT_INDICATORS)]
 
 # The first values that decimal(12,4) and decimal(8,4) cannot hold are 1e8 and 1e4. No price of a valid bar
 # exceeds its high.
@@ -44,14 +48,34 @@ def as_stored(indicators: Series) -> DataFrame:
     ).rows
 
 
-def measured_bars(feed: Feed) -> DataFrame:
-    """The ``MEASURES`` of every bar. Bars that will not become facts still count in the windows."""
-    return over_indicators(feed, lambda series: as_stored(series).selectExpr(*BAR_IDENTITY, *MEASURES), PRICES)
+def daily_measures(feed: Feed) -> DataFrame:
+    """The ``MEASURES`` of each ticker's first bar of a ``trade_day`` that ``fits``, and of all bars that do not.
 
+    The other bars of the day become no facts, but still count in the windows.
+    """
 
-def with_stored_prices(rows: DataFrame) -> DataFrame:
-    """Convert prices that fit to their stored type."""
-    return rows.withColumns(formulas(**{price: f"try_cast({price} AS {STORED_PRICE})" for price in PRICES}))
+    def first_of_each_day(series: Series) -> DataFrame:
+        dated = as_stored(series).withColumns(formulas(trade_day=utc_day("bar_time"), fits=FITS))
+        # A bar that does not fit competes with no other.
+        chosen = first_per_key(dated, ["ticker", "trade_day", "IF(fits, NULL, record_id)"], "bar_time, record_id")
+        return chosen.select(*BAR_IDENTITY, "trade_day", *MEASURES, "fits")
+
+    return over_indicators(feed, first_of_each_day, PRICES)
+
+
+def with_stored_types(rows: DataFrame) -> DataFrame:
+    """Convert the prices and indicators that the rows have to their decimal types; null where one does not fit.
+
+    They have four decimals already. The way through a whole number is exact, and several times faster than
+    Spark's own conversion of a double, which goes through its text.
+    """
+    stored_types = {**dict.fromkeys(PRICES, STORED_PRICE), **FACT_INDICATORS}
+    converted = {
+        name: f"try_cast(try_cast({ten_thousandths(name)} AS BIGINT) * 0.0001BD AS {stored_type})"
+        for name, stored_type in stored_types.items()
+        if name in rows.columns
+    }
+    return rows.withColumns(formulas(**converted))
 
 
 def with_partition(facts: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, aliased, formulas
@@ -34,9 +36,9 @@ def newest_facts(facts: DataFrame, tickers: DataFrame, limit: int) -> DataFrame:
 def size(facts: DataFrame, tickers: DataFrame, dates: DataFrame) -> DataFrame:
     """One row with the number of facts, current ticker rows and dates."""
     counted = {"total_price_records": facts, "active_tickers": tickers.where("is_current"), "date_range": dates}
-    first, second, third = (rows.selectExpr(f"'{name}' AS measure", "count(*) AS size") for name, rows in counted.items())
+    counts = [rows.selectExpr(f"'{name}' AS measure", "count(*) AS size") for name, rows in counted.items()]
     totals = {name: f"sum(size) FILTER (WHERE measure = '{name}')" for name in counted}
-    return first.union(second).union(third).selectExpr(*aliased(**totals, last_updated="current_timestamp()"))
+    return reduce(DataFrame.union, counts).selectExpr(*aliased(**totals, last_updated="current_timestamp()"))
 
 
 def rollup(facts: DataFrame, tickers: DataFrame, dates: DataFrame, times: DataFrame) -> DataFrame:

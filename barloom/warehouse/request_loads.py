@@ -50,9 +50,8 @@ class RequestLoads:
             self.bars, _WINDOW, ["trade_date", "quote_id"], lambda series: as_stored(with_indicators(series))
         )
         winners = first_per_key(measured.where(FITS), ["symbol", "trade_date", "period_code"], "earliest, quote_id")
-        return winners.selectExpr(
-            "symbol AS ticker_symbol", "trade_date AS trade_day", "period_code", "earliest.request_id AS source_id", *MEASURES
-        )
+        names = aliased(ticker_symbol="symbol", trade_day="trade_date", source_id="earliest.request_id")
+        return winners.selectExpr(*names, "period_code", *MEASURES)
 
     def report(self, inserted: DataFrame) -> DataFrame:
         """The outcome of every listed item, given the facts that were ``inserted``."""
@@ -85,4 +84,6 @@ class RequestLoads:
 
 def requested_facts(named_facts: DataFrame) -> DataFrame:
     """The facts of a warehouse that requests have filled, each with the request that wrote it."""
-    return named_facts.selectExpr("ticker_symbol", "trade_day", "period_code", "source_id AS request_id", *REPORTED_MEASURES)
+    return named_facts.selectExpr(
+        "ticker_symbol", "trade_day", "period_code", "source_id AS request_id", *REPORTED_MEASURES
+    )

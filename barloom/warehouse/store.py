@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from barloom.functions import aggregates, aliased, formulas
 from barloom.operators.periods import DEFAULT_PERIOD
 from barloom.scaling.concurrency import run_together
-from barloom.scaling.joins import fits_broadcast, lookup
+from barloom.scaling.joins import broadcast_if_small, fits_broadcast, lookup
 from barloom.scaling.numbering import number_rows
 from barloom.scaling.scratch import checkpoint
 from barloom.sources.inputs import FACT_PARTITION, read_table
-from barloom.sources.schemas import PRICES, SCHEMAS, ddl
+from barloom.sources.schemas import SCHEMAS, ddl
 from barloom.sources.tables import Table
 from barloom.warehouse import dimensions
-from barloom.warehouse.facts import FACT_INDICATORS, FACT_KEY, PRICES_FIT, with_partition, with_stored_prices
+from barloom.warehouse.facts import FACT_INDICATORS, FACT_KEY, OBSERVED, PRICES_FIT, with_partition, with_stored_types
 from barloom.warehouse.star import join_dates, join_tickers, join_times
 
 STAR_TABLES = ("fact_stock_prices", "dim_ticker", "dim_date", "dim_time")
@@ -35,7 +35,6 @@ _CALENDAR = (
 # source_id is the raw record or the request that wrote the fact.
 _FACTS = f"{SCHEMAS['fact_stock_prices']}, {ddl(FACT_INDICATORS)}, source_id bigint"
 _SERIALS = ["fact_id", "ticker_key", "time_key"]
-_OBSERVED = [*PRICES, "volume"]
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +49,19 @@ class _KeyBook:
     tickers: DataFrame
     tickers_are_small: bool
     dates: DataFrame
-    years: list[int]
+    year_by_date_key: dict[int, int]
     times: DataFrame
 
+    @property
+    def years(self) -> list[int]:
+        """The fact partitions that the load touches."""
+        return sorted(set(self.year_by_date_key.values()))
+
+    @property
+    def has_date(self) -> str:
+        """A filter for the load's days that reaches the scan, which then skips the other days of those years."""
+        return f"date_key IN ({', '.join(map(str, self.year_by_date_key)) or 'NULL'})"
+
     def add_keys(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, "ticker_symbol", "trade_day", "period_code")
 
@@ -113,9 +122,10 @@ class Warehouse:
         """
         facts, book = self._as_facts(candidates)
         # A stored fact whose key had no dimension row is an orphan, not an earlier write of the same fact.
-        stored = self._facts_of(book.years).selectExpr(*FACT_KEY, "false AS _needs_new_row")
+        stored = self._facts_of(book.years).where(book.has_date).selectExpr(*FACT_KEY, "false AS _needs_new_row")
         marked = facts.withColumns(formulas(_needs_new_row="new_ticker OR new_date OR new_time"))
-        return book.add_names(self.facts.append(marked.join(stored, stored.columns, "left_anti")))
+        absent = marked.join(stored.distinct(), stored.columns, "left_anti")
+        return book.add_names(self.facts.append(with_stored_types(absent)))
 
     def apply_corrections(self, candles: DataFrame) -> DataFrame:
         """Overwrite default-period facts that differ from their daily candle, and insert those missing.
@@ -123,25 +133,30 @@ class Warehouse:
         Returns the candles that changed something, with their ``action`` and number of ``facts_written``.
         Only the years with a change are rewritten, all in one commit.
         """
-        day = ["ticker_symbol", "trade_day"]
-        fitting = with_stored_prices(candles.where(PRICES_FIT)).selectExpr("ticker AS ticker_symbol", "trade_day", *_OBSERVED)
-        observed = f"struct({', '.join(_OBSERVED)})"
+        day, observed = ["ticker_symbol", "trade_day"], f"struct({', '.join(OBSERVED)})"
+        fitting = with_stored_types(candles.where(PRICES_FIT))
+        corrections = checkpoint(fitting.selectExpr("ticker AS ticker_symbol", "trade_day", f"{observed} AS corrected"))
         stored = self.named_facts().where(f"period_code = '{DEFAULT_PERIOD}'")
-        paired = fitting.join(stored.selectExpr(*day, "fact_id", FACT_PARTITION, f"{observed} AS stored"), day, "left")
-        changes = checkpoint(paired.where(f"stored IS DISTINCT FROM {observed}").drop("stored"))
+        matched = checkpoint(
+            lookup(stored, corrections, day, "inner").selectExpr(
+                *day, "fact_id", FACT_PARTITION, f"nullif(corrected, {observed}) AS corrected"
+            )
+        )
+        updates = matched.where("corrected IS NOT NULL")
+        unmatched = corrections.join(matched.select(*day).distinct(), day, "left_anti")
+        inserts, book = self._as_facts(unmatched.selectExpr(*day, "corrected.*", f"'{DEFAULT_PERIOD}' AS period_code"))
 
-        unmatched = changes.where("fact_id IS NULL").selectExpr(*day, *_OBSERVED, f"'{DEFAULT_PERIOD}' AS period_code")
-        inserts, book = self._as_facts(unmatched)
-        updates = changes.where("fact_id IS NOT NULL")
+        updated_years = [year for (year,) in updates.select(FACT_PARTITION).distinct().collect()]
         merged = (
-            self._facts_of([*book.years, *_years(updates)])
-            .join(updates.selectExpr("fact_id", f"{observed} AS corrected"), "fact_id", "left")
-            .withColumns(formulas(**{name: f"coalesce(corrected.{name}, {name})" for name in _OBSERVED}))
+            self._facts_of([*book.years, *updated_years])
+            .join(broadcast_if_small(updates.select("fact_id", "corrected")), "fact_id", "left")
+            .withColumns(formulas(**{name: f"coalesce(corrected.{name}, {name})" for name in OBSERVED}))
         )
         self.facts.replace_partitions(merged.unionByName(inserts, allowMissingColumns=True))
-        return changes.groupBy(*day, *_OBSERVED).agg(
-            *aggregates(action="IF(count(fact_id) = 0, 'inserted', 'updated')", facts_written="count(*)")
+        written = updates.selectExpr(*day, "'updated' AS action", "corrected.*").union(
+            inserts.selectExpr(*day, "'inserted' AS action", *OBSERVED)
         )
+        return written.groupBy(*written.columns).agg(*aggregates(facts_written="count(*)"))
 
     def compact(self) -> None:
         """Gather what many small loads have scattered."""
@@ -179,13 +194,15 @@ class Warehouse:
         keys = dimensions.marked_union(known, added, "new_ticker")
         return keys, fits_broadcast(keys)
 
-    def _date_keys(self, candidates: DataFrame) -> tuple[DataFrame, list[int]]:
+    def _date_keys(self, candidates: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+        """The calendar bounds both the broadcast and the collected keys."""
         stored = self.dates.read()
         days = checkpoint(candidates.selectExpr("trade_day AS full_date").distinct())
         added = self.dates.append(dimensions.with_calendar(dimensions.new_dates(days, stored)))
         keys = dimensions.marked_union(dimensions.date_keys(stored), added, "new_date")
         used = checkpoint(keys.join(F.broadcast(days), "full_date", "left_semi"))
-        return used.withColumnRenamed("full_date", "trade_day"), _years(with_partition(used))
+        years = dict(with_partition(used).select("date_key", FACT_PARTITION).collect())
+        return used.withColumnRenamed("full_date", "trade_day"), years
 
     def _time_keys(self, candidates: DataFrame, used: int) -> DataFrame:
         stored = self.times.read()
@@ -194,7 +211,3 @@ class Warehouse:
         added = self.times.append(dimensions.with_session(missing))
         at_close = " AND ".join(f"{name} = {value}" for name, value in dimensions.CLOSING_TIME.items())
         return dimensions.marked_union(dimensions.time_keys(stored), added, "new_time").where(at_close)
-
-
-def _years(facts: DataFrame) -> list[int]:
-    return [year for (year,) in facts.select(FACT_PARTITION).distinct().collect()]

@@ -7,18 +7,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barloom.functions import aggregates, aliased, formulas
+from barloom.functions import aggregates, formulas
 from barloom.functions.dates import utc_day
 from barloom.operators.extraction import NEWEST_SNAPSHOT
 from barloom.scaling.joins import fan_out_join, lookup
 from barloom.scaling.numbering import first_per_key, number_rows
-from barloom.scaling.scratch import checkpoint
+from barloom.scaling.scratch import checkpoint, checkpoint_all
 from barloom.scaling.series import Series, per_series
 from barloom.warehouse.dimensions import highest_key
 
 # A change in any of these opens a new version.
 TRACKED = ["company_name", "sector", "industry", "market_cap"]
-VERSION_COLUMNS = ["ticker_symbol", "version_no", *TRACKED, "effective_date", "end_date", "is_current"]
+VALIDITY = ["effective_date", "end_date", "is_current"]
 
 _STATE = f"struct({', '.join(TRACKED)})"
 _BY_DATE = "PARTITION BY ticker_symbol ORDER BY effective_date"
@@ -47,7 +47,9 @@ def merge_changes(tickers: DataFrame, profiles: DataFrame) -> DataFrame:
     Stored history is never rewritten: only snapshots after a symbol's latest stored version apply.
     """
     in_force = first_per_key(tickers.where("is_current"), ["ticker_symbol"], "effective_date DESC, ticker_key")
-    stored = tickers.groupBy("ticker_symbol").agg(*aggregates(stored_until="max(effective_date)", stored_versions="max(version_no)"))
+    stored = tickers.groupBy("ticker_symbol").agg(
+        *aggregates(stored_until="max(effective_date)", stored_versions="max(version_no)")
+    )
     later = (
         last_of_each_day(dated_snapshots(profiles))
         .join(stored, "ticker_symbol", "left")
@@ -55,12 +57,11 @@ def merge_changes(tickers: DataFrame, profiles: DataFrame) -> DataFrame:
         .join(in_force.selectExpr("ticker_symbol", f"{_STATE} AS stored_state"), "ticker_symbol", "left")
     )
     opened = _versions(later, state_before="stored_state", versions_before="coalesce(stored_versions, 0)")
-    inserted, _ = number_rows(
-        opened.withColumns(formulas(created_at="current_timestamp()")), "ticker_key", highest_key(tickers, "ticker_key") + 1
-    )
+    stamped = opened.withColumns(formulas(created_at="current_timestamp()", change="'inserted'"))
+    inserted, _ = number_rows(stamped, "ticker_key", highest_key(tickers, "ticker_key") + 1)
     successions = inserted.groupBy("ticker_symbol").agg(*aggregates(end_date="min(effective_date)"))
-    closed = in_force.drop("end_date").join(successions, "ticker_symbol").withColumns(formulas(is_current="false"))
-    return inserted.withColumns(formulas(change="'inserted'")).unionByName(closed.withColumns(formulas(change="'closed'")))
+    closed = in_force.drop("end_date").join(successions, "ticker_symbol")
+    return inserted.unionByName(closed.withColumns(formulas(is_current="false", change="'closed'")))
 
 
 def apply_changes(tickers: DataFrame, changes: DataFrame) -> DataFrame:
@@ -93,7 +94,8 @@ def with_version_in_force(facts: DataFrame, tickers: DataFrame, dates: DataFrame
     Overlaps are settled on the dimension alone, which leaves disjoint spans. A fact then matches at most one
     span, among those of its own symbol and year, and the facts need no aggregation.
     """
-    first_year, last_year = dates.selectExpr("coalesce(year(min(full_date)), 0)", "coalesce(year(max(full_date)), 0)").first()
+    calendar = dates.selectExpr("coalesce(year(min(full_date)), 0)", "coalesce(year(max(full_date)), 0)")
+    first_year, last_year = calendar.first()
     years = f"sequence(greatest(year(span_start), {first_year}), least(year(span_end), {last_year}))"
     spans = (
         _disjoint_spans(tickers)
@@ -103,7 +105,8 @@ def with_version_in_force(facts: DataFrame, tickers: DataFrame, dates: DataFrame
         .agg(*aggregates(spans="collect_list(struct(span_start, span_end, version))"))
     )
     covering = "filter(spans, span -> span.span_start <= full_date AND (span.span_end <= full_date) IS NOT TRUE)"
-    located = lookup(facts.withColumns(formulas(_year="year(full_date)")), checkpoint(spans), ["ticker_symbol", "_year"])
+    keyed = facts.withColumns(formulas(_year="year(full_date)"))
+    located = lookup(keyed, checkpoint(spans), ["ticker_symbol", "_year"])
     return located.selectExpr(*facts.columns, f"get({covering}, 0).version AS version")
 
 
@@ -119,22 +122,26 @@ def _versions(snapshots: DataFrame, state_before: str, versions_before: str) ->
             )
         )
         .withColumns(formulas(is_current="end_date IS NULL"))
-        .selectExpr(*VERSION_COLUMNS)
+        .selectExpr("ticker_symbol", "version_no", *TRACKED, *VALIDITY)
     )
 
 
 def _disjoint_spans(tickers: DataFrame) -> DataFrame:
-    """Cut each symbol's time at every start and end of a version; the latest version covering a piece wins."""
+    """Cut each symbol's time at every start and end of a version; the latest version covering a piece wins.
+
+    Of versions with the same start and end only one can win, so the calendar bounds pieces and versions alike.
+    """
     pieces = (
         tickers.selectExpr("ticker_symbol", "explode(array(effective_date, end_date)) AS span_start")
         .where("span_start IS NOT NULL")
         .distinct()
         .withColumns(formulas(span_end="lead(span_start) OVER (PARTITION BY ticker_symbol ORDER BY span_start)"))
     )
-    versions = tickers.selectExpr(
-        "ticker_symbol", "effective_date", "end_date", *aliased(version="struct(ticker_key, version_no, sector, industry, market_cap)")
+    extent = ["ticker_symbol", "effective_date", "end_date"]
+    versions = first_per_key(tickers, extent, "ticker_key").selectExpr(
+        *extent, "struct(ticker_key, version_no, sector, industry, market_cap) AS version"
     )
-    covered = fan_out_join(pieces, versions, ["ticker_symbol"]).where(
+    covered = fan_out_join(*checkpoint_all(pieces, versions), ["ticker_symbol"]).where(
         "effective_date <= span_start AND (end_date <= span_start) IS NOT TRUE"
     )
     return first_per_key(covered, ["ticker_symbol", "span_start"], "effective_date DESC, version.ticker_key")

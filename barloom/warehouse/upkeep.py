@@ -9,13 +9,14 @@ from barloom.functions import aggregates, aliased
 from barloom.operators.bar_metrics import with_daily_return
 from barloom.operators.cleaning import clean_quotes
 from barloom.operators.indicators import with_indicators
+from barloom.operators.periods import PERIOD_CODES, in_latest_periods
+from barloom.scaling.joins import lookup
+from barloom.scaling.scratch import checkpoint
 from barloom.scaling.series import Series
 from barloom.sources.schemas import PRICES
-from barloom.warehouse.facts import FACT_INDICATORS, FACT_KEY, as_stored
+from barloom.warehouse.facts import FACT_INDICATORS, FACT_KEY, OBSERVED, as_stored, with_stored_types
 from barloom.warehouse.star import join_dates, join_tickers, join_times
 
-_OBSERVED = [*PRICES, "volume"]
-
 # Aggregates that pick the prices, as doubles, and the volume of the fact with the lowest id.
 _FIRST_FACT = {**{price: f"double(min_by({price}, fact_id))" for price in PRICES}, "volume": "min_by(volume, fact_id)"}
 
@@ -52,8 +53,8 @@ def indicators_from_history(facts: DataFrame, tickers: DataFrame, dates: DataFra
 
 def with_backfill(facts: DataFrame, indicators: DataFrame) -> DataFrame:
     """All facts with the given indicators; null where there is none, or it does not fit its stored type."""
-    stored = {name: f"try_cast({name} AS {stored_type})" for name, stored_type in FACT_INDICATORS.items()}
-    return facts.drop(*FACT_INDICATORS).join(indicators.selectExpr("fact_id", *aliased(**stored)), "fact_id", "left")
+    stored = with_stored_types(indicators.select("fact_id", *FACT_INDICATORS))
+    return facts.drop(*FACT_INDICATORS).join(stored, "fact_id", "left")
 
 
 def gaps(facts: DataFrame, tickers: DataFrame, dates: DataFrame) -> DataFrame:
@@ -92,14 +93,38 @@ def gaps(facts: DataFrame, tickers: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def stale_symbols(history: DataFrame, facts: DataFrame, tickers: DataFrame, dates: DataFrame) -> DataFrame:
+    """The stored symbols for which the vendor has valid quotes after the last stored day.
+
+    ``period_code`` is the first period whose load would fetch them all, or null if none reaches that far back.
+    """
+    stored = join_tickers(join_dates(facts, dates), tickers).groupBy(F.col("ticker_symbol").alias("symbol"))
+    last_days = checkpoint(stored.agg(*aggregates(stored_until="max(full_date)")))
+    behind = checkpoint(
+        lookup(clean_quotes(history), last_days, ["symbol"], "inner")
+        .where("trade_date > stored_until")
+        .groupBy("symbol", "stored_until")
+        .agg(
+            *aggregates(
+                first_missing="min(trade_date)",
+                last_missing="max(trade_date)",
+                missing_days="count(DISTINCT trade_date)",
+            )
+        )
+    )
+    first_period = f"min_by(period_code, array_position(array{tuple(PERIOD_CODES)}, period_code))"
+    covering = in_latest_periods(behind.selectExpr("symbol", "first_missing AS trade_date"), history)
+    return behind.join(covering.groupBy("symbol").agg(*aggregates(period_code=first_period)), "symbol", "left")
+
+
 def reconcile(history: DataFrame, facts: DataFrame, tickers: DataFrame, dates: DataFrame) -> DataFrame:
     """Per symbol, on how many trading days vendor and warehouse agree, differ or stand alone."""
-    observed = f"struct({', '.join(_OBSERVED)})"
+    observed = f"struct({', '.join(OBSERVED)})"
     vendor = (
         clean_quotes(history)
         .join(F.broadcast(dates.selectExpr("full_date AS trade_date")), "trade_date", "left_semi")
         .groupBy("ticker", "trade_date")
-        .agg(*aggregates(**{name: f"max_by({name}, quote_id)" for name in _OBSERVED}))
+        .agg(*aggregates(**{name: f"max_by({name}, quote_id)" for name in OBSERVED}))
         .selectExpr("ticker AS symbol", "trade_date", f"{observed} AS vendor")
     )
     stored = (

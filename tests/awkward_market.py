@@ -87,12 +87,16 @@ def awkward_tables(seed: int) -> dict[str, list]:
         data = {spelling(s): pick([json_records(s)] * 3 + [{"error": "none"}]) for s in random.sample(SYMBOLS, 3)}
         return {"batch_id": pick(["one", "one", "two", "unknown", "", None, 7]), "data": pick([data] * 6 + [{}, []])}
 
+    def post() -> dict:
+        return {"raw_data": pick([json_records("AA") + json_records(pick(SYMBOLS))] * 8 + [None, [3]])}
+
     def ticker_list() -> str | None:
         items = [pick([spelling(pick(SYMBOLS))] * 6 + [" ", "NONE"]) for _ in range(pick([1, 3, 9]))]
         return pick([",".join(items)] * 10 + [None, ""])
 
     def fact(number: int) -> tuple:
-        keys = pick([(1, 20241103, 1), *[(random.randint(1, 32), int(f"{pick(DAYS):%Y%m%d}"), pick([1, 1, 2, 3, 9]))] * 2])
+        drawn = (random.randint(1, 32), int(f"{pick(DAYS):%Y%m%d}"), pick([1, 1, 2, 3, 9]))
+        keys = pick([(1, 20241103, 1), drawn, drawn])
         prices = [Decimal(pick([0, 50000, *random.sample(range(90000, 110000), 8)])) / 10000 for _ in PRICES]
         return (number, *keys, *prices, pick([0, 100, 2500]), instant())
 
@@ -129,10 +133,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             [(n, instant(), ticker_list(), pick(periods), pick(["mine", "", None])) for n in range(40)]
         ),
         "extract_responses": [(n, instant(), body(response())) for n in range(25)],
-        "transform_posts": [
-            (n, instant(), body({"raw_data": pick([json_records("AA") + json_records(pick(SYMBOLS))] * 8 + [None, [3]])}))
-            for n in range(25)
-        ],
+        "transform_posts": [(n, instant(), body(post())) for n in range(25)],
         "fact_stock_prices": [fact(n) for n in range(900)],
         "dim_ticker": [version(key) for key in range(1, 31)],
         "dim_date": [(int(f"{moment:%Y%m%d}"), moment) for moment in DAYS if moment.day % 9],

@@ -48,7 +48,8 @@ def test_extracting_named_tickers_lands_records_and_errors(spark, tmp_path):
         vendor_profiles=[{"snapshot_id": 1, "symbol": "AA", "fetched_at": NOON, "sector": "Tools"}],
     )
     landed = extract_tickers(spark, data_dir, "aa, O'NO", "5d", "batch-1", str(tmp_path / "out"))
-    assert rows_of(landed, "quote_id", "ticker", "batch_id", "sector") == [(i, "aa", "batch-1", "Tools") for i in range(3, 8)]
+    expected = [(i, "aa", "batch-1", "Tools") for i in range(3, 8)]
+    assert rows_of(landed, "quote_id", "ticker", "batch_id", "sector") == expected
     assert rows_of(spark.read.parquet(str(tmp_path / "out/errors")), "error_text") == [
         ("No data found for ticker 'O'NO'. It may be invalid or delisted.",)
     ]

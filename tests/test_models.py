@@ -92,7 +92,8 @@ def assert_good_peers(found: pd.DataFrame, series: pd.DataFrame) -> None:
 
 
 def test_peers_in_the_sample_market(spark, sample):
-    window = defined("daily_candles", sample).pivot(index="ticker", columns="trade_day", values="daily_return").iloc[:, -30:]
+    candles = defined("daily_candles", sample)
+    window = candles.pivot(index="ticker", columns="trade_day", values="daily_return").iloc[:, -30:]
     series = window[window.count(axis=1) >= 25].fillna(0)
     assert_good_peers(models.approx_nearest_peers(spark, sample).toPandas(), series[series.nunique(axis=1) > 1])
 
@@ -194,11 +195,13 @@ def test_sectors_are_inferred_without_a_tickers_own_label(spark):
     returns = random.normal(size=(60, 80)) + random.normal(size=80) + 0.8 * random.normal(size=(3, 80))[truth]
     labels = [None, "Unknown", "", *(f"sector {number}" for number in truth[3:])]
     fitted = sectors.infer_sectors(candles_of(spark, returns, labels))
-    assert rows_of(fitted.rows)[:4] == [(NAMES[i], labels[i] if i == 3 else None, f"sector {truth[i]}") for i in range(4)]
+    expected = [(NAMES[i], labels[i] if i == 3 else None, f"sector {truth[i]}") for i in range(4)]
+    assert rows_of(fitted.rows)[:4] == expected
     assert fitted.quality["held_out_tickers"] == 57 and fitted.quality["accuracy"] > 0.9
 
     labels[3] = "all alone"
-    assert rows_of(sectors.infer_sectors(candles_of(spark, returns, labels)).rows)[3] == (NAMES[3], "all alone", "sector 0")
+    relabelled = sectors.infer_sectors(candles_of(spark, returns, labels))
+    assert rows_of(relabelled.rows)[3] == (NAMES[3], "all alone", "sector 0")
 
 
 def test_a_ticker_without_shared_days_still_gets_another_tickers_sector(spark):
@@ -213,6 +216,7 @@ def test_planted_anomalies_alert_and_ordinary_bars_do_not(spark):
     records[100] = bar("AA", 100, high_price=30.0, volume=5000)
     records[200] = bar("AA", 200, volume=5_000_000)
     records[299] = bar("AA", 299, 1000.0, 1000.0, volume=5000)
-    scores = anomalies.anomaly_scores(feed_of(spark, records + bars("FLAT", [10] * 30 + [10.01]) + bars("NEW", [1, 99])), 8)
+    records += bars("FLAT", [10] * 30 + [10.01]) + bars("NEW", [1, 99])
+    scores = anomalies.anomaly_scores(feed_of(spark, records), 8)
     assert rows_of(scores.where("is_alert"), "record_id", "cause") == [(101, "range"), (201, "volume"), (300, "gap")]
     assert rows_of(scores.where("ticker = 'NEW'"), "anomaly_score", "is_alert") == [(None, False)] * 2

@@ -31,7 +31,8 @@ def test_only_a_wholly_valid_object_is_readable(spark):
         '{"raw_data": "[]"}': "raw_data_not_list",
         '{"Raw_Data": []}': "raw_data_required",
         **{GOOD_POST + tail: "unreadable" for tail in [" x", "]", "}", ",", ",1", ",1]", GOOD_POST]},
-        **dict.fromkeys([None, "", "null", f"[{GOOD_POST}]", GOOD_POST[:-1], GOOD_POST.replace('"', "'")], "unreadable"),
+        **dict.fromkeys([None, "", "null", f"[{GOOD_POST}]"], "unreadable"),
+        **dict.fromkeys([GOOD_POST[:-1], GOOD_POST.replace('"', "'")], "unreadable"),
         **{GOOD_POST.replace("12.5", number): "unreadable" for number in ["NaN", "012", "12.5,"]},
     }
     outcomes = rows_of(payloads.post_outcomes(posted(spark, cases)), "post_id", "status")
@@ -61,7 +62,12 @@ def test_loose_values_are_converted_or_drop_their_record(spark):
 
 
 def test_records_are_numbered_in_document_order_and_typed_strictly(spark):
-    data = {"ZZ": [RECORD, 5], "M.'\"": [{"Open": "10", "Volume": 1200.0}], "bad": {"error": "x"}, "AA": [{"Ticker": 1}]}
+    data = {
+        "ZZ": [RECORD, 5],
+        "M.'\"": [{"Open": "10", "Volume": 1200.0}],
+        "bad": {"error": "x"},
+        "AA": [{"Ticker": 1}],
+    }
     body = json.dumps({"data": data, "batch_id": 7}).replace('"Open": 10,', '"Open": 1e999,')
     records = payloads.strict_records(payloads.response_elements(responses(spark, [body])))
     assert rows_of(records, "record_no", "batch_id", "entry_name", "ticker", "open_price", "volume") == [

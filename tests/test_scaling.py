@@ -37,7 +37,8 @@ def wide(strained):
 def test_series_results_do_not_depend_on_how_they_are_split(strained, task_rows):
     random = np.random.default_rng(0)
     keys = ["hot"] * 400 + ["warm"] * 120 + ["cold"] * 3 + ["single"]
-    table = pd.DataFrame({"key": keys, "time": random.integers(0, 3, len(keys)), "x": random.normal(1, 0.05, len(keys))})
+    table = pd.DataFrame({"key": keys, "time": random.integers(0, 3, len(keys))})
+    table["x"] = random.normal(1, 0.05, len(keys))
     table["id"] = random.permutation(len(keys))
 
     def compute(series):

@@ -48,7 +48,7 @@ class Stream:
             os.utime(path, (NOON.timestamp() + self.deliveries,) * 2)
         return self
 
-    def run(self, schedule: Schedule = Schedule(files_per_batch=1)):
+    def run(self, schedule: Schedule = Schedule(once=True, files_per_batch=1)):
         return self.job(self.spark, str(self.data_dir), self.output.folder, schedule)
 
     def run_and_check(self):
@@ -106,7 +106,8 @@ def test_load_cycle_logs_each_run_and_loses_no_request(spark, stream, failing_wr
     statuses = rows_of(run_status(spark, running.output.folder), "run_id", "status")
     assert [status for _, status in statuses] == ["error", "partial", "completed"]
     assert rows_of(recent_errors(spark, running.output.folder, 1), "error_text") == [("stopped by the test",)]
-    assert spark.read.parquet(running.output.path("charts")).where("symbol = 'HOT' AND period_code = '5y'").count() > 100
+    charts = spark.read.parquet(running.output.path("charts"))
+    assert charts.where("symbol = 'HOT' AND period_code = '5y'").count() > 100
 
 
 def test_quarantine_holds_invalid_and_oversized_records(stream):
@@ -150,10 +151,11 @@ def test_a_late_call_moves_its_run_to_another_hour_and_status(stream):
 def test_a_following_stream_picks_up_new_files_until_it_is_stopped(spark, stream):
     running = stream(stream_stats_panel, "raw_bars")
     with ThreadPoolExecutor(max_workers=1) as pool:
-        following = pool.submit(running.run, Schedule(follow=True, interval_seconds=1))
+        following = pool.submit(running.run, Schedule(interval_seconds=1))
         try:
             for batch_no, record in enumerate(numbered(bars("A", [11, 12]))):
-                committed = Path(running.deliver([record]).output.path(f"checkpoints/stream_stats_panel/commits/{batch_no}"))
+                running.deliver([record])
+                committed = Path(running.output.path(f"checkpoints/stream_stats_panel/commits/{batch_no}"))
                 deadline = time.monotonic() + 120
                 while not committed.exists() and not following.done() and time.monotonic() < deadline:
                     time.sleep(0.2)

@@ -35,8 +35,9 @@ def enriched(spark) -> dict[str, pd.DataFrame]:
 
 def test_two_bars_worked_by_hand(spark):
     company = {"sector": "Tools", "market_cap": 3 * 10**12, "trailing_pe": 25.5, "forward_pe": 22.0}
+    volumes = {"volume": 10**6, "average_volume": 5 * 10**7}
     records = [
-        bar("ABC", 0, 154.0, 150.0, high_price=155.0, low_price=149.0, volume=10**6, average_volume=5 * 10**7, **company),
+        bar("ABC", 0, 154.0, 150.0, high_price=155.0, low_price=149.0, **volumes, **company),
         bar("ABC", 1, 157.0, 154.0, high_price=158.0, low_price=153.0, volume=1_200_000, **company),
     ]
     result = transform_feed(feed_of(spark, records))

@@ -54,7 +54,8 @@ def test_initial_load_builds_a_sound_star_schema_once(spark, data_dir, output, t
     assert len({fact_id for fact_id, _, _ in first}) == len(first) == 5
     assert len({row[1:] for row in first}) == len({row[1] for row in first}) == 3
     assert star.fact_key_integrity(spark, output).isEmpty()
-    assert {path.name for path in tmp_path.glob("warehouse/fact_stock_prices/*/fact_year=*")} == {"fact_year=2023", "fact_year=2024"}
+    partitions = tmp_path.glob("warehouse/fact_stock_prices/*/fact_year=*")
+    assert {path.name for path in partitions} == {"fact_year=2023", "fact_year=2024"}
     types = dict(spark.read.parquet(f"{output}/fact_stock_prices").dtypes)
     assert (types["ma_7"], types["rsi"], types["volatility"]) == ("decimal(12,4)", "decimal(5,2)", "decimal(8,4)")
     assert rows_of(spark.read.parquet(f"{output}/oversized_bars"), "record_id") == [(5,)]
@@ -63,7 +64,9 @@ def test_initial_load_builds_a_sound_star_schema_once(spark, data_dir, output, t
     assert rows_of(again, "fact_id", "ticker_key", "ticker_symbol") == first
 
 
-def test_incremental_load_resumes_after_a_failure_without_partial_or_duplicate_facts(spark, data_dir, output, failing_write):
+def test_incremental_load_resumes_after_a_failure_without_partial_or_duplicate_facts(
+    spark, data_dir, output, failing_write
+):
     stored = rows_of(read_table(spark, data_dir, "fact_stock_prices"))
     Warehouse(spark, output).copy_from(data_dir)
     with failing_write("fact_stock_prices"), pytest.raises(OSError):
@@ -98,8 +101,10 @@ def test_loading_named_tickers_reports_each_and_adds_nothing_twice(spark, data_d
         (4, "BAD", "no_valid_records", None),
         (5, "AA", None, 0),
     ]
-    assert rows_of(loads.load_tickers(spark, data_dir, "AA", "5d", output), "status", "loaded_records") == [("success", 0)]
-    assert rows_of(star.latest_facts(spark, output, "aa", limit=2), "recency", "date_key") == [(1, 20240109), (2, 20240108)]
+    repeated = loads.load_tickers(spark, data_dir, "AA", "5d", output)
+    assert rows_of(repeated, "status", "loaded_records") == [("success", 0)]
+    newest = star.latest_facts(spark, output, "aa", limit=2)
+    assert rows_of(newest, "recency", "date_key") == [(1, 20240109), (2, 20240108)]
     with pytest.raises(TickerNotFoundError):
         star.latest_facts(spark, output, "bad")
 
@@ -144,7 +149,8 @@ def test_deduplicating_its_own_output_removes_nothing(spark, data_dir, output):
 def test_backfill_writes_every_fact_unchanged(spark, data_dir, output):
     counted = loads.fact_indicator_backfill(spark, data_dir, output)
     assert rows_of(counted, "fact_id") == [(10,), (11,), (12,)]
-    assert rows_of(read_table(spark, output, "fact_stock_prices")) == rows_of(read_table(spark, data_dir, "fact_stock_prices"))
+    stored = rows_of(read_table(spark, data_dir, "fact_stock_prices"))
+    assert rows_of(read_table(spark, output, "fact_stock_prices")) == stored
 
 
 def test_upkeep_in_place_keeps_a_loaded_warehouse_usable(spark, data_dir, output):
