@@ -19,6 +19,8 @@ NO_DATA_MESSAGE = "No data found for ticker '%s'. It may be invalid or delisted.
 ASK = ["symbol", "as_of", "period_code"]
 NEWEST_SNAPSHOT = "fetched_at DESC, snapshot_id DESC"
 
+_FILTER_SYMBOLS = 100
+
 _EXPORTED_QUOTE = ["string(trade_date) AS bar_date", *PRICES, "volume", "coalesce(dividends, 0D) AS dividend"]
 
 
@@ -105,5 +107,12 @@ def missing_tickers(items: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def of_symbols(vendor_table: DataFrame, items: DataFrame) -> DataFrame:
-    """The vendor's rows for the symbols in ``items``: what a handful of requests needs of a large table."""
-    return lookup(vendor_table, checkpoint(items.select("symbol").distinct()), ["symbol"], "left_semi")
+    """The vendor's rows for the symbols in ``items``.
+
+    A short list of symbols becomes a filter, which lets the scan skip files. A longer one becomes a join.
+    """
+    symbols = checkpoint(items.select("symbol").distinct())
+    listed = [symbol for (symbol,) in symbols.take(_FILTER_SYMBOLS + 1)]
+    if len(listed) <= _FILTER_SYMBOLS:
+        return vendor_table.where(F.col("symbol").isin(listed))
+    return lookup(vendor_table, symbols, ["symbol"], "left_semi")

@@ -47,14 +47,15 @@ def with_indicators(series: Series, batch_bars: str | int = LENGTH, config: Tran
     rolled = series.rolling(
         config.lookback,
         {"_previous": f"lag(close_price) OVER {series.window()}", "_fraction": "daily_return / 100"},
+        {"_gain": "greatest(close_price - _previous, 0D)", "_loss": "greatest(_previous - close_price, 0D)"},
         {
             "_short_mean": f"avg(close_price) OVER {series.window(short)}",
             "_long_mean": over_full("avg(close_price)", long),
             "_short_deviation": f"stddev_samp(_fraction) OVER {series.window(short)}",
             "_slow_deviation": over_full("stddev_samp(_fraction)", slow),
             "_volume_mean": f"avg(volume) OVER {series.window(short)}",
-            "_gains": over_full("sum(greatest(close_price - _previous, 0D))", rsi),
-            "_losses": over_full("sum(greatest(_previous - close_price, 0D))", rsi),
+            "_gains": over_full("sum(_gain)", rsi),
+            "_losses": over_full("sum(_loss)", rsi),
         },
     )
     unrounded = {

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barloom.functions import aggregates, aliased, formulas
+from barloom.functions import aggregates, formulas
 from barloom.functions.dates import utc_month
 from barloom.functions.numbers import correlation, ten_thousandths, varies
 from barloom.functions.text import is_named
 from barloom.operators.bar_metrics import MARKET_CAP_CATEGORY
+from barloom.operators.candles import BY_DAY
 from barloom.operators.feed import Feed
 from barloom.operators.indicators import over_indicators
 from barloom.operators.peer_groups import PeerMeans
@@ -21,6 +22,7 @@ from barloom.scaling.series import IS_LAST, PRODUCT, Series
 
 INDEX_BASE = 100
 MIN_BETA_DAYS = 30
+YEAR_DAYS = 365
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
@@ -33,18 +35,9 @@ def top_movers(candles: DataFrame, limit: int) -> DataFrame:
 
 def breadth(candles: DataFrame) -> DataFrame:
     """Advancing and declining tickers and new 365-day extremes per day, with the advance-decline line."""
-    in_order = "PARTITION BY ticker ORDER BY day_no"
-    year_before = f"{in_order} RANGE BETWEEN 365 PRECEDING AND 1 PRECEDING"
+    moved = candles.withColumns(formulas(move=f"close_price - lag(close_price) OVER ({BY_DAY})"))
     per_day = (
-        candles.withColumns(formulas(day_no="unix_date(trade_day)"))
-        .selectExpr(
-            "trade_day",
-            *aliased(
-                move=f"close_price - lag(close_price) OVER ({in_order})",
-                new_high=f"high_price > max(high_price) OVER ({year_before})",
-                new_low=f"low_price < min(low_price) OVER ({year_before})",
-            ),
-        )
+        _with_yearly_extremes(moved)
         .groupBy("trade_day")
         .agg(
             *aggregates(
@@ -52,8 +45,8 @@ def breadth(candles: DataFrame) -> DataFrame:
                 advancers="count_if(move > 0)",
                 decliners="count_if(move < 0)",
                 unchanged="count_if(move = 0)",
-                new_highs="count_if(new_high)",
-                new_lows="count_if(new_low)",
+                new_highs="count_if(high_price > year_high)",
+                new_lows="count_if(low_price < year_low)",
             )
         )
     )
@@ -135,3 +128,30 @@ def screen(feed: Feed, limit: int) -> DataFrame:
         "price_vs_ma30",
         "pe_vs_sector_avg",
     )
+
+
+def _with_yearly_extremes(candles: DataFrame) -> DataFrame:
+    """Add ``year_high`` and ``year_low``, the ticker's extremes in the ``YEAR_DAYS`` before each candle.
+
+    Spark would read a sliding frame anew for every row. Instead, time is cut into laps of that length. The days
+    before a candle are then the start of its own lap and the rest of the lap before, and both are running
+    extremes once every candle has been echoed into the next lap.
+    """
+    in_lap = "PARTITION BY ticker, lap ORDER BY lap_day"
+    this_lap = f"OVER ({in_lap} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    lap_before = f"OVER ({in_lap} DESC)"
+
+    def parts(extreme: str, price: str) -> str:
+        return f"{extreme}(IF(echo, NULL, {price})) {this_lap}, {extreme}(IF(echo, {price}, NULL)) {lap_before}"
+
+    return (
+        candles.selectExpr("*", "explode(array(false, true)) AS echo")
+        .withColumns(formulas(lap=f"floor(unix_date(trade_day) / {YEAR_DAYS}) + int(echo)"))
+        .withColumns(formulas(lap_day=f"pmod(unix_date(trade_day), {YEAR_DAYS})"))
+        .withColumns(
+            formulas(
+                year_high=f"greatest({parts('max', 'high_price')})", year_low=f"least({parts('min', 'low_price')})"
+            )
+        )
+        .where("NOT echo")
+    )

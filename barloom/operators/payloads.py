@@ -58,15 +58,19 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     members = "IF(document IS NULL, NULL, from_json(body, 'data map<string, variant>').data)"
     entry = (
-        "named_struct('name', name, 'elements', try_cast(members[name] AS array<variant>), "
-        "'error_text', try_variant_get(members[name], '$.error', 'string'))"
+        "struct(member.key AS name, try_cast(member.value AS array<variant>) AS elements, "
+        "try_variant_get(member.value, '$.error', 'string') AS error_text)"
     )
+    # Of two members with the same name the first counts. Looking a name up is slow, so only such bodies do it.
+    names = "array_distinct(map_keys(members))"
+    first_of_each = f"transform({names}, name -> struct(name AS key, members[name] AS value))"
+    counted = f"IF(array_size({names}) < size(members), {first_of_each}, map_entries(members))"
     read = _with_document(responses, "batch_id: variant").selectExpr("*", f"{members} AS members")
     listed = read.selectExpr(
         "response_id",
         "body",
         "document",
-        _computed_once(f"transform(array_distinct(map_keys(members)), name -> {entry})", "entries"),
+        _computed_once(f"transform({counted}, member -> {entry})", "entries"),
     )
     return listed.selectExpr(
         "response_id",

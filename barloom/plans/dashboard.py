@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import panels
-from barloom.plans.bars import read_feed
+from barloom.plans.readers import read_feed
 from barloom.sources.inputs import read_table
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import ddl

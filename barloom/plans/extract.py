@@ -26,9 +26,7 @@ def period_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the price history and company fields for every logged request, and an error per unknown ticker."""
-    history, profiles = read_table(spark, data_dir, "vendor_history"), read_table(spark, data_dir, "vendor_profiles")
-    output = Output(spark, output_dir, "extract_batch")
-    return _land(checkpoint(_logged_items(spark, data_dir)), history, profiles, output).drop("batch_id")
+    return _land(_logged_items(spark, data_dir), data_dir, Output(spark, output_dir, "extract_batch")).drop("batch_id")
 
 
 def extract_tickers(
@@ -40,10 +38,8 @@ def extract_tickers(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Land the price history and company fields of a comma list of tickers, as of now."""
-    items = checkpoint(requests.work_items(requests.new_request(spark, tickers, period, batch_id)))
-    history = extraction.of_symbols(read_table(spark, data_dir, "vendor_history"), items)
-    profiles = extraction.of_symbols(read_table(spark, data_dir, "vendor_profiles"), items)
-    return _land(items, history, profiles, Output(spark, output_dir, "extract_tickers"))
+    items = requests.work_items(requests.new_request(spark, tickers, period, batch_id))
+    return _land(items, data_dir, Output(spark, output_dir, "extract_tickers"))
 
 
 def extract_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +74,15 @@ def _logged_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.work_items(read_table(spark, data_dir, "load_requests"))
 
 
-def _land(items: DataFrame, history: DataFrame, profiles: DataFrame, output: Output) -> DataFrame:
+def _land(items: DataFrame, data_dir: str, output: Output) -> DataFrame:
+    spark, items = output.spark, checkpoint(items)
+    history, profiles = run_together(
+        spark,
+        lambda: extraction.of_symbols(read_table(spark, data_dir, "vendor_history"), items),
+        lambda: extraction.of_symbols(read_table(spark, data_dir, "vendor_profiles"), items),
+    )
     landed, _ = run_together(
-        output.spark,
+        spark,
         lambda: output.publish("landing", extraction.extracted_records(items, history, profiles)),
         lambda: output.publish("errors", extraction.missing_tickers(items, history)),
     )

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions import aliased
 from barloom.functions.dates import utc_day
-from barloom.operators.extraction import of_symbols
 from barloom.operators.periods import DEFAULT_PERIOD
 from barloom.operators.requests import new_request, requested_symbols
-from barloom.plans.bars import read_feed
+from barloom.plans.readers import read_feed, read_requested_history
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.scratch import checkpoint
 from barloom.sources.inputs import FACT_PARTITION, read_table
@@ -49,7 +48,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: s
 def load_requested_tickers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract, transform and load every logged request, write each item's status, and return the facts."""
     output = Output(spark, output_dir, "load_requested_tickers")
-    _load_requests(read_table(spark, data_dir, "load_requests"), read_table(spark, data_dir, "vendor_history"), output)
+    _load_requests(read_table(spark, data_dir, "load_requests"), data_dir, output)
     return requested_facts(Warehouse(spark, output.folder).named_facts())
 
 
@@ -57,15 +56,13 @@ def load_tickers(
     spark: SparkSession, data_dir: str, tickers: str, period: str = DEFAULT_PERIOD, output_dir: str | None = None
 ) -> DataFrame:
     """Extract, transform and load one ticker or a comma list now, and return the status of each."""
-    request = new_request(spark, tickers, period)
-    history = of_symbols(read_table(spark, data_dir, "vendor_history"), requested_symbols(request))
-    return _load_requests(request, checkpoint(history), Output(spark, output_dir, "load_tickers"))
+    return _load_requests(new_request(spark, tickers, period), data_dir, Output(spark, output_dir, "load_tickers"))
 
 
 def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, without writing anything, what loading the logged requests does for every listed item."""
-    requests, history = read_table(spark, data_dir, "load_requests"), read_table(spark, data_dir, "vendor_history")
-    loads = RequestLoads.extract(requests, history)
+    requests = read_table(spark, data_dir, "load_requests")
+    loads = RequestLoads.extract(requests, read_requested_history(spark, data_dir, requests))
     return loads.report(loads.candidates())
 
 
@@ -158,7 +155,7 @@ def _load_bars(warehouse: Warehouse, measured: DataFrame, output: Output) -> Dat
     return inserted
 
 
-def _load_requests(requests: DataFrame, history: DataFrame, output: Output) -> DataFrame:
-    loads = RequestLoads.extract(requests, history)
+def _load_requests(requests: DataFrame, data_dir: str, output: Output) -> DataFrame:
+    loads = RequestLoads.extract(requests, read_requested_history(output.spark, data_dir, requests))
     inserted = Warehouse(output.spark, output.folder).load(loads.candidates())
     return output.publish("load_status", loads.report(inserted))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import candles, dividends, market, risk, signals, watchlists
-from barloom.plans.bars import read_feed
+from barloom.plans.readers import read_feed, read_requested_history
 from barloom.sources.inputs import read_table
 from barloom.sources.schemas import PRICES
 
@@ -80,8 +80,8 @@ def total_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure return and risk of each requested list, held as an equally weighted portfolio."""
-    requests, history = read_table(spark, data_dir, "load_requests"), read_table(spark, data_dir, "vendor_history")
-    return watchlists.portfolio_risk(requests, history)
+    requests = read_table(spark, data_dir, "load_requests")
+    return watchlists.portfolio_risk(requests, read_requested_history(spark, data_dir, requests))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from barloom.operators import peer_groups, risk, signals, smoothing
 from barloom.operators.bar_metrics import BASIC_COLUMNS, RETURN_SIGN, with_bar_metrics
 from barloom.operators.feed import BAR_IDENTITY
 from barloom.operators.indicators import over_indicators
-from barloom.plans.bars import read_feed
+from barloom.plans.readers import read_feed
 from barloom.scaling.series import IS_LAST, LENGTH
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import anomalies, clusters, forecasts, peers, robust_trend, sectors
 from barloom.models.fitted import Fitted
-from barloom.plans.bars import read_feed
 from barloom.plans.metrics import risk_metrics
+from barloom.plans.readers import read_feed
 from barloom.sources.outputs import Output
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.errors import TickerNotFoundError
 from barloom.sources.inputs import read_table
-from barloom.warehouse import reports, ticker_history, upkeep
+from barloom.warehouse import dimensions, reports, ticker_history, upkeep
 from barloom.warehouse.facts import FACT_INDICATORS
 from barloom.warehouse.star import join_dates, join_tickers
 from barloom.warehouse.store import read_facts
@@ -17,13 +17,15 @@ def latest_facts(
     spark: SparkSession, data_dir: str, ticker: str | None = None, limit: int = 100, indicators: bool = False
 ) -> DataFrame:
     """Serve the newest stored facts of every current ticker, or of one, given in any case."""
-    tickers = read_table(spark, data_dir, "dim_ticker")
+    facts, tickers = read_facts(spark, data_dir), read_table(spark, data_dir, "dim_ticker")
     if ticker is not None:
         symbol = ticker.strip().upper()
         tickers = tickers.where(F.col("ticker_symbol") == symbol)
-        if tickers.where("is_current").isEmpty():
+        current = dimensions.current_tickers(tickers).select("ticker_key").first()
+        if current is None:
             raise TickerNotFoundError(f"Ticker not found: {symbol}")
-    newest = reports.newest_facts(read_facts(spark, data_dir), tickers, limit)
+        facts = facts.where(F.col("ticker_key") == current.ticker_key)
+    newest = reports.newest_facts(facts, tickers, limit)
     return newest if indicators else newest.drop(*FACT_INDICATORS)
 
 

@@ -13,9 +13,10 @@ from barloom.operators.indicators import INDICATOR_COLUMNS
 from barloom.operators.peer_groups import PEER_COLUMNS
 from barloom.operators.risk import RISK_COLUMNS
 from barloom.operators.transform import METRIC_COLUMNS, transform_documents, transform_feed, with_metadata
-from barloom.plans.bars import read_feed
+from barloom.plans.readers import read_feed
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.scratch import checkpoint
+from barloom.sources.files import escape_glob
 from barloom.sources.inputs import read_table, use_all_cores
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import PRICES
@@ -83,7 +84,7 @@ def transform_json_export(
     output = Output(spark, output_dir, "transform_json_export")
     folder = output.export_json("export", records.withColumnRenamed("bar_time", "bar_date"))
     output.report(exported_to=folder)
-    return spark.read.json(folder, EXPORT_SCHEMA, mode="FAILFAST", allowNonNumericNumbers=False)
+    return spark.read.json(escape_glob(folder), EXPORT_SCHEMA, mode="FAILFAST", allowNonNumericNumbers=False)
 
 
 def clean_posted_records(spark: SparkSession, data_dir: str) -> DataFrame:

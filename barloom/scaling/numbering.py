@@ -27,7 +27,7 @@ def number_rows(rows: DataFrame, name: str, start: int = 1) -> tuple[DataFrame,
     for part, lowest, size in sorted(parts):
         shifts[part] = start + count - lowest
         count += size
-    number = F.expr(f"_serial + from_json('{shifts}', 'array<bigint>')[_part]")
+    number = F.expr(f"_serial + array({', '.join(f'{shift}L' for shift in shifts)})[_part]")
     return frozen.withColumn(name, number).drop("_part", "_serial"), count
 
 

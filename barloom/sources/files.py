@@ -1,4 +1,4 @@
-"""The two file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -20,6 +20,12 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def write_new_file(spark: SparkSession, location: str, text: str) -> None:
     """Write a small UTF-8 file. An existing file is an error, never overwritten."""
     file_system, path = _locate(spark, location)

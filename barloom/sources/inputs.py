@@ -15,11 +15,20 @@ FACT_PARTITION = "fact_year"
 
 # The formats that a table can come in, in order of preference, with their options. JSON is one object per
 # line. CSV has a header with the declared columns in order. In both, a value that cannot be read becomes null.
+# CSV cannot tell an empty text from null, and each CSV file is read by one task.
 FORMATS = {
     "parquet": {},
     "orc": {},
     "json": {"timeZone": "UTC"},
-    "csv": {"timeZone": "UTC", "header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
+    "csv": {
+        "timeZone": "UTC",
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
 }
 
 

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.sources.files import escape_glob, find_paths
+from barloom.sources.files import escape_glob, find_paths, size_in_bytes
 
-_APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
+# The kinds of commit. ``rewrite-N`` stands in for the commits from number N on, in the partitions that it holds.
+_APPEND, _REPLACE, _REWRITE = "append", "replace", "rewrite"
 
-# A partition that is scattered over more commits than this is rewritten as one by ``compact``.
+# ``compact`` acts on a partition that is scattered over more commits than this.
 MAX_PIECES = 24
 
 
@@ -54,9 +55,8 @@ class Table:
         rows = self._scan([folder for folders in pieces for folder in folders])
         if keep:
             rows = keep(rows)
-        if self.key and any(len(folders) > 1 for folders in pieces):
-            age = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)")
-            rows = rows.withColumn("_age", age).where("_age = 1")
+        if any(len(folders) > 1 for folders in pieces):
+            rows = self._without_superseded(rows)
         return rows.selectExpr(*self._fields.names)
 
     def append(self, rows: DataFrame, once_as: str | None = None) -> DataFrame:
@@ -71,22 +71,25 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make these rows the whole content of the partitions they fall in; other partitions stay."""
-        self._write(rows, _REPLACE_PARTITIONS)
+        self._write(rows, f"{_REWRITE}-0")
 
     def compact(self, max_pieces: int = MAX_PIECES) -> None:
-        """Rewrite the partitions that many small commits have scattered. The rows stay the same."""
-        crowded = [name for name, folders in self._live_pieces().items() if len(folders) > max_pieces]
-        if crowded and self.partition_by:
-            chosen = F.col(self.partition_by).cast("string").isin([name.split("=")[1] for name in crowded])
-            # Unlike a repartition, the hint lets adaptive execution split a large partition over many tasks.
-            self.replace_partitions(self.read(lambda rows: rows.where(chosen)).hint("rebalance", self.partition_by))
-        elif crowded:
-            self.replace(self.read().hint("rebalance"))
+        """Merge the small files that many commits have left. The rows stay the same.
+
+        An old piece is left alone while it outweighs all later ones together, so a stream of small writes
+        does not rewrite a large table again and again.
+        """
+        for pieces in self._live_pieces().values():
+            if len(pieces) > max_pieces:
+                sizes = [size_in_bytes(self.spark, f"{self.path}/{piece}") for piece in pieces]
+                first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), 0)
+                rows = self._without_superseded(self._scan(pieces[first:]))
+                self._write(rows.hint("rebalance"), f"{_REWRITE}-{_number(pieces[first])}")
 
     def unused_folders(self) -> list[str]:
         """Failed and wholly superseded commits, for a retention job to remove while nothing is running."""
         live = {folder.split("/")[0] for folders in self._live_pieces().values() for folder in folders}
-        needed = {*live, *self._commits(_REPLACE)[-1:]}
+        needed = {*live, *self._commits(_REPLACE)[-1:], *self._commits(f"{_APPEND}-*")[-1:]}
         return [f"{self.path}/{name}" for name in find_paths(self.spark, self.path, "commit=*") if name not in needed]
 
     @cached_property
@@ -101,18 +104,25 @@ class Table:
         """The folders that make up each partition. An unpartitioned table is one nameless partition."""
         commits = self._commits()
         start = max((i for i, commit in enumerate(commits) if _kind(commit) == _REPLACE), default=0)
-        if not self.partition_by:
-            return {"": commits[start:]}
         live = set(commits[start:])
         pieces: dict[str, list[str]] = defaultdict(list)
-        for folder in find_paths(self.spark, self.path, f"commit=*/{self.partition_by}=*"):
-            commit, partition = folder.split("/")
-            if commit in live and _kind(commit) == _REPLACE_PARTITIONS:
-                pieces[partition] = [folder]
-            elif commit in live:
-                pieces[partition].append(folder)
+        pattern = f"commit=*/{self.partition_by}=*" if self.partition_by else "commit=*"
+        for folder in find_paths(self.spark, self.path, pattern):
+            commit, _, partition = folder.partition("/")
+            if commit not in live:
+                continue
+            if _kind(commit) == _REWRITE:
+                since = int(commit.split("-")[2])
+                pieces[partition] = [piece for piece in pieces[partition] if _number(piece) < since]
+            pieces[partition].append(folder)
         return pieces
 
+    def _without_superseded(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
+        age = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)")
+        return rows.withColumn("_age", age).where("_age = 1")
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields]
@@ -122,7 +132,7 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         attempts = find_paths(self.spark, self.path, "commit=*")
-        number = 1 + max((int(name.removeprefix("commit=").split("-")[0]) for name in attempts), default=0)
+        number = 1 + max(map(_number, attempts), default=0)
         commit = f"commit={number:08d}-{kind}"
         rows = rows.to(self._fields)
         if self.sort_by:
@@ -138,5 +148,9 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
     return Table(rows.sparkSession, path, schema, partition_by).replace(rows)
 
 
+def _number(folder: str) -> int:
+    return int(folder.removeprefix("commit=").split("-")[0])
+
+
 def _kind(commit: str) -> str:
     return commit.split("-")[1]

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators import run_log
-from barloom.operators.extraction import of_symbols
 from barloom.operators.panels import chart_series
-from barloom.operators.requests import requested_symbols
 from barloom.plans.dashboard import chart_table
-from barloom.sources.inputs import read_table, stream_table
+from barloom.plans.readers import read_requested_history
+from barloom.scaling.scratch import checkpoint
+from barloom.sources.inputs import stream_table
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import SCHEMAS
 from barloom.sources.tables import Table
@@ -51,7 +51,7 @@ def run_cycle(data_dir: str, requests: DataFrame, batch_no: int, output: Output)
 
     @cache
     def requested_history() -> DataFrame:
-        return of_symbols(read_table(spark, data_dir, "vendor_history"), requested_symbols(requests))
+        return checkpoint(read_requested_history(spark, data_dir, requests))
 
     def load() -> None:
         warehouse = Warehouse(spark, output.folder)

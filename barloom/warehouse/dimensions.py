@@ -53,7 +53,8 @@ def time_keys(times: DataFrame) -> DataFrame:
 
 def new_tickers(symbols: DataFrame, stored: DataFrame, after: int, profiles: DataFrame | None = None) -> DataFrame:
     """A first version, effective today, for each ``ticker_symbol`` without a current row; keys follow ``after``."""
-    missing = symbols.select("ticker_symbol").distinct().join(stored.where("is_current"), "ticker_symbol", "left_anti")
+    registered = stored.where("is_current").select("ticker_symbol").distinct()
+    missing = symbols.select("ticker_symbol").distinct().join(registered, "ticker_symbol", "left_anti")
     attributes = TICKER_DEFAULTS
     if profiles is not None:
         stated = latest_profiles(profiles).selectExpr(

@@ -6,6 +6,7 @@ A version is valid from its ``effective_date`` up to, but not including, its ``e
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, formulas
 from barloom.functions.dates import utc_day
@@ -94,13 +95,12 @@ def with_version_in_force(facts: DataFrame, tickers: DataFrame, dates: DataFrame
     Overlaps are settled on the dimension alone, which leaves disjoint spans. A fact then matches at most one
     span, among those of its own symbol and year, and the facts need no aggregation.
     """
-    calendar = dates.selectExpr("coalesce(year(min(full_date)), 0)", "coalesce(year(max(full_date)), 0)")
-    first_year, last_year = calendar.first()
-    years = f"sequence(greatest(year(span_start), {first_year}), least(year(span_end), {last_year}))"
+    years = [year for (year,) in dates.selectExpr("year(full_date)").distinct().collect()]
+    overlaps = "year(span_start) <= y AND (year(span_end) < y) IS NOT TRUE"
     spans = (
         _disjoint_spans(tickers)
-        .where(f"year(span_start) <= {last_year} AND (year(span_end) < {first_year}) IS NOT TRUE")
-        .withColumns(formulas(_year=f"explode({years})"))
+        .withColumn("years", F.lit(years).cast("array<int>"))
+        .withColumns(formulas(_year=f"explode(filter(years, y -> {overlaps}))"))
         .groupBy("ticker_symbol", "_year")
         .agg(*aggregates(spans="collect_list(struct(span_start, span_end, version))"))
     )

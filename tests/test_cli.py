@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 
 from barloom.catalog import all_jobs
@@ -13,6 +16,20 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in listing] == []
+
+
+@pytest.mark.parametrize(
+    "options, trigger", [([], {"processingTime": "30 seconds"}), (["--once"], {"availableNow": True})]
+)
+def test_the_load_cycle_recurs_unless_it_is_asked_to_run_once(spark, tmp_path, options, trigger):
+    with patch("barloom.streaming.load_cycle.run_stream") as run_stream:
+        assert main(["scheduled_load_cycle", data_folder(tmp_path), *options], spark) == 0
+    assert run_stream.call_args.args[-1].trigger == trigger
+
+
 def test_options_reach_the_job(spark, tmp_path):
     data_dir = data_folder(tmp_path / "in", raw_bars=numbered(bars("A", [10, 12, 14, 16, 18])))
     options = ["--short-period", "2", "--no-risk-metrics", "--output-dir", str(tmp_path / "out")]

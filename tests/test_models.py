@@ -14,6 +14,8 @@ from barloom.definitions import definition
 from barloom.models import anomalies, clusters, forecasts, peers, robust_trend, sectors
 from barloom.operators.risk import RISK_COLUMNS
 from barloom.plans import market, metrics, models, star
+from barloom.plans.readers import read_feed
+from barloom.scaling.scratch import checkpoint
 from tests.builders import bar, bars, day, feed_of, rows_of
 from tests.comparison import run_sql
 
@@ -165,6 +167,17 @@ def test_volatility_forecast_beats_the_recent_volatility(spark):
     assert rows["forecast"].between(0, 1).all() and errors["forecast"] < 0.9 * errors["recent_volatility"]
 
 
+def test_models_hold_up_against_their_naive_rivals_on_the_sample_market(spark, sample):
+    candles = checkpoint(read_feed(spark, sample).candles())
+    direction = forecasts.forecast_direction(candles).quality
+    assert direction["auc"] > max(0.55, direction["auc_of_last_return"] - 0.02)
+    volatility = forecasts.forecast_volatility(candles).quality
+    assert volatility["mean_absolute_error"] < volatility["error_of_recent_volatility"]
+    inferred = sectors.infer_sectors(candles)
+    commonest = inferred.rows.toPandas()["known_sector"].value_counts(normalize=True).max()
+    assert inferred.quality["accuracy"] > commonest
+
+
 def test_forecasts_without_training_data_fall_back(spark):
     candles = candles_of(spark, persistent_returns()[:3, :20])
     assert set(rows_of(forecasts.forecast_direction(candles, day(0)).rows, "probability_up")) == {(0.5,)}

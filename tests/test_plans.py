@@ -7,6 +7,8 @@ import re
 import pytest
 
 from barloom.catalog import all_jobs
+from barloom.operators.requests import new_request
+from barloom.plans.readers import read_requested_history
 
 
 @pytest.fixture
@@ -49,3 +51,8 @@ def test_only_needed_columns_are_read_and_filters_reach_the_scan(plan_of):
 @pytest.mark.parametrize("job", ["latest_facts", "top_movers", "sector_heatmap"])
 def test_top_rows_are_cut_before_the_shuffle(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))
+
+
+def test_a_short_list_of_requested_symbols_reaches_the_scan(spark, data_root, capsys):
+    read_requested_history(spark, str(data_root / "sf0.001"), new_request(spark, "aa, bb", "1mo")).explain("formatted")
+    assert re.search(r"PushedFilters: \[In\(symbol, \[AA,BB\]\)\]", capsys.readouterr().out)

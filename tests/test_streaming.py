@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -105,6 +106,8 @@ def test_load_cycle_logs_each_run_and_loses_no_request(spark, stream, failing_wr
 
     statuses = rows_of(run_status(spark, running.output.folder), "run_id", "status")
     assert [status for _, status in statuses] == ["error", "partial", "completed"]
+    reports = [json.loads(path.read_text()) for path in sorted(Path(running.output.path("reports")).glob("*.json"))]
+    assert [(report["run_id"], report["status"]) for report in reports] == statuses
     assert rows_of(recent_errors(spark, running.output.folder, 1), "error_text") == [("stopped by the test",)]
     charts = spark.read.parquet(running.output.path("charts"))
     assert charts.where("symbol = 'HOT' AND period_code = '5y'").count() > 100

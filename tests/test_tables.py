@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
+from barloom.sources.files import escape_glob
 from barloom.sources.tables import Table
 from tests.builders import frame, rows_of
 
@@ -77,3 +78,18 @@ def test_upserts_supersede_whole_keys_and_survive_compaction(table, rows, partit
     stored.compact(max_pieces=1)
     assert rows_of(stored.read()) == expected
     assert f"{stored.path}/commit=00000002-append" in stored.unused_folders()
+
+
+@pytest.mark.parametrize("partition_by", [None, "year"])
+def test_compaction_leaves_a_large_old_piece_alone(spark, table, rows, partition_by):
+    stored = table(partition_by=partition_by, key=("year", "name"))
+    stored.append(spark.range(20_000).selectExpr("1 AS year", "string(id) AS name", "0 AS value"))
+    for value in (1, 2, 3):
+        stored.append(rows((1, "7", value), (1, f"new {value}", value)), once_as=f"batch{value}")
+    stored.compact(max_pieces=3)
+    assert spark.read.parquet(escape_glob(f"{stored.path}/commit=00000005-rewrite-2")).count() == 4
+    assert stored.read().count() == 20_003
+    changed = rows_of(stored.read().where("value > 0"), "name", "value")
+    assert changed == [("7", 3), ("new 1", 1), ("new 2", 2), ("new 3", 3)]
+    # The last label stays, or a replay of its micro-batch would append again.
+    assert [folder.rsplit("-", 1)[1] for folder in stored.unused_folders()] == ["batch1", "batch2"]

@@ -8,8 +8,9 @@ import pytest
 from barloom.errors import TickerNotFoundError
 from barloom.plans import loads, star
 from barloom.sources.inputs import read_table
+from barloom.warehouse.facts import with_stored_types
 from barloom.warehouse.store import Warehouse
-from tests.builders import NOON, bar, bars, data_folder, day, numbered, rows_of
+from tests.builders import NOON, bar, bars, data_folder, day, frame, numbered, rows_of
 
 TEN = Decimal(10)
 
@@ -49,6 +50,14 @@ def output(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+def test_values_reach_their_stored_types_exactly_or_not_at_all(spark):
+    prices = [0.0001, 0.1, 1.0005, 12345678.9012, 99999999.9999, 1e8, 1e300]
+    rows = [(n, price, 33.33) for n, price in enumerate(prices)]
+    stored = with_stored_types(frame(spark, "n int, close_price double, rsi double", rows))
+    expected = [Decimal(str(price)) if price < 1e8 else None for price in prices]
+    assert rows_of(stored) == [(n, price, Decimal("33.33")) for n, price in enumerate(expected)]
+
+
 def test_initial_load_builds_a_sound_star_schema_once(spark, data_dir, output, tmp_path):
     first = rows_of(loads.warehouse_initial_load(spark, data_dir, output), "fact_id", "ticker_key", "ticker_symbol")
     assert len({fact_id for fact_id, _, _ in first}) == len(first) == 5
