@@ -3,6 +3,8 @@
 The ``sql`` folders beside the jobs hold one statement per result, written for clarity and with no regard for
 scale. They share no code with the jobs, and the tests compare the two. A statement reads the input tables by
 name and includes another statement as ``{{name}}``. Instants are returned as plain UTC timestamps.
+
+Beyond prices and returns, the statements do not cover values that overflow their type.
 """
 
 from __future__ import annotations

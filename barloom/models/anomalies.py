@@ -7,14 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, formulas
+from barloom.functions.dates import SECONDS_PER_DAY
 from barloom.operators.feed import BAR_IDENTITY, Feed
 from barloom.scaling.joins import lookup
 from barloom.scaling.scratch import checkpoint
-from barloom.scaling.series import Series
+from barloom.scaling.series import POSITION, Series
 from barloom.sources.schemas import PRICES
 
 MIN_BARS = 20
 
+_RECENT_BARS = 5
+
 
 class _Signal(NamedTuple):
     """Something that is watched, on a logarithmic scale.
@@ -29,7 +32,7 @@ class _Signal(NamedTuple):
 
 _SIGNALS = [
     _Signal("move", "ln((close_price + 1e-4) / (open_price + 1e-4))", 0.002),
-    _Signal("gap", "ln((open_price + 1e-4) / (previous_close + 1e-4))", 0.005),
+    _Signal("gap", "ln((close_price + 1e-4) / (recent_close + 1e-4)) / sqrt(weeks_passed)", 0.005),
     _Signal("range", "ln((high_price + 1e-4) / (low_price + 1e-4))", 0.005),
     _Signal("volume", "ln(volume + 100D)", 0.25),
 ]
@@ -59,7 +62,17 @@ def anomaly_scores(feed: Feed, alert_from: float) -> DataFrame:
 
 
 def _measure(series: Series) -> DataFrame:
-    linked = series.rolling(1, {"previous_close": f"lag(close_price) OVER {series.window()}"})
+    """A gap is measured from the median of the last closes, which one wrong or repeated bar does not move.
+
+    Prices wander with the square root of time, so a break in trading allows for a wider gap.
+    """
+    back = range(1, _RECENT_BARS + 1)
+    closes = ", ".join(f"lag(close_price, {bars}) OVER {series.window()}" for bars in back)
+    seconds = f"unix_seconds(bar_time) - min(unix_seconds(bar_time)) OVER {series.window(_RECENT_BARS + 1)}"
+    linked = series.rolling(_RECENT_BARS, {"closes": f"sort_array(array({closes}), false)", "seconds": seconds}).derive(
+        recent_close=f"closes[least({POSITION} - 1, {_RECENT_BARS}) DIV 2]",
+        weeks_passed=f"greatest(seconds / {7 * SECONDS_PER_DAY}, 1)",
+    )
     return linked.rows.selectExpr(*BAR_IDENTITY, *(f"{signal.formula} AS {signal.name}" for signal in _SIGNALS))
 
 

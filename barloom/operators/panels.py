@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, aliased, formulas
 from barloom.functions.dates import SECONDS_PER_DAY
-from barloom.functions.numbers import clamp, percent_change
+from barloom.functions.numbers import clamp, finite, percent_change
 from barloom.functions.text import UNKNOWN_LABEL
 from barloom.operators.bar_metrics import RETURN_SIGN, with_daily_return
 from barloom.operators.cleaning import clean_quotes
@@ -59,8 +59,8 @@ _SLOPE = (
     "ELSE try_divide(_covariance, _time_variance) END"
 )
 _TREND = {
-    "trend_close": f"_mean_close + {_SLOPE} * (({_SECONDS} * _points - _time_sum) / _points)",
-    "slope_per_day": f"{_SLOPE} * {SECONDS_PER_DAY}",
+    "trend_close": finite(f"_mean_close + {_SLOPE} * (({_SECONDS} * _points - _time_sum) / _points)"),
+    "slope_per_day": finite(f"{_SLOPE} * {SECONDS_PER_DAY}"),
 }
 
 

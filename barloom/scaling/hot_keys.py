@@ -20,6 +20,9 @@ MAX_HOT_KEYS = 20_000
 
 _MAX_TASKS = 50_000
 
+# The pieces of a hot key reach tasks by hash, which evens out only if there are many more pieces than tasks.
+_PIECES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -35,6 +38,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.table is not None
 
+    @property
+    def piece_rows(self) -> int:
+        """The size of the pieces that a hot key is cut into."""
+        return max(self.task_rows // _PIECES_PER_TASK, 1)
+
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys."""
         keys = F.broadcast(self.table.drop("_rows"))

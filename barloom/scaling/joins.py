@@ -43,8 +43,10 @@ def lookup(
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(table, keys, how)
-    ways = hot.table.selectExpr(*keys, f"ceil(_rows / {hot.task_rows}) AS _left_ways", "1L AS _right_ways")
-    left, right = _tiled(rows, ways, keys, "left", "right"), _tiled(table, ways, keys, "right", "left")
+    ways = hot.table.selectExpr(*keys, f"ceil(_rows / {hot.piece_rows}) AS _left_ways", "1L AS _right_ways")
+    # Ids tell rows apart, and hashing only whole numbers leaves the scan free to skip the other columns.
+    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+    left, right = _tiled(rows, ways, keys, "left", ids), _tiled(table, ways, keys, "right", [])
     return left.join(right, [*keys, *_TILE], how).drop(*_TILE)
 
 
@@ -70,20 +72,26 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by:
     ways = hot.table.selectExpr(
         *keys, f"{left_ways} AS _left_ways", f"ceil({tiles} / {left_ways}) AS _right_ways"
     )
-    left = _tiled(left, ways, keys, "left", "right").repartition(tasks, *keys, *_TILE)
-    right = _tiled(right, ways, keys, "right", "left").repartition(tasks, *keys, *_TILE)
+    left = _tiled(left, ways, keys, "left", left.columns).repartition(tasks, *keys, *_TILE)
+    right = _tiled(right, ways, keys, "right", right.columns).repartition(tasks, *keys, *_TILE)
     return left.join(right.hint("merge"), [*keys, *_TILE]).drop(*_TILE)
 
 
-def _tiled(rows: DataFrame, ways: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
-    """Give each row one strip of its own side, by a hash that retries repeat, and every strip of the other."""
+def _tiled(rows: DataFrame, ways: DataFrame, keys: list[str], side: str, salt_columns: list[str]) -> DataFrame:
+    """Give each row one strip of its own ``side``, and every strip of the other.
+
+    The salt includes the row's partition, which spreads even exact copies. Unlike a random number it does not
+    depend on the order of the rows, so a retried task deals them out as before.
+    """
+    other = "right" if side == "left" else "left"
+    salt = f"xxhash64({', '.join(['spark_partition_id()', *salt_columns])})"
     # Inside a struct null equals null, so rows that lack a key are spread like any other hot key.
     key = f"struct({', '.join(keys)}) AS _key"
     hot = F.broadcast(ways.selectExpr(key, "_left_ways", "_right_ways"))
     marked = rows.selectExpr("*", key).join(hot, "_key", "left")
     return marked.selectExpr(
         *rows.columns,
-        f"coalesce(pmod(xxhash64({', '.join(rows.columns)}), _{own}_ways), 0) AS _{own}_tile",
+        f"coalesce(pmod({salt}, _{side}_ways), 0) AS _{side}_tile",
         f"explode(sequence(0L, coalesce(_{other}_ways, 1) - 1)) AS _{other}_tile",
     )
 

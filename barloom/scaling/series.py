@@ -29,9 +29,6 @@ POSITION = "_position"
 LENGTH = "_length"
 IS_LAST = f"{POSITION} = {LENGTH}"
 
-# Blocks reach tasks by hash, which evens out only if there are many more blocks than tasks.
-_BLOCKS_PER_TASK = 16
-
 _WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
@@ -143,7 +140,7 @@ class SplitSeries(Series):
         return [*self.keys, "_block"]
 
     def _block_of(self, position: str) -> str:
-        return f"(({position} - 1) DIV {max(self.hot.task_rows // _BLOCKS_PER_TASK, 1)})"
+        return f"(({position} - 1) DIV {self.hot.piece_rows})"
 
 
 def per_series(

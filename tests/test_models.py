@@ -233,3 +233,12 @@ def test_planted_anomalies_alert_and_ordinary_bars_do_not(spark):
     scores = anomalies.anomaly_scores(feed_of(spark, records), 8)
     assert rows_of(scores.where("is_alert"), "record_id", "cause") == [(101, "range"), (201, "volume"), (300, "gap")]
     assert rows_of(scores.where("ticker = 'NEW'"), "anomaly_score", "is_alert") == [(None, False)] * 2
+
+
+def test_repeats_breaks_and_the_bar_after_a_spike_raise_no_alert(spark):
+    closes = (100 * np.exp(np.random.default_rng(0).normal(0.002, 0.01, 900).cumsum())).round(2)
+    records = {n: bar("AA", n, closes[n], closes[n - 1]) for n in [*range(1, 300), *range(600, 900)]}
+    records[50] = bar("AA", 50, closes[50] * 10, closes[49] * 10)
+    scores = anomalies.anomaly_scores(feed_of(spark, [*records.values(), *list(records.values())[::20]]), 8)
+    assert closes[600] > 1.3 * closes[299]
+    assert rows_of(scores.where("is_alert"), "record_id", "cause") == [(50, "gap")]

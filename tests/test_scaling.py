@@ -97,6 +97,21 @@ def test_a_salted_lookup_equals_a_plain_join(wide, how):
     assert largest_task_share(joined) < 0.35
 
 
+def test_a_salted_lookup_spreads_exact_copies(wide):
+    copies = wide.range(0, 3000, numPartitions=32).selectExpr("IF(id < 0, id, 8) AS key")
+    joined = lookup(copies, wide.range(20).selectExpr("id AS key", "-id AS value"), ["key"])
+    assert rows_of(joined) == [(8, -8)] * 3000
+    assert largest_task_share(joined) < 0.25
+
+
+def test_a_salted_lookup_reads_only_the_columns_that_are_used(wide, tmp_path, capsys):
+    wide.range(500).selectExpr("id", "id % 2 AS key", "'long' AS summary").write.parquet(str(tmp_path / "rows"))
+    rows = wide.read.parquet(str(tmp_path / "rows"))
+    lookup(rows, wide.range(1).selectExpr("id AS key"), ["key"], "left_semi").select("id").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "_left_tile" in plan and "ReadSchema: struct<id:bigint,key:bigint>" in plan
+
+
 def test_a_fan_out_join_spreads_keys_that_are_hot_on_either_side(wide):
     left = frame(wide, "key int, a int", [(key, i) for key, size in enumerate([60, 1, 400, 2, 5]) for i in range(size)])
     right = frame(wide, "key int, b int", [(key, i) for key, size in enumerate([60, 400, 1, 2]) for i in range(size)])

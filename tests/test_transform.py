@@ -11,6 +11,7 @@ from barloom.config import TransformConfig
 from barloom.errors import NoValidRecordsError
 from barloom.operators.bar_metrics import BASIC_COLUMNS
 from barloom.operators.indicators import INDICATOR_COLUMNS, over_indicators
+from barloom.operators.panels import with_trend
 from barloom.operators.peer_groups import PEER_COLUMNS
 from barloom.operators.risk import RISK_COLUMNS, with_drawdown
 from barloom.operators.smoothing import smoothed_indicators
@@ -151,3 +152,13 @@ def test_export_is_strict_json_with_every_column(spark, tmp_path):
     assert len(exported) == 47
     assert exported["bar_date"] == "2024-01-01T00:00:00Z"
     assert (exported["trailing_pe"], exported["forward_pe"], exported["ma_7"]) == (None, 1.2346, None)
+
+
+def test_values_near_the_limits_of_their_types_leave_no_nan_or_infinity(spark):
+    sizes = {"volume": 2**63 - 1, "average_volume": 1, "trailing_pe": 1e308, "forward_pe": -1e308}
+    prices = [1.7e308, 5e-324, 1e300, 0.0001, 1e16] * 4
+    feed = feed_of(spark, [bar("A", n, price, prices[n - 2], **sizes) for n, price in enumerate(prices)])
+    for result in (transform_feed(feed), with_trend(feed.bars)):
+        rows = rows_of(result)
+        assert len(rows) == len(prices)
+        assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
