@@ -7,7 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom import plans, streaming
 
@@ -27,3 +27,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith(("_", "read_"))
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def whole_table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The jobs that need nothing but a data folder. The others have to be told which tickers to work on."""
+    return {
+        name: job
+        for name, job in all_jobs().items()
+        if all(option.default is not option.empty for option in list(inspect.signature(job).parameters.values())[2:])
+    }

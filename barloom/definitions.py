@@ -4,7 +4,8 @@ The ``sql`` folders beside the jobs hold one statement per result, written for c
 scale. They share no code with the jobs, and the tests compare the two. A statement reads the input tables by
 name and includes another statement as ``{{name}}``. Instants are returned as plain UTC timestamps.
 
-Beyond prices and returns, the statements do not cover values that overflow their type.
+A statement leaves out columns that differ from run to run, and then says so in its first line. Beyond prices
+and returns, the statements do not cover values that overflow their type.
 """
 
 from __future__ import annotations
@@ -19,11 +20,6 @@ def defined_results() -> list[str]:
     return sorted(_statements())
 
 
-def states_every_column(name: str) -> bool:
-    """False where a statement leaves out a column that differs from run to run, as its first line then says."""
-    return not _statements()[name].startswith("-- Leaves out")
-
-
 def definition(name: str) -> str:
     """One self-contained statement, with everything it includes filled in."""
     return re.sub(r"\{\{(\w+)\}\}", lambda included: f"\n{definition(included[1])}", _statements()[name])

@@ -56,9 +56,8 @@ def forecast_direction(candles: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Fit
         "gap_to_average": scaled("try_divide(close_price, week_close) - 1"),
     }
     training, scoring = _split(examples, ["r", "next_up"], features, cutoff)
-    score, trained_on = _fit(training, "next_up", list(features), "binomial", untrained="0D")
+    score, quality = _fit(training, "next_up", list(features), "binomial", untrained="0D")
     scored = scoring.withColumns(formulas(probability_up=f"1 / (1 + exp(-({score})))", label="double(next_up)"))
-    quality = {"training_examples": trained_on}
     if not scored.isEmpty():
         quality["auc"], quality["auc_of_last_return"] = run_together(
             candles.sparkSession,
@@ -94,14 +93,14 @@ def forecast_volatility(candles: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Fi
     observed = ["recent_volatility", "next_volatility"]
     training, scoring = _split(examples, observed, features, cutoff)
     label = finite(level("next_volatility"), otherwise="0D")
-    score, trained_on = _fit(training, label, list(features), "gaussian", untrained="log_month_volatility")
+    score, quality = _fit(training, label, list(features), "gaussian", untrained="log_month_volatility")
     forecast = finite(f"greatest(exp({score}) - {_VOLATILITY_FLOOR}D, 0D)", otherwise="0D")
     scored = scoring.selectExpr("ticker", "trade_day", *observed, f"{forecast} AS forecast")
     errors = scored.selectExpr(
         "avg(abs(forecast - next_volatility)) AS mean_absolute_error",
         "avg(abs(recent_volatility - next_volatility)) AS error_of_recent_volatility",
     )
-    return Fitted(scored, {"training_examples": trained_on, **errors.first().asDict()})
+    return Fitted(scored, {**quality, **errors.first().asDict()})
 
 
 def _last(days: int) -> str:
@@ -129,11 +128,13 @@ def _split(examples: DataFrame, kept: list[str], features: dict[str, str], cutof
     return staged.where(f"known_on < {day}"), staged.where(f"trade_day >= {day}")
 
 
-def _fit(training: DataFrame, label: str, features: list[str], family: str, untrained: str) -> tuple[str, int]:
-    """The fitted linear score and the number of examples; ``untrained`` where there is nothing to learn from."""
+def _fit(training: DataFrame, label: str, features: list[str], family: str, untrained: str) -> tuple[str, dict]:
+    """The fitted linear score as a formula, and a record of the fit; ``untrained`` if there is nothing to learn."""
     examples = as_training_set(training, label, features)
     count, learnable = examples.selectExpr("count(*)", "min(label) < max(label)").first()
     if not learnable:
-        return untrained, count
+        return untrained, {"training_examples": count}
     model = GeneralizedLinearRegression(family=family, regParam=1e-3).fit(examples)
-    return linear_score(model.intercept, dict(zip(features, model.coefficients))), count
+    weights = dict(zip(features, model.coefficients))
+    record = {"training_examples": count, "intercept": model.intercept, "weights": weights}
+    return linear_score(model.intercept, weights), record

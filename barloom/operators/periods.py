@@ -20,6 +20,12 @@ PERIOD_CODES = [*TRADING_DAY_PERIODS, *MONTH_PERIODS]
 DEFAULT_PERIOD = "1mo"
 
 
+def check_period(code: str) -> None:
+    """Raise a ``ValueError`` for an unknown period code."""
+    if code not in PERIOD_CODES:
+        raise ValueError(f"period must be one of {', '.join(PERIOD_CODES)}; got {code!r}")
+
+
 def known_period(code: str) -> str:
     """Formula: the code itself if it is known, else the default period."""
     return f"IF({code} IN {tuple(PERIOD_CODES)}, {code}, '{DEFAULT_PERIOD}')"

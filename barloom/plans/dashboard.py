@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.errors import MissingTableError
 from barloom.operators import panels
+from barloom.operators.periods import DEFAULT_PERIOD, check_period
 from barloom.plans.readers import read_feed
 from barloom.sources.inputs import read_table
 from barloom.sources.outputs import Output
@@ -24,6 +27,16 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     return chart_table(Output(spark, output_dir, "dashboard_refresh")).replace(charts)
 
 
+def ticker_charts(spark: SparkSession, data_dir: str, ticker: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Serve one ticker's chart series for one period, from the output folder of a refresh or a load cycle."""
+    check_period(period)
+    charts = chart_table(Output(spark, data_dir, "ticker_charts"))
+    if not charts.exists():
+        raise MissingTableError(f"{data_dir} holds no charts; run dashboard_refresh with it as the output folder")
+    chosen = (F.col("symbol") == ticker.strip().upper()) & (F.col("period_code") == period)
+    return charts.read(lambda rows: rows.where(chosen)).orderBy("trade_date", "quote_id")
+
+
 def stats_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the key statistics of every symbol and period."""
     bars = panels.period_bars(read_table(spark, data_dir, "vendor_history"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import extraction, periods, requests
+from barloom.plans.readers import read_vendor_tables
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.scratch import checkpoint
 from barloom.sources.inputs import read_table
@@ -52,8 +53,7 @@ def extract_history(
     spark: SparkSession, data_dir: str, period: str = periods.DEFAULT_PERIOD, output_dir: str | None = None
 ) -> DataFrame:
     """Export every symbol's prices and dividends for one period, without company fields."""
-    if period not in periods.PERIOD_CODES:
-        raise ValueError(f"period must be one of {', '.join(periods.PERIOD_CODES)}; got {period!r}")
+    periods.check_period(period)
     quotes = extraction.latest_history(read_table(spark, data_dir, "vendor_history"), period)
     return Output(spark, output_dir, "extract_history").publish("history", quotes)
 
@@ -76,11 +76,7 @@ def _logged_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land(items: DataFrame, data_dir: str, output: Output) -> DataFrame:
     spark, items = output.spark, checkpoint(items)
-    history, profiles = run_together(
-        spark,
-        lambda: extraction.of_symbols(read_table(spark, data_dir, "vendor_history"), items),
-        lambda: extraction.of_symbols(read_table(spark, data_dir, "vendor_profiles"), items),
-    )
+    history, profiles = read_vendor_tables(spark, data_dir, items)
     landed, _ = run_together(
         spark,
         lambda: output.publish("landing", extraction.extracted_records(items, history, profiles)),

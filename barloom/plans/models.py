@@ -1,4 +1,7 @@
-"""Jobs that fit models to the raw feed. Those that learn leave a report of their quality in ``output_dir``."""
+"""Jobs that fit models to the raw feed.
+
+Those that learn write their ``predictions`` to ``output_dir``, with a report of what was learned and how well.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,7 @@ def direction_model(
 ) -> DataFrame:
     """Learn before the cut-off whether a ticker's next return is positive, and score the days from it on."""
     fitted = forecasts.forecast_direction(read_feed(spark, data_dir).candles(), cutoff)
-    return _reported(fitted, Output(spark, output_dir, "direction_model"))
+    return _published(fitted, Output(spark, output_dir, "direction_model"))
 
 
 def volatility_forecast(
@@ -26,19 +29,19 @@ def volatility_forecast(
 ) -> DataFrame:
     """Learn before the cut-off to forecast the next seven days' volatility, and score the days from it on."""
     fitted = forecasts.forecast_volatility(read_feed(spark, data_dir).candles(), cutoff)
-    return _reported(fitted, Output(spark, output_dir, "volatility_forecast"))
+    return _published(fitted, Output(spark, output_dir, "volatility_forecast"))
 
 
 def risk_clusters(spark: SparkSession, data_dir: str, groups: int = 5, output_dir: str | None = None) -> DataFrame:
     """Segment tickers into groups with similar risk profiles."""
     fitted = clusters.cluster_by_risk(risk_metrics(spark, data_dir), groups)
-    return _reported(fitted, Output(spark, output_dir, "risk_clusters"))
+    return _published(fitted, Output(spark, output_dir, "risk_clusters"))
 
 
 def sector_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer each ticker's sector from its returns, for use where the vendor gives none."""
     fitted = sectors.infer_sectors(read_feed(spark, data_dir).candles())
-    return _reported(fitted, Output(spark, output_dir, "sector_inference"))
+    return _published(fitted, Output(spark, output_dir, "sector_inference"))
 
 
 def approx_nearest_peers(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
@@ -56,6 +59,7 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str, alert_from: float = 8
     return anomalies.anomaly_scores(read_feed(spark, data_dir), alert_from)
 
 
-def _reported(fitted: Fitted, output: Output) -> DataFrame:
+def _published(fitted: Fitted, output: Output) -> DataFrame:
+    predictions = output.publish("predictions", fitted.rows)
     output.report(**fitted.quality)
-    return fitted.rows
+    return predictions

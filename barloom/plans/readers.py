@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.operators.extraction import of_symbols
 from barloom.operators.feed import Feed
 from barloom.operators.requests import requested_symbols
+from barloom.scaling.concurrency import run_together
 from barloom.sources.inputs import read_table
 
 
@@ -18,3 +19,12 @@ def read_feed(spark: SparkSession, data_dir: str) -> Feed:
 def read_requested_history(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
     """The whole ``vendor_history`` of every symbol that the requests name."""
     return of_symbols(read_table(spark, data_dir, "vendor_history"), requested_symbols(requests))
+
+
+def read_vendor_tables(spark: SparkSession, data_dir: str, items: DataFrame) -> list[DataFrame]:
+    """The ``vendor_history`` and the ``vendor_profiles`` of the symbols in the work items."""
+    return run_together(
+        spark,
+        lambda: of_symbols(read_table(spark, data_dir, "vendor_history"), items),
+        lambda: of_symbols(read_table(spark, data_dir, "vendor_profiles"), items),
+    )

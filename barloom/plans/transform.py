@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.config import DEFAULT_CONFIG, TransformConfig
 from barloom.errors import NoValidRecordsError
 from barloom.operators import payloads
+from barloom.operators.extraction import extracted_records
+from barloom.operators.feed import Feed
 from barloom.operators.indicators import INDICATOR_COLUMNS
 from barloom.operators.peer_groups import PEER_COLUMNS
+from barloom.operators.periods import DEFAULT_PERIOD
+from barloom.operators.requests import new_request, work_items
 from barloom.operators.risk import RISK_COLUMNS
 from barloom.operators.transform import METRIC_COLUMNS, transform_documents, transform_feed, with_metadata
-from barloom.plans.readers import read_feed
+from barloom.plans.readers import read_feed, read_vendor_tables
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.scratch import checkpoint
 from barloom.sources.files import escape_glob
@@ -76,6 +80,25 @@ def transform_with_config(
     )
 
 
+def transform_tickers(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: str,
+    period: str = DEFAULT_PERIOD,
+    config: TransformConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Extract a comma list of tickers as of now and transform them as one batch, without writing anything.
+
+    Tickers without data are skipped. If none has a valid bar, that is a ``NoValidRecordsError``.
+    """
+    items = checkpoint(work_items(new_request(spark, tickers.upper(), period)))
+    records = extracted_records(items, *read_vendor_tables(spark, data_dir, items))
+    feed = Feed(checkpoint(records.withColumnRenamed("quote_id", "record_id")))
+    if not feed.count_up_to(1):
+        raise NoValidRecordsError(NO_VALID_RECORDS)
+    return with_metadata(transform_feed(feed, config))
+
+
 def transform_json_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TransformConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barloom.errors import MissingTableError
 from barloom.sources.files import escape_glob, find_paths, size_in_bytes
 
 # The kinds of commit. ``rewrite-N`` stands in for the commits from number N on, in the partitions that it holds.
@@ -97,8 +98,7 @@ class Table:
         return StructType.fromDDL(self.schema)
 
     def _commits(self, kind: str = "*") -> list[str]:
-        markers = find_paths(self.spark, self.path, f"commit=*-{kind}/_SUCCESS")
-        return [marker.split("/")[0] for marker in markers]
+        return _finished_commits(self.spark, self.path, kind)
 
     def _live_pieces(self) -> dict[str, list[str]]:
         """The folders that make up each partition. An unpartitioned table is one nameless partition."""
@@ -148,6 +148,20 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
     return Table(rows.sparkSession, path, schema, partition_by).replace(rows)
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``publish`` last wrote to ``path``."""
+    commits = _finished_commits(spark, path)
+    if not commits:
+        raise MissingTableError(f"nothing has been published to {path}")
+    if _kind(commits[-1]) != _REPLACE:
+        raise ValueError(f"{path} is made up of several commits; read it through its Table")
+    return spark.read.parquet(escape_glob(f"{path}/{commits[-1]}"))
+
+
+def _finished_commits(spark: SparkSession, path: str, kind: str = "*") -> list[str]:
+    return [marker.split("/")[0] for marker in find_paths(spark, path, f"commit=*-{kind}/_SUCCESS")]
+
+
 def _number(folder: str) -> int:
     return int(folder.removeprefix("commit=").split("-")[0])
 

@@ -6,13 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from barloom.catalog import all_jobs
+from barloom.catalog import whole_table_jobs
 from barloom.definitions import defined_results
 from tests.awkward_market import awkward_tables
 from tests.builders import data_folder
 from tests.comparison import assert_as_defined
 
-JOBS = {name: job for name, job in all_jobs().items() if name not in ("extract_tickers", "load_tickers")}
+JOBS = whole_table_jobs()
 DEFINED = [name for name in JOBS if name in defined_results()]
 
 

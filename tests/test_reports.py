@@ -9,7 +9,8 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from barloom.plans import feed, market, scheduler, star
+from barloom.errors import MissingTableError
+from barloom.plans import dashboard, feed, market, scheduler, star
 from tests.builders import NOON, bar, data_folder, day, numbered, rows_of
 
 
@@ -35,6 +36,18 @@ def test_lateness_counts_whole_days_beyond_each_limit(spark, tmp_path):
     assert rows_of(lateness) == [(date(2024, 6, 1), 5, 3, 2, 1, 10.0, 34)]
 
 
+def test_charts_are_served_from_the_latest_refresh(spark, tmp_path):
+    output = str(tmp_path / "out")
+    with pytest.raises(MissingTableError):
+        dashboard.ticker_charts(spark, output, "a")
+    for symbols, close in [("AB", 10.0), ("A", 12.0)]:
+        history = [quote(10 * i + n, symbol, n, close) for i, symbol in enumerate(symbols) for n in range(7)]
+        dashboard.dashboard_refresh(spark, data_folder(tmp_path / symbols, vendor_history=history), output)
+    served = dashboard.ticker_charts(spark, output, " a", "5d").collect()
+    assert [(row.trade_date, row.close_price) for row in served] == [(day(n), 12.0) for n in range(2, 7)]
+    assert dashboard.ticker_charts(spark, output, "B").isEmpty()
+
+
 def test_dividends_buy_shares_at_the_close_of_the_last_usable_quote(spark, tmp_path):
     paid = quote(3, "A", 1, 8.0, 2.0)
     history = [quote(1, "A", 0), quote(2, "A", 1, 9.0, 9.0), paid, paid, quote(4, "A", 1, math.nan, 9.0)]

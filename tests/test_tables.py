@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
+from barloom.errors import MissingTableError
 from barloom.sources.files import escape_glob
-from barloom.sources.tables import Table
+from barloom.sources.tables import Table, publish, read_published
 from tests.builders import frame, rows_of
 
 SCHEMA = "year int, name string, value int"
@@ -52,6 +53,18 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_view(table
     assert (rows_of(before), rows_of(stored.read())) == ([(1, "a", 1)], [(1, "a", 2)])
 
 
+def test_the_last_published_rows_can_be_read_without_knowing_their_schema(spark, table, rows):
+    stored = table()
+    with pytest.raises(MissingTableError):
+        read_published(spark, stored.path)
+    for value in (1, 2):
+        publish(rows((1, "a", value)), stored.path)
+    assert rows_of(read_published(spark, stored.path)) == [(1, "a", 2)]
+    stored.append(rows((1, "b", 3)))
+    with pytest.raises(ValueError):
+        read_published(spark, stored.path)
+
+
 def test_a_labelled_append_happens_once(table, rows):
     stored = table()
     for label in ("batch11", "batch1", "batch1"):

@@ -16,8 +16,8 @@ from barloom.operators.peer_groups import PEER_COLUMNS
 from barloom.operators.risk import RISK_COLUMNS, with_drawdown
 from barloom.operators.smoothing import smoothed_indicators
 from barloom.operators.transform import transform_feed
-from barloom.plans.transform import transform_json_export, transform_records
-from tests.builders import bar, bars, data_folder, feed_of, numbered, rows_of
+from barloom.plans.transform import transform_json_export, transform_records, transform_tickers
+from tests.builders import NOON, bar, bars, data_folder, day, feed_of, numbered, rows_of
 
 LENGTHS = {"A": 1, "B": 4, "C": 5, "D": 6, "E": 7, "F": 13, "G": 14, "H": 29, "I": 30, "J": 80}
 
@@ -162,3 +162,19 @@ def test_values_near_the_limits_of_their_types_leave_no_nan_or_infinity(spark):
         rows = rows_of(result)
         assert len(rows) == len(prices)
         assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+
+
+def test_named_tickers_are_extracted_and_transformed_as_one_batch(spark, tmp_path):
+    closes = {"AA": 11.0, "BB": 13.0, "CC": 19.0}
+    quotes = [(symbol, day(n), 10.0, close, 10.0, close, 5) for symbol, close in closes.items() for n in range(9)]
+    data_dir = data_folder(
+        tmp_path,
+        vendor_history=[(quote_id, *quote) for quote_id, quote in enumerate(quotes)],
+        vendor_profiles=[(n, symbol, NOON, "Made-up Ltd", "Saws", "Tools") for n, symbol in enumerate(closes)],
+    )
+    enriched = transform_tickers(spark, data_dir, "aa, none,AA,bb", "5d")
+    assert rows_of(enriched, "ticker", "sector", "sector_avg_return", "value_at_risk_5") == (
+        [("AA", "Tools", 20.0, 0.1)] * 5 + [("BB", "Tools", 20.0, 0.3)] * 5
+    )
+    with pytest.raises(NoValidRecordsError):
+        transform_tickers(spark, data_dir, "none")
