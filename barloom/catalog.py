@@ -13,7 +13,10 @@ from barloom import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``barloom.plans`` and ``barloom.streaming`` that takes ``(spark, data_dir)``."""
+    """Every public function of ``barloom.plans`` and ``barloom.streaming`` that takes ``(spark, data_dir)``.
+
+    Functions named ``read_...`` only open inputs for jobs, and are none themselves.
+    """
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)

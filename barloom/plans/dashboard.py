@@ -22,7 +22,10 @@ def chart_table(output: Output) -> Table:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recompute the chart series of every symbol and all seven periods, replacing the earlier ones."""
+    """Precompute every line that the dashboard draws, so that showing a chart is a lookup.
+
+    Replaces the ``charts`` table: one row per period and valid quote. Indicators start afresh in each period.
+    """
     charts = panels.chart_series(read_table(spark, data_dir, "vendor_history"))
     return chart_table(Output(spark, output_dir, "dashboard_refresh")).replace(charts)
 
@@ -38,22 +41,34 @@ def ticker_charts(spark: SparkSession, data_dir: str, ticker: str, period: str =
 
 
 def stats_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the key statistics of every symbol and period."""
+    """Fill the figures beside the charts: last close, return, range, mean volume and volatility.
+
+    One row per symbol and period that has a valid quote.
+    """
     bars = panels.period_bars(read_table(spark, data_dir, "vendor_history"))
     return panels.key_statistics(bars, ["symbol", "period_code"], "quote_id").drop("last_time")
 
 
 def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a straight line through each ticker's closes, and give its value at every bar."""
+    """Give every valid bar its point on the ticker's least-squares line, for drawing over the price chart.
+
+    Time is measured in calendar days, so breaks in trading do not bend the line.
+    """
     closes = read_feed(spark, data_dir).bars.select("record_id", "ticker", "bar_time", "close_price")
     return panels.with_trend(closes).drop("close_price")
 
 
 def sector_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each sector's performance as the mean of its tickers' latest returns."""
+    """Colour the sector map by how its tickers fared on their most recent bar.
+
+    One row per sector, in which all tickers weigh the same. ``heat`` is cut off at the ends of the colour scale.
+    """
     return panels.sector_heat(read_feed(spark, data_dir).bars)
 
 
 def returns_histogram(spark: SparkSession, data_dir: str, bin_width: float = 0.5) -> DataFrame:
-    """Count each ticker's returns in bins of a fixed width."""
+    """Prepare the bars of each ticker's return distribution; ``bin_width`` is in percentage points.
+
+    Only bins that hold a return get a row, so a far outlier costs one row.
+    """
     return panels.return_histogram(read_feed(spark, data_dir).bars, bin_width)

@@ -14,19 +14,30 @@ from barloom.sources.schemas import COMPANY_FIELDS
 
 
 def request_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each logged request's list, period and batch id into one work item per ticker."""
+    """Turn the request log into a to-do list with one line per request and ticker.
+
+    Lists are trimmed and freed of blanks and repeats. An unknown period becomes the default one, and a request
+    without a batch id gets a new one, so later steps never meet a malformed request.
+    """
     return _logged_items(spark, data_dir).selectExpr(
         "request_id", "ticker", "list_position", "requested_at", "period_code", "batch_id", "batch_generated"
     )
 
 
 def period_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretch of each symbol's history that each of the seven period codes covers."""
+    """Show which dates, and how many quotes, stand behind each symbol's ``1d`` to ``5y`` views.
+
+    One row per symbol and period. It reveals a "five-year" chart that rests on three weeks of data.
+    """
     return periods.period_extents(read_table(spark, data_dir, "vendor_history"))
 
 
 def extract_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the price history and company fields for every logged request, and an error per unknown ticker."""
+    """Replay the request log against the vendor's tables and land what each request would have received.
+
+    One row per request, ticker and quote, unvalidated, with the company profile of the time of the request. Tickers
+    without history go to the ``errors`` table and hold up no others.
+    """
     return _land(_logged_items(spark, data_dir), data_dir, Output(spark, output_dir, "extract_batch")).drop("batch_id")
 
 
@@ -44,7 +55,10 @@ def extract_tickers(
 
 
 def extract_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requested tickers for which the vendor had no history."""
+    """Tell callers which of their tickers came back empty, usually a typo or a delisting.
+
+    One row per request and ticker that had no quote by the day of the request.
+    """
     history = read_table(spark, data_dir, "vendor_history")
     return extraction.missing_tickers(_logged_items(spark, data_dir), history).drop("batch_id")
 
@@ -52,21 +66,30 @@ def extract_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_history(
     spark: SparkSession, data_dir: str, period: str = periods.DEFAULT_PERIOD, output_dir: str | None = None
 ) -> DataFrame:
-    """Export every symbol's prices and dividends for one period, without company fields."""
+    """Write the latest period of raw quotes of all symbols to the ``history`` table.
+
+    Values are left as the vendor sent them, for consumers that validate on their own.
+    """
     periods.check_period(period)
     quotes = extraction.latest_history(read_table(spark, data_dir, "vendor_history"), period)
     return Output(spark, output_dir, "extract_history").publish("history", quotes)
 
 
 def extract_company_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the company fields of each symbol's newest profile."""
+    """Write one up-to-date line of company data per symbol to the ``companies`` table.
+
+    All fields come from the newest snapshot, so they describe the company at one moment.
+    """
     newest = extraction.latest_profiles(read_table(spark, data_dir, "vendor_profiles"))
     companies = newest.selectExpr("symbol AS ticker", "fetched_at", *COMPANY_FIELDS)
     return Output(spark, output_dir, "extract_company_info").publish("companies", companies)
 
 
 def approx_top_requests(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """Find the most requested ticker and period combinations, the ones worth keeping ready."""
+    """Rank ticker and period combinations by demand, to decide which charts to prepare ahead.
+
+    A request counts once per ticker, in whatever case and however often it names it.
+    """
     return requests.most_requested(read_table(spark, data_dir, "load_requests"), limit)
 
 

@@ -10,12 +10,18 @@ from barloom.sources.outputs import Output
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate raw bars and bring the valid ones into standard form; repeated deliveries all stay."""
+    """Keep the raw records that make sense as bars, with standard tickers, times and prices.
+
+    This is the input of every metric. A bar that was delivered twice appears twice.
+    """
     return cleaning.clean(read_table(spark, data_dir, "raw_bars"))
 
 
 def clean_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every record that cleaning drops, with the first rule it breaks, and count the reasons."""
+    """Set aside the records that ``clean_bars`` drops, so that they can be inspected and sent again.
+
+    The ``quarantine`` table keeps all raw fields and the first rule broken; the report counts the reasons.
+    """
     output = Output(spark, output_dir, "clean_rejects")
     quarantine = output.publish("quarantine", cleaning.rejects(read_table(spark, data_dir, "raw_bars")))
     output.report(rejected=dict(quarantine.groupBy("reason").count().collect()))
@@ -23,7 +29,10 @@ def clean_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def clean_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivery's kept and dropped records by reason, and flag deliveries left empty."""
+    """Give each delivery a scorecard: records received, kept, and dropped under each rule.
+
+    A delivery with nothing left has the status ``no_valid_records``, which points to a broken source.
+    """
     return cleaning.counts_by_batch(read_table(spark, data_dir, "raw_bars"))
 
 
@@ -38,10 +47,16 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the bars that were delivered more than once, and show whether their values changed."""
+    """Tell harmless repeats from corrections among the bars that came several times.
+
+    One row per ticker and bar time. More than one ``variants`` means that the source changed its values.
+    """
     return feed_quality.revisions(cleaning.clean(read_table(spark, data_dir, "raw_bars"), ("record_id", "received_at")))
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, month by month, how completely each field of the raw feed is filled."""
+    """Count the gaps in every raw field per month of arrival, to catch a source that stops sending one.
+
+    Blank texts, NaN and infinities count as unusable, apart from nulls.
+    """
     return feed_quality.completeness(read_table(spark, data_dir, "raw_bars"))

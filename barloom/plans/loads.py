@@ -24,7 +24,11 @@ from barloom.warehouse.store import STAR_TABLES, Warehouse, read_facts
 
 
 def warehouse_initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the star schema from the raw feed, with one fact per ticker and day, and return its facts."""
+    """Fill an empty warehouse from the raw feed, and return its facts.
+
+    A ticker's first bar of each day becomes the fact, with its indicators. Bars that are too large for the stored
+    decimals go to ``oversized_bars``.
+    """
     output = Output(spark, output_dir, "warehouse_initial_load")
     warehouse = Warehouse(spark, output.folder)
     _load_bars(warehouse, checkpoint(daily_measures(read_feed(spark, data_dir))), output)
@@ -34,7 +38,10 @@ def warehouse_initial_load(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the raw feed's facts that the stored warehouse lacks, and return those inserted."""
+    """Bring the stored warehouse up to date from the raw feed, and return the facts that were added.
+
+    Stored facts are never changed. ``new_ticker`` and ``new_date`` mark facts that needed a new dimension row.
+    """
     output = Output(spark, output_dir, "warehouse_incremental_load")
     warehouse = Warehouse(spark, output.folder)
     measured, _ = run_together(
@@ -46,7 +53,10 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def load_requested_tickers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract, transform and load every logged request, write each item's status, and return the facts."""
+    """Serve the whole request log from the vendor's history into a warehouse, and return its facts.
+
+    Each fact belongs to the earliest request that could write it. Every listed item gets a row in ``load_status``.
+    """
     output = Output(spark, output_dir, "load_requested_tickers")
     _load_requests(read_table(spark, data_dir, "load_requests"), data_dir, output)
     return requested_facts(Warehouse(spark, output.folder).named_facts())
@@ -60,14 +70,21 @@ def load_tickers(
 
 
 def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, without writing anything, what loading the logged requests does for every listed item."""
+    """Preview ``load_requested_tickers``: for each listed item, how many facts it adds or why it fails.
+
+    Nothing is written. Blank and repeated items are reported too, so a caller can match the answer to the list.
+    """
     requests = read_table(spark, data_dir, "load_requests")
     loads = RequestLoads.extract(requests, read_requested_history(spark, data_dir, requests))
     return loads.report(loads.candidates())
 
 
 def fact_corrections_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace provisional values in the stored facts with the corrected daily candles, and add missing days."""
+    """Let late corrections reach the warehouse, which ordinary loads never do.
+
+    Facts that differ from their daily candle take its prices and volume, and missing days are added. Returns the
+    candles that changed something.
+    """
     warehouse = _copy(spark, data_dir, Output(spark, output_dir, "fact_corrections_upsert"), *STAR_TABLES)
     return warehouse.apply_corrections(read_feed(spark, data_dir).candles()).selectExpr(
         "ticker_symbol AS ticker", "trade_day", "action", "facts_written", *PRICES, "volume"
@@ -75,14 +92,20 @@ def fact_corrections_upsert(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def fact_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the fact table with one fact per ticker, date and time key; the first write wins."""
+    """Remove facts that were loaded twice, which would inflate every total.
+
+    The earliest fact of each ticker, date and time key stays, with the number of copies removed.
+    """
     kept = with_partition(upkeep.deduplicate(read_facts(spark, data_dir)))
     written = Output(spark, output_dir, "fact_deduplicate").publish("fact_stock_prices", kept, FACT_PARTITION)
     return written.selectExpr(*FACT_KEY, "fact_id", *PRICES, "volume", "created_at", "copies_removed")
 
 
 def fact_indicator_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the fact table with indicators from each ticker's whole stored history, and return them."""
+    """Recompute stored indicators from all stored days, filling the nulls that short loads left.
+
+    The whole fact table is rewritten with unchanged keys and prices. Returns the new indicators.
+    """
     facts = read_facts(spark, data_dir)
     dimension_tables = [read_table(spark, data_dir, name) for name in ("dim_ticker", "dim_date", "dim_time")]
     indicators = checkpoint(upkeep.indicators_from_history(facts, *dimension_tables))
@@ -92,7 +115,10 @@ def fact_indicator_backfill(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def dim_ticker_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every ticker of the raw feed a dimension row, described by its latest profile or by defaults."""
+    """Make sure that each ticker of the feed has a key before its facts are loaded.
+
+    A new company is described by its latest profile, or by defaults. Returns every ticker of the feed with its row.
+    """
     table = _copy(spark, data_dir, Output(spark, output_dir, "dim_ticker_register"), "dim_ticker").tickers
     stored = table.read()
     symbols = checkpoint(read_feed(spark, data_dir).bars.selectExpr("ticker AS ticker_symbol").distinct())
@@ -106,7 +132,7 @@ def dim_ticker_register(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def dim_date_extend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extend the date dimension with the days of the raw feed, and derive the calendar attributes."""
+    """Add the feed's new days to the calendar, and return all days with year, quarter, weekday and the like."""
     table = _copy(spark, data_dir, Output(spark, output_dir, "dim_date_extend"), "dim_date").dates
     stored = table.read()
     days = read_feed(spark, data_dir).bars.selectExpr(f"{utc_day('bar_time')} AS full_date")
@@ -116,7 +142,7 @@ def dim_date_extend(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def dim_time_extend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extend the time dimension with the requested periods and the feed's intraday minutes."""
+    """Add the time slots that requests and intraday bars call for, and return all slots with their session."""
     table = _copy(spark, data_dir, Output(spark, output_dir, "dim_time_extend"), "dim_time").times
     stored = table.read()
     requested = dimensions.at_closing_time(requested_symbols(read_table(spark, data_dir, "load_requests")))
@@ -128,7 +154,10 @@ def dim_time_extend(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def ticker_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the vendor's profiles into the ticker dimension as type-2 history, and return the changed rows."""
+    """Record changes of a company's name, sector, industry or size without losing what it was before.
+
+    Each change in the vendor's profiles closes one version and opens the next. Returns those rows.
+    """
     table = Warehouse(spark, Output(spark, output_dir, "ticker_history_merge").folder).tickers
     stored = table.read() if table.exists() else read_table(spark, data_dir, "dim_ticker")
     changes = checkpoint(ticker_history.merge_changes(stored, read_table(spark, data_dir, "vendor_profiles")))

@@ -11,64 +11,94 @@ from barloom.sources.schemas import PRICES
 
 
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce repeated, corrected and intraday bars to one candle per ticker and day."""
+    """Settle what each ticker did on each day, after corrections and across intraday bars.
+
+    The last delivery of a bar replaces earlier ones. Most market views and all forecasts start from here.
+    """
     return read_feed(spark, data_dir).candles().selectExpr(
         "ticker", "trade_day", *PRICES, "volume", "bars", "daily_return", "sector", "market_cap"
     )
 
 
 def weekly_monthly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample daily candles to weeks and months, for charts of long periods."""
+    """Condense days into weekly (``1W``) and monthly (``1M``) candles, which keep long charts legible.
+
+    Unfinished weeks and months are included; ``days`` tells how many candles went in.
+    """
     return candles.resample(read_feed(spark, data_dir).candles())
 
 
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split intraday trading into pre-market, regular and after-hours sessions."""
+    """Show how much of a day's trading, and at what price, took place outside regular hours.
+
+    One row per ticker, day and session. Only bars with a time of day count.
+    """
     return candles.session_activity(read_feed(spark, data_dir).bars)
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each ticker's declines from a peak, with their depth and day of recovery."""
+    """Recount every time a ticker closed below its earlier best: how deep, how long, and when it recovered.
+
+    One row per episode; ``recovery_day`` is null while it lasts.
+    """
     return signals.drawdown_episodes(read_feed(spark, data_dir).candles())
 
 
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test how often daily returns fall below their rolling 5% historical value at risk."""
+    """Check whether the historical value at risk keeps its promise of one breach in twenty days.
+
+    One row per ticker. Each day is tested against the 61 days before it.
+    """
     return risk.backtest_value_at_risk(read_feed(spark, data_dir).candles())
 
 
 def top_movers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Rank each trading day's biggest gainers and losers."""
+    """Name the winners and losers of every trading day, ``limit`` on each side."""
     return market.top_movers(read_feed(spark, data_dir).candles(), limit)
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each trading day's advancing and declining tickers and its new yearly highs and lows."""
+    """Show whether the market's moves are broad or carried by a few tickers.
+
+    One row per day: risers, fallers, 365-day highs and lows, and the running advance-decline line.
+    """
     return market.breadth(read_feed(spark, data_dir).candles())
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a daily return index for every sector, weighted by market value."""
+    """Chain each sector's daily returns into an index that starts from 100.
+
+    Companies weigh by market value, so the index behaves like a fund that holds the sector.
+    """
     return market.sector_index(read_feed(spark, data_dir).candles())
 
 
 def sector_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each ticker's returns follow the rest of its sector."""
+    """Separate a ticker's own performance (``alpha``) from its exposure to its sector (``beta``).
+
+    One row per ticker and sector with at least 30 days. The ticker is left out of the sector it is compared with.
+    """
     return market.sector_beta(read_feed(spark, data_dir).candles())
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of returns in every sector and month."""
+    """Give the box plot of each sector's monthly returns, from the 5th to the 95th percentile.
+
+    Sketches keep the cost flat even where one sector holds most of the feed.
+    """
     return market.return_quantiles(read_feed(spark, data_dir).bars)
 
 
 def stock_screener(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Shortlist the best risk-adjusted tickers of each sector and size class, with their latest indicators."""
+    """Pick candidates for a closer look: the highest Sharpe ratios within each sector and size class.
+
+    Each comes with the price and indicators of its last bar.
+    """
     return market.screen(read_feed(spark, data_dir), limit)
 
 
 def trailing_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each symbol's dividends and yield of the last twelve months, beside the vendor's stated rate."""
+    """Check the vendor's dividend rate against what each symbol really paid in its last twelve months."""
     history, profiles = read_table(spark, data_dir, "vendor_history"), read_table(spark, data_dir, "vendor_profiles")
     return dividends.trailing_year(history, profiles)
 
@@ -79,17 +109,26 @@ def total_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure return and risk of each requested list, held as an equally weighted portfolio."""
+    """Show what holding each requested list in equal parts would have earned and risked over its period.
+
+    One row per request with a valid quote.
+    """
     requests = read_table(spark, data_dir, "load_requests")
     return watchlists.portfolio_risk(requests, read_requested_history(spark, data_dir, requests))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the daily returns of every two tickers that are requested together."""
+    """Show how alike the tickers are that people watch side by side.
+
+    One row per pair that shares a request and at least 20 trading days, with the correlation of their returns.
+    """
     requests = read_table(spark, data_dir, "load_requests")
     return watchlists.pair_correlations(requests, read_feed(spark, data_dir).candles())
 
 
 def correlation_groups(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
-    """Group the watched tickers that move together, directly or through others, to expose concentrated risk."""
+    """Reveal watched tickers that amount to one bet, because a chain of strong correlations joins them.
+
+    One row per ticker of ``watchlist_correlations``. A group is named after its first ticker.
+    """
     return watchlists.correlated_groups(watchlist_correlations(spark, data_dir), threshold)

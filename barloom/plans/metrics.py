@@ -13,73 +13,113 @@ from barloom.scaling.series import IS_LAST, LENGTH
 
 
 def basic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each bar's return, range, typical price, relative volume, traded value and valuation class."""
+    """Describe each bar on its own: return, range, typical price, relative volume and size class.
+
+    No bar needs another, so this runs without a shuffle.
+    """
     measured = with_bar_metrics(read_feed(spark, data_dir).bars)
     return measured.selectExpr(*BAR_IDENTITY, *BASIC_COLUMNS, f"{RETURN_SIGN} AS return_sign")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the 7-bar and 30-bar averages, the price's distance from them and its bar-to-bar change."""
+    """Smooth each ticker's closes over 7 and 30 bars, and show how far the price has strayed from both.
+
+    One row per valid bar. The short average starts at once; the long one waits for a full window.
+    """
     columns = ["ma_7", "ma_30", "price_change_pct", "price_vs_ma7", "price_vs_ma30"]
     return _indicators(spark, data_dir, columns)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the standard deviation of each ticker's last 7 and last 30 returns."""
+    """Show how restless a ticker has lately been: the deviation of its last 7 and last 30 returns.
+
+    One row per valid bar, as fractions; ``volatility_pct`` is the short one in percent, for charts.
+    """
     return _indicators(spark, data_dir, ["volatility_7", "volatility_30", "volatility_pct"])
 
 
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each bar's volume with its 7-bar average, and mark it as up or down volume."""
+    """Spot unusual trading by setting each bar's volume against that of the last 7 bars.
+
+    One row per valid bar. ``volume_direction`` is ``down`` where the close fell, and colours the volume chart.
+    """
     return _indicators(spark, data_dir, ["volume", "volume_ma_7", "volume_trend", "volume_direction"])
 
 
 def rsi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the 14-bar relative strength index and its overbought or oversold zone."""
+    """Flag stretched prices by the share of gains in the last 14 moves, the relative strength index.
+
+    One row per valid bar. From 70 up a ticker is ``overbought``, from 30 down ``oversold``.
+    """
     return _indicators(spark, data_dir, ["rsi_14", "zone"])
 
 
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute exponential averages and the smoothed RSI over each ticker's whole history."""
+    """Give the exponential averages and Wilder's RSI that charting tools show, for every valid bar.
+
+    Unlike the rolling forms they never forget a bar abruptly, so they do not jump when an outlier leaves a window.
+    """
     return smoothing.smoothed_indicators(read_feed(spark, data_dir))
 
 
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the bars on which the short moving average crosses the long one."""
+    """Signal changes of trend: the moments at which the 7-bar average passes the 30-bar one.
+
+    One row per crossing, ``up`` or ``down``. Averages that merely touch give no signal.
+    """
     return signals.crossovers(read_feed(spark, data_dir))
 
 
 def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches during which a ticker stays overbought or oversold."""
+    """Merge consecutive overbought or oversold bars into episodes, so that each raises one alert.
+
+    One row per episode, with its length, its most extreme RSI and whether it still lasts.
+    """
     return signals.rsi_episodes(read_feed(spark, data_dir))
 
 
 def sector_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each bar's return and price-earnings ratio with those of its sector and industry."""
+    """Show whether a bar did better, and its company is valued higher, than is usual among its peers.
+
+    One row per valid bar. Peers are all bars of the same sector or industry in the feed, of any date.
+    """
     bars = read_feed(spark, data_dir).bars
     compared = peer_groups.PeerMeans(bars).compare(bars)
     return compared.selectExpr("record_id", "ticker", "sector", "industry", *peer_groups.PEER_COLUMNS)
 
 
 def group_average_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the mean return and valuation of every sector and every industry."""
+    """List the sector and industry benchmarks that ``sector_analysis`` measures against.
+
+    The counts of bars and tickers show how much each mean can be trusted.
+    """
     return peer_groups.group_averages(read_feed(spark, data_dir).bars)
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each ticker's compounded return, its running peak and the drawdown from that peak."""
+    """Follow an investment in each ticker bar by bar, and how far it stands below its best value so far.
+
+    One row per valid bar, unrounded; the lowest ``drawdown`` is the ticker's ``max_drawdown``.
+    """
     drawdowns = read_feed(spark, data_dir).per_ticker(["daily_return"], lambda series: risk.with_drawdown(series).rows)
     return drawdowns.selectExpr(*BAR_IDENTITY, "cumulative_return", "peak", "drawdown")
 
 
 def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each ticker's maximum drawdown, Sharpe ratio, value at risk, skewness and kurtosis."""
+    """Sum up each ticker's whole history in five figures of reward and tail risk.
+
+    They are the deepest drawdown, the annualised Sharpe ratio, the exact 5% value at risk, skewness and excess
+    kurtosis. A ticker with fewer than five bars is listed without them.
+    """
     measured = read_feed(spark, data_dir).per_ticker(["daily_return"], lambda series: risk.with_risk(series).rows)
     return measured.where(IS_LAST).selectExpr("ticker", f"{LENGTH} AS bars", *risk.RISK_COLUMNS)
 
 
 def approx_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every ticker's 5% and 1% value at risk in one pass, without sorting its history."""
+    """Gauge each ticker's bad and very bad bars, the 5% and 1% quantiles of its returns, in one pass.
+
+    Sketches replace the sort that ``risk_metrics`` needs, which makes this the job to run often.
+    """
     return risk.estimated_value_at_risk(read_feed(spark, data_dir).bars)
 
 

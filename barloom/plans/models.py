@@ -19,7 +19,10 @@ from barloom.sources.outputs import Output
 def direction_model(
     spark: SparkSession, data_dir: str, cutoff: date = forecasts.DEFAULT_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn before the cut-off whether a ticker's next return is positive, and score the days from it on."""
+    """Estimate the chance that a ticker's next day is not a losing one, for each day from ``cutoff`` on.
+
+    A logistic regression is trained on earlier days only. The report sets its AUC beside that of the last return.
+    """
     fitted = forecasts.forecast_direction(read_feed(spark, data_dir).candles(), cutoff)
     return _published(fitted, Output(spark, output_dir, "direction_model"))
 
@@ -27,35 +30,54 @@ def direction_model(
 def volatility_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = forecasts.DEFAULT_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn before the cut-off to forecast the next seven days' volatility, and score the days from it on."""
+    """Predict how much a ticker will swing in its next seven days, for each day from ``cutoff`` on.
+
+    A regression is trained on earlier days only. The report sets its error beside that of "same as last week".
+    """
     fitted = forecasts.forecast_volatility(read_feed(spark, data_dir).candles(), cutoff)
     return _published(fitted, Output(spark, output_dir, "volatility_forecast"))
 
 
 def risk_clusters(spark: SparkSession, data_dir: str, groups: int = 5, output_dir: str | None = None) -> DataFrame:
-    """Segment tickers into groups with similar risk profiles."""
+    """Sort tickers into ``groups`` kinds of risk, by k-means on their five risk measures.
+
+    ``distance`` tells how untypical a ticker is of its kind. The report describes each cluster.
+    """
     fitted = clusters.cluster_by_risk(risk_metrics(spark, data_dir), groups)
     return _published(fitted, Output(spark, output_dir, "risk_clusters"))
 
 
 def sector_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Infer each ticker's sector from its returns, for use where the vendor gives none."""
+    """Suggest a sector for unlabelled tickers: the one whose daily moves they follow most closely.
+
+    Labelled tickers are predicted too, without their own label, which gives the accuracy in the report.
+    """
     fitted = sectors.infer_sectors(read_feed(spark, data_dir).candles())
     return _published(fitted, Output(spark, output_dir, "sector_inference"))
 
 
 def approx_nearest_peers(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Find for every ticker the others, in any sector, whose recent returns are most alike."""
+    """Suggest substitutes or hedges: the ``limit`` tickers that moved most like each in the last 30 days.
+
+    The search may miss the very best peer, but every reported correlation is exact.
+    """
     return peers.nearest_peers(read_feed(spark, data_dir).candles(), limit)
 
 
 def robust_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each ticker's price trend so that a few extreme closes do not tilt it."""
+    """Give each ticker a trend that bad ticks cannot bend, by least absolute deviations of its closes.
+
+    One row per ticker with more than two days.
+    """
     return robust_trend.robust_trends(read_feed(spark, data_dir).candles())
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str, alert_from: float = 8.0) -> DataFrame:
-    """Score every valid bar against its ticker's normal price and volume behaviour, and alert on the odd ones."""
+    """Catch valid-looking bad data: bars whose move, price level, range or volume is far from usual.
+
+    One row per valid bar, with a robust z-score per signal. The largest is the ``anomaly_score`` and names the
+    ``cause``; from ``alert_from`` on it sets ``is_alert``.
+    """
     return anomalies.anomaly_scores(read_feed(spark, data_dir), alert_from)
 
 

@@ -9,17 +9,17 @@ from barloom.sources.inputs import read_table
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every run as completed, partial or error from its load and refresh steps."""
+    """Grade each scheduled run: ``completed`` if load and refresh worked, ``partial`` if one did, else ``error``."""
     return run_log.runs(read_table(spark, data_dir, "scheduler_calls"))
 
 
 def scheduler_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the number of runs, the last run and the scheduler's health."""
+    """Answer "is the scheduler all right?" in one row, with the runs by status and the latest one."""
     return run_log.summary(read_table(spark, data_dir, "scheduler_calls"))
 
 
 def recent_errors(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """List the scheduler's most recent errors."""
+    """Show the newest error texts in the call log, in full, as the first stop when a run has failed."""
     return run_log.latest_errors(read_table(spark, data_dir, "scheduler_calls"), limit)
 
 

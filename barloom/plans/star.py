@@ -16,7 +16,10 @@ from barloom.warehouse.store import read_facts
 def latest_facts(
     spark: SparkSession, data_dir: str, ticker: str | None = None, limit: int = 100, indicators: bool = False
 ) -> DataFrame:
-    """Serve the newest stored facts of every current ticker, or of one, given in any case."""
+    """Look up recent prices in the warehouse, newest first, for one ``ticker`` in any case or for all.
+
+    Only facts under a ticker's current key count. An unknown ticker is a ``TickerNotFoundError``.
+    """
     facts, tickers = read_facts(spark, data_dir), read_table(spark, data_dir, "dim_ticker")
     if ticker is not None:
         symbol = ticker.strip().upper()
@@ -30,22 +33,31 @@ def latest_facts(
 
 
 def warehouse_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the size of the warehouse: facts, current tickers and dates."""
+    """Count facts, current tickers and days, as a one-row check that loads are arriving."""
     return reports.size(*_facts_tickers_dates(spark, data_dir))
 
 
 def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the facts up by period code, sector, year and quarter, with subtotals."""
+    """Total up volume, traded value and return for drilling down from period to sector, year and quarter.
+
+    ``depth`` runs from 0 for a period's total to 3 for a quarter, and tells a subtotal from a null sector.
+    """
     return reports.rollup(*_facts_tickers_dates(spark, data_dir), read_table(spark, data_dir, "dim_time"))
 
 
 def approx_warehouse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many tickers and ticker-days the warehouse covers per month, per year and overall."""
+    """Show where the warehouse is thin, by its distinct tickers and ticker-days per month, year and in all.
+
+    The distinct counts come from sketches and are good to about one percent.
+    """
     return reports.coverage(*_facts_tickers_dates(spark, data_dir))
 
 
 def facts_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every fact the company attributes of its trading day, which its key may not point to."""
+    """Describe each fact by the company as it was on that day, so that back-tests do not see the future.
+
+    ``key_differs`` marks facts whose stored key points to another version.
+    """
     facts, tickers, dates = _facts_tickers_dates(spark, data_dir)
     named = join_tickers(join_dates(facts.select("fact_id", "ticker_key", "date_key"), dates), tickers)
     return ticker_history.with_version_in_force(named, tickers, dates).selectExpr(
@@ -62,17 +74,23 @@ def facts_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the facts whose ticker, date or time key has no dimension row."""
+    """List the orphans that joins would silently drop: one row per fact and key without a dimension row."""
     return upkeep.broken_keys(*_facts_tickers_dates(spark, data_dir), read_table(spark, data_dir, "dim_time"))
 
 
 def ticker_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every symbol's versions for overlaps, holes and a single current row."""
+    """Find symbols whose versions overlap, leave holes, or do not have exactly one current row.
+
+    One row per symbol; those that are not ``is_sound`` make point-in-time lookups ambiguous.
+    """
     return ticker_history.audit(read_table(spark, data_dir, "dim_ticker"))
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of trading days missing from each ticker's stored history, as work for backfills."""
+    """Locate the holes inside each ticker's stored history, which distort its rolling indicators.
+
+    One row per hole. Trading days are those of the date dimension.
+    """
     return upkeep.gaps(*_facts_tickers_dates(spark, data_dir))
 
 
@@ -82,7 +100,7 @@ def stale_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile every symbol's stored facts with the vendor's history, day by day."""
+    """Count per symbol the days on which warehouse and vendor agree, differ, or only one has data."""
     return upkeep.reconcile(read_table(spark, data_dir, "vendor_history"), *_facts_tickers_dates(spark, data_dir))
 
 

@@ -102,7 +102,10 @@ def transform_tickers(
 def transform_json_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TransformConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Export the enriched records as strictly valid JSON lines, and read them back as a consumer would."""
+    """Hand the enriched records to consumers without Spark, as JSON lines that any parser accepts.
+
+    Every run writes a new folder. The result is read back from it in strict mode, as proof that it is usable.
+    """
     records = with_metadata(transform_feed(read_feed(spark, data_dir), config))
     output = Output(spark, output_dir, "transform_json_export")
     folder = output.export_json("export", records.withColumnRenamed("bar_time", "bar_date"))
@@ -111,7 +114,10 @@ def transform_json_export(
 
 
 def clean_posted_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the loosely typed records of posted JSON bodies and keep the valid ones."""
+    """Recover valid bars from client posts, where numbers may be texts and keys may be missing.
+
+    One row per usable list element, with its place in the post. Anything else is dropped without failing the job.
+    """
     return payloads.clean_records(_posted_records(spark, data_dir), ("post_id", "record_no")).selectExpr(
         "post_id",
         "record_no",
@@ -130,14 +136,17 @@ def clean_posted_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posted_body_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for each posted body whether it was usable, and how many records were kept and dropped."""
+    """Give each client post its answer: success with the records kept and dropped, or why it was refused."""
     return payloads.post_outcomes(_posted_records(spark, data_dir))
 
 
 def transform_posted_bodies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TransformConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Transform each posted body as a batch of its own; write the records and one outcome per post."""
+    """Enrich the bars of every client post, using nothing but that post's own bars.
+
+    So one client's data never shapes another's answer. Writes ``enriched`` and one row per post to ``outcomes``.
+    """
     output = Output(spark, output_dir, "transform_posted_bodies")
     records = checkpoint(_posted_records(spark, data_dir))
     bars = payloads.clean_records(records, ("post_id", "record_no"))
@@ -150,19 +159,25 @@ def transform_posted_bodies(
 
 
 def flatten_extract_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack extract responses, where each ticker holds a list of records or an error, into typed rows."""
+    """Lay the records inside stored extract responses out as a typed table, for auditing what was sent.
+
+    Records are numbered in document order and not validated. A value of the wrong JSON type shows as null.
+    """
     return payloads.strict_records(payloads.response_elements(_parsed_responses(spark, data_dir)))
 
 
 def extract_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each extract response and count its delivered and failed tickers."""
+    """Show per extract response whether it could be read, and how many of its tickers had data."""
     return payloads.response_outcomes(_parsed_responses(spark, data_dir))
 
 
 def transform_extract_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TransformConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Transform each extract response as a batch of its own; write the records and one outcome per response."""
+    """Enrich the bars of every extract response, using nothing but that response's own bars.
+
+    Error entries are passed over. Writes ``enriched`` and one row per response to ``outcomes``.
+    """
     output = Output(spark, output_dir, "transform_extract_batches")
     parsed = checkpoint(_parsed_responses(spark, data_dir))
     identity = ("response_id", "record_no", "batch_id")

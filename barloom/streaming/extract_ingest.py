@@ -24,7 +24,10 @@ _LANDED = (
 def stream_extract_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = ON_DEMAND
 ) -> DataFrame:
-    """Land the records of the first usable response of every batch id, however much later it is sent again."""
+    """Land arriving extract responses, ignoring any whose batch id has been landed before.
+
+    So a sender can retry freely. Unusable bodies and per-ticker errors go to the ``problems`` table.
+    """
     output = Output(spark, output_dir, "stream_extract_ingest")
     responses = stream_table(spark, data_dir, "extract_responses", schedule.files_per_batch)
     run_stream(responses, ingest_batch, output, schedule)

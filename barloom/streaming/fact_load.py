@@ -23,7 +23,11 @@ from barloom.warehouse.store import Warehouse
 def stream_fact_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = ON_DEMAND
 ) -> DataFrame:
-    """Validate arriving bars and append each ticker's day to the warehouse once; the first arrival wins."""
+    """Keep the warehouse within one micro-batch of the raw feed.
+
+    The first valid bar to arrive for a ticker's day becomes its fact. Invalid and oversized records go to the
+    ``quarantine`` table.
+    """
     output = Output(spark, output_dir, "stream_fact_load")
     run_stream(stream_table(spark, data_dir, "raw_bars", schedule.files_per_batch), load_batch, output, schedule)
     facts = Warehouse(spark, output.folder).named_facts()

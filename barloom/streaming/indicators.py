@@ -36,7 +36,10 @@ _COUNTS = "ticker string, month date, bars bigint"
 def stream_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = ON_DEMAND
 ) -> DataFrame:
-    """Keep moving averages, volatility and RSI up to date; a correction replaces the bar it corrects."""
+    """Maintain a live table of averages, volatility and RSI, with one row per ticker and bar time.
+
+    A late or corrected bar takes its place in time and revises the bars after it.
+    """
     output = Output(spark, output_dir, "stream_indicators")
     bars = Feed(stream_table(spark, data_dir, "raw_bars", schedule.files_per_batch)).bars
     run_stream(bars.select(*BAR_IDENTITY, *INDICATOR_INPUTS), update_indicators, output, schedule)

@@ -19,7 +19,10 @@ _VERSIONS = f"ticker_symbol string, version_no int, {_TRACKED}, effective_date d
 def stream_ticker_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = ON_DEMAND
 ) -> DataFrame:
-    """Keep every company's versions current, slotting late snapshots into their place in history."""
+    """Maintain every company's versions from arriving profiles, in whatever order they come.
+
+    A late snapshot can split or shift earlier versions; each symbol always has exactly one current row.
+    """
     output = Output(spark, output_dir, "stream_ticker_history")
     snapshots = dated_snapshots(stream_table(spark, data_dir, "vendor_profiles", schedule.files_per_batch))
     run_stream(snapshots, merge_snapshots, output, schedule)

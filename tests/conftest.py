@@ -23,6 +23,8 @@ def spark() -> SparkSession:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
+            # One test loses shuffle output on purpose, many times over.
+            "spark.stage.maxConsecutiveAttempts": "500",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
