@@ -34,7 +34,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job = jobs[options.job]
     try:
         arguments = _arguments(job, options)
-        result = job(spark or build_session(options.master), options.data_dir, **arguments)
+        spark = spark or build_session(options.master, {"spark.app.name": f"barloom {options.job}"})
+        result = job(spark, options.data_dir, **arguments)
     except (BarloomError, ValueError) as error:
         log.error("%s", error)
         return 1

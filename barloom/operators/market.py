@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barloom.config import DEFAULT_CONFIG
 from barloom.functions import aggregates, formulas
 from barloom.functions.dates import utc_month
 from barloom.functions.numbers import correlation, ten_thousandths, varies
@@ -11,7 +12,7 @@ from barloom.functions.text import is_named
 from barloom.operators.bar_metrics import MARKET_CAP_CATEGORY
 from barloom.operators.candles import BY_DAY
 from barloom.operators.feed import Feed
-from barloom.operators.indicators import over_indicators
+from barloom.operators.indicators import INDICATOR_INPUTS, with_indicators
 from barloom.operators.peer_groups import PeerMeans
 from barloom.operators.risk import with_risk
 from barloom.scaling.concurrency import run_together
@@ -108,9 +109,15 @@ def return_quantiles(bars: DataFrame) -> DataFrame:
 def screen(feed: Feed, limit: int) -> DataFrame:
     """The tickers with the best Sharpe ratio per sector and size class, as of each one's last bar."""
     company = ["sector", "industry", "trailing_pe", f"{MARKET_CAP_CATEGORY} AS market_cap_category"]
+    batch_bars = feed.count_up_to(DEFAULT_CONFIG.short_period + 1)
+
+    def last_bar(series: Series) -> DataFrame:
+        recent = with_risk(series).tail(DEFAULT_CONFIG.lookback + 1)
+        return with_indicators(recent, batch_bars).rows.where(IS_LAST)
+
     last_bars, peers = run_together(
         feed.records.sparkSession,
-        lambda: over_indicators(feed, lambda series: with_risk(series).rows.where(IS_LAST), company),
+        lambda: feed.per_ticker([*INDICATOR_INPUTS, *company], last_bar),
         lambda: PeerMeans(feed.bars),
     )
     eligible = last_bars.where(f"{is_named('sector')} AND market_cap_category IS NOT NULL AND sharpe_ratio IS NOT NULL")

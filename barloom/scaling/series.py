@@ -68,6 +68,10 @@ class Series:
         """Add columns that depend on their own row only."""
         return replace(self, rows=self.rows.withColumns(formulas(**columns)))
 
+    def tail(self, count: int) -> Series:
+        """Keep the last ``count`` rows of each series, with their positions in the whole."""
+        return replace(self, rows=self.rows.where(f"{POSITION} > {LENGTH} - {count}"))
+
     def rolling(self, lookback: int, *steps: Mapping[str, str]) -> Series:
         """Add window columns, step after step. Together the steps look back at most ``lookback`` rows."""
         series = self
@@ -104,8 +108,11 @@ class SplitSeries(Series):
 
     @staticmethod
     def cut(rows: DataFrame, keys: list[str], order: list[str], hot: HotKeys) -> SplitSeries:
-        """Number and cut ``rows``, which are exactly the rows of the hot keys."""
-        series = SplitSeries(_ranked(rows, keys, order, hot), keys, [POSITION], hot)
+        """Number and cut ``rows``, which are exactly the rows of the hot keys.
+
+        A sort reads its input twice. Storing these rows costs less than sifting them from the source again.
+        """
+        series = SplitSeries(_ranked(checkpoint(rows), keys, order, hot), keys, [POSITION], hot)
         return series.derive(_block=series._block_of(POSITION))
 
     def rolling(self, lookback: int, *steps: Mapping[str, str]) -> Series:

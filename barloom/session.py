@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Set on any session that reads through this library.
@@ -43,9 +43,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` is used."""
-    conf = SparkConf().setAll(list((settings or {}).items())).setIfMissing("spark.app.name", "barloom")
+    given = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
+    # A SparkConf sees the values of spark-submit and spark-defaults.conf only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
     return prepare(SparkSession.builder.config(conf=conf).getOrCreate())

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import patch
 
@@ -46,3 +49,13 @@ def test_a_result_can_be_saved(spark, tmp_path):
 def test_expected_failures_give_a_message_and_an_exit_status(spark, tmp_path, caplog):
     assert main(["latest_facts", data_folder(tmp_path), "--ticker", "nope"], spark) == 1
     assert "Ticker not found: NOPE" in caplog.text
+
+
+def test_submitted_settings_win_over_the_recommended_ones():
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.session.timeZone"]
+    script = f"import barloom; print(*map(barloom.build_session('local[1]').conf.get, {keys}))"
+    submitted = {"PYSPARK_SUBMIT_ARGS": f"--conf spark.ui.enabled=false --conf {keys[0]}=7m pyspark-shell"}
+    printed = subprocess.check_output(
+        [sys.executable, "-c", script], cwd=Path(__file__).parents[1], env={**os.environ, **submitted}, timeout=120
+    )
+    assert printed.split()[-2:] == [b"7m", b"UTC"]
