@@ -85,7 +85,9 @@ class Table:
                 sizes = [size_in_bytes(self.spark, f"{self.path}/{piece}") for piece in pieces]
                 first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), 0)
                 rows = self._without_superseded(self._scan(pieces[first:]))
-                self._write(rows.hint("rebalance"), f"{_REWRITE}-{_number(pieces[first])}")
+                # Reaching back to the last piece that stays also covers what earlier merges stood in for.
+                since = _number(pieces[first - 1]) + 1 if first else 0
+                self._write(rows.hint("rebalance"), f"{_REWRITE}-{since}")
 
     def unused_folders(self) -> list[str]:
         """Failed and wholly superseded commits, for a retention job to remove while nothing is running."""

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -106,3 +108,16 @@ def test_compaction_leaves_a_large_old_piece_alone(spark, table, rows, partition
     assert changed == [("7", 3), ("new 1", 1), ("new 2", 2), ("new 3", 3)]
     # The last label stays, or a replay of its micro-batch would append again.
     assert [folder.rsplit("-", 1)[1] for folder in stored.unused_folders()] == ["batch1", "batch2"]
+
+
+def test_retiring_unused_commits_brings_no_merged_rows_back(table, rows):
+    stored = table(partition_by="year")
+    stored.append(rows((1, "a", 1), (2, "keeps this commit in use", 1)))
+    for names in ("bc", "de"):
+        for name in names:
+            stored.append(rows((1, name, 1)))
+        stored.compact(max_pieces=2)
+    before = rows_of(stored.read())
+    for folder in stored.unused_folders():
+        Path(folder, "_SUCCESS").unlink()
+    assert rows_of(stored.read()) == before and len(before) == 6
