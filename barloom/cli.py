@@ -25,9 +25,11 @@ from barloom.sources.inputs import FORMATS
 log = logging.getLogger("barloom")
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job and return the exit status."""
-    jobs = all_jobs()
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: dict[str, Callable] | None = None
+) -> int:
+    """Run one of ``jobs``, by default those on bars, and return the exit status."""
+    jobs = jobs or all_jobs()
     options = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -47,7 +49,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barloom", description="Spark jobs on stock-market bars.")
+    parser = argparse.ArgumentParser(prog="barloom", description="Run a Spark job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
