@@ -72,10 +72,11 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     usual = F.col("distance2") <= chi_square_quantile(1 - rules.false_alarms, len(floors))
     return with_distances(points, estimates, floors).select(
         "doc_id",
-        *COUNTS,
+        *COUNTS[:5],
         "base_failed",
         (~F.col("base_failed") & usual).alias("kept"),
         F.sqrt("distance2").alias("distance"),
+        *COUNTS[5:],
     )
 
 
