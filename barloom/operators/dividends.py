@@ -8,7 +8,7 @@ from barloom.functions import aggregates, aliased, formulas
 from barloom.functions.numbers import finite, is_finite
 from barloom.operators.extraction import latest_profiles
 from barloom.scaling.numbering import first_per_key
-from barloom.scaling.series import PRODUCT, Series
+from barloom.scaling.series import Series
 
 
 def trailing_year(history: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def reinvested(history: DataFrame) -> DataFrame:
     """The ``shares`` and ``holding_value`` that one share grows into if each dividend buys more at its day's close."""
     closes = _daily_closes(history)
     days = Series.bounded(closes, ["symbol"], ["trade_date"])
-    grown = days.running("shares", PRODUCT, "1 + dividend / close_price").rows
+    grown = days.compounded("shares", "1 + dividend / close_price").rows
     holding = aliased(shares=finite("shares"), holding_value=finite("shares * close_price"))
     return grown.selectExpr(*closes.columns, *holding)
 

@@ -19,7 +19,7 @@ from barloom.scaling.concurrency import run_together
 from barloom.scaling.joins import lookup
 from barloom.scaling.numbering import top_per_key
 from barloom.scaling.scratch import checkpoint
-from barloom.scaling.series import IS_LAST, PRODUCT, Series
+from barloom.scaling.series import IS_LAST, Series
 
 INDEX_BASE = 100
 MIN_BETA_DAYS = 30
@@ -63,7 +63,7 @@ def sector_index(candles: DataFrame) -> DataFrame:
         .agg(*aggregates(members="count(*)", sector_return="sum(daily_return * market_cap) / sum(double(market_cap))"))
     )
     days = Series.bounded(returns, ["sector"], ["trade_day"])
-    compounded = days.running("growth", PRODUCT, "1 + sector_return / 100")
+    compounded = days.compounded("growth", "1 + sector_return / 100")
     return compounded.rows.selectExpr(*returns.columns, f"{INDEX_BASE} * growth AS index_level")
 
 

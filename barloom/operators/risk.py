@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, formulas
 from barloom.functions.numbers import finite, is_finite, round_result
-from barloom.scaling.series import LENGTH, MAX, PRODUCT, Series
+from barloom.scaling.series import LENGTH, Series
 
 RISK_COLUMNS = ["max_drawdown", "sharpe_ratio", "value_at_risk_5", "return_skewness", "return_kurtosis"]
 
@@ -23,8 +23,7 @@ def with_drawdown(series: Series) -> Series:
 
     The rows need ``daily_return``, in percent. The peak starts at the first bar's value, not at 1.
     """
-    compounded = series.running("_growth", PRODUCT, "1 + daily_return / 100").running("_peak", MAX, "_growth")
-    return compounded.derive(
+    return series.compounded("_growth", "1 + daily_return / 100", peak="_peak").derive(
         cumulative_return=f"IF({is_finite('_peak')}, _growth, NULL)",
         peak=finite("_peak"),
         drawdown=finite("try_divide(_growth - _peak, _peak)"),
@@ -37,18 +36,17 @@ def with_risk(series: Series, rounded: bool = True) -> Series:
     The Sharpe ratio is annualised and assumes no risk-free return. Skewness and excess kurtosis are the
     bias-corrected sample statistics, where Spark's aggregates give those of a population.
     """
-    measured = (
-        with_drawdown(series.derive(_fraction="daily_return / 100"))
-        .with_totals(
-            _deepest="min(drawdown)",
-            _worst="min(_fraction)",
-            _best="max(_fraction)",
-            _mean="avg(_fraction)",
-            _deviation="stddev_samp(_fraction)",
-            _skewness="skewness(_fraction)",
-            _kurtosis="kurtosis(_fraction)",
-        )
-        .with_quantile("_tail", "_fraction", TAIL_SHARE)
+    measured = with_drawdown(series.derive(_fraction="daily_return / 100")).with_quantile(
+        "_tail",
+        "_fraction",
+        TAIL_SHARE,
+        _deepest="min(drawdown)",
+        _worst="min(_fraction)",
+        _best="max(_fraction)",
+        _mean="avg(_fraction)",
+        _deviation="stddev_samp(_fraction)",
+        _skewness="skewness(_fraction)",
+        _kurtosis="kurtosis(_fraction)",
     )
     n = f"double({LENGTH})"
 

@@ -14,11 +14,8 @@ from barloom.scaling.scratch import checkpoint
 TASK_ROWS_SETTING = "spark.barloom.taskRows"
 _TASK_ROWS_LIMITS = (50_000, 2_000_000)
 
-# Only this many keys are ever split, which bounds every broadcast of hot keys. Any other key holds less
-# than 1/20,000 of the rows and is processed whole.
-MAX_HOT_KEYS = 20_000
-
-_MAX_TASKS = 50_000
+# At most this many hot keys are broadcast. Any further ones are found by a join.
+MAX_BROADCAST_KEYS = 20_000
 
 # The pieces of a hot key reach tasks by hash, which evens out only if there are many more pieces than tasks.
 _PIECES_PER_TASK = 16
@@ -26,14 +23,17 @@ _PIECES_PER_TASK = 16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more than ``task_rows`` rows, which together fill ``tasks`` tasks.
+    """The keys with more than ``task_rows`` rows, which together fill ``tasks`` tasks, out of ``all_rows`` rows.
 
-    ``table`` holds the key columns and ``_rows``. The object is false if there is no such key.
+    ``table`` holds the key columns and sizes, whose names end in ``_rows``. Keys of up to ``joined_up_to`` rows
+    are too many to broadcast. The object is false if there is no hot key.
     """
 
+    all_rows: int = 0
     table: DataFrame | None = None
     task_rows: int = 0
     tasks: int = 0
+    joined_up_to: int = 0
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -43,10 +43,40 @@ class HotKeys:
         """The size of the pieces that a hot key is cut into."""
         return max(self.task_rows // _PIECES_PER_TASK, 1)
 
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_hot``, a struct of the sizes of the row's key. It is null for ordinary keys."""
+        sizes = [name for name in self.table.columns if name.endswith("_rows")]
+        # Inside a struct null equals null, so rows that lack a key are treated like any other hot key.
+        key = f"struct({', '.join(name for name in self.table.columns if name not in sizes)}) AS _key"
+        described = self.table.selectExpr(key, f"struct({', '.join(sizes)}) AS _hot")
+        is_largest = F.col("_hot._rows") > self.joined_up_to
+        marked = rows.selectExpr("*", key).join(F.broadcast(described.where(is_largest)), "_key", "left")
+        if not self.joined_up_to:
+            return marked.drop("_key")
+        ways = -(-self.joined_up_to // self.task_rows)
+        others = described.where(~is_largest).selectExpr(
+            "_key", "_hot AS _other", f"explode(sequence(0L, {ways - 1})) AS _salt"
+        )
+        # Rows that are marked already need no partner, so they scatter over all tasks.
+        salted = marked.selectExpr("*", f"IF(_hot IS NULL, pmod({salt(rows)}, {ways}), {salt(rows)}) AS _salt")
+        joined = salted.join(others, ["_key", "_salt"], "left")
+        return joined.selectExpr(*rows.columns, "coalesce(_hot, _other) AS _hot")
+
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys."""
-        keys = F.broadcast(self.table.drop("_rows"))
-        return rows.join(keys, keys.columns, "left_anti"), rows.join(keys, keys.columns, "left_semi")
+        marked = self.mark(rows)
+        return marked.where("_hot IS NULL").drop("_hot"), marked.where("_hot IS NOT NULL").drop("_hot")
+
+
+def salt(rows: DataFrame, columns: list[str] | None = None) -> str:
+    """Formula: a number that deals the rows of one key out.
+
+    It includes the row's partition, which spreads even exact copies. Unlike a random number it does not depend
+    on the order of the rows, so a retried task deals them out as before. By default only whole numbers are
+    hashed: ids tell rows apart, and the scan stays free to skip the other columns.
+    """
+    columns = [name for name, kind in rows.dtypes if kind == "bigint"] if columns is None else columns
+    return f"xxhash64({', '.join(['spark_partition_id()', *columns])})"
 
 
 def key_sizes(rows: DataFrame, keys: list[str], name: str = "_rows") -> DataFrame:
@@ -62,15 +92,15 @@ def find_hot_keys(rows: DataFrame, keys: list[str]) -> HotKeys:
 def pick_hot_keys(sizes: DataFrame) -> HotKeys:
     """Pick the hot keys from a table with one row per key and its size in ``_rows``."""
     spark = sizes.sparkSession
-    fixed = spark.conf.get(TASK_ROWS_SETTING, None)
+    cores, fixed = spark.sparkContext.defaultParallelism, spark.conf.get(TASK_ROWS_SETTING, None)
     fewest, most = (int(fixed), int(fixed)) if fixed else _TASK_ROWS_LIMITS
-    total, largest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
-    share = int(total) // spark.sparkContext.defaultParallelism
-    task_rows = max(min(max(share, fewest), most), int(total) // _MAX_TASKS)
+    total, largest = map(int, sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first())
+    task_rows = min(max(total // cores, fewest), most)
     if largest <= task_rows:
-        return HotKeys()
-    table = checkpoint(sizes.where(f"_rows > {task_rows}").orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS))
-    hot_rows = int(table.selectExpr("sum(_rows)").first()[0])
+        return HotKeys(total)
+    table = checkpoint(sizes.where(f"_rows > {task_rows}"))
+    keys, hot_rows = map(int, table.coalesce(1).selectExpr("count(*)", "sum(_rows)").first())
     # Hot keys have stages to themselves, so their rows are cut finely enough to keep every core busy.
-    task_rows = max(min(task_rows, hot_rows // spark.sparkContext.defaultParallelism + 1), fewest)
-    return HotKeys(table, task_rows, -(-hot_rows // task_rows))
+    task_rows = max(min(task_rows, hot_rows // cores + 1), fewest)
+    joined_up_to = hot_rows // MAX_BROADCAST_KEYS if keys > MAX_BROADCAST_KEYS else 0
+    return HotKeys(total, table, task_rows, -(-hot_rows // task_rows), joined_up_to)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from barloom.functions import formulas
-from barloom.scaling.hot_keys import find_hot_keys, key_sizes, pick_hot_keys
+from barloom.scaling.hot_keys import HotKeys, find_hot_keys, key_sizes, pick_hot_keys, salt
 from barloom.scaling.scratch import checkpoint
 
 _TILE = ["_left_tile", "_right_tile"]
@@ -43,10 +43,8 @@ def lookup(
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.join(table, keys, how)
-    ways = hot.table.selectExpr(*keys, f"ceil(_rows / {hot.piece_rows}) AS _left_ways", "1L AS _right_ways")
-    # Ids tell rows apart, and hashing only whole numbers leaves the scan free to skip the other columns.
-    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
-    left, right = _tiled(rows, ways, keys, "left", ids), _tiled(table, ways, keys, "right", [])
+    ways = {"left": f"ceil(_hot._rows / {hot.piece_rows})", "right": "1L"}
+    left, right = _tiled(rows, hot, ways, "left", salt(rows)), _tiled(table, hot, ways, "right", "0L")
     return left.join(right, [*keys, *_TILE], how).drop(*_TILE)
 
 
@@ -67,32 +65,21 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by:
     if not hot:
         return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
     tasks = max(tasks, hot.tasks)
-    tiles = f"ceil(_rows / {hot.task_rows})"
-    left_ways = f"least({tiles}, ceil(sqrt({tiles} * (_left_rows / _right_rows))))"
-    ways = hot.table.selectExpr(
-        *keys, f"{left_ways} AS _left_ways", f"ceil({tiles} / {left_ways}) AS _right_ways"
-    )
-    left = _tiled(left, ways, keys, "left", left.columns).repartition(tasks, *keys, *_TILE)
-    right = _tiled(right, ways, keys, "right", right.columns).repartition(tasks, *keys, *_TILE)
+    tiles = f"ceil(_hot._rows / {hot.task_rows})"
+    left_ways = f"least({tiles}, ceil(sqrt({tiles} * (_hot._left_rows / _hot._right_rows))))"
+    ways = {"left": left_ways, "right": f"ceil({tiles} / {left_ways})"}
+    left = _tiled(left, hot, ways, "left", salt(left, left.columns)).repartition(tasks, *keys, *_TILE)
+    right = _tiled(right, hot, ways, "right", salt(right, right.columns)).repartition(tasks, *keys, *_TILE)
     return left.join(right.hint("merge"), [*keys, *_TILE]).drop(*_TILE)
 
 
-def _tiled(rows: DataFrame, ways: DataFrame, keys: list[str], side: str, salt_columns: list[str]) -> DataFrame:
-    """Give each row one strip of its own ``side``, and every strip of the other.
-
-    The salt includes the row's partition, which spreads even exact copies. Unlike a random number it does not
-    depend on the order of the rows, so a retried task deals them out as before.
-    """
+def _tiled(rows: DataFrame, hot: HotKeys, ways: dict[str, str], side: str, row_salt: str) -> DataFrame:
+    """Give each row one strip of its own ``side``, and every strip of the other. ``ways`` counts the strips."""
     other = "right" if side == "left" else "left"
-    salt = f"xxhash64({', '.join(['spark_partition_id()', *salt_columns])})"
-    # Inside a struct null equals null, so rows that lack a key are spread like any other hot key.
-    key = f"struct({', '.join(keys)}) AS _key"
-    hot = F.broadcast(ways.selectExpr(key, "_left_ways", "_right_ways"))
-    marked = rows.selectExpr("*", key).join(hot, "_key", "left")
-    return marked.selectExpr(
+    return hot.mark(rows).selectExpr(
         *rows.columns,
-        f"coalesce(pmod({salt}, _{side}_ways), 0) AS _{side}_tile",
-        f"explode(sequence(0L, coalesce(_{other}_ways, 1) - 1)) AS _{other}_tile",
+        f"coalesce(pmod({row_salt}, {ways[side]}), 0) AS _{side}_tile",
+        f"explode(sequence(0L, coalesce({ways[other]}, 1) - 1)) AS _{other}_tile",
     )
 
 

@@ -2,41 +2,47 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, formulas
-from barloom.scaling.scratch import checkpoint
+from barloom.scaling.scratch import stage
 
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-def with_local_numbers(rows: DataFrame) -> DataFrame:
-    """Add the partition, ``_part``, and a ``_serial`` that is consecutive within it. Store the result before use."""
-    return rows.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
+
+def freeze(rows: DataFrame) -> DataFrame:
+    """Store the rows with their partition, ``_part``, and a ``_serial`` that is consecutive within it, only once."""
+    if "_serial" in rows.columns:
+        return rows
+    return stage(rows.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial"))
 
 
 def number_rows(rows: DataFrame, name: str, start: int = 1) -> tuple[DataFrame, int]:
-    """Number the rows consecutively, in partition order, and return them with their count.
+    """Number the rows consecutively, in partition order, and return them with the count of numbers used.
 
-    Every partition counts its own rows, and one offset per partition joins the counts up. The rows are
-    checkpointed on the way, so each keeps its number however often it is read or a task is retried.
+    Every partition counts its own rows, and a table of one offset per partition joins the counts up. The rows are
+    stored on the way, so each keeps its number however often it is read or a task is retried. Rows that come from
+    ``freeze`` are not stored again; those filtered out since then leave gaps.
     """
-    frozen = checkpoint(with_local_numbers(rows))
-    parts = frozen.groupBy("_part").agg(*aggregates(lowest="min(_serial)", size="count(*)")).collect()
-    shifts = [0] * (1 + max((part for part, _, _ in parts), default=0))
-    count = 0
-    for part, lowest, size in sorted(parts):
-        shifts[part] = start + count - lowest
-        count += size
-    number = F.expr(f"_serial + array({', '.join(f'{shift}L' for shift in shifts)})[_part]")
-    return frozen.withColumn(name, number).drop("_part", "_serial"), count
+    frozen = freeze(rows)
+    extents = aggregates(lowest="min(_serial)", size="max(_serial) - min(_serial) + 1")
+    parts = frozen.groupBy("_part").agg(*extents).toArrow().sort_by("_part")
+    sizes = parts["size"].to_numpy()
+    shifts = pa.table({"_part": parts["_part"], "_shift": start + sizes.cumsum() - sizes - parts["lowest"].to_numpy()})
+    located = frozen.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_part")
+    return located.withColumn(name, F.expr("_serial + _shift")).drop("_part", "_serial", "_shift"), int(sizes.sum())
 
 
 def top_per_key(rows: DataFrame, keys: list[str], order: str, limit: int, place: str) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``place``.
 
-    For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000) Spark applies the limit in
-    every task before the shuffle, so a hot key sends on only that many rows per task.
+    Spark applies the limit in every task before the shuffle, so a hot key sends on only that many rows per task.
+    It does so only up to a threshold of the session, which is raised here where it is too low.
     """
+    if limit > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        rows.sparkSession.conf.set(_EARLY_LIMIT_SETTING, min(limit, 2**31 - 1))
     rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return rows.withColumns(formulas(**{place: rank})).where(f"{place} <= {int(limit)}")
 

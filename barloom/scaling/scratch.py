@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from functools import partial
 
@@ -13,13 +12,16 @@ from barloom.scaling.concurrency import run_together
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset.
+
+    Such a session uses a folder in its ``spark.sql.warehouse.dir``.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise NoSharedFolderError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="barloom-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -46,3 +48,11 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = fresh_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def in_memory(rows: DataFrame) -> DataFrame:
+    """Compute a few rows now and keep them in the plan itself. Only for results bounded by the calendar or the like.
+
+    Filtering, counting and collecting them then needs no Spark job.
+    """
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)

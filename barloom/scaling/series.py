@@ -16,20 +16,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, formulas
-from barloom.scaling.hot_keys import HotKeys, find_hot_keys
-from barloom.scaling.joins import lookup
-from barloom.scaling.numbering import with_local_numbers
-from barloom.scaling.scratch import checkpoint, stage
+from barloom.scaling.hot_keys import HotKeys, find_hot_keys, salt
+from barloom.scaling.joins import broadcast_if_small
+from barloom.scaling.numbering import freeze
+from barloom.scaling.scratch import checkpoint
 
 POSITION = "_position"
 LENGTH = "_length"
 IS_LAST = f"{POSITION} = {LENGTH}"
 
 _WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,6 @@ class Fold:
 
 SUM = Fold(F.sum, "coalesce(_earlier, 0) + _local")
 MAX = Fold(F.max, "greatest(_earlier, _local)")
-PRODUCT = Fold(F.product, "IF(_earlier = 0, 0D, coalesce(_earlier, 1D) * _local)")
 
 
 @dataclass(frozen=True)
@@ -81,21 +81,32 @@ class Series:
 
     def running(self, name: str, fold: Fold, value: str) -> Series:
         """Add the fold of ``value`` over the series up to each row."""
-        so_far = Window.partitionBy(*self._partition()).orderBy(*self.order)
-        folded = fold.aggregate(F.expr(value)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-        return replace(self, rows=self.rows.withColumn(name, folded))
+        return replace(self, rows=self.rows.withColumn(name, fold.aggregate(F.expr(value)).over(self._so_far())))
+
+    def compounded(self, name: str, factor: str, peak: str = "_peak") -> Series:
+        """Add the product of a factor, never negative, up to each row, and the ``peak`` of that product so far.
+
+        A plain product that has once left the range of doubles never returns. The sum of logarithms does.
+        """
+        product, logarithm = F.product(F.expr(factor)), F.sum(F.expr(_logarithm(factor)))
+        both = self.rows.withColumns({"_product": product.over(self._so_far()), "_log": logarithm.over(self._so_far())})
+        grown = replace(self, rows=both).derive(**{name: "IF(abs(ln(_product) - _log) < 1e-10, _product, exp(_log))"})
+        return replace(self, rows=grown.rows.drop("_product", "_log")).running(peak, MAX, name)
 
     def with_totals(self, **calls: str) -> Series:
         """Add aggregates of the whole series to each of its rows. Each formula is one aggregate call."""
         return self.derive(**{name: f"{call} OVER {self._spec(_WHOLE_FRAME)}" for name, call in calls.items()})
 
-    def with_quantile(self, name: str, value: str, share: float) -> Series:
-        """Add the exact, linearly interpolated quantile of a non-null value to each row."""
-        return self.with_totals(**{name: f"percentile({value}, {share}D)"})
+    def with_quantile(self, name: str, value: str, share: float, **calls: str) -> Series:
+        """Add the exact, linearly interpolated quantile of a non-null value to each row, and further totals."""
+        return self.with_totals(**calls, **{name: f"percentile({value}, {share}D)"})
 
     def _partition(self) -> list[str]:
         return self.keys
 
+    def _so_far(self) -> WindowSpec:
+        return Window.partitionBy(*self._partition()).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+
     def _spec(self, frame: str) -> str:
         return f"(PARTITION BY {', '.join(self._partition())} ORDER BY {', '.join(self.order)} {frame})"
 
@@ -110,9 +121,11 @@ class SplitSeries(Series):
     def cut(rows: DataFrame, keys: list[str], order: list[str], hot: HotKeys) -> SplitSeries:
         """Number and cut ``rows``, which are exactly the rows of the hot keys.
 
-        A sort reads its input twice. Storing these rows costs less than sifting them from the source again.
+        A sort reads its input twice. Reading a shuffle of these rows costs less than sifting the source again.
+        The partition that a row is dealt to also breaks ties, so that even exact copies can be spread.
         """
-        series = SplitSeries(_ranked(checkpoint(rows), keys, order, hot), keys, [POSITION], hot)
+        sifted = rows.repartition(hot.tasks, F.expr(salt(rows, order))).withColumn("_dealt", F.spark_partition_id())
+        series = SplitSeries(_ranked(sifted, keys, [*order, "_dealt"], hot).drop("_dealt"), keys, [POSITION], hot)
         return series.derive(_block=series._block_of(POSITION))
 
     def rolling(self, lookback: int, *steps: Mapping[str, str]) -> Series:
@@ -122,26 +135,53 @@ class SplitSeries(Series):
         return replace(self, rows=rolled.where(f"_block = {self._block_of(POSITION)}").drop("_reader"))
 
     def running(self, name: str, fold: Fold, value: str) -> Series:
-        before = Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        per_block = self.rows.groupBy(*self._partition()).agg(fold.aggregate(F.expr(value)).alias("_earlier"))
+        earlier = per_block.withColumn("_earlier", fold.aggregate(F.col("_earlier")).over(self._blocks_before()))
+        joined = super().running("_local", fold, value).rows.join(earlier, self._partition(), "left")
+        return replace(self, rows=joined.withColumn(name, F.expr(fold.join)).drop("_earlier", "_local"))
+
+    def compounded(self, name: str, factor: str, peak: str = "_peak") -> Series:
+        """One summary per block serves both columns. It holds logarithms, as a block's own product may overflow."""
+        local = self.derive(_log=f"sum({_logarithm(factor)}) OVER {self._spec(_SO_FAR)}")
+        local = local.derive(_top=f"max(_log) OVER {self._spec(_SO_FAR)}")
         earlier = (
-            self.rows.groupBy(*self._partition())
-            .agg(fold.aggregate(F.expr(value)).alias("_earlier"))
-            .withColumn("_earlier", fold.aggregate(F.col("_earlier")).over(before))
+            local.rows.groupBy(*self._partition())
+            .agg(*aggregates(_log=f"max_by(_log, {POSITION})", _top="max(_log)"))
+            .withColumn("_earlier_log", F.sum("_log").over(self._blocks_before()))
+            .withColumn("_earlier_top", F.expr("max(coalesce(_earlier_log, 0) + _top)").over(self._blocks_before()))
+            .drop("_log", "_top")
         )
-        joined = lookup(super().running("_local", fold, value).rows, checkpoint(earlier), self._partition())
-        return replace(self, rows=joined.withColumn(name, F.expr(fold.join)).drop("_earlier", "_local"))
+        joined = replace(self, rows=local.rows.join(earlier, self._partition(), "left")).derive(
+            **{
+                name: "exp(coalesce(_earlier_log + _log, _earlier_log, _log))",
+                peak: "exp(greatest(_earlier_top, coalesce(_earlier_log, 0) + _top))",
+            }
+        )
+        return replace(self, rows=joined.rows.drop("_log", "_top", "_earlier_log", "_earlier_top"))
 
     def with_totals(self, **calls: str) -> Series:
-        return self._attach(self.rows.groupBy(*self.keys).agg(*aggregates(**calls)))
+        return replace(self, rows=self.rows.join(self._totals_per_block(calls), self._partition(), "left"))
 
-    def with_quantile(self, name: str, value: str, share: float) -> Series:
-        values = self.rows.selectExpr(*self.keys, f"{value} AS _value", f"{POSITION} AS _tie")
-        weight = f"(1 - abs({POSITION} - 1 - {share}D * ({LENGTH} - 1)))"
-        nearest = _ranked(values, self.keys, ["_value", "_tie"], self.hot).where(f"{weight} > 0")
-        return self._attach(nearest.groupBy(*self.keys).agg(*aggregates(**{name: f"sum({weight} * _value)"})))
+    def with_quantile(self, name: str, value: str, share: float, **calls: str) -> Series:
+        """A sketch brackets the quantile, and values outside are moved to the bracket's ends, which leaves it as is.
 
-    def _attach(self, per_key: DataFrame) -> Series:
-        return replace(self, rows=lookup(self.rows, checkpoint(per_key), self.keys))
+        Spark's exact percentile keeps one count per distinct value, and the bracket holds under a task's worth.
+        """
+        accuracy = 10 * self.hot.tasks
+        # The margin covers the sketch's error and, in a series longer than the accuracy, the next value too.
+        ends = f"array({max(share - 4 / accuracy, 0.0)}D, {min(share + 4 / accuracy, 1.0)}D)"
+        bracketed = self.with_totals(_ends=f"percentile_approx({value}, {ends}, {accuracy})")
+        moved = f"IF({LENGTH} > {accuracy}, greatest(_ends[0], least(_ends[1], {value})), {value})"
+        totals = bracketed._totals_per_block({**calls, name: f"percentile({moved}, {share}D)"})
+        return replace(self, rows=self.rows.join(totals, self._partition(), "left"))
+
+    def _totals_per_block(self, calls: Mapping[str, str]) -> DataFrame:
+        """Each series' totals, copied for each of its blocks so that the join back has no hot key."""
+        totals = self.rows.groupBy(*self.keys).agg(*aggregates(**calls, _last_block="max(_block)"))
+        return totals.selectExpr(*self.keys, *calls, "explode(sequence(0L, _last_block)) AS _block")
+
+    def _blocks_before(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 
     def _partition(self) -> list[str]:
         return [*self.keys, "_block"]
@@ -176,7 +216,7 @@ def _ranked(rows: DataFrame, keys: list[str], order: list[str], hot: HotKeys) ->
     Each range of the sort numbers its own rows, and one summary row per series and range joins them up.
     """
     in_order = rows.repartitionByRange(hot.tasks, *keys, *order).sortWithinPartitions(*keys, *order)
-    numbered = stage(with_local_numbers(in_order))
+    numbered = freeze(in_order)
     by_series = f"PARTITION BY {', '.join(keys)}"
     ranges = numbered.groupBy(*keys, "_part").agg(*aggregates(lowest="min(_serial)", size="count(*)"))
     offsets = ranges.selectExpr(
@@ -185,5 +225,9 @@ def _ranked(rows: DataFrame, keys: list[str], order: list[str], hot: HotKeys) ->
         f"sum(size) OVER ({by_series} ORDER BY _part) - size - lowest + 1 AS _shift",
         f"sum(size) OVER ({by_series}) AS {LENGTH}",
     )
-    located = lookup(numbered, checkpoint(offsets), [*keys, "_part"])
+    located = numbered.join(broadcast_if_small(checkpoint(offsets)), [*keys, "_part"])
     return located.selectExpr(*rows.columns, f"_serial + _shift AS {POSITION}", LENGTH)
+
+
+def _logarithm(factor: str) -> str:
+    return f"IF({factor} = 0, double('-Infinity'), ln({factor}))"

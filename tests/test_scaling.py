@@ -9,14 +9,16 @@ import pandas as pd
 import pytest
 
 from barloom.errors import NoSharedFolderError
+from barloom.operators.risk import with_drawdown
+from barloom.scaling import hot_keys
 from barloom.scaling.components import connected_components
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.hot_keys import find_hot_keys
 from barloom.scaling.joins import fan_out_join, fits_broadcast, lookup
-from barloom.scaling.numbering import number_rows
+from barloom.scaling.numbering import number_rows, top_per_key
 from barloom.scaling.scratch import shared_root
-from barloom.scaling.series import LENGTH, MAX, POSITION, PRODUCT, SUM, per_series
-from tests.builders import frame, rows_of
+from barloom.scaling.series import LENGTH, MAX, POSITION, SUM, per_series
+from tests.builders import bar, feed_of, frame, rows_of
 
 
 def largest_task_share(rows) -> float:
@@ -43,7 +45,7 @@ def test_series_results_do_not_depend_on_how_they_are_split(strained, task_rows)
 
     def compute(series):
         steps = {"step": f"x - lag(x) OVER {series.window()}"}, {"drift": f"sum(step) OVER {series.window(20)}"}
-        folded = series.running("total", SUM, "x").running("growth", PRODUCT, "x").running("peak", MAX, "growth")
+        folded = series.running("total", SUM, "x").running("highest", MAX, "x").compounded("growth", "x", "peak")
         return folded.rolling(20, *steps).with_totals(mean="avg(x)").with_quantile("low", "x", 0.05).rows
 
     rows = strained(task_rows).createDataFrame(table)
@@ -56,6 +58,8 @@ def test_series_results_do_not_depend_on_how_they_are_split(strained, task_rows)
         LENGTH: x.transform("size"),
         "drift": x.transform(lambda values: values.diff().rolling(20, 1).sum()),
         "total": x.cumsum(),
+        "highest": x.cummax(),
+        "growth": x.cumprod(),
         "peak": x.cumprod().groupby(table["key"]).cummax(),
         "mean": x.transform("mean"),
         "low": x.transform("quantile", 0.05),
@@ -64,6 +68,37 @@ def test_series_results_do_not_depend_on_how_they_are_split(strained, task_rows)
         np.testing.assert_allclose(actual[name], values, rtol=1e-12, atol=1e-12, err_msg=name)
 
 
+@pytest.mark.parametrize("falls, rises, final", [(100, 100, 1e200), (200, 100, 1)])
+@pytest.mark.parametrize("task_rows", [1600, 10_000])
+def test_compounding_survives_stretches_beyond_the_range_of_doubles(strained, task_rows, falls, rises, final):
+    prices = [(1.0, 100.0)] * falls + [(10_000.0, 1.0)] * rises + [(1.0, 1.0)] * 1500
+    feed = feed_of(strained(task_rows), [bar("A", offset, *pair) for offset, pair in enumerate(prices)])
+    result = feed.per_ticker(["daily_return"], lambda series: with_drawdown(series).rows)
+    growth = [value for _, value in rows_of(result, "record_id", "cumulative_return")]
+    assert None not in growth and growth[-1500:] == pytest.approx([final] * 1500, rel=1e-9)
+
+
+def test_every_hot_key_is_split_even_if_they_are_too_many_to_broadcast(wide, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_KEYS", 3)
+    rows = wide.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 10 ELSE id + 10 END AS key", "id")
+    hot = find_hot_keys(rows, ["key"])
+    ordinary, oversized = hot.separate(rows)
+    assert hot.joined_up_to and (ordinary.count(), oversized.count()) == (1000, 2000)
+    table = wide.range(-1, 100).selectExpr("id AS key", "-id AS value")
+    assert rows_of(lookup(rows, table, ["key"])) == rows_of(rows.join(table, "key", "left"))
+
+
+def test_the_limit_for_a_task_holds_at_any_size(spark):
+    sizes = spark.range(50_000).selectExpr("id AS key", "80000000L AS _rows")
+    hot = hot_keys.pick_hot_keys(sizes)
+    assert (hot.task_rows, hot.table.count()) == (2_000_000, 50_000)
+
+
+def test_a_long_top_list_is_still_cut_before_the_shuffle(wide, capsys):
+    top_per_key(wide.range(20_000).selectExpr("id % 2 AS key", "id"), ["key"], "id", 5000, "place").explain()
+    assert "row_number(), 5000, Partial" in capsys.readouterr().out
+
+
 def test_copies_of_one_key_and_time_are_spread_over_tasks(wide):
     rows = wide.range(3000).selectExpr("IF(id % 2 = 0, -1, id % 200) AS key", "0 AS time", "id")
 
