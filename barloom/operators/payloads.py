@@ -7,8 +7,10 @@ without leaving the JVM. A malformed body or value never fails a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, aliased
+from barloom.functions.json_limits import MAX_NUMBER, within_limits
 from barloom.functions.json_values import json_number, json_text, loose_number
 from barloom.functions.numbers import finite
 from barloom.operators.cleaning import IS_VALID, clean
@@ -56,7 +58,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     A variant sorts object members by name, so a second reading supplies the members in document order.
     """
-    members = "IF(document IS NULL, NULL, from_json(body, 'data map<string, variant>').data)"
+    members = "IF(document IS NULL, NULL, from_json(json, 'data map<string, variant>').data)"
     entry = (
         "struct(member.key AS name, try_cast(member.value AS array<variant>) AS elements, "
         "try_variant_get(member.value, '$.error', 'string') AS error_text)"
@@ -193,14 +195,28 @@ def transformation_outcomes(parsed: DataFrame, enriched: DataFrame) -> DataFrame
 def _with_document(bodies: DataFrame, members: str) -> DataFrame:
     """Add ``document``, the given members of the body; null unless the whole body is one JSON object.
 
-    Spark's parsers stop after the first value and ignore what trails it. So the body is parsed as the first
-    element of a list whose second is the body's own hash: only a well-formed body leaves that in place.
+    A body that the parser refuses is tried again with its extreme values cut down. Only such bodies pass through
+    Python. ``json`` is the text that was parsed in the end.
     """
-    pair = "try_parse_json(concat('[', body, ',', seal, ']'))"
-    sealed = bodies.selectExpr("*", "xxhash64(body) AS seal", f"{pair} AS pair")
+    tried = _parsed(bodies, "body", members, "at_once")
+    refused = F.expr(f"IF(at_once IS NULL AND octet_length(body) > {MAX_NUMBER}, body, NULL)")
+    retried = _parsed(tried.withColumn("cut_down", within_limits(refused)), "cut_down", members, "retried")
+    return retried.selectExpr(
+        *bodies.columns, "coalesce(cut_down, body) AS json", "coalesce(at_once, retried) AS document"
+    )
+
+
+def _parsed(rows: DataFrame, text: str, members: str, name: str) -> DataFrame:
+    """Add the members of the JSON object in the column ``text``.
+
+    Spark's parsers stop after the first value and ignore what trails it. So the text is parsed as the first
+    element of a list whose second is the text's own hash: only a well-formed text leaves that in place.
+    """
+    pair = f"try_parse_json(concat('[', {text}, ',', seal, ']'))"
+    sealed = rows.selectExpr("*", f"xxhash64({text}) AS seal", f"{pair} AS pair")
     intact = "try_variant_get(pair, '$[1]', 'bigint') = seal"
     document = f"IF({intact}, try_variant_get(pair, '$[0]', 'struct<{members}>'), NULL)"
-    return sealed.selectExpr(*bodies.columns, _computed_once(document, "document"))
+    return sealed.selectExpr(*rows.columns, _computed_once(document, name))
 
 
 def _read_fields(elements: DataFrame, **fields: str) -> DataFrame:

@@ -90,3 +90,19 @@ def test_response_outcomes(spark):
     }
     outcomes = rows_of(payloads.response_outcomes(responses(spark, cases)))
     assert dict(zip(cases, (outcome[1:] for outcome in outcomes))) == cases
+
+
+def test_an_extreme_value_does_not_cost_a_body_its_records(spark):
+    number, nested = "9" * 1002, '[{"a":' * 20_000 + "1" + "}]" * 20_000
+    valid = [f'"x": {number}', f'"{"k" * 60_000}": 1', f'"x": "{"t" * 21_000_000}"', f'"x": {nested}']
+    invalid = [f'"x": 0{number}', f'"x": {nested.replace("1", "NaN")}', f'"x": {nested[:-1]}', f'"x": {number},']
+    extras = [GOOD_POST.replace('"Open"', f'{member}, "Open"') for member in valid + invalid]
+    long_price = GOOD_POST.replace('"Open": 10', f'"Open": 10.{"0" * 1100}')
+    spoilt = json.dumps({"raw_data": [RECORD, {**RECORD, "Volume": int(number)}]})
+    outcomes = payloads.post_outcomes(posted(spark, [long_price, spoilt, *extras]))
+    expected = [("success", 1)] * 6 + [("unreadable", None)] * 4
+    assert [row[1:] for row in rows_of(outcomes, "post_id", "status", "records_processed")] == expected
+
+    response = json.dumps({"batch_id": "b", "x": int(number), "data": {"Z": [RECORD], "A": [RECORD]}})
+    records = payloads.strict_records(payloads.response_elements(responses(spark, [response])))
+    assert rows_of(records, "record_no", "batch_id", "entry_name", "volume") == [(1, "b", "Z", 100), (2, "b", "A", 100)]
