@@ -5,10 +5,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, formulas
 from barloom.functions.dates import SECONDS_PER_DAY
 from barloom.operators.feed import BAR_IDENTITY, Feed
+from barloom.scaling.concurrency import run_together
 from barloom.scaling.joins import lookup
 from barloom.scaling.scratch import checkpoint
 from barloom.scaling.series import POSITION, Series
@@ -45,15 +47,19 @@ def anomaly_scores(feed: Feed, alert_from: float) -> DataFrame:
     """Score each bar by the largest robust z-score of its signals, and name that signal as the ``cause``.
 
     A ticker's normal behaviour is the median and the 10-90% spread of each signal, which the anomalies
-    themselves hardly move. Tickers with fewer than ``MIN_BARS`` bars get no score.
+    themselves hardly move. A ticker with fewer than ``MIN_BARS`` bars is held against the whole market instead.
     """
     measured = checkpoint(feed.per_ticker([*PRICES, "volume"], _measure))
     deciles = {f"usual_{s.name}": f"percentile_approx({s.name}, array(0.1, 0.5, 0.9), 2000)" for s in _SIGNALS}
-    normal = measured.groupBy("ticker").agg(*aggregates(bars="count(*)", **deciles)).where(f"bars >= {MIN_BARS}")
+    own = measured.groupBy("ticker").agg(*aggregates(bars="count(*)", **deciles)).where(f"bars >= {MIN_BARS}")
+    normal, market = run_together(
+        measured.sparkSession, lambda: checkpoint(own), measured.agg(*aggregates(**deciles)).first
+    )
     score = f"greatest({', '.join(f'abs({signal.name}_z)' for signal in _SIGNALS)})"
     causes = " ".join(f"WHEN abs({signal.name}_z) THEN '{signal.name}'" for signal in _SIGNALS)
     return (
-        lookup(measured, checkpoint(normal), ["ticker"])
+        lookup(measured, normal, ["ticker"])
+        .withColumns({name: F.coalesce(name, F.lit(market[name]).cast("array<double>")) for name in deciles})
         .selectExpr(*BAR_IDENTITY, *(f"{_z_score(signal)} AS {signal.name}_z" for signal in _SIGNALS))
         .withColumns(formulas(anomaly_score=score))
         .withColumns(formulas(cause=f"CASE anomaly_score {causes} END"))

@@ -25,6 +25,10 @@ STATUS_COUNTS = {f"{status}_runs": f"count_if(status = '{status}')" for status i
 SLOW_MS = 2000
 TOO_SLOW_MS = 5000
 
+# Shares of failed calls, in percent, above which it counts as degraded and as unhealthy.
+SOME_FAILURES = 1
+MANY_FAILURES = 50
+
 
 def runs(calls: DataFrame) -> DataFrame:
     """One row per run, with the outcome of both steps and its status."""
@@ -63,12 +67,14 @@ def latest_errors(calls: DataFrame, limit: int) -> DataFrame:
 
 
 def latency(calls: DataFrame) -> DataFrame:
-    """Failures and response times of each step per day, and the health that its median response time implies.
+    """Failures and response times of each step per day, and its health.
 
+    Health is the worse of two grades, one for the share of failed calls and one for the median response time.
     The percentiles are exact. They are merged from counts per distinct millisecond, not from single calls.
     """
     health = (
-        f"CASE WHEN median_ms <= {SLOW_MS} THEN 'healthy' WHEN median_ms <= {TOO_SLOW_MS} THEN 'degraded' "
+        f"CASE WHEN median_ms <= {SLOW_MS} AND 100 * failed_calls <= {SOME_FAILURES} * calls THEN 'healthy' "
+        f"WHEN median_ms <= {TOO_SLOW_MS} AND 100 * failed_calls <= {MANY_FAILURES} * calls THEN 'degraded' "
         "ELSE 'unhealthy' END"
     )
     return (

@@ -229,10 +229,13 @@ def test_planted_anomalies_alert_and_ordinary_bars_do_not(spark):
     records[100] = bar("AA", 100, high_price=30.0, volume=5000)
     records[200] = bar("AA", 200, volume=5_000_000)
     records[299] = bar("AA", 299, 1000.0, 1000.0, volume=5000)
-    records += bars("FLAT", [10] * 30 + [10.01]) + bars("NEW", [1, 99])
+    records += bars("FLAT", [10] * 30 + [10.01]) + bars("NEW", [10.1, 99], volume=5000)
     scores = anomalies.anomaly_scores(feed_of(spark, records), 8)
-    assert rows_of(scores.where("is_alert"), "record_id", "cause") == [(101, "range"), (201, "volume"), (300, "gap")]
-    assert rows_of(scores.where("ticker = 'NEW'"), "anomaly_score", "is_alert") == [(None, False)] * 2
+    alerts = rows_of(scores.where("is_alert AND ticker <> 'NEW'"), "record_id", "cause")
+    assert alerts == [(101, "range"), (201, "volume"), (300, "gap")]
+    # A ticker that is too new to have habits of its own is held against the market.
+    assert rows_of(scores.where("ticker = 'NEW'"), "record_id", "is_alert") == [(332, False), (333, True)]
+    assert scores.where("anomaly_score IS NULL").isEmpty()
 
 
 def test_repeats_breaks_and_the_bar_after_a_spike_raise_no_alert(spark):
