@@ -19,3 +19,11 @@ class TickerNotFoundError(BarloomError):
 
 class NoSharedFolderError(BarloomError):
     """A cluster session names no folder that all executors can reach."""
+
+
+class ConcurrentWriteError(BarloomError):
+    """Another job changed a table between this job's reading and writing it."""
+
+
+class NoDataError(BarloomError):
+    """Nothing is stored for a ticker and period."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,40 @@ def write_new_file(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def claim_file(spark: SparkSession, location: str, text: str) -> bool:
+    """Make a small file appear with all its content at once. False if the name is taken."""
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    write_new_file(spark, draft, text)
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path) or not file_system.rename(_locate(spark, draft)[1], path):
+        return False
+    # Some file systems let a rename replace a file that has only just appeared.
+    return read_file(spark, location) == text
+
+
+def read_file(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def last_numbered_file(spark: SparkSession, folder: str) -> int:
+    """The highest of the files 1, 2, 3 and so on in a folder, or 0. It is found by bisection, without a listing."""
+    file_system, path = _locate(spark, folder)
+
+    def is_missing(number: int) -> bool:
+        return not file_system.exists(path.suffix(f"/{number}"))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 8
+    return bisect_left(range(beyond), True, lo=beyond // 8 + 1, key=is_missing) - 1
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

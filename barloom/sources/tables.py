@@ -1,39 +1,51 @@
 """Output tables whose writes take effect completely or not at all.
 
 Plain Parquet has no transactions, and overwriting a folder destroys it before the new rows exist. So every
-write goes to a new numbered folder, ``commit=00000007-append``, which counts once Spark has put its
-``_SUCCESS`` marker there. A failed write is never read, and nothing is ever deleted or changed in place.
-A table has one writer at a time.
+write goes to a new folder, ``commit=00000007-append-…``, which counts once the manifest of that number lists
+it. A manifest names only the folders in use, so a table's past does not slow it down. A failed write is never
+read, and nothing is ever deleted or changed in place. Of two overlapping writers the slower one fails.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import json
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.errors import MissingTableError
-from barloom.sources.files import escape_glob, find_paths, size_in_bytes
-
-# The kinds of commit. ``rewrite-N`` stands in for the commits from number N on, in the partitions that it holds.
-_APPEND, _REPLACE, _REWRITE = "append", "replace", "rewrite"
+from barloom.errors import ConcurrentWriteError, MissingTableError
+from barloom.scaling.concurrency import run_together
+from barloom.sources.files import claim_file, escape_glob, find_paths, last_numbered_file, read_file, size_in_bytes
 
 # ``compact`` acts on a partition that is scattered over more commits than this.
 MAX_PIECES = 24
 
 
 @dataclass(frozen=True)
+class _Manifest:
+    """A table's state: each partition's commits, oldest first, and the last labelled append with its commit."""
+
+    number: int = 0
+    pieces: dict[str, list[str]] = field(default_factory=dict)
+    labelled: dict[str, str] = field(default_factory=dict)
+    schema: str = ""
+    key: Sequence[str] = ()
+
+
+@dataclass
 class Table:
     """A folder of commits. Written rows are fitted to ``schema``; columns they lack are null.
 
     With a ``key``, appended rows supersede all earlier rows of their key. That makes an upsert cost as much
     as its changes, not as much as the table. The key must determine the ``partition_by`` column.
     ``sort_by`` orders each file, so that a filter on those columns can skip most of it.
+
+    A write raises ``ConcurrentWriteError`` if another writer has changed the table since this object read it.
     """
 
     spark: SparkSession
@@ -42,37 +54,45 @@ class Table:
     partition_by: str | None = None
     key: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    _seen: _Manifest | None = field(default=None, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
-        return bool(self._commits())
+        return self._current().number > 0
 
-    def read(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows as of now; later commits do not change the returned frame.
 
         ``keep`` narrows the rows down by their key before superseded ones are weeded out.
         """
-        pieces = self._live_pieces().values()
-        rows = self._scan([folder for folders in pieces for folder in folders])
-        if keep:
-            rows = keep(rows)
-        if any(len(folders) > 1 for folders in pieces):
-            rows = self._without_superseded(rows)
-        return rows.selectExpr(*self._fields.names)
+        state = self._current()
+        oldest = [f"{commits[0]}/{part}" for part, commits in state.pieces.items()]
+        later = [f"{commit}/{part}" for part, commits in state.pieces.items() for commit in commits[1:]]
+        if not (state.key and later):
+            return keep(self._scan(oldest + later)).selectExpr(*self._fields.names)
+        # The oldest pieces hold most rows. They are only filtered, without a shuffle while the changes are small.
+        base, changes = (keep(self._scan(part)).withColumn("_key", F.struct(*state.key)) for part in (oldest, later))
+        unchanged = base.join(changes.select("_key").distinct(), "_key", "left_anti")
+        return unchanged.unionByName(_without_superseded(changes, state.key)).selectExpr(*self._fields.names)
 
     def append(self, rows: DataFrame, once_as: str | None = None) -> DataFrame:
-        """Add rows and return them as stored. A second append with the same ``once_as`` label adds nothing."""
-        kind = f"{_APPEND}-{once_as}" if once_as else _APPEND
-        done = self._commits(kind) if once_as else []
-        return self._scan(done or [self._write(rows, kind)]).selectExpr(*self._fields.names)
+        """Add rows and return them as stored. Repeating the last ``once_as`` label adds nothing."""
+        state = self._current()
+        if not (commit := state.labelled.get(once_as)):
+            commit, parts = self._write(rows, "append")
+            pieces = state.pieces | {part: [*state.pieces.get(part, []), commit] for part in parts}
+            self._commit(pieces, {once_as: commit} if once_as else state.labelled)
+        return self._scan([commit]).selectExpr(*self._fields.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table and return them as stored."""
-        return self._scan([self._write(rows, _REPLACE)]).selectExpr(*self._fields.names)
+        return self._switch_to(*self._write(rows, "replace"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make these rows the whole content of the partitions they fall in; other partitions stay."""
-        self._write(rows, f"{_REWRITE}-0")
+        state = self._current()
+        commit, parts = self._write(rows, "rewrite")
+        self._commit(state.pieces | {part: [commit] for part in parts}, state.labelled)
 
     def compact(self, max_pieces: int = MAX_PIECES) -> None:
         """Merge the small files that many commits have left. The rows stay the same.
@@ -80,68 +100,67 @@ class Table:
         An old piece is left alone while it outweighs all later ones together, so a stream of small writes
         does not rewrite a large table again and again.
         """
-        for pieces in self._live_pieces().values():
-            if len(pieces) > max_pieces:
-                sizes = [size_in_bytes(self.spark, f"{self.path}/{piece}") for piece in pieces]
+        state, staying, merged = self._current(), {}, []
+        for part, commits in state.pieces.items():
+            if len(commits) > max_pieces:
+                sizes = [size_in_bytes(self.spark, f"{self.path}/{commit}/{part}") for commit in commits]
                 first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), 0)
-                rows = self._without_superseded(self._scan(pieces[first:]))
-                # Reaching back to the last piece that stays also covers what earlier merges stood in for.
-                since = _number(pieces[first - 1]) + 1 if first else 0
-                self._write(rows.hint("rebalance"), f"{_REWRITE}-{since}")
+                staying[part] = commits[:first]
+                merged += [f"{commit}/{part}" for commit in commits[first:]]
+        if merged:
+            rows = _without_superseded(self._scan(merged), state.key)
+            commit, _ = self._write(rows.hint("rebalance", *filter(None, [self.partition_by])), "merge")
+            self._commit(state.pieces | {part: [*kept, commit] for part, kept in staying.items()}, state.labelled)
 
     def unused_folders(self) -> list[str]:
         """Failed and wholly superseded commits, for a retention job to remove while nothing is running."""
-        live = {folder.split("/")[0] for folders in self._live_pieces().values() for folder in folders}
-        needed = {*live, *self._commits(_REPLACE)[-1:], *self._commits(f"{_APPEND}-*")[-1:]}
+        state = self._current()
+        needed = {commit for commits in (*state.pieces.values(), state.labelled.values()) for commit in commits}
         return [f"{self.path}/{name}" for name in find_paths(self.spark, self.path, "commit=*") if name not in needed]
 
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _commits(self, kind: str = "*") -> list[str]:
-        return _finished_commits(self.spark, self.path, kind)
-
-    def _live_pieces(self) -> dict[str, list[str]]:
-        """The folders that make up each partition. An unpartitioned table is one nameless partition."""
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if _kind(commit) == _REPLACE), default=0)
-        live = set(commits[start:])
-        pieces: dict[str, list[str]] = defaultdict(list)
-        pattern = f"commit=*/{self.partition_by}=*" if self.partition_by else "commit=*"
-        for folder in find_paths(self.spark, self.path, pattern):
-            commit, _, partition = folder.partition("/")
-            if commit not in live:
-                continue
-            if _kind(commit) == _REWRITE:
-                since = int(commit.split("-")[2])
-                pieces[partition] = [piece for piece in pieces[partition] if _number(piece) < since]
-            pieces[partition].append(folder)
-        return pieces
-
-    def _without_superseded(self, rows: DataFrame) -> DataFrame:
-        if not self.key:
-            return rows
-        age = F.expr(f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)")
-        return rows.withColumn("_age", age).where("_age = 1")
+    def _current(self) -> _Manifest:
+        state = _last_manifest(self.spark, self.path)
+        self._seen = self._seen or state
+        return state
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields]
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self._fields]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = self.spark.read.schema(f"{self.schema}, commit string").option("basePath", self.path)
         return reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        attempts = find_paths(self.spark, self.path, "commit=*")
-        number = 1 + max(map(_number, attempts), default=0)
-        commit = f"commit={number:08d}-{kind}"
+    def _write(self, rows: DataFrame, kind: str) -> tuple[str, list[str]]:
+        """Write a commit's folder, and name it and its partitions. An unpartitioned table has one nameless one."""
+        commit = f"commit={(self._seen or self._current()).number + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows = rows.to(self._fields)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{commit}", partitionBy=self.partition_by)
-        return commit
+        rows.write.parquet(f"{self.path}/{commit}", partitionBy=self.partition_by)
+        if not self.partition_by:
+            return commit, [""]
+        return commit, find_paths(self.spark, f"{self.path}/{commit}", f"{self.partition_by}=*")
+
+    def _switch_to(self, commit: str, parts: list[str]) -> DataFrame:
+        self._commit({part: [commit] for part in parts}, self._seen.labelled)
+        return self._scan([commit]).selectExpr(*self._fields.names)
+
+    def _commit(self, pieces: dict[str, list[str]], labelled: dict[str, str]) -> None:
+        seen, self._seen = self._seen, None
+        state = replace(seen, number=seen.number + 1, pieces=pieces, labelled=labelled, schema=self.schema)
+        text = json.dumps(asdict(replace(state, key=self.key or seen.key)))
+        if not claim_file(self.spark, f"{self.path}/_manifests/{state.number}", text):
+            raise ConcurrentWriteError(f"another job has changed {self.path} meanwhile; run this one again")
+
+
+def replace_together(*changes: tuple[Table, DataFrame]) -> list[DataFrame]:
+    """Replace several tables, in the given order, but only once the new rows of all have been written."""
+    written = run_together(changes[0][0].spark, *(partial(table._write, rows, "replace") for table, rows in changes))
+    return [table._switch_to(*commit) for (table, _), commit in zip(changes, written)]
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -151,22 +170,22 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that ``publish`` last wrote to ``path``."""
-    commits = _finished_commits(spark, path)
-    if not commits:
+    """The current rows of any table that a job has written to ``path``."""
+    state = _last_manifest(spark, path)
+    if not state.number:
         raise MissingTableError(f"nothing has been published to {path}")
-    if _kind(commits[-1]) != _REPLACE:
-        raise ValueError(f"{path} is made up of several commits; read it through its Table")
-    return spark.read.parquet(escape_glob(f"{path}/{commits[-1]}"))
-
-
-def _finished_commits(spark: SparkSession, path: str, kind: str = "*") -> list[str]:
-    return [marker.split("/")[0] for marker in find_paths(spark, path, f"commit=*-{kind}/_SUCCESS")]
+    return Table(spark, path, state.schema).read()
 
 
-def _number(folder: str) -> int:
-    return int(folder.removeprefix("commit=").split("-")[0])
+def _last_manifest(spark: SparkSession, path: str) -> _Manifest:
+    number = last_numbered_file(spark, f"{path}/_manifests")
+    return _Manifest(**json.loads(read_file(spark, f"{path}/_manifests/{number}"))) if number else _Manifest()
 
 
-def _kind(commit: str) -> str:
-    return commit.split("-")[1]
+def _without_superseded(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    if not key:
+        return rows
+    # A key may have any number of rows, so its newest commit is aggregated and joined, not ranked in one task.
+    keyed = rows.withColumn("_version", F.struct(F.struct(*key).alias("key"), "commit"))
+    newest = keyed.groupBy("_version.key").agg(F.max("_version").alias("_version")).select("_version")
+    return keyed.join(newest, "_version", "left_semi").drop("_version")

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import re
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from barloom.errors import MissingTableError
-from barloom.sources.files import escape_glob
+from barloom.errors import ConcurrentWriteError, MissingTableError
+from barloom.sources import tables
+from barloom.sources.files import escape_glob, last_numbered_file
 from barloom.sources.tables import Table, publish, read_published
 from tests.builders import frame, rows_of
 
@@ -39,7 +42,7 @@ def test_a_failed_write_is_never_seen(table, rows):
     assert rows_of(stored.read()) == [(1, "a", 1), (2, "d", 4)]
 
 
-def test_files_without_a_success_marker_do_not_count(table, rows):
+def test_files_that_no_manifest_lists_do_not_count(table, rows):
     stored = table()
     stored.append(rows((1, "a", 1)))
     half_written = f"{stored.path}/commit=00000002-append"
@@ -63,8 +66,7 @@ def test_the_last_published_rows_can_be_read_without_knowing_their_schema(spark,
         publish(rows((1, "a", value)), stored.path)
     assert rows_of(read_published(spark, stored.path)) == [(1, "a", 2)]
     stored.append(rows((1, "b", 3)))
-    with pytest.raises(ValueError):
-        read_published(spark, stored.path)
+    assert rows_of(read_published(spark, stored.path)) == [(1, "a", 2), (1, "b", 3)]
 
 
 def test_a_labelled_append_happens_once(table, rows):
@@ -92,7 +94,7 @@ def test_upserts_supersede_whole_keys_and_survive_compaction(table, rows, partit
     assert rows_of(stored.read()) == expected
     stored.compact(max_pieces=1)
     assert rows_of(stored.read()) == expected
-    assert f"{stored.path}/commit=00000002-append" in stored.unused_folders()
+    assert any("commit=00000002-append" in folder for folder in stored.unused_folders())
 
 
 @pytest.mark.parametrize("partition_by", [None, "year"])
@@ -102,12 +104,12 @@ def test_compaction_leaves_a_large_old_piece_alone(spark, table, rows, partition
     for value in (1, 2, 3):
         stored.append(rows((1, "7", value), (1, f"new {value}", value)), once_as=f"batch{value}")
     stored.compact(max_pieces=3)
-    assert spark.read.parquet(escape_glob(f"{stored.path}/commit=00000005-rewrite-2")).count() == 4
+    assert spark.read.parquet(f"{escape_glob(stored.path)}/commit=00000005-merge-*").count() == 4
     assert stored.read().count() == 20_003
     changed = rows_of(stored.read().where("value > 0"), "name", "value")
     assert changed == [("7", 3), ("new 1", 1), ("new 2", 2), ("new 3", 3)]
     # The last label stays, or a replay of its micro-batch would append again.
-    assert [folder.rsplit("-", 1)[1] for folder in stored.unused_folders()] == ["batch1", "batch2"]
+    assert [Path(folder).name[:15] for folder in stored.unused_folders()] == ["commit=00000002", "commit=00000003"]
 
 
 def test_retiring_unused_commits_brings_no_merged_rows_back(table, rows):
@@ -119,5 +121,41 @@ def test_retiring_unused_commits_brings_no_merged_rows_back(table, rows):
         stored.compact(max_pieces=2)
     before = rows_of(stored.read())
     for folder in stored.unused_folders():
-        Path(folder, "_SUCCESS").unlink()
+        shutil.rmtree(folder)
     assert rows_of(stored.read()) == before and len(before) == 6
+
+
+def test_the_slower_of_two_overlapping_writers_fails_and_can_try_again(table, rows):
+    slower, faster = table(), table()
+    assert rows_of(slower.read()) == []
+    faster.append(rows((1, "faster", 1)))
+    with pytest.raises(ConcurrentWriteError):
+        slower.append(rows((1, "slower", 1)))
+    assert rows_of(slower.read()) == [(1, "faster", 1)]
+    slower.append(rows((1, "slower", 2)))
+    assert rows_of(table().read()) == [(1, "faster", 1), (1, "slower", 2)]
+
+
+def test_a_long_past_is_never_listed_or_read(spark, table, rows, monkeypatch):
+    table().append(rows((1, "a", 1)))
+    manifests = Path(table().path, "_manifests")
+    for number in range(2, 3001):
+        (manifests / str(number)).write_text("never read")
+        if number < 70:
+            assert last_numbered_file(spark, str(manifests)) == number
+    (manifests / "3001").write_text((manifests / "1").read_text().replace('"number": 1', '"number": 3001'))
+    monkeypatch.delattr(tables, "find_paths")
+    aged = table()
+    aged.append(rows((1, "b", 2)))
+    aged.compact(max_pieces=1)
+    assert rows_of(aged.read()) == [(1, "a", 1), (1, "b", 2)]
+
+
+def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, table, rows, capsys):
+    stored = table(key=("name",))
+    stored.append(spark.range(1000).selectExpr("1 AS year", "nullif(string(id), '0') AS name", "0 AS value"))
+    stored.append(rows((1, "7", 1), (1, None, 1)))
+    current = read_published(spark, stored.path)
+    assert current.selectExpr("count(*)", "sum(value)").first() == (1000, 2)
+    current.explain()
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", capsys.readouterr().out)
