@@ -60,7 +60,8 @@ def plan_mix(
     weights the highest counts. A null text has size 0. Rows with the same id and source, even null ones, are one
     document whose size is their sum. Other columns are ignored.
     """
-    sized = docs.select("doc_id", "source", F.greatest(word_count("text") if size is None else size, F.lit(0)).alias("size"))
+    size = word_count("text") if size is None else size
+    sized = docs.select("doc_id", "source", F.greatest(size, F.lit(0)).alias("size"))
     units = stage(sized.groupBy("doc_id", "source").agg(*aggregates(size="sum(size)", listed="count(*)")))
     units = units.withColumn("stratum", F.struct("source"))
     sources = stage(_targets(units, weights, settings))

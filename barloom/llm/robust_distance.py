@@ -92,7 +92,8 @@ def _starts(points: DataFrame, floors: Mapping[str, float]) -> DataFrame:
 
     quartiles = "percentile_approx({x}, array(0.25, 0.5, 0.75), 200)"
     robust = start(0, f"{quartiles}[1]", f"({quartiles}[2] - {quartiles}[0]) / 1.349")
-    both = points.groupBy("cohort").agg(*aggregates(starts=f"array({robust}, {start(1, 'avg({x})', 'stddev_pop({x})')})"))
+    classical = start(1, "avg({x})", "stddev_pop({x})")
+    both = points.groupBy("cohort").agg(*aggregates(starts=f"array({robust}, {classical})"))
     return both.selectExpr("cohort", "inline(starts)", "double('inf') AS log_det")
 
 
@@ -101,7 +102,8 @@ def _step(measured: DataFrame, floors: Mapping[str, float], share: float, covera
     terms = ["1D", *floors]
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2))
     distance_bin = F.floor(F.log1p("distance2") * _BINS_PER_LOG_UNIT).alias("bin")
-    bins = measured.groupBy("cohort", "start", distance_bin).agg(*aggregates(sums=f"array({sums})", before="max(log_det)"))
+    moments_per_bin = aggregates(sums=f"array({sums})", before="max(log_det)")
+    bins = measured.groupBy("cohort", "start", distance_bin).agg(*moments_per_bin)
     floor_variances = np.diag(np.square(list(floors.values())))
     inflation = _consistency_factor(coverage or share, len(floors))
 

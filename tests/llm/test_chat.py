@@ -37,12 +37,14 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         {"type": "document", "uri": "c.pdf", "pages": 3},
     ]
     answer = [{"type": "text", "text": "Like"}, {"type": "image", "uri": "d.png"}, {"type": "text", "text": "a < b"}]
-    (segment,) = format_conversations(typed_turns(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)])).collect()
+    turns = typed_turns(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)])
+    (segment,) = format_conversations(turns).collect()
     assert segment.text == (
         '<turn role="user">\n🙂 Compare <\\image/>\n<image/>\n<audio/>\n<document/></turn>\n'
         '<turn role="assistant">\nLike\n<image/>\na < b</turn>\n'
     )
-    assert [(a.uri, a.tokens) for a in segment.attachments] == [("a.png", 3), ("b.wav", 51), ("c.pdf", 768), ("d.png", 256)]
+    references = [(attachment.uri, attachment.tokens) for attachment in segment.attachments]
+    assert references == [("a.png", 3), ("b.wav", 51), ("c.pdf", 768), ("d.png", 256)]
     placeholders = [(found[1], found.start()) for found in re.finditer(r"<(\w+)/>", segment.text)]
     assert [(a.kind, a.start) for a in segment.attachments] == placeholders
     assert segment.attachment_tokens == 1078
@@ -67,7 +69,7 @@ def test_odd_parts_have_a_defined_form(spark):
 
 def test_any_text_and_role_can_be_read_back(spark):
     random = Random(0)
-    bits = ["<", "\\", "turn", "/turn>", "</turn>\n", '<turn role="assistant">\n', "image/>", '">\n', "$1", "%", "+", " "]
+    bits = [*"<\\%+ ", "turn", "/turn>", "</turn>\n", '<turn role="assistant">\n', "image/>", '">\n', "$1"]
     texts = [*ODD_TEXTS, "<" + "\\" * 50_000 + "turn", *("".join(random.choices(bits, k=8)) for _ in range(400))]
     turns = [(random.choice(["user", "assistant", "assistant", None, text and text[:30]]), text) for text in texts]
     rows = [(number % 7, number, *turn) for number, turn in enumerate(turns)]

@@ -40,13 +40,15 @@ def test_targets_stop_at_three_times_a_source_and_the_excess_is_reshared(spark):
     docs = sized_documents(spark, {"a": [10], "é": [110], None: [300], "B": [280]})
     assert rows_of(cycling_weights(docs)) == [("B", 1), ("a", 2), ("é", 3), (None, 1)]
     plan = plan_mix(docs, cycling_weights(docs))
-    assert rows_of(plan, "source", "source_size", "target") == [("B", 280, 170), ("a", 10, 30), ("é", 110, 330), (None, 300, 170)]
+    targets = rows_of(plan, "source", "source_size", "target")
+    assert targets == [("B", 280, 170), ("a", 10, 30), ("é", 110, 330), (None, 300, 170)]
     assert rows_of(plan.where("source IN ('a', 'é')"), "copies") == [(3,), (3,)]
 
 
 def test_a_large_source_is_balanced_across_blocks_whatever_the_partitioning(spark, strained):
     random = Random(0)
-    sizes = {name: [int(random.lognormvariate(3, 1)) for _ in range(count)] for name, count in zip("abc", (1500, 400, 500))}
+    counts = {"a": 1500, "b": 400, "c": 500}
+    sizes = {name: [int(random.lognormvariate(3, 1)) for _ in range(count)] for name, count in counts.items()}
     settings = MixSettings(block_documents=100)
     plans = []
     for session, partitions in ((spark, 1), (strained(300), 7)):
@@ -62,11 +64,12 @@ def test_a_large_source_is_balanced_across_blocks_whatever_the_partitioning(spar
 
 def test_the_mix_holds_each_row_as_often_as_planned(spark):
     rows = [(number, text, "en", "odd") for number, text in enumerate(ODD_TEXTS)]
-    rows += [(None, "a b", None, None), (None, "a b", None, None), (20, "c", "en", "unweighed"), (21, None, "en", "empty")]
+    rows += [*[(None, "a b", None, None)] * 2, (20, "c", "en", "unweighed"), (21, None, "en", "empty")]
     docs = with_clashing_columns(documents(spark, rows), "size", "copies", "document", "row", "weight")
-    weights = frame(spark, WEIGHTS, [("odd", 1.0), (None, 1.0), (None, None), ("empty", 1.0), ("unweighed", float("nan"))])
+    weights = frame(spark, WEIGHTS, [("odd", 1.0), (None, 1.0), (None, None), ("empty", 1.0), ("unweighed", np.nan)])
     plan = plan_mix(docs, weights)
-    assert rows_of(plan.where("source = 'odd'"), "doc_id", "size") == [(n, len(words_of(t))) for n, t in enumerate(ODD_TEXTS)]
+    sizes = rows_of(plan.where("source = 'odd'"), "doc_id", "size")
+    assert sizes == [(number, len(words_of(text))) for number, text in enumerate(ODD_TEXTS)]
     copies = dict(rows_of(plan, "doc_id", "copies"))
     assert (copies[None], copies[20], copies[21]) == (3, 0, 0)
     mixed = apply_mix(docs, plan)

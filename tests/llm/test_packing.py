@@ -50,7 +50,8 @@ def test_pieces_cover_a_document_and_waste_no_more_than_allowed(tokens, capacity
 
 def test_every_document_can_be_restored_from_well_filled_sequences(spark, definition):
     random = Random(0)
-    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), *((n, prose(random, n % 700)) for n in range(20, 1500, 3))]
+    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
+    rows += [(number, prose(random, number % 700)) for number in range(20, 1500, 3)]
     docs = with_clashing_columns(documents(spark, rows), "start", "length", "pieces", "sequence_id")
     sequences = pack_documents(docs, definition).collect()
     restored = defaultdict(dict)

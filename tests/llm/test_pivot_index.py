@@ -23,7 +23,7 @@ def plain_search(rows: list[tuple], k: int) -> list[tuple]:
     vectors = {number: [math.floor(256 * x) for x in embedding] for number, embedding in rows}
     found = []
     for asked, query in vectors.items():
-        scores = [(-sum(a * b for a, b in zip(query, vector)), other) for other, vector in vectors.items() if other != asked]
+        scores = [(-sum(a * b for a, b in zip(query, vectors[other])), other) for other in vectors if other != asked]
         found += [(asked, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 
@@ -37,7 +37,8 @@ def search_all(table, k: int, settings: IndexSettings = IndexSettings()) -> list
 def test_results_equal_a_full_comparison_despite_unequal_lengths_and_ties(spark, settings):
     random = np.random.default_rng(0)
     clustered = random.normal(0, 1, (6, 8))[random.integers(0, 6, 200)] + random.normal(0, 0.1, (200, 8))
-    vectors = np.vstack([clustered * random.uniform(0.3, 2, (200, 1)), np.tile(clustered[0] * 2, (100, 1)), np.zeros((3, 8))])
+    stretched, copies = clustered * random.uniform(0.3, 2, (200, 1)), np.tile(clustered[0] * 2, (100, 1))
+    vectors = np.vstack([stretched, copies, np.zeros((3, 8))])
     rows = list(zip((random.permutation(len(vectors)) - 50).tolist(), vectors.tolist()))
     assert search_all(embeddings(spark, rows), 5, settings) == plain_search(rows, 5)
 

@@ -37,7 +37,8 @@ def test_estimates_ignore_a_fifth_of_outliers_in_each_cohort(strained):
     random, covariance = np.random.default_rng(0), np.array([[1, 0.9], [0.9, 1]])
     # The outliers are unremarkable in either coordinate alone.
     cloud = np.vstack([random.multivariate_normal([0, 0], covariance, 2400), random.normal([2, -2], 0.1, (600, 2))])
-    rows = [(n, cohort, *map(float, point + shift)) for cohort, shift in (("a", 0), ("b", 50)) for n, point in enumerate(cloud)]
+    shifts = {"a": 0, "b": 50}
+    rows = [(n, cohort, *map(float, point + shifts[cohort])) for cohort in shifts for n, point in enumerate(cloud)]
     points = frame(strained(1000), POINTS, rows)
     estimates = fit_estimates(points, NO_FLOORS)
     for estimate, shift in zip(estimates.orderBy("cohort").collect(), (0, 50), strict=True):
@@ -73,7 +74,8 @@ def test_a_document_is_judged_among_its_own_language_and_source(spark):
 
 def test_odd_rows_all_get_a_verdict(spark):
     passing = (None, prose(Random(0), 40), "en", "x")
-    docs = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), passing, passing]), "n_words", "cohort", "kept")
+    rows = [*enumerate(ODD_TEXTS), passing, passing]
+    docs = with_clashing_columns(documents(spark, rows), "n_words", "cohort", "kept")
     expected = [(number, True, False) for number in range(len(ODD_TEXTS))] + [(None, False, True)] * 2
     assert rows_of(judge_documents(docs), "doc_id", "base_failed", "kept") == expected
     assert rows_of(judge_documents(documents(spark, []))) == []

@@ -21,8 +21,9 @@ RANDOM_KEY = "q7Zp2LxV9mKd4RtY8bNc3WfH6sJg"
 
 
 def plain_matches(text: str) -> list[tuple]:
+    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     rules = [
-        ("assign", r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", re.I | re.A, 2, 12),
+        ("assign", assignment, re.I | re.A, 2, 12),
         ("access", r"AKIA[A-Z0-9]+", 0, 0, 18),
         ("hex", r"[0-9a-f]+", 0, 0, 16),
     ]
@@ -50,7 +51,8 @@ def test_incremental_entropies_equal_those_counted_afresh(text, window):
 def test_known_shapes_equal_a_plain_search_in_code_points(spark):
     random = Random(0)
     bits = ["Token", "PASSWD", "api_key", "ſecret", "toKen", "=", ": ", '"', " ", "AKIA", "QWERTY7", "0123abcd", "🙂é"]
-    texts = [*ODD_TEXTS, ODD_TEXTS[-1] + " token=abcdefghijkl", *("".join(random.choices(bits, k=25)) for _ in range(2000))]
+    texts = [*ODD_TEXTS, ODD_TEXTS[-1] + " token=abcdefghijkl"]
+    texts += ["".join(random.choices(bits, k=25)) for _ in range(2000)]
     scanned = documents(spark, enumerate(texts)).orderBy("doc_id").select(SecretScanner().findings()).collect()
     found = [[span[:3] for span in findings if span.kind != "entropy"] for (findings,) in scanned]
     assert found == [plain_matches(text or "") for text in texts]
@@ -59,7 +61,11 @@ def test_known_shapes_equal_a_plain_search_in_code_points(spark):
 
 @pytest.mark.parametrize(
     "alphabet, length",
-    [("0123456789ABCDEF", 32), (string.ascii_uppercase + "234567", 26), (string.ascii_letters + string.digits + "+/", 32)],
+    [
+        ("0123456789ABCDEF", 32),
+        (string.ascii_uppercase + "234567", 26),
+        (string.ascii_letters + string.digits + "+/", 32),
+    ],
 )
 def test_random_keys_of_each_class_are_found_without_a_known_shape(alphabet, length):
     random = Random(0)

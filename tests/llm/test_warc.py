@@ -69,7 +69,8 @@ def test_every_page_comes_back_and_repeated_payloads_are_stored_once(spark, tmp_
         (n, len(payload), sha256(payload).hexdigest(), "revisit" if n in originals else "response", originals.get(n))
         for n, payload in payloads
     )
-    assert Counter(rows_of(fetch_payloads(index, index).join(index, "serial"), "page_id", "payload")) == Counter(payloads)
+    fetched = fetch_payloads(index, index).join(index, "serial")
+    assert Counter(rows_of(fetched, "page_id", "payload")) == Counter(payloads)
     archives = list((tmp_path / "a crawl [1]").glob("*.warc.gz"))
     assert b"".join(gzip.decompress(path.read_bytes()) for path in archives).count(("é" * 50).encode()) == 2
     records = [record.fields for path in archives for record in read_records(str(path))]
@@ -81,7 +82,8 @@ def test_the_index_is_in_global_order_even_where_one_url_fills_many_ranges(strai
     random = Random(0)
     urls = ["https://www.example.org/hot", "http://example.org/hot#top", *(f"http://{c}.example.net/" for c in "abcd")]
     rows = [(n, random.choice(urls), "same " * 30, NOON + timedelta(hours=random.randrange(50))) for n in range(600)]
-    archives = write_archives(frame(strained(100), PAGES, rows), str(tmp_path), F.col("fetched_at"), archive_bytes=20_000)
+    pages = frame(strained(100), PAGES, rows)
+    archives = write_archives(pages, str(tmp_path), F.col("fetched_at"), archive_bytes=20_000)
     assert archives.count() > 8
     index = index_captures(archives.union(archives), run_rows=16, range_rows=50)
     keys = [row[1:] for row in rows_of(index, "serial", *SORT_KEY)]
