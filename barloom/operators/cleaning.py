@@ -23,6 +23,9 @@ RULES = {
 
 IS_VALID = " AND ".join(f"({rule})" for rule in RULES.values())
 
+# The rules for prices and volume alone.
+HAS_VALID_PRICES = " AND ".join(f"({rule})" for name, rule in RULES.items() if name not in ("bad_ticker", "bad_date"))
+
 _FIRST_BROKEN_RULE = (
     "CASE " + " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in RULES.items()) + " END"
 )

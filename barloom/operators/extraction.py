@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, formulas
 from barloom.operators.periods import distinct_quotes, in_latest_periods, with_period_bounds
-from barloom.scaling.joins import fan_out_join, lookup
+from barloom.scaling.concurrency import run_together
+from barloom.scaling.joins import fan_out_join, fits_broadcast, lookup
 from barloom.scaling.numbering import first_per_key
-from barloom.scaling.scratch import checkpoint, checkpoint_all
+from barloom.scaling.scratch import checkpoint
 from barloom.scaling.series import MAX, POSITION, per_series
 from barloom.sources.schemas import COMPANY_FIELDS, PRICES
 
@@ -40,18 +43,28 @@ def with_windows(items: DataFrame, history: DataFrame) -> DataFrame:
     return lookup(items, checkpoint(with_period_bounds(items.select(*ASK).distinct(), history)), ASK)
 
 
-def quotes_in_windows(windows: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Pair each window with its symbol's quotes from ``first_date`` to ``last_date``.
+def quotes_in_windows(windows: DataFrame, history: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pair each window with its symbol's quotes from ``first_date`` to ``last_date``, as ``prepare`` leaves them.
 
-    The range becomes an equi-join on symbol and month, so a window meets the quotes of its own months
-    rather than the symbol's whole history.
+    The range becomes an equi-join on symbol and month. Quotes of months that no window covers are dropped
+    first, so they are never prepared, shuffled or stored.
     """
 
     def month(day: str) -> str:
         return f"(year({day}) * 12 + month({day}))"
 
-    windows, quotes = checkpoint_all(windows, quotes.withColumns(formulas(_month=month("trade_date"))))
+    windows = checkpoint(windows)
     months = windows.withColumns(formulas(_month=f"explode(sequence({month('first_date')}, {month('last_date')}))"))
+    covered = months.select("symbol", "_month").distinct()
+    (first, last), small = run_together(
+        windows.sparkSession,
+        windows.selectExpr("unix_date(min(first_date))", "unix_date(max(last_date))").first,
+        lambda: fits_broadcast(covered),
+    )
+    in_range = F.col("trade_date").between(*(F.date_from_unix_date(F.lit(day).cast("int")) for day in (first, last)))
+    dated = history.where(in_range).withColumns(formulas(_month=month("trade_date")))
+    needed = lookup(dated, covered, ["symbol", "_month"], "left_semi", small).select(history.columns)
+    quotes = checkpoint(prepare(needed).withColumns(formulas(_month=month("trade_date"))))
     paired = fan_out_join(months, quotes, ["symbol", "_month"])
     return paired.where("trade_date BETWEEN first_date AND last_date").drop("_month")
 
@@ -91,8 +104,8 @@ def with_company_fields(items: DataFrame, profiles: DataFrame) -> DataFrame:
 def extracted_records(items: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each work item's quotes, unvalidated, with its batch id and the company fields on every row."""
     windows = with_windows(with_company_fields(items, profiles), history)
-    return quotes_in_windows(windows, distinct_quotes(history)).selectExpr(
-        "batch_id", "request_id", "ticker", "quote_id", *_EXPORTED_QUOTE, *COMPANY_FIELDS
+    return quotes_in_windows(windows, history, distinct_quotes).selectExpr(
+        "batch_id", "request_id", "list_position", "ticker", "quote_id", *_EXPORTED_QUOTE, *COMPANY_FIELDS
     )
 
 

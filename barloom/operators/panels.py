@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, aliased, formulas
-from barloom.functions.dates import SECONDS_PER_DAY
+from barloom.functions.dates import SECONDS_PER_DAY, midnight
 from barloom.functions.numbers import clamp, finite, percent_change
 from barloom.functions.text import UNKNOWN_LABEL
 from barloom.operators.bar_metrics import RETURN_SIGN, with_daily_return
@@ -16,7 +16,7 @@ from barloom.scaling.concurrency import run_together
 from barloom.scaling.hot_keys import find_hot_keys
 from barloom.scaling.joins import lookup
 from barloom.scaling.numbering import first_per_key
-from barloom.scaling.scratch import checkpoint
+from barloom.scaling.scratch import checkpoint, stage
 from barloom.scaling.series import Series, per_series
 from barloom.sources.schemas import PRICES
 
@@ -38,6 +38,16 @@ CHART_COLUMNS = {
     "volume_ma_7": "double",
 }
 
+STATISTIC_COLUMNS = {
+    **dict.fromkeys(["last_close", "period_return", "period_high", "period_low", "avg_volume", "volatility"], "double"),
+    "data_points": "bigint",
+    "last_return": "double",
+}
+BIN_COLUMNS = {"bin_no": "bigint", "bin_start": "double", "bars": "bigint"}
+
+# The width of a bin of returns, in percentage points.
+BIN_WIDTH = 0.5
+
 # The heat map's colour scale ends at this return, in percent, on either side.
 HEAT_LIMIT = 5
 
@@ -82,13 +92,33 @@ def chart_series(history: DataFrame) -> DataFrame:
     return per_series(bars, ["symbol", "period_code"], ["trade_date", "quote_id"], charts, hot)
 
 
+def all_panels(history: DataFrame) -> DataFrame:
+    """Everything that the dashboard shows, per symbol and period, from one set of valid quotes.
+
+    ``panel`` tells the rows apart: ``series``, ``statistics`` or ``histogram``. Every symbol of the history also
+    gets one ``refreshed`` row, which displaces its earlier panels even if it has none now.
+    """
+    series, window = stage(chart_series(history)), ["symbol", "period_code"]
+    last_return = "max(struct(trade_date, quote_id, daily_return)).daily_return"
+    timed = series.withColumns(formulas(bar_time=midnight("trade_date")))
+    summaries = {
+        "statistics": key_statistics(timed, window, "quote_id", last_return=last_return).drop("last_time"),
+        "histogram": _binned_returns(series, window, BIN_WIDTH),
+        "refreshed": history.select("symbol").distinct(),
+    }
+    panels = series.withColumns(formulas(panel="'series'"))
+    for name, rows in summaries.items():
+        panels = panels.unionByName(rows.withColumns(formulas(panel=f"'{name}'")), allowMissingColumns=True)
+    return panels
+
+
 def with_trend(bars: DataFrame) -> DataFrame:
     """Add each ticker's least-squares line of close against time. The bars themselves are never shuffled."""
     fits = checkpoint(bars.groupBy("ticker").agg(*aggregates(**_TREND_SUMS)))
     return lookup(bars, fits, ["ticker"]).selectExpr(*bars.columns, *aliased(**_TREND))
 
 
-def key_statistics(bars: DataFrame, keys: list[str], tie_break: str) -> DataFrame:
+def key_statistics(bars: DataFrame, keys: list[str], tie_break: str, **further: str) -> DataFrame:
     """The statistics panel per key. Every figure is a mergeable aggregate, so this also works on a stream."""
     last = f"max(struct(bar_time, {tie_break}, close_price)).close_price"
     first = f"min(struct(bar_time, {tie_break}, open_price)).open_price"
@@ -102,6 +132,7 @@ def key_statistics(bars: DataFrame, keys: list[str], tie_break: str) -> DataFram
             avg_volume="avg(volume)",
             volatility="stddev_samp(daily_return)",
             data_points="count(*)",
+            **further,
         )
     )
 
@@ -121,10 +152,11 @@ def return_histogram(bars: DataFrame, bin_width: float) -> DataFrame:
     """Each ticker's number and share of returns per bin of ``bin_width`` percentage points."""
     if not bin_width > 0:
         raise ValueError(f"bin_width must be positive; got {bin_width!r}")
+    share = "bars / sum(bars) OVER (PARTITION BY ticker)"
+    return _binned_returns(bars, ["ticker"], bin_width).withColumns(formulas(share=share))
+
+
+def _binned_returns(bars: DataFrame, keys: list[str], bin_width: float) -> DataFrame:
     width = f"{float(bin_width)}D"
-    return (
-        bars.selectExpr("ticker", f"floor(daily_return / {width}) AS bin_no")
-        .groupBy("ticker", "bin_no")
-        .agg(*aggregates(bin_start=f"bin_no * {width}", bars="count(*)"))
-        .withColumns(formulas(share="bars / sum(bars) OVER (PARTITION BY ticker)"))
-    )
+    binned = bars.selectExpr(*keys, f"floor(daily_return / {width}) AS bin_no")
+    return binned.groupBy(*keys, "bin_no").agg(*aggregates(bin_start=f"bin_no * {width}", bars="count(*)"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barloom.functions import aggregates, formulas
+from barloom.functions import aggregates, aliased, formulas
 from barloom.functions.numbers import round_result
 from barloom.functions.text import UNKNOWN_LABEL
 from barloom.scaling.joins import fits_broadcast, lookup
@@ -56,6 +56,24 @@ def with_peer_comparison_within(bars: DataFrame, batch: str) -> DataFrame:
     return _compared(bars.withColumns(formulas(**means)))
 
 
+def with_batch_means(bars: DataFrame, batch: str) -> DataFrame:
+    """Add the ``PEER_COLUMNS`` and ``_batch_bars``, measured within each ``batch``, which may be of any size.
+
+    Windows run over one row of sums per batch, sector and industry, never over the bars. Pass stored bars.
+    """
+    labels = f"struct({batch}, sector, industry) AS _labels"
+    pe = "nullif(trailing_pe, 0D)"
+    sums = aggregates(bars="count(*)", returns="sum(daily_return)", pe_sum=f"sum({pe})", pe_count=f"count({pe})")
+    means = {"_batch_bars": f"sum(bars) OVER (PARTITION BY {batch})"}
+    for kind in ("sector", "industry"):
+        peers = f"OVER (PARTITION BY {batch}, {kind})"
+        for name, total, count in (("mean_return", "returns", "bars"), ("mean_pe", "pe_sum", "pe_count")):
+            mean = f"try_divide(sum({total}) {peers}, sum({count}) {peers})"
+            means[f"_{kind}_{name}"] = f"IF({_is_group(kind)}, {mean}, NULL)"
+    per_labels = checkpoint(bars.groupBy(batch, "sector", "industry").agg(*sums).selectExpr(labels, *aliased(**means)))
+    return _compared(lookup(bars.selectExpr("*", labels), per_labels, ["_labels"]).drop("_labels"))
+
+
 def group_averages(bars: DataFrame) -> DataFrame:
     """Size, mean return and mean price-earnings ratio of every sector and every industry."""
     return (

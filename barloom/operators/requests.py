@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -61,6 +62,21 @@ def requested_symbols(requests: DataFrame) -> DataFrame:
     return symbol_lists(requests).selectExpr("* EXCEPT (symbols)", "explode(symbols) AS symbol")
 
 
+def standing_requests(symbols: DataFrame, ticks: DataFrame, period: str) -> DataFrame:
+    """What ``requested_symbols`` gives if all ``symbols`` are asked for at the ticks (run_id, started_at).
+
+    Later ticks of a day would select the same quotes, so only each day's first is kept. The calendar bounds those.
+    """
+    days = ticks.groupBy(F.expr(utc_day("started_at")).alias("as_of"))
+    firsts = days.agg(*aggregates(tick="min(array(unix_micros(started_at), run_id))")).collect()
+    listed = F.from_json(F.lit(json.dumps([day.tick for day in firsts])), "array<array<bigint>>")
+    asked = symbols.select("symbol", F.explode(listed).alias("tick"), F.lit(period).alias("period_code"))
+    moment = "timestamp_micros(tick[0])"
+    return asked.selectExpr(
+        "symbol", "period_code", *aliased(request_id="tick[1]", requested_at=moment, as_of=utc_day(moment))
+    )
+
+
 def symbol_lists(requests: DataFrame) -> DataFrame:
     """One row per request with its distinct upper-cased tickers as the array ``symbols``."""
     symbols = f"array_remove(array_distinct({list_items('upper(tickers)')}), '')"
@@ -84,6 +100,23 @@ def listed_items(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_outcomes(requests: DataFrame, items: DataFrame, missing: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per request its work ``items`` and ``enriched`` records counted, and the reason if there are no records.
+
+    ``missing`` holds the items for which the vendor had no data.
+    """
+    outcomes = requests.select("request_id").distinct()
+    counted = {"tickers_requested": items, "tickers_without_data": missing, "records_transformed": enriched}
+    for name, rows in counted.items():
+        outcomes = outcomes.join(rows.groupBy("request_id").agg(F.count("*").alias(name)), "request_id", "left")
+    return outcomes.fillna(0, list(counted)).selectExpr(
+        "*",
+        "CASE WHEN tickers_requested = 0 THEN 'tickers_required' "
+        "WHEN tickers_without_data = tickers_requested THEN 'no_data' "
+        "WHEN records_transformed = 0 THEN 'no_valid_records' END AS error_code",
+    )
+
+
 def most_requested(requests: DataFrame, limit: int) -> DataFrame:
     """The ticker and period combinations in the most requests.
 

@@ -11,10 +11,11 @@ from barloom.operators.bar_metrics import BASIC_COLUMNS, with_bar_metrics, with_
 from barloom.operators.cleaning import BAR_COLUMNS
 from barloom.operators.feed import BAR_IDENTITY, Feed
 from barloom.operators.indicators import INDICATOR_COLUMNS, over_indicators, with_indicators
-from barloom.operators.peer_groups import PEER_COLUMNS, PeerMeans, with_peer_comparison_within
+from barloom.operators.peer_groups import PEER_COLUMNS, PeerMeans, with_batch_means, with_peer_comparison_within
 from barloom.operators.risk import RISK_COLUMNS, with_risk
 from barloom.scaling.concurrency import run_together
-from barloom.scaling.series import Series
+from barloom.scaling.hot_keys import find_hot_keys
+from barloom.scaling.series import Series, per_series
 
 METRIC_COLUMNS = [*BASIC_COLUMNS, *INDICATOR_COLUMNS, *PEER_COLUMNS, *RISK_COLUMNS]
 
@@ -56,6 +57,28 @@ def transform_documents(bars: DataFrame, document: str, config: TransformConfig
     return _in_layout(enriched, bars.columns)
 
 
+def transform_batches(
+    bars: DataFrame, batch: str, ties: list[str], config: TransformConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Add the ``METRIC_COLUMNS`` where the stored, clean bars of each ``batch`` stand alone, however many they are.
+
+    ``ties`` orders the bars of one ticker and time.
+    """
+
+    def ordered_metrics(series: Series) -> DataFrame:
+        if config.technical_indicators:
+            series = with_indicators(series, "_batch_bars", config)
+        return _in_layout(_with_risk_phase(series, config), bars.columns)
+
+    compared, hot = run_together(
+        bars.sparkSession,
+        lambda: with_batch_means(with_daily_return(bars), batch),
+        lambda: find_hot_keys(bars, [batch, "ticker"]),
+    )
+    rows = compared if config.sector_analysis else compared.drop(*PEER_COLUMNS)
+    return per_series(rows, [batch, "ticker"], ["bar_time", *ties], ordered_metrics, hot)
+
+
 def with_metadata(records: DataFrame) -> DataFrame:
     """Stamp records with the time of the run and the version of the metric definitions."""
     return records.withColumns(

@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, formulas
-from barloom.functions.numbers import correlation, ten_thousandths
+from barloom.functions.numbers import ten_thousandths
 from barloom.operators.bar_metrics import with_daily_return
 from barloom.operators.cleaning import clean_quotes
 from barloom.operators.extraction import quotes_in_windows, with_windows
 from barloom.operators.requests import requested_symbols, symbol_lists
 from barloom.operators.risk import with_risk
 from barloom.scaling.components import connected_components
-from barloom.scaling.joins import fan_out_join, fits_broadcast, lookup
-from barloom.scaling.scratch import checkpoint
+from barloom.scaling.joins import fan_out_join, lookup
+from barloom.scaling.scratch import checkpoint, stage
 from barloom.scaling.series import IS_LAST, LENGTH, Series
 
 MIN_COMMON_DAYS = 20
 
-# As many calendar days as a positive 64-bit number has bits.
-_STRETCH_DAYS = 63
+# A task holds the daily returns of two blocks of tickers at a time.
+_BLOCK_TICKERS = 512
+_MAX_TASKS = 100_000
 
 
 def portfolio_risk(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Return and risk of each request's tickers, held in equal parts over its period."""
-    returns = (
-        with_daily_return(clean_quotes(history))
-        .groupBy("symbol", "trade_date")
-        .agg(*aggregates(units=ten_thousandths("max_by(daily_return, quote_id)")))
-        .withColumns(formulas(quoted_before="lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date)"))
-    )
+
+    def returns(quotes: DataFrame) -> DataFrame:
+        return (
+            with_daily_return(clean_quotes(quotes))
+            .groupBy("symbol", "trade_date")
+            .agg(*aggregates(units=ten_thousandths("max_by(daily_return, quote_id)")))
+            .withColumns(formulas(quoted_before="lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date)"))
+        )
+
     # A ticker is counted on its first quoted day in the window, which saves a distinct count.
     per_day = (
-        quotes_in_windows(with_windows(requested_symbols(requests), history), returns)
+        quotes_in_windows(with_windows(requested_symbols(requests), history), history, returns)
         .groupBy("request_id", "trade_date")
         .agg(*aggregates(daily_return="avg(units) / 1e4", joined="count_if((quoted_before >= first_date) IS NOT TRUE)"))
     )
@@ -55,27 +65,25 @@ def portfolio_risk(requests: DataFrame, history: DataFrame) -> DataFrame:
 def pair_correlations(requests: DataFrame, candles: DataFrame) -> DataFrame:
     """The correlation of daily returns of every two tickers that were requested together.
 
-    A ticker's returns are packed into one row per stretch of days. A pair meets two such rows per shared
-    stretch, and its days are unpacked and aggregated in the same task, so no row per pair and day is shuffled.
+    Tickers are hashed into blocks, and the pairs between two blocks form a tile. A ticker's history is sent once
+    to each tile that needs it, however many pairs it has there, and only one row per pair comes back.
     """
-    packed = checkpoint(_packed_returns(candles))
-    small = fits_broadcast(packed)
-    traded = packed.groupBy("ticker").agg(*aggregates(days="sum(size(returns))")).where(f"days >= {MIN_COMMON_DAYS}")
-    pairs = _requested_pairs(requests, checkpoint(traded), small)
-    # Without a broadcast, each lookup reads its rows twice.
-    reusable = (lambda rows: rows) if small else checkpoint
-    walked = packed.selectExpr("ticker AS shorter", "stretch", "days", "returns")
-    probed = packed.selectExpr("ticker AS longer", "stretch", "day_bits", "returns AS other_returns")
-    stretches = reusable(lookup(reusable(pairs), walked, ["shorter"], "inner", small))
+    points = "collect_list(struct(unix_date(trade_day) AS day, daily_return))"
+    packed = candles.groupBy("ticker").agg(*aggregates(points=points, days="count(*)"))
+    histories = stage(packed.where(f"days >= {MIN_COMMON_DAYS}"))
+    spark = candles.sparkSession
+    blocks = max(-(-histories.count() // _BLOCK_TICKERS), math.isqrt(2 * spark.sparkContext.defaultParallelism))
+    tile = f"pmod(xxhash64(shorter), {blocks}) * {blocks} + pmod(xxhash64(longer), {blocks})"
+    pairs = stage(_requested_pairs(requests, histories.drop("points")).withColumns(formulas(tile=tile)))
+    members = pairs.selectExpr("tile AS needed_in", "explode(array(shorter, longer)) AS ticker").distinct()
+    tasks = min(blocks**2, _MAX_TASKS)
+    schema = "shorter string, longer string, requests bigint, common_days bigint, correlation double"
     return (
-        lookup(stretches, probed, ["longer", "stretch"], "inner", small)
-        .selectExpr("*", "posexplode(days) AS (slot, day)")
-        .where("bit_get(day_bits, day) = 1")
-        # The other ticker's return of a day comes after one return for each of its earlier days.
-        .withColumns(formulas(own="returns[slot]", other="other_returns[bit_count(day_bits & ((1L << day) - 1))]"))
-        .groupBy("shorter", "longer", "requests")
-        .agg(*aggregates(common_days="count(*)", correlation=correlation("own", "other")))
-        .where(f"common_days >= {MIN_COMMON_DAYS} AND correlation IS NOT NULL")
+        pairs.repartition(tasks, "tile")
+        .groupBy("tile")
+        .cogroup(members.join(histories, "ticker").repartition(tasks, "needed_in").groupBy("needed_in"))
+        .applyInArrow(_tile_correlator(), schema)
+        .where(f"common_days >= {MIN_COMMON_DAYS} AND NOT isnan(correlation)")
         .withColumns(formulas(ticker_a="least(shorter, longer)", ticker_b="greatest(shorter, longer)"))
         .select("ticker_a", "ticker_b", "requests", "common_days", "correlation")
     )
@@ -96,18 +104,38 @@ def correlated_groups(correlations: DataFrame, threshold: float) -> DataFrame:
     return lookup(members, checkpoint(groups), ["component"]).select("ticker", "group_ticker", "group_size", "links")
 
 
-def _packed_returns(candles: DataFrame) -> DataFrame:
-    """Per ticker and ``stretch``: the ``days`` it traded on, the same as ``day_bits``, and their ``returns``."""
-    return (
-        candles.withColumns(formulas(day=f"tinyint(pmod(unix_date(trade_day), {_STRETCH_DAYS}))"))
-        .withColumns(formulas(stretch="date_sub(trade_day, day)"))
-        .groupBy("ticker", "stretch")
-        .agg(*aggregates(day_bits="bit_or(1L << day)", points="sort_array(collect_list(struct(day, daily_return)))"))
-        .selectExpr("ticker", "stretch", "day_bits", "points.day AS days", "points.daily_return AS returns")
-    )
-
-
-def _requested_pairs(requests: DataFrame, traded: DataFrame, small: bool) -> DataFrame:
+def _tile_correlator() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Nested functions are shipped with the job, so executors do not need this package."""
+
+    def centred(returns: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Each row's deviations on its common days, scaled to length 1. NaN where it is constant."""
+        lowest = returns.min(axis=1, keepdims=True, where=common, initial=np.inf)
+        above = np.where(common, returns - lowest, 0)
+        above /= above.max(axis=1, keepdims=True)
+        deviations = np.where(common, above - above.sum(axis=1, keepdims=True) / common.sum(axis=1, keepdims=True), 0)
+        return deviations / np.linalg.norm(deviations, axis=1, keepdims=True)
+
+    def correlate(pairs: pa.Table, histories: pa.Table) -> pa.Table:
+        days, returns = (values.to_numpy() for values in pc.list_flatten(histories["points"]).flatten())
+        calendar, columns = np.unique(days, return_inverse=True)
+        matrix = np.full((len(histories), len(calendar)), np.nan)
+        matrix[np.repeat(np.arange(len(histories)), histories["days"].to_numpy()), columns] = returns
+        shorter, longer = (pc.index_in(pairs[side], histories["ticker"]).to_numpy() for side in ("shorter", "longer"))
+        common_days, correlations = np.zeros(len(pairs), np.int64), np.zeros(len(pairs))
+        for ticker in np.unique(shorter):
+            its_pairs, its_days = np.flatnonzero(shorter == ticker), np.flatnonzero(~np.isnan(matrix[ticker]))
+            others = matrix[np.ix_(longer[its_pairs], its_days)]
+            own, common = np.broadcast_to(matrix[ticker, its_days], others.shape), ~np.isnan(others)
+            common_days[its_pairs] = common.sum(axis=1)
+            with np.errstate(invalid="ignore"):
+                correlations[its_pairs] = (centred(own, common) * centred(others, common)).sum(axis=1).clip(-1, 1)
+        named = {name: pairs[name] for name in ("shorter", "longer", "requests")}
+        return pa.table({**named, "common_days": common_days, "correlation": correlations})
+
+    return correlate
+
+
+def _requested_pairs(requests: DataFrame, traded: DataFrame) -> DataFrame:
     """The pairs to correlate, the ticker with the ``shorter`` history first, with their number of requests.
 
     The result is by definition one row per pair. Tickers without enough history go before pairing, a list
@@ -120,7 +148,7 @@ def _requested_pairs(requests: DataFrame, traded: DataFrame, small: bool) -> Dat
         .agg(*aggregates(list_id="min(request_id)", requests="count(*)"))
     )
     listed = lists.selectExpr("list_id", "requests", "explode(symbols) AS ticker")
-    members = checkpoint(lookup(listed, traded, ["ticker"], "inner", small))
+    members = checkpoint(lookup(listed, traded, ["ticker"], "inner"))
     return (
         fan_out_join(
             members.selectExpr("list_id", "requests", "ticker AS shorter", "days"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.errors import MissingTableError
+from barloom.errors import MissingTableError, NoDataError
 from barloom.operators import panels
 from barloom.operators.periods import DEFAULT_PERIOD, check_period
 from barloom.plans.readers import read_feed
@@ -16,9 +16,16 @@ from barloom.sources.tables import Table
 
 
 def chart_table(output: Output) -> Table:
-    """The table that the dashboard reads, one symbol and period at a time."""
-    key = ("period_code", "symbol")
-    return Table(output.spark, output.path("charts"), ddl(panels.CHART_COLUMNS), "period_code", key, sort_by=key)
+    """The table that the dashboard reads, one symbol and period at a time. A symbol's rows are replaced together."""
+    columns = {"panel": "string", **panels.CHART_COLUMNS, **panels.STATISTIC_COLUMNS, **panels.BIN_COLUMNS}
+    return Table(output.spark, output.path("charts"), ddl(columns), key=("symbol",), sort_by=("symbol", "period_code"))
+
+
+def refresh_symbols(history: DataFrame, output: Output) -> None:
+    """Replace all panels of the symbols whose whole history is given, and leave the other symbols alone."""
+    charts = chart_table(output)
+    charts.append(panels.all_panels(history))
+    charts.compact()
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,18 +33,38 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Replaces the ``charts`` table: one row per period and valid quote. Indicators start afresh in each period.
     """
-    charts = panels.chart_series(read_table(spark, data_dir, "vendor_history"))
-    return chart_table(Output(spark, output_dir, "dashboard_refresh")).replace(charts)
+    series = panels.chart_series(read_table(spark, data_dir, "vendor_history")).withColumn("panel", F.lit("series"))
+    return chart_table(Output(spark, output_dir, "dashboard_refresh")).replace(series).select(*panels.CHART_COLUMNS)
+
+
+def dashboard_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Precompute the whole dashboard: chart series, key statistics and the distribution of returns.
+
+    All three replace the ``charts`` table in one commit, so a reader never sees panels of different ages. Returns
+    every stored bin of returns beside the statistics of its symbol and period.
+    """
+    charts = chart_table(Output(spark, output_dir, "dashboard_publish"))
+    stored = charts.replace(panels.all_panels(read_table(spark, data_dir, "vendor_history")))
+    window = ["symbol", "period_code"]
+    statistics = stored.where("panel = 'statistics'").select(*window, *panels.STATISTIC_COLUMNS)
+    return stored.where("panel = 'histogram'").select(*window, *panels.BIN_COLUMNS).join(statistics, window)
+
+
+def ticker_panels(spark: SparkSession, data_dir: str, ticker: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Serve one ticker's statistics, series and histogram for one period, from a folder that holds the dashboard.
+
+    ``panel`` tells the rows apart. If there are none, that is a ``NoDataError``.
+    """
+    served = _stored_panels(spark, data_dir, ticker, period)
+    if served.isEmpty():
+        raise NoDataError(f"no data for {ticker!r} over {period}")
+    return served.orderBy(F.desc("panel"), "trade_date", "quote_id", "bin_no")
 
 
 def ticker_charts(spark: SparkSession, data_dir: str, ticker: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Serve one ticker's chart series for one period, from the output folder of a refresh or a load cycle."""
-    check_period(period)
-    charts = chart_table(Output(spark, data_dir, "ticker_charts"))
-    if not charts.exists():
-        raise MissingTableError(f"{data_dir} holds no charts; run dashboard_refresh with it as the output folder")
-    chosen = (F.col("symbol") == ticker.strip().upper()) & (F.col("period_code") == period)
-    return charts.read(lambda rows: rows.where(chosen)).orderBy("trade_date", "quote_id")
+    series = _stored_panels(spark, data_dir, ticker, period).where("panel = 'series'")
+    return series.select(*panels.CHART_COLUMNS).orderBy("trade_date", "quote_id")
 
 
 def stats_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +93,18 @@ def sector_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.sector_heat(read_feed(spark, data_dir).bars)
 
 
-def returns_histogram(spark: SparkSession, data_dir: str, bin_width: float = 0.5) -> DataFrame:
+def returns_histogram(spark: SparkSession, data_dir: str, bin_width: float = panels.BIN_WIDTH) -> DataFrame:
     """Prepare the bars of each ticker's return distribution; ``bin_width`` is in percentage points.
 
     Only bins that hold a return get a row, so a far outlier costs one row.
     """
     return panels.return_histogram(read_feed(spark, data_dir).bars, bin_width)
+
+
+def _stored_panels(spark: SparkSession, data_dir: str, ticker: str, period: str) -> DataFrame:
+    check_period(period)
+    charts = chart_table(Output(spark, data_dir, "dashboard"))
+    if not charts.exists():
+        raise MissingTableError(f"{data_dir} holds no charts; run dashboard_publish with it as the output folder")
+    of_symbol = charts.read(lambda rows: rows.where(F.col("symbol") == ticker.strip().upper()))
+    return of_symbol.where(F.col("period_code") == period)

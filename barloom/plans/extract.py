@@ -102,7 +102,7 @@ def _land(items: DataFrame, data_dir: str, output: Output) -> DataFrame:
     history, profiles = read_vendor_tables(spark, data_dir, items)
     landed, _ = run_together(
         spark,
-        lambda: output.publish("landing", extraction.extracted_records(items, history, profiles)),
+        lambda: output.publish("landing", extraction.extracted_records(items, history, profiles).drop("list_position")),
         lambda: output.publish("errors", extraction.missing_tickers(items, history)),
     )
     return landed

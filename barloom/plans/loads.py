@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions import aliased
 from barloom.functions.dates import utc_day
+from barloom.operators.feed import Feed
 from barloom.operators.periods import DEFAULT_PERIOD
 from barloom.operators.requests import new_request, requested_symbols
-from barloom.plans.readers import read_feed, read_requested_history
+from barloom.plans.readers import read_companies, read_feed, read_requested_history
 from barloom.scaling.concurrency import run_together
+from barloom.scaling.numbering import freeze
 from barloom.scaling.scratch import checkpoint
 from barloom.sources.inputs import FACT_PARTITION, read_table
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import PRICES
 from barloom.warehouse import dimensions, ticker_history, upkeep
-from barloom.warehouse.facts import FACT_KEY, MEASURES, REPORTED_MEASURES, daily_measures, with_partition
+from barloom.warehouse.facts import FACT_KEY, MEASURES, REPORTED_MEASURES, by_month, daily_measures
 from barloom.warehouse.request_loads import RequestLoads, requested_facts
 from barloom.warehouse.store import STAR_TABLES, Warehouse, read_facts
 
@@ -27,11 +29,12 @@ def warehouse_initial_load(spark: SparkSession, data_dir: str, output_dir: str |
     """Fill an empty warehouse from the raw feed, and return its facts.
 
     A ticker's first bar of each day becomes the fact, with its indicators. Bars that are too large for the stored
-    decimals go to ``oversized_bars``.
+    decimals go to ``oversized_bars``. A company's sector, industry and size come from its latest bar.
     """
     output = Output(spark, output_dir, "warehouse_initial_load")
     warehouse = Warehouse(spark, output.folder)
-    _load_bars(warehouse, checkpoint(daily_measures(read_feed(spark, data_dir))), output)
+    feed = read_feed(spark, data_dir)
+    _load_bars(warehouse, feed, freeze(daily_measures(feed)), output)
     return warehouse.named_facts().selectExpr(
         "ticker_symbol", "date_key", "period_code", "fact_id", "ticker_key", *REPORTED_MEASURES
     )
@@ -44,10 +47,9 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: s
     """
     output = Output(spark, output_dir, "warehouse_incremental_load")
     warehouse = Warehouse(spark, output.folder)
-    measured, _ = run_together(
-        spark, lambda: checkpoint(daily_measures(read_feed(spark, data_dir))), lambda: warehouse.copy_from(data_dir)
-    )
-    return _load_bars(warehouse, measured, output).selectExpr(
+    feed = read_feed(spark, data_dir)
+    measured, _ = run_together(spark, lambda: freeze(daily_measures(feed)), lambda: warehouse.copy_from(data_dir))
+    return _load_bars(warehouse, feed, measured, output).selectExpr(
         "ticker_symbol", "trade_day", "new_ticker", "new_date", *REPORTED_MEASURES
     )
 
@@ -75,8 +77,8 @@ def load_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is written. Blank and repeated items are reported too, so a caller can match the answer to the list.
     """
     requests = read_table(spark, data_dir, "load_requests")
-    loads = RequestLoads.extract(requests, read_requested_history(spark, data_dir, requests))
-    return loads.report(loads.candidates())
+    loads = RequestLoads.extract(requested_symbols(requests), read_requested_history(spark, data_dir, requests))
+    return loads.report(requests, loads.candidates())
 
 
 def fact_corrections_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,7 +88,8 @@ def fact_corrections_upsert(spark: SparkSession, data_dir: str, output_dir: str
     candles that changed something.
     """
     warehouse = _copy(spark, data_dir, Output(spark, output_dir, "fact_corrections_upsert"), *STAR_TABLES)
-    return warehouse.apply_corrections(read_feed(spark, data_dir).candles()).selectExpr(
+    feed = read_feed(spark, data_dir)
+    return warehouse.apply_corrections(feed.candles(), dimensions.companies_of_bars(feed.bars)).selectExpr(
         "ticker_symbol AS ticker", "trade_day", "action", "facts_written", *PRICES, "volume"
     )
 
@@ -96,7 +99,7 @@ def fact_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The earliest fact of each ticker, date and time key stays, with the number of copies removed.
     """
-    kept = with_partition(upkeep.deduplicate(read_facts(spark, data_dir)))
+    kept = by_month(upkeep.deduplicate(read_facts(spark, data_dir)))
     written = Output(spark, output_dir, "fact_deduplicate").publish("fact_stock_prices", kept, FACT_PARTITION)
     return written.selectExpr(*FACT_KEY, "fact_id", *PRICES, "volume", "created_at", "copies_removed")
 
@@ -110,7 +113,7 @@ def fact_indicator_backfill(spark: SparkSession, data_dir: str, output_dir: str
     dimension_tables = [read_table(spark, data_dir, name) for name in ("dim_ticker", "dim_date", "dim_time")]
     indicators = checkpoint(upkeep.indicators_from_history(facts, *dimension_tables))
     warehouse = Warehouse(spark, Output(spark, output_dir, "fact_indicator_backfill").folder)
-    warehouse.facts.replace(with_partition(upkeep.with_backfill(facts, indicators)))
+    warehouse.facts.replace(by_month(upkeep.with_backfill(facts, indicators)))
     return indicators
 
 
@@ -122,9 +125,9 @@ def dim_ticker_register(spark: SparkSession, data_dir: str, output_dir: str | No
     table = _copy(spark, data_dir, Output(spark, output_dir, "dim_ticker_register"), "dim_ticker").tickers
     stored = table.read()
     symbols = checkpoint(read_feed(spark, data_dir).bars.selectExpr("ticker AS ticker_symbol").distinct())
-    profiles = read_table(spark, data_dir, "vendor_profiles")
+    companies = dimensions.companies_of_profiles(read_table(spark, data_dir, "vendor_profiles"))
     last_key = dimensions.highest_key(stored, "ticker_key")
-    added = table.append(dimensions.new_tickers(symbols, stored, last_key, profiles))
+    added = table.append(dimensions.new_tickers(dimensions.unregistered(symbols, stored), last_key, companies))
     known = dimensions.current_tickers(stored).join(symbols, "ticker_symbol", "left_semi")
     return dimensions.marked_union(known, added).selectExpr(
         "ticker_symbol", "ticker_key", "is_new", *ticker_history.TRACKED, "version_no"
@@ -167,24 +170,38 @@ def ticker_history_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
+def warehouse_history_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mend what ``ticker_history_audit`` finds, and point every fact at the version that was valid on its day.
+
+    Versions with one start day merge, and each ends where the next begins. No fact is added or lost. Returns the
+    remaining versions with the rows they absorbed and the facts they now hold.
+    """
+    output = Output(spark, output_dir, "warehouse_history_repair")
+    versions = _copy(spark, data_dir, output, "fact_stock_prices", "dim_ticker", "dim_date").repair_history()
+    return versions.select(
+        "ticker_key", "ticker_symbol", "version_no", *ticker_history.VALIDITY, "rows_merged", "facts", "facts_moved"
+    )
+
+
 def _copy(spark: SparkSession, data_dir: str, output: Output, *names: str) -> Warehouse:
     warehouse = Warehouse(spark, output.folder)
     warehouse.copy_from(data_dir, names)
     return warehouse
 
 
-def _load_bars(warehouse: Warehouse, measured: DataFrame, output: Output) -> DataFrame:
-    """Load the ``daily_measures`` that fit the stored decimals, and quarantine the others."""
+def _load_bars(warehouse: Warehouse, feed: Feed, measured: DataFrame, output: Output) -> DataFrame:
+    """Load the frozen ``daily_measures`` that fit the stored decimals, and quarantine the others."""
     names = aliased(ticker_symbol="ticker", period_code=f"'{DEFAULT_PERIOD}'", source_id="record_id")
+    candidates = measured.where("fits").selectExpr(*names, "trade_day", *MEASURES, "_part", "_serial")
     inserted, _ = run_together(
         output.spark,
-        lambda: warehouse.load(measured.where("fits").selectExpr(*names, "trade_day", *MEASURES)),
-        lambda: output.publish("oversized_bars", measured.where("NOT fits").drop("fits")),
+        lambda: warehouse.load(candidates, dimensions.companies_of_bars(feed.bars)),
+        lambda: output.publish("oversized_bars", measured.where("NOT fits").drop("fits", "_part", "_serial")),
     )
     return inserted
 
 
 def _load_requests(requests: DataFrame, data_dir: str, output: Output) -> DataFrame:
-    loads = RequestLoads.extract(requests, read_requested_history(output.spark, data_dir, requests))
-    inserted = Warehouse(output.spark, output.folder).load(loads.candidates())
-    return output.publish("load_status", loads.report(inserted))
+    loads = RequestLoads.extract(requested_symbols(requests), read_requested_history(output.spark, data_dir, requests))
+    inserted = Warehouse(output.spark, output.folder).load(loads.candidates(), read_companies(output.spark, data_dir))
+    return output.publish("load_status", loads.report(requests, inserted))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import candles, dividends, market, risk, signals, watchlists
+from barloom.operators import backtest, candles, dividends, market, risk, signals, splits, watchlists
 from barloom.plans.readers import read_feed, read_requested_history
 from barloom.sources.inputs import read_table
+from barloom.sources.outputs import Output
 from barloom.sources.schemas import PRICES
 
 
@@ -52,6 +53,24 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.backtest_value_at_risk(read_feed(spark, data_dir).candles())
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str, short_days: int = 7, long_days: int = 30) -> DataFrame:
+    """Test whether trading on two moving averages would have beaten simply holding the share.
+
+    One row per ticker with more days than the long average needs: trades, both returns and the deepest drawdown.
+    """
+    return backtest.backtest_crossovers(read_feed(spark, data_dir).candles(), short_days, long_days)
+
+
+def split_adjusted_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restate prices and volumes from before a stock split, so that averages and drawdowns do not see a crash.
+
+    Replaces the table ``adjusted_bars``. Every run starts from the bars as traded, so no split is applied twice.
+    """
+    traded, actions = read_table(spark, data_dir, "traded_bars"), read_table(spark, data_dir, "corporate_actions")
+    output = Output(spark, output_dir, "split_adjusted_bars")
+    return output.publish("adjusted_bars", splits.adjust_for_splits(traded, actions))
+
+
 def top_movers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Name the winners and losers of every trading day, ``limit`` on each side."""
     return market.top_movers(read_feed(spark, data_dir).candles(), limit)

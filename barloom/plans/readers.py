@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.errors import MissingTableError
 from barloom.operators.extraction import of_symbols
 from barloom.operators.feed import Feed
 from barloom.operators.requests import requested_symbols
 from barloom.scaling.concurrency import run_together
 from barloom.sources.inputs import read_table
+from barloom.warehouse.dimensions import companies_of_profiles
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> Feed:
@@ -16,6 +18,14 @@ def read_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(read_table(spark, data_dir, "raw_bars"))
 
 
+def read_companies(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """What the vendor's latest profiles say about each company, if the folder has any."""
+    try:
+        return companies_of_profiles(read_table(spark, data_dir, "vendor_profiles"))
+    except MissingTableError:
+        return None
+
+
 def read_requested_history(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
     """The whole ``vendor_history`` of every symbol that the requests name."""
     return of_symbols(read_table(spark, data_dir, "vendor_history"), requested_symbols(requests))

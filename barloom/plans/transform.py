@@ -9,17 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.config import DEFAULT_CONFIG, TransformConfig
 from barloom.errors import NoValidRecordsError
 from barloom.operators import payloads
-from barloom.operators.extraction import extracted_records
+from barloom.operators.cleaning import clean
+from barloom.operators.extraction import extracted_records, missing_tickers
 from barloom.operators.feed import Feed
 from barloom.operators.indicators import INDICATOR_COLUMNS
 from barloom.operators.peer_groups import PEER_COLUMNS
 from barloom.operators.periods import DEFAULT_PERIOD
-from barloom.operators.requests import new_request, work_items
+from barloom.operators.requests import new_request, request_outcomes, work_items
 from barloom.operators.risk import RISK_COLUMNS
-from barloom.operators.transform import METRIC_COLUMNS, transform_documents, transform_feed, with_metadata
+from barloom.operators.transform import (
+    METRIC_COLUMNS,
+    transform_batches,
+    transform_documents,
+    transform_feed,
+    with_metadata,
+)
 from barloom.plans.readers import read_feed, read_vendor_tables
 from barloom.scaling.concurrency import run_together
-from barloom.scaling.scratch import checkpoint
+from barloom.scaling.scratch import checkpoint, stage
 from barloom.sources.files import escape_glob
 from barloom.sources.inputs import read_table, use_all_cores
 from barloom.sources.outputs import Output
@@ -56,10 +63,9 @@ def transform_records(
     """
     output = Output(spark, output_dir, "transform_records")
     feed = read_feed(spark, data_dir)
-    records, received = run_together(
-        spark, lambda: output.publish("enriched", with_metadata(transform_feed(feed, config))), feed.records.count
-    )
-    processed = records.count()
+    records = output.publish("enriched", with_metadata(transform_feed(feed, config)))
+    # Neither count reads any rows again: one fell out of sizing the tickers, and Parquet's footers hold the other.
+    received, processed = feed.hot_tickers.all_rows, records.count()
     error = None if processed else NO_VALID_RECORDS
     output.report(records_processed=processed, records_cleaned=received - processed, error=error, config=asdict(config))
     if error and fail_if_empty:
@@ -99,6 +105,26 @@ def transform_tickers(
     return with_metadata(transform_feed(feed, config))
 
 
+def transform_requested_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TransformConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Give every logged request the enriched bars it asked for, as ``transform_tickers`` does for a single one.
+
+    A request's tickers form one batch, so they are each other's peers. Writes ``enriched``, with the batch ids,
+    and one row per request to ``outcomes``. A request without tickers, data or valid bars holds up no other.
+    """
+    output = Output(spark, output_dir, "transform_requested_batches")
+    requests = read_table(spark, data_dir, "load_requests")
+    items = checkpoint(work_items(requests))
+    history, profiles = read_vendor_tables(spark, data_dir, items)
+    ties = ["list_position", "quote_id"]
+    bars = stage(clean(extracted_records(items, history, profiles), ("request_id", "batch_id", *ties)))
+    enriched = output.publish("enriched", transform_batches(bars, "request_id", ties, config))
+    output.publish("outcomes", request_outcomes(requests, items, missing_tickers(items, history), enriched))
+    shown = ["ticker", "bar_time", "close_price", "sector", "industry"]
+    return enriched.select("request_id", *ties, *shown, *METRIC_COLUMNS)
+
+
 def transform_json_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TransformConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,7 +13,7 @@ from barloom.sources.files import escape_glob, find_paths
 from barloom.sources.schemas import SCHEMAS
 from barloom.sources.tables import Table
 
-FACT_PARTITION = "fact_year"
+FACT_PARTITION = "fact_month"
 
 # The formats that a table can come in, in order of preference, with their options. JSON is one object per
 # line. CSV has a header with the declared columns in order. In both, a value that cannot be read becomes null.
@@ -52,15 +54,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow ``<data_dir>/<name>.<format>`` as a stream; files are taken in the order they were written."""
+    """Follow ``<data_dir>/<name>.<format>`` as a stream. Files are taken oldest first, however old they are."""
     file_format = _format_of(spark, data_dir, name)
-    reader = prepare(spark).readStream.options(**FORMATS[file_format])
+    # Spark would otherwise pass over a file that is a week older than the newest, such as a restored backfill.
+    reader = prepare(spark).readStream.options(**FORMATS[file_format], maxFileAge="365000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only when it is named by a pattern, hence the braces.
     return reader.load(f"{escape_glob(str(data_dir))}/{{{name}.{file_format}}}", file_format, SCHEMAS[name])
 
 
+def read_files(spark: SparkSession, data_dir: str, name: str, files: list[str]) -> DataFrame:
+    """Read some of a table's files, named as Spark's ``_metadata.file_path`` names them."""
+    file_format = _format_of(spark, data_dir, name)
+    paths, table = [unquote(file) for file in files], f"/{name}.{file_format}"
+    base = {} if paths[0].endswith(table) else {"basePath": f"{data_dir}{table}"}
+    return spark.read.load(list(map(escape_glob, paths)), file_format, SCHEMAS[name], **FORMATS[file_format], **base)
+
+
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread an input of a few files over the cores before costly per-row work. Larger inputs stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -60,4 +60,6 @@ SCHEMAS = {
         "call_id bigint, run_id bigint, step_name string, started_at timestamp, duration_ms bigint, "
         "http_status int, error_text string"
     ),
+    "traded_bars": f"bar_id bigint, symbol string, bar_time timestamp, {_QUOTE}, dividend double",
+    "corporate_actions": "action_id bigint, symbol string, announced_at timestamp, ex_date date, split_ratio double",
 }

@@ -9,11 +9,11 @@ from barloom.operators import payloads
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.joins import broadcast_if_small
 from barloom.scaling.scratch import checkpoint
-from barloom.sources.inputs import stream_table, use_all_cores
+from barloom.sources.inputs import use_all_cores
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import PRICES, ddl
 from barloom.sources.tables import Table
-from barloom.streaming.runner import ON_DEMAND, Schedule, run_stream
+from barloom.streaming.runner import ON_DEMAND, Schedule, run_in_order
 
 _LANDED = (
     "response_id bigint, record_no int, batch_id string, entry_name string, ticker string, bar_date string, "
@@ -29,8 +29,7 @@ def stream_extract_ingest(
     So a sender can retry freely. Unusable bodies and per-ticker errors go to the ``problems`` table.
     """
     output = Output(spark, output_dir, "stream_extract_ingest")
-    responses = stream_table(spark, data_dir, "extract_responses", schedule.files_per_batch)
-    run_stream(responses, ingest_batch, output, schedule)
+    run_in_order(data_dir, "extract_responses", "response_id", ingest_batch, output, schedule)
     landed = landing_table(output).read()
     return landed.selectExpr("response_id", "record_no", "batch_id", "ticker", "bar_date", "close_price", "volume")
 
@@ -46,7 +45,7 @@ def problem_table(output: Output) -> Table:
     return Table(output.spark, output.path("problems"), schema)
 
 
-def ingest_batch(responses: DataFrame, batch_no: int, output: Output) -> None:
+def ingest_batch(responses: DataFrame, batch_no: str, output: Output) -> None:
     """Land one micro-batch. Its batch ids are remembered last, so a replay decides as the first attempt did."""
     seen = Table(output.spark, output.path("accepted_batches"), "batch_id string, response_id bigint")
     landing, problems, label = landing_table(output), problem_table(output), f"batch{batch_no}"
@@ -66,5 +65,5 @@ def ingest_batch(responses: DataFrame, batch_no: int, output: Output) -> None:
         lambda: problems.append(payloads.response_problems(parsed), once_as=label),
     )
     seen.append(firsts, once_as=label)
-    for table in (seen, problems):
+    for table in (landing, seen, problems):
         table.compact()

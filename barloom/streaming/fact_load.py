@@ -11,11 +11,11 @@ from barloom.operators.cleaning import clean, rejects
 from barloom.operators.periods import DEFAULT_PERIOD
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.numbering import first_per_key
-from barloom.sources.inputs import stream_table
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import SCHEMAS
 from barloom.sources.tables import Table
-from barloom.streaming.runner import ON_DEMAND, Schedule, run_stream
+from barloom.streaming.runner import ON_DEMAND, Schedule, run_in_order
+from barloom.warehouse.dimensions import companies_of_bars
 from barloom.warehouse.facts import BAR_FITS, OBSERVED
 from barloom.warehouse.store import Warehouse
 
@@ -29,7 +29,7 @@ def stream_fact_load(
     ``quarantine`` table.
     """
     output = Output(spark, output_dir, "stream_fact_load")
-    run_stream(stream_table(spark, data_dir, "raw_bars", schedule.files_per_batch), load_batch, output, schedule)
+    run_in_order(data_dir, "raw_bars", "record_id", load_batch, output, schedule)
     facts = Warehouse(spark, output.folder).named_facts()
     return facts.selectExpr(
         "ticker_symbol", "trade_day", "source_id AS record_id", *OBSERVED, "double(daily_return) AS daily_return"
@@ -41,7 +41,7 @@ def quarantine_table(output: Output) -> Table:
     return Table(output.spark, output.path("quarantine"), f"{SCHEMAS['raw_bars']}, reason string")
 
 
-def load_batch(records: DataFrame, batch_no: int, output: Output) -> None:
+def load_batch(records: DataFrame, batch_no: str, output: Output) -> None:
     """Load one micro-batch. A replay finds its facts stored and its quarantine label taken."""
     bars = with_daily_return(clean(records.selectExpr("*", "struct(*) AS raw"), ("record_id", "raw")))
     oversized = bars.where(f"NOT ({BAR_FITS})").selectExpr("raw.*", "'does_not_fit' AS reason")
@@ -57,7 +57,7 @@ def load_batch(records: DataFrame, batch_no: int, output: Output) -> None:
     warehouse, quarantine = Warehouse(output.spark, output.folder), quarantine_table(output)
     run_together(
         output.spark,
-        lambda: warehouse.load(candidates),
+        lambda: warehouse.load(candidates, companies_of_bars(bars)),
         lambda: quarantine.append(rejects(records).unionByName(oversized), once_as=f"batch{batch_no}"),
     )
     warehouse.compact()

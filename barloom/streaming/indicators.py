@@ -8,6 +8,7 @@ month tells how far back to read to fill the longest window before that.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.config import DEFAULT_CONFIG
 from barloom.functions import aggregates, formulas
@@ -48,7 +49,8 @@ def stream_indicators(
 
 def indicator_table(output: Output) -> Table:
     """One row per ticker and bar time, with the indicators and the values they are computed from."""
-    return Table(output.spark, output.path("indicators"), _STORED, "bar_year", key=("bar_year", "ticker", "bar_time"))
+    key = ("bar_year", "ticker", "bar_time")
+    return Table(output.spark, output.path("indicators"), _STORED, "bar_year", key, sort_by=key)
 
 
 def update_indicators(arrivals: DataFrame, batch_no: int, output: Output) -> None:
@@ -101,10 +103,14 @@ def _with_stored_context(arrivals: DataFrame, table: Table, counts: DataFrame) -
         )
     )
     small = fits_broadcast(reach)
-    first_year = reach.selectExpr("coalesce(year(min(read_from)), 10000)").first()[0]
+    # Each year is read only for the range of tickers that need it, so one thinly traded ticker widens little.
+    needed = counts.join(reach, "ticker").where("month >= read_from").groupBy(F.year("month"))
+    wanted = F.lit(False)
+    for year, first, last in needed.agg(F.min("ticker"), F.max("ticker")).collect():
+        wanted |= (F.col("bar_year") == year) & F.col("ticker").between(first, last)
 
     def within_reach(stored: DataFrame) -> DataFrame:
-        recent = lookup(stored.where(f"bar_year >= {first_year}"), reach, ["ticker"], "inner", small)
+        recent = lookup(stored.where(wanted), reach, ["ticker"], "inner", small)
         return recent.where(f"bar_time >= {midnight('read_from')}")
 
     bars = arrivals.unionByName(table.read(within_reach).select(arrivals.columns))

@@ -1,26 +1,31 @@
-"""The recurring job: load newly arrived requests, refresh the dashboard and log the run."""
+"""The recurring jobs: load new requests or a standing watchlist, refresh the dashboard and log the run."""
 
 from __future__ import annotations
 
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cache, partial
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions import aggregates
 from barloom.operators import run_log
-from barloom.operators.panels import chart_series
-from barloom.plans.dashboard import chart_table
-from barloom.plans.readers import read_requested_history
+from barloom.operators.extraction import of_symbols
+from barloom.operators.periods import DEFAULT_PERIOD, check_period
+from barloom.operators.requests import new_request, requested_symbols, standing_requests
+from barloom.plans.dashboard import refresh_symbols
+from barloom.plans.readers import read_companies, read_requested_history
 from barloom.scaling.scratch import checkpoint
-from barloom.sources.inputs import stream_table
+from barloom.sources.inputs import read_table
 from barloom.sources.outputs import Output
 from barloom.sources.schemas import SCHEMAS
 from barloom.sources.tables import Table
-from barloom.streaming.runner import ON_DEMAND, Schedule, run_stream
+from barloom.streaming.runner import ON_DEMAND, Schedule, repeat, run_in_order
+from barloom.warehouse.dimensions import watched_symbols
+from barloom.warehouse.facts import REPORTED_MEASURES
 from barloom.warehouse.request_loads import RequestLoads, requested_facts
 from barloom.warehouse.store import Warehouse
 
@@ -28,49 +33,141 @@ log = logging.getLogger(__name__)
 
 
 def scheduled_load_cycle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = ON_DEMAND
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = ON_DEMAND,
+    watchlist: str | None = None,
 ) -> DataFrame:
-    """Load each newly arrived request, refresh the charts of its tickers and log the run; return the facts.
+    """Load each newly arrived request, refresh the dashboard for its tickers and log the run; return the facts.
 
     Every cycle is reported as completed, partial or error. Its two steps are also logged in the form of
-    ``scheduler_calls``, so the scheduler reports can be pointed at ``output_dir``.
+    ``scheduler_calls``, so the scheduler reports can be pointed at ``output_dir``. The tickers of the comma list
+    ``watchlist`` are reloaded after the requests, whether or not any has arrived.
     """
     output = Output(spark, output_dir, "scheduled_load_cycle")
-    requests = stream_table(spark, data_dir, "load_requests", schedule.files_per_batch)
-    run_stream(requests, partial(run_cycle, data_dir), output, schedule)
+    serve = partial(run_in_order, data_dir, "load_requests", "unix_micros(requested_at)", partial(run_cycle, data_dir))
+
+    def serve_and_watch() -> None:
+        serve(output, replace(schedule, once=True))
+        run_ticks(data_dir, _tick_now(spark), watchlist, DEFAULT_PERIOD, output)
+
+    if watchlist:
+        repeat(serve_and_watch, schedule)
+    else:
+        serve(output, schedule)
     return requested_facts(Warehouse(spark, output.folder).named_facts())
 
 
-def run_cycle(data_dir: str, requests: DataFrame, batch_no: int, output: Output) -> None:
-    """One cycle. Both steps are attempted and logged, whether or not the other succeeds.
+def standing_watchlist_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = ON_DEMAND,
+    watchlist: str | None = None,
+    period: str = DEFAULT_PERIOD,
+    at_logged_times: bool | None = None,
+) -> DataFrame:
+    """Reload a watchlist on every tick, so that new vendor quotes reach the warehouse unasked; return the facts.
+
+    ``watchlist`` is a comma list, by default the current symbols of ``dim_ticker``. Each tick sees the quotes up to
+    its own day, refreshes the dashboard where it adds facts, and gets a row in ``ticks``, even if it was idle.
+
+    With ``at_logged_times`` the ticks are the runs in ``scheduler_calls`` that have not been served yet; without,
+    each tick is the present moment. Logged times are the default only for a single run without a ``watchlist``.
+    """
+    check_period(period)
+    output = Output(spark, output_dir, "standing_watchlist_cycle")
+    logged = schedule.once and not watchlist if at_logged_times is None else at_logged_times
+
+    def due_ticks() -> DataFrame:
+        if not logged:
+            return _tick_now(spark)
+        runs = run_log.runs(read_table(spark, data_dir, "scheduler_calls")).select("run_id", "started_at")
+        return checkpoint(runs.join(tick_table(output).read().where("status = 'completed'"), "run_id", "left_anti"))
 
-    A failed refresh only leaves charts stale until their tickers are requested again. A failed load stops the
+    repeat(lambda: run_ticks(data_dir, due_ticks(), watchlist, period, output), schedule)
+    facts = Warehouse(spark, output.folder).named_facts().where(F.col("period_code") == period)
+    return facts.selectExpr("ticker_symbol", "trade_day", "source_id AS run_id", *REPORTED_MEASURES)
+
+
+def tick_table(output: Output) -> Table:
+    """One row per tick of a standing watchlist, as of its last attempt."""
+    schema = "run_id bigint, started_at timestamp, status string, facts_loaded bigint"
+    return Table(output.spark, output.path("ticks"), schema, key=("run_id",))
+
+
+def run_cycle(data_dir: str, requests: DataFrame, batch_no: str, output: Output) -> None:
+    """Serve some requests. Both steps are attempted and logged, whether or not the other succeeds.
+
+    A failed refresh only leaves panels stale until their tickers are requested again. A failed load stops the
     stream, so that the same requests are delivered again and no fact is lost.
     """
-    spark = output.spark
+    history = partial(read_requested_history, output.spark, data_dir, requests)
+    loaded = _attempt("load", lambda: _load(requested_symbols(requests), history(), data_dir, output))
+    _log_run(loaded, _attempt("refresh", lambda: refresh_symbols(history(), output)), output, cycle=batch_no)
+    if loaded.error:
+        raise loaded.error
+
 
-    @cache
-    def requested_history() -> DataFrame:
-        return checkpoint(read_requested_history(spark, data_dir, requests))
+def run_ticks(data_dir: str, ticks: DataFrame, watchlist: str | None, period: str, output: Output) -> None:
+    """Serve any number of ticks (run_id, started_at) in one load, with the result of serving them one by one.
+
+    Facts carry their tick, so a run that is repeated after a stop still counts and refreshes what it had loaded.
+    """
+    spark, warehouse = output.spark, Warehouse(output.spark, output.folder)
+    first_id = ticks.selectExpr("min(run_id)").first()[0]
 
     def load() -> None:
-        warehouse = Warehouse(spark, output.folder)
-        warehouse.load(RequestLoads.extract(requests, requested_history()).candidates())
-        warehouse.compact()
+        if watchlist:
+            symbols = requested_symbols(new_request(spark, watchlist, period)).select("symbol")
+        else:
+            symbols = watched_symbols(read_table(spark, data_dir, "dim_ticker"))
+        history = of_symbols(read_table(spark, data_dir, "vendor_history"), symbols)
+        _load(standing_requests(symbols, ticks, period), history, data_dir, output)
+
+    def written() -> DataFrame:
+        recent = warehouse.named_facts().where(F.col("source_id") >= first_id)
+        counts = recent.groupBy(F.col("source_id").alias("run_id"), F.col("ticker_symbol").alias("symbol")).count()
+        return checkpoint(counts.join(ticks, "run_id", "left_semi"))
 
     def refresh() -> None:
-        charts = chart_table(output)
-        charts.append(chart_series(requested_history()))
-        charts.compact()
+        if loaded.error:
+            raise loaded.error
+        if not added.isEmpty():
+            refresh_symbols(of_symbols(read_table(spark, data_dir, "vendor_history"), added), output)
+
+    if first_id is None:
+        return
+    loaded = _attempt("load", load)
+    added = written()
+    status = _log_run(loaded, _attempt("refresh", refresh), output)
+    per_tick = ticks.join(added.groupBy("run_id").agg(*aggregates(facts_loaded="sum(count)")), "run_id", "left")
+    table = tick_table(output)
+    table.append(per_tick.fillna(0, ["facts_loaded"]).withColumn("status", F.lit(status)))
+    table.compact()
+    if loaded.error:
+        raise loaded.error
+
 
-    loaded, refreshed = _attempt("load", load), _attempt("refresh", refresh)
-    call_log = Table(spark, output.path("scheduler_calls"), SCHEMAS["scheduler_calls"])
+def _tick_now(spark: SparkSession) -> DataFrame:
+    return new_request(spark, "", DEFAULT_PERIOD).selectExpr("request_id AS run_id", "requested_at AS started_at")
+
+
+def _load(symbols: DataFrame, history: DataFrame, data_dir: str, output: Output) -> None:
+    warehouse = Warehouse(output.spark, output.folder)
+    warehouse.load(RequestLoads.extract(symbols, history).candidates(), read_companies(output.spark, data_dir))
+    warehouse.compact()
+
+
+def _log_run(loaded: _Attempt, refreshed: _Attempt, output: Output, **findings: object) -> str:
+    """Log both steps, report the run and return its status."""
+    call_log = Table(output.spark, output.path("scheduler_calls"), SCHEMAS["scheduler_calls"])
     calls = F.array(*(step.as_call(run_id=loaded.started_micros) for step in (loaded, refreshed)))
-    run = run_log.runs(call_log.append(spark.range(1, numPartitions=1).select(F.inline(calls)))).first()
-    output.report(cycle=batch_no, run_id=run.run_id, status=run.status, error=loaded.error or refreshed.error)
+    run = run_log.runs(call_log.append(output.spark.range(1, numPartitions=1).select(F.inline(calls)))).first()
+    output.report(**findings, run_id=run.run_id, status=run.status, error=loaded.error or refreshed.error)
     call_log.compact()
-    if loaded.error:
-        raise loaded.error
+    return run.status
 
 
 @dataclass(frozen=True)

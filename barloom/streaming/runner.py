@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from barloom.functions import aggregates
+from barloom.sources.files import claim_file, find_paths, read_file
+from barloom.sources.inputs import read_files, stream_table
 from barloom.sources.outputs import Output
 
+_NO_PLACE = -(2**63)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -20,7 +27,7 @@ class Schedule:
 
     once: bool = False
     interval_seconds: int = 30
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 1000
 
     @property
     def trigger(self) -> dict[str, bool | str]:
@@ -30,7 +37,7 @@ class Schedule:
 
 ON_DEMAND = Schedule(once=True)
 
-BatchHandler = Callable[[DataFrame, int, Output], None]
+BatchHandler = Callable[[DataFrame, int | str, Output], None]
 
 
 def run_stream(
@@ -56,3 +63,48 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_in_order(
+    data_dir: str, name: str, place: str, handle: BatchHandler, output: Output, schedule: Schedule
+) -> None:
+    """Like ``run_stream`` on an input table, for a handler that needs the rows in order of the number ``place``.
+
+    File times say nothing about that order, so the waiting backlog is cut by ``place``, into slices of about
+    ``files_per_batch`` files. A restart goes on with the first unfinished slice. Rows that arrive after later ones
+    have been handled are handled too, and reported.
+    """
+    progress = output.path(f"checkpoints/{output.job}/slices")
+
+    def handle_backlog(arrivals: DataFrame, batch_no: int, output: Output) -> None:
+        spark = output.spark
+        reached = int(read_file(spark, f"{progress}/{batch_no - 1}")) if batch_no else _NO_PLACE
+        early = f"count_if(place > {_NO_PLACE}L AND place < {reached}L)"
+        # One row per new file, of which the stream keeps a list anyway.
+        files = arrivals.groupBy("file").agg(*aggregates(low="min(place)", high="max(place)", early=early)).collect()
+        starts = sorted(file.low for file in files)[:: schedule.files_per_batch or len(files) + 1]
+        for slice_no, (start, end) in enumerate(pairwise([*sorted(set(starts)), 2**63])):
+            label = f"{batch_no}.{slice_no}"
+            if not find_paths(spark, progress, label):
+                rows = read_files(spark, data_dir, name, [f.file for f in files if f.low < end and f.high >= start])
+                handle(rows.where(f"coalesce({place}, {_NO_PLACE}L) BETWEEN {start}L AND {end - 1}L"), label, output)
+                if end < 2**63:
+                    claim_file(spark, f"{progress}/{label}", "")
+        if out_of_order := sum(file.early for file in files):
+            output.report(batch=batch_no, rows_out_of_order=out_of_order, handled_up_to=reached)
+        claim_file(spark, f"{progress}/{batch_no}", str(max([reached, *(file.high for file in files)])))
+
+    arrivals = stream_table(output.spark, data_dir, name).selectExpr(
+        "_metadata.file_path AS file", f"coalesce({place}, {_NO_PLACE}L) AS place"
+    )
+    run_stream(arrivals, handle_backlog, output, schedule)
+
+
+def repeat(step: Callable[[], None], schedule: Schedule) -> None:
+    """Do something on the schedule whether or not any file has arrived."""
+    while True:
+        due = time.monotonic() + schedule.interval_seconds
+        step()
+        if schedule.once:
+            return
+        time.sleep(max(due - time.monotonic(), 0))

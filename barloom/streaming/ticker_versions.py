@@ -9,11 +9,11 @@ from barloom.sources.inputs import stream_table
 from barloom.sources.outputs import Output
 from barloom.sources.tables import Table
 from barloom.streaming.runner import ON_DEMAND, Schedule, run_stream
-from barloom.warehouse.ticker_history import dated_snapshots, last_of_each_day, versions_from_scratch
+from barloom.warehouse.store import Warehouse
+from barloom.warehouse.ticker_history import TRACKED, VALIDITY, dated_snapshots, last_of_each_day, versions_from_scratch
 
 _TRACKED = "company_name string, sector string, industry string, market_cap bigint"
 _SNAPSHOTS = f"ticker_symbol string, effective_date date, fetched_at timestamp, snapshot_id bigint, {_TRACKED}"
-_VERSIONS = f"ticker_symbol string, version_no int, {_TRACKED}, effective_date date, end_date date, is_current boolean"
 
 
 def stream_ticker_history(
@@ -21,17 +21,13 @@ def stream_ticker_history(
 ) -> DataFrame:
     """Maintain every company's versions from arriving profiles, in whatever order they come.
 
-    A late snapshot can split or shift earlier versions; each symbol always has exactly one current row.
+    A late snapshot can split or shift earlier versions; each symbol always has exactly one current row. The table
+    is ``dim_ticker``, so the warehouse's loads and reports can be pointed at ``output_dir``.
     """
     output = Output(spark, output_dir, "stream_ticker_history")
     snapshots = dated_snapshots(stream_table(spark, data_dir, "vendor_profiles", schedule.files_per_batch))
     run_stream(snapshots, merge_snapshots, output, schedule)
-    return version_table(output).read()
-
-
-def version_table(output: Output) -> Table:
-    """All versions of a symbol are replaced in one commit, so it always has exactly one current row."""
-    return Table(output.spark, output.path("ticker_versions"), _VERSIONS, key=("ticker_symbol",))
+    return Warehouse(spark, output.folder).tickers.read().select("ticker_symbol", "version_no", *TRACKED, *VALIDITY)
 
 
 def merge_snapshots(snapshots: DataFrame, batch_no: int, output: Output) -> None:
@@ -42,7 +38,7 @@ def merge_snapshots(snapshots: DataFrame, batch_no: int, output: Output) -> None
     kept = Table(output.spark, output.path("daily_snapshots"), _SNAPSHOTS)
     arrived = kept.append(last_of_each_day(snapshots), once_as=f"batch{batch_no}")
     history = lookup(kept.read(), arrived.select("ticker_symbol"), ["ticker_symbol"], "left_semi")
-    versions = version_table(output)
-    versions.append(versions_from_scratch(history))
+    warehouse = Warehouse(output.spark, output.folder)
+    warehouse.replace_versions(versions_from_scratch(history))
     kept.compact()
-    versions.compact()
+    warehouse.tickers.compact()

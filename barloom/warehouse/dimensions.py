@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import aggregates, aliased, formulas
 from barloom.functions.dates import date_key, second_of_day, trading_session, utc_day
+from barloom.functions.text import standard_ticker
 from barloom.operators.extraction import latest_profiles
 from barloom.scaling.numbering import first_per_key, number_rows
 
@@ -41,6 +42,11 @@ def current_tickers(tickers: DataFrame) -> DataFrame:
     return first_per_key(tickers.where("is_current"), ["ticker_symbol"], "ticker_key")
 
 
+def watched_symbols(tickers: DataFrame) -> DataFrame:
+    """The standard form of every symbol that has a current row, once, as ``symbol``."""
+    return tickers.where("is_current").selectExpr(f"{standard_ticker('ticker_symbol')} AS symbol").distinct()
+
+
 def date_keys(dates: DataFrame) -> DataFrame:
     """Each stored day's key."""
     return dates.groupBy("full_date").agg(*aggregates(date_key="min(date_key)"))
@@ -51,18 +57,32 @@ def time_keys(times: DataFrame) -> DataFrame:
     return times.groupBy(*TIME_SLOT).agg(*aggregates(time_key="min(time_key)"))
 
 
-def new_tickers(symbols: DataFrame, stored: DataFrame, after: int, profiles: DataFrame | None = None) -> DataFrame:
-    """A first version, effective today, for each ``ticker_symbol`` without a current row; keys follow ``after``."""
+def companies_of_profiles(profiles: DataFrame) -> DataFrame:
+    """What each symbol's latest profile says about its company."""
+    return latest_profiles(profiles).selectExpr("symbol AS ticker_symbol", *TICKER_DEFAULTS)
+
+
+def companies_of_bars(bars: DataFrame) -> DataFrame:
+    """What each ticker's latest bar says about its company. Bars carry no name."""
+    latest = first_per_key(bars, ["ticker"], "bar_time DESC, record_id DESC")
+    return latest.selectExpr("ticker AS ticker_symbol", "'' AS company_name", "sector", "industry", "market_cap")
+
+
+def unregistered(symbols: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each ``ticker_symbol`` without a current row, once."""
     registered = stored.where("is_current").select("ticker_symbol").distinct()
-    missing = symbols.select("ticker_symbol").distinct().join(registered, "ticker_symbol", "left_anti")
+    return symbols.select("ticker_symbol").distinct().join(registered, "ticker_symbol", "left_anti")
+
+
+def new_tickers(missing: DataFrame, after: int, companies: DataFrame | None = None) -> DataFrame:
+    """A first version, effective today, for each ``unregistered`` symbol; keys follow ``after``.
+
+    Defaults fill in what ``companies`` leaves null or empty.
+    """
     attributes = TICKER_DEFAULTS
-    if profiles is not None:
-        stated = latest_profiles(profiles).selectExpr(
-            "symbol AS ticker_symbol",
-            *(f"nullif({name}, '') AS {name}" for name in ("company_name", "sector", "industry")),
-            "market_cap",
-        )
-        missing = missing.join(stated, "ticker_symbol", "left")
+    if companies is not None:
+        texts = {name: f"nullif({name}, '')" for name in ("company_name", "sector", "industry")}
+        missing = missing.join(companies.withColumns(formulas(**texts)), "ticker_symbol", "left")
         attributes = {name: f"coalesce({name}, {default})" for name, default in TICKER_DEFAULTS.items()}
     versions = missing.selectExpr(
         "ticker_symbol",

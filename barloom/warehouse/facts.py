@@ -79,6 +79,11 @@ def with_stored_types(rows: DataFrame) -> DataFrame:
 
 
 def with_partition(facts: DataFrame) -> DataFrame:
-    """Add the year that facts are partitioned by. Keys that are no date share partition 0."""
-    year = "IF(date_key BETWEEN 0 AND 99991231, int(date_key DIV 10000), 0)"
-    return facts.withColumns(formulas(**{FACT_PARTITION: year}))
+    """Add the month that facts are partitioned by, as ``yyyyMM``. Keys that are no date share partition 0."""
+    month = "IF(date_key BETWEEN 0 AND 99991231, int(date_key DIV 100), 0)"
+    return facts.withColumns(formulas(**{FACT_PARTITION: month}))
+
+
+def by_month(facts: DataFrame) -> DataFrame:
+    """The facts arranged for writing: a large month is spread over many tasks, and a small one becomes one file."""
+    return with_partition(facts).hint("rebalance", FACT_PARTITION)

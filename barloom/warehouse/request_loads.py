@@ -17,7 +17,7 @@ from barloom.operators.cleaning import clean_quotes
 from barloom.operators.extraction import ASK, quotes_in_windows
 from barloom.operators.indicators import with_indicators
 from barloom.operators.periods import distinct_quotes, with_period_bounds
-from barloom.operators.requests import REQUEST_ORDER, listed_items, requested_symbols
+from barloom.operators.requests import REQUEST_ORDER, listed_items
 from barloom.scaling.joins import lookup
 from barloom.scaling.numbering import first_per_key
 from barloom.scaling.scratch import checkpoint
@@ -31,18 +31,20 @@ _WINDOW = ["symbol", "period_code", "last_date"]
 class RequestLoads:
     """The valid ``bars`` of every distinct window, and the window that each of the ``asks`` resolves to."""
 
-    requests: DataFrame
     asks: DataFrame
     bars: DataFrame
 
     @staticmethod
-    def extract(requests: DataFrame, history: DataFrame) -> RequestLoads:
-        """Resolve the requests against the vendor's history and validate what they select."""
-        asked = requested_symbols(requests).groupBy(*ASK).agg(*aggregates(earliest=f"min(struct({REQUEST_ORDER}))"))
+    def extract(symbols: DataFrame, history: DataFrame) -> RequestLoads:
+        """Resolve ``requested_symbols`` against the vendor's history and validate what they select."""
+
+        def valid_bars(quotes: DataFrame) -> DataFrame:
+            return with_daily_return(clean_quotes(distinct_quotes(quotes))).drop("ticker", "bar_time")
+
+        asked = symbols.groupBy(*ASK).agg(*aggregates(earliest=f"min(struct({REQUEST_ORDER}))"))
         asks = checkpoint(with_period_bounds(asked, history).where("last_date IS NOT NULL"))
         windows = asks.groupBy(*_WINDOW, "first_date").agg(*aggregates(earliest="min(earliest)"))
-        quotes = with_daily_return(clean_quotes(distinct_quotes(history))).drop("ticker", "bar_time")
-        return RequestLoads(requests, asks, checkpoint(quotes_in_windows(windows, quotes)))
+        return RequestLoads(asks, checkpoint(quotes_in_windows(windows, history, valid_bars)))
 
     def candidates(self) -> DataFrame:
         """One candidate fact per ticker, day and period: that of the earliest load with a bar that fits."""
@@ -53,7 +55,7 @@ class RequestLoads:
         names = aliased(ticker_symbol="symbol", trade_day="trade_date", source_id="earliest.request_id")
         return winners.selectExpr(*names, "period_code", *MEASURES)
 
-    def report(self, inserted: DataFrame) -> DataFrame:
+    def report(self, requests: DataFrame, inserted: DataFrame) -> DataFrame:
         """The outcome of every listed item, given the facts that were ``inserted``."""
         with_bars = self.bars.select(*_WINDOW).distinct().withColumns(formulas(has_bars="true"))
         outcomes = checkpoint(self.asks.join(with_bars, _WINDOW, "left").select(*ASK, "last_date", "has_bars"))
@@ -67,7 +69,7 @@ class RequestLoads:
             "WHEN has_bars IS NULL THEN 'no_valid_records' END"
         )
         return (
-            lookup(listed_items(self.requests), outcomes, ASK)
+            lookup(listed_items(requests), outcomes, ASK)
             .join(written, ["request_id", "symbol"], "left")
             .selectExpr(
                 "request_id",

@@ -14,16 +14,25 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, aliased, formulas
+from barloom.functions.dates import date_key
 from barloom.operators.periods import DEFAULT_PERIOD
 from barloom.scaling.concurrency import run_together
 from barloom.scaling.joins import broadcast_if_small, fits_broadcast, lookup
-from barloom.scaling.numbering import number_rows
-from barloom.scaling.scratch import checkpoint
+from barloom.scaling.numbering import freeze, number_rows
+from barloom.scaling.scratch import checkpoint, in_memory
 from barloom.sources.inputs import FACT_PARTITION, read_table
 from barloom.sources.schemas import SCHEMAS, ddl
-from barloom.sources.tables import Table
-from barloom.warehouse import dimensions
-from barloom.warehouse.facts import FACT_INDICATORS, FACT_KEY, OBSERVED, PRICES_FIT, with_partition, with_stored_types
+from barloom.sources.tables import Table, replace_together
+from barloom.warehouse import dimensions, repair
+from barloom.warehouse.facts import (
+    FACT_INDICATORS,
+    FACT_KEY,
+    OBSERVED,
+    PRICES_FIT,
+    by_month,
+    with_partition,
+    with_stored_types,
+)
 from barloom.warehouse.star import join_dates, join_tickers, join_times
 
 STAR_TABLES = ("fact_stock_prices", "dim_ticker", "dim_date", "dim_time")
@@ -49,18 +58,18 @@ class _KeyBook:
     tickers: DataFrame
     tickers_are_small: bool
     dates: DataFrame
-    year_by_date_key: dict[int, int]
+    month_by_date_key: dict[int, int]
     times: DataFrame
 
     @property
-    def years(self) -> list[int]:
+    def months(self) -> list[int]:
         """The fact partitions that the load touches."""
-        return sorted(set(self.year_by_date_key.values()))
+        return sorted(set(self.month_by_date_key.values()))
 
     @property
     def has_date(self) -> str:
-        """A filter for the load's days that reaches the scan, which then skips the other days of those years."""
-        return f"date_key IN ({', '.join(map(str, self.year_by_date_key)) or 'NULL'})"
+        """A filter for the load's days that reaches the scan, which then skips the other days of those months."""
+        return f"date_key IN ({', '.join(map(str, self.month_by_date_key)) or 'NULL'})"
 
     def add_keys(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, "ticker_symbol", "trade_day", "period_code")
@@ -75,7 +84,7 @@ class _KeyBook:
 
 
 class Warehouse:
-    """The four tables of the star schema below one folder. It has one writer at a time."""
+    """The four tables of the star schema below one folder. A change that overlaps with another one fails."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -96,7 +105,7 @@ class Warehouse:
         """Take over tables of the star schema in ``data_dir``. Those that exist here are left as they are."""
         read = partial(read_table, self.spark, data_dir)
         copies = {
-            "fact_stock_prices": (self.facts, lambda: with_partition(read_facts(self.spark, data_dir))),
+            "fact_stock_prices": (self.facts, lambda: by_month(read_facts(self.spark, data_dir))),
             "dim_ticker": (self.tickers, lambda: read("dim_ticker")),
             "dim_date": (self.dates, lambda: dimensions.with_calendar(read("dim_date"))),
             "dim_time": (self.times, lambda: dimensions.with_session(read("dim_time"))),
@@ -114,24 +123,25 @@ class Warehouse:
         facts = join_times(join_dates(self.facts.read(), self.dates.read()), self.times.read())
         return join_tickers(facts, self.tickers.read()).withColumnRenamed("full_date", "trade_day")
 
-    def load(self, candidates: DataFrame) -> DataFrame:
+    def load(self, candidates: DataFrame, companies: DataFrame | None = None) -> DataFrame:
         """Insert the candidates that are absent; the first write wins. Returns the inserted facts.
 
         There is one candidate per ``ticker_symbol``, ``trade_day`` and ``period_code``, with measures that
         fit. The result keeps those names, and ``new_ticker`` and ``new_date`` mark new dimension rows.
+        ``companies`` describes the tickers that turn out to be new.
         """
-        facts, book = self._as_facts(candidates)
+        facts, book = self._as_facts(candidates, companies)
         # A stored fact whose key had no dimension row is an orphan, not an earlier write of the same fact.
-        stored = self._facts_of(book.years).where(book.has_date).selectExpr(*FACT_KEY, "false AS _needs_new_row")
+        stored = self._facts_of(book.months).where(book.has_date).selectExpr(*FACT_KEY, "false AS _needs_new_row")
         marked = facts.withColumns(formulas(_needs_new_row="new_ticker OR new_date OR new_time"))
         absent = marked.join(stored.distinct(), stored.columns, "left_anti")
-        return book.add_names(self.facts.append(with_stored_types(absent)))
+        return book.add_names(self.facts.append(by_month(with_stored_types(absent))))
 
-    def apply_corrections(self, candles: DataFrame) -> DataFrame:
+    def apply_corrections(self, candles: DataFrame, companies: DataFrame | None = None) -> DataFrame:
         """Overwrite default-period facts that differ from their daily candle, and insert those missing.
 
         Returns the candles that changed something, with their ``action`` and number of ``facts_written``.
-        Only the years with a change are rewritten, all in one commit.
+        Only the months with a change are rewritten, all in one commit.
         """
         day, observed = ["ticker_symbol", "trade_day"], f"struct({', '.join(OBSERVED)})"
         fitting = with_stored_types(candles.where(PRICES_FIT))
@@ -144,39 +154,73 @@ class Warehouse:
         )
         updates = matched.where("corrected IS NOT NULL")
         unmatched = corrections.join(matched.select(*day).distinct(), day, "left_anti")
-        inserts, book = self._as_facts(unmatched.selectExpr(*day, "corrected.*", f"'{DEFAULT_PERIOD}' AS period_code"))
+        candidates = unmatched.selectExpr(*day, "corrected.*", f"'{DEFAULT_PERIOD}' AS period_code")
+        inserts, book = self._as_facts(candidates, companies)
 
-        updated_years = [year for (year,) in updates.select(FACT_PARTITION).distinct().collect()]
+        updated_months = [month for (month,) in updates.select(FACT_PARTITION).distinct().collect()]
         merged = (
-            self._facts_of([*book.years, *updated_years])
+            self._facts_of([*book.months, *updated_months])
             .join(broadcast_if_small(updates.select("fact_id", "corrected")), "fact_id", "left")
             .withColumns(formulas(**{name: f"coalesce(corrected.{name}, {name})" for name in OBSERVED}))
         )
-        self.facts.replace_partitions(merged.unionByName(inserts, allowMissingColumns=True))
+        self.facts.replace_partitions(by_month(merged.unionByName(inserts, allowMissingColumns=True)))
         written = updates.selectExpr(*day, "'updated' AS action", "corrected.*").union(
             inserts.selectExpr(*day, "'inserted' AS action", *OBSERVED)
         )
         return written.groupBy(*written.columns).agg(*aggregates(facts_written="count(*)"))
 
+    def replace_versions(self, versions: DataFrame) -> None:
+        """Make these the whole history of their symbols, in one commit.
+
+        A version keeps its key for as long as one starts on its day, and no key is ever given out twice.
+        """
+        start, stored, used = ["ticker_symbol", "effective_date"], self.tickers.read(), self._used_serials()
+        known = stored.groupBy(*start).agg(*aggregates(ticker_key="min(ticker_key)", created_at="min(created_at)"))
+        matched = checkpoint(versions.join(known, start, "left"))
+        after = max(used.ticker_key, dimensions.highest_key(stored, "ticker_key"))
+        opened = matched.where("ticker_key IS NULL").withColumns(formulas(created_at="current_timestamp()"))
+        added, count = number_rows(opened, "ticker_key", after + 1)
+        self._reserve(used, ticker_key=after + count)
+        self.tickers.key = ("ticker_symbol",)
+        self.tickers.append(matched.where("ticker_key IS NOT NULL").unionByName(added))
+
+    def repair_history(self) -> DataFrame:
+        """Mend the ticker dimension and point each fact at the version of its day. Returns the versions with counts.
+
+        Neither table changes until both are written. Facts switch first, as their new keys exist already.
+        """
+        tickers, facts = self.tickers.read(), self.facts.read()
+        versions = checkpoint(repair.mended_versions(tickers))
+        repointed = repair.with_right_version(facts, tickers, versions, self.dates.read())
+        counts = checkpoint(repair.fact_counts(versions, repointed))
+        if not counts.where("is_changed OR rows_merged + facts_moved > 0").isEmpty():
+            moved = repointed.withColumns(formulas(ticker_key="right_key"))
+            replace_together((self.facts, by_month(moved)), (self.tickers, versions))
+        return counts
+
     def compact(self) -> None:
         """Gather what many small loads have scattered."""
         for table in (self.tickers, self.dates, self.times, self.facts):
             table.compact()
 
-    def _facts_of(self, years: list[int]) -> DataFrame:
-        return self.facts.read().where(F.col(FACT_PARTITION).isin(years))
+    def _facts_of(self, months: list[int]) -> DataFrame:
+        return self.facts.read().where(F.col(FACT_PARTITION).isin(months))
 
-    def _as_facts(self, candidates: DataFrame) -> tuple[DataFrame, _KeyBook]:
+    def _as_facts(self, candidates: DataFrame, companies: DataFrame | None) -> tuple[DataFrame, _KeyBook]:
         """Give candidates unused ids and their dimension keys, writing the dimension rows that are missing."""
-        used = self._used_serials()
-        numbered, count = number_rows(candidates, "fact_id", used.fact_id + 1)
-        reserved = {**used.asDict(), "fact_id": used.fact_id + count}
-        tickers, dates, times, _ = run_together(
+        used, frozen = run_together(self.spark, self._used_serials, lambda: freeze(candidates))
+
+        def with_ids() -> DataFrame:
+            numbered, count = number_rows(frozen, "fact_id", used.fact_id + 1)
+            self._reserve(used, fact_id=used.fact_id + count)
+            return numbered
+
+        tickers, dates, times, numbered = run_together(
             self.spark,
-            lambda: self._ticker_keys(numbered, used.ticker_key),
-            lambda: self._date_keys(numbered),
-            lambda: self._time_keys(numbered, used.time_key),
-            lambda: self._serials.replace(self.spark.range(1, numPartitions=1).selectExpr(*aliased(**reserved))),
+            lambda: self._ticker_keys(frozen, used.ticker_key, companies),
+            lambda: self._date_keys(frozen),
+            lambda: self._time_keys(frozen, used.time_key),
+            with_ids,
         )
         book = _KeyBook(*tickers, *dates, times)
         return with_partition(book.add_keys(numbered)).withColumns(formulas(created_at="current_timestamp()")), book
@@ -186,28 +230,36 @@ class Warehouse:
         source = self._serials if self._serials.exists() else self.facts
         return source.read().selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in _SERIALS)).first()
 
-    def _ticker_keys(self, candidates: DataFrame, used: int) -> tuple[DataFrame, bool]:
+    def _reserve(self, used: Row, **up_to: int) -> None:
+        self._serials.replace(self.spark.range(1, numPartitions=1).selectExpr(*aliased(**used.asDict() | up_to)))
+
+    def _ticker_keys(self, candidates: DataFrame, used: int, companies: DataFrame | None) -> tuple[DataFrame, bool]:
         stored = self.tickers.read()
-        after = max(used, dimensions.highest_key(stored, "ticker_key"))
-        added = self.tickers.append(dimensions.new_tickers(candidates, stored, after))
+        missing, added = checkpoint(dimensions.unregistered(candidates, stored)), stored.limit(0)
+        if not missing.isEmpty():
+            after = max(used, dimensions.highest_key(stored, "ticker_key"))
+            added = self.tickers.append(dimensions.new_tickers(missing, after, companies))
         known = dimensions.current_tickers(stored).select("ticker_symbol", "ticker_key")
         keys = dimensions.marked_union(known, added, "new_ticker")
         return keys, fits_broadcast(keys)
 
     def _date_keys(self, candidates: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-        """The calendar bounds both the broadcast and the collected keys."""
-        stored = self.dates.read()
-        days = checkpoint(candidates.selectExpr("trade_day AS full_date").distinct())
-        added = self.dates.append(dimensions.with_calendar(dimensions.new_dates(days, stored)))
-        keys = dimensions.marked_union(dimensions.date_keys(stored), added, "new_date")
-        used = checkpoint(keys.join(F.broadcast(days), "full_date", "left_semi"))
-        years = dict(with_partition(used).select("date_key", FACT_PARTITION).collect())
-        return used.withColumnRenamed("full_date", "trade_day"), years
+        """The calendar bounds the days, so they are kept in memory."""
+        days = candidates.selectExpr("trade_day AS full_date").distinct()
+        keys = in_memory(days.join(dimensions.date_keys(self.dates.read()), "full_date", "left")).selectExpr(
+            "full_date", f"coalesce(date_key, {date_key('full_date')}) AS date_key", "date_key IS NULL AS new_date"
+        )
+        if not keys.where("new_date").isEmpty():
+            self.dates.append(dimensions.with_calendar(keys.where("new_date")).coalesce(1))
+        months = dict(with_partition(keys).select("date_key", FACT_PARTITION).collect())
+        return keys.withColumnRenamed("full_date", "trade_day"), months
 
     def _time_keys(self, candidates: DataFrame, used: int) -> DataFrame:
-        stored = self.times.read()
-        after = max(used, dimensions.highest_key(stored, "time_key"))
-        missing = dimensions.new_times(dimensions.at_closing_time(candidates), stored, after)
-        added = self.times.append(dimensions.with_session(missing))
-        at_close = " AND ".join(f"{name} = {value}" for name, value in dimensions.CLOSING_TIME.items())
-        return dimensions.marked_union(dimensions.time_keys(stored), added, "new_time").where(at_close)
+        """The period codes bound the slots, so they are kept in memory."""
+        stored, slot = self.times.read(), dimensions.TIME_SLOT
+        slots = dimensions.at_closing_time(candidates).select(*slot).distinct()
+        keys, added = in_memory(slots.join(dimensions.time_keys(stored), slot, "left")), stored.limit(0)
+        if not keys.where("time_key IS NULL").isEmpty():
+            after = max(used, dimensions.highest_key(stored, "time_key"))
+            added = self.times.append(dimensions.with_session(dimensions.new_times(keys, stored, after)))
+        return dimensions.marked_union(keys.where("time_key IS NOT NULL"), added, "new_time")

@@ -118,6 +118,15 @@ def awkward_tables(seed: int) -> dict[str, list]:
         run, step = pick([1, random.randint(2, 25)]), pick(["load", "refresh", "Load"])
         return number, run, step, instant(), 5, pick([200, 201, 500, None]), pick([None, None, "", "timed out"])
 
+    def traded(number: int, symbol: str) -> dict:
+        paid = pick([None, 0.0, 0.3, math.nan])
+        return {"bar_id": number, "symbol": symbol, "bar_time": instant(), "dividend": paid, **quote(symbol)}
+
+    def action(number: int) -> tuple:
+        ex_date = pick([None, date(2030, 1, 1), *DAYS[::12]])
+        ratio = pick([2.0, 3.0, 0.1, 1.0, 0.0, -2.0, None, math.nan, math.inf])
+        return number, pick(SYMBOLS), instant(), ex_date, ratio
+
     def with_repeats(rows: list) -> list:
         return random.sample(rows + rows[:1] * 9 + rows[::7], len(rows) + 9 + len(rows[::7]))
 
@@ -139,4 +148,6 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "dim_date": [(int(f"{moment:%Y%m%d}"), moment) for moment in DAYS if moment.day % 9],
         "dim_time": [(1, 16, 0, "1mo"), (2, 16, 0, "1mo"), (3, 9, 30, "1d")],
         "scheduler_calls": with_repeats([call(n) for n in range(120)]),
+        "traded_bars": with_repeats([traded(n, pick(SYMBOLS)) for n in range(600)]),
+        "corporate_actions": with_repeats([action(n) for n in range(80)]),
     }

@@ -49,9 +49,23 @@ def strained(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def stored_frames(spark):
+    """Every result that jobs checkpoint or write as Parquet during the test, as it was planned."""
+    frames, rows = [], spark.range(0)
+    checkpoint, write = type(rows).checkpoint, type(rows.write).parquet
+    with (
+        patch.object(type(rows), "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame)),
+        patch.object(type(rows.write), "parquet", lambda to, *a, **k: frames.append(to._df) or write(to, *a, **k)),
+    ):
+        yield frames
+
+
 @pytest.fixture
 def failing_write():
     """A context in which writing the table of the given name fails, as if the job were stopped just then."""

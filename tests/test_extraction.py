@@ -8,6 +8,8 @@ import pytest
 from barloom.operators.periods import period_extents
 from barloom.operators.requests import work_items
 from barloom.plans.extract import extract_history, extract_tickers
+from barloom.plans.transform import transform_requested_batches
+from barloom.sources.tables import read_published
 from tests.builders import NOON, data_folder, day, frame, rows_of
 
 
@@ -60,3 +62,27 @@ def test_history_export_takes_a_known_period(spark, tmp_path):
     assert rows_of(extract_history(spark, data_dir, "1d"), "bar_date", "dividend") == [("2024-01-02", 0.0)]
     with pytest.raises(ValueError, match="period"):
         extract_history(spark, data_dir, "2w")
+
+
+def test_a_one_day_request_stores_only_the_quotes_of_its_month(spark, tmp_path, stored_frames):
+    history = quotes("AA", [day(offset) for offset in range(100)]) + quotes("BB", [day(0), day(40)], 100)
+    assert extract_tickers(spark, data_folder(tmp_path, vendor_history=history), "aa,bb", "1d").count() == 2
+    (stored,) = [rows for rows in stored_frames if {"trade_date", "close_price"} <= set(rows.columns)]
+    assert rows_of(stored, "symbol", "trade_date") == [*(("AA", day(n)) for n in range(91, 100)), ("BB", day(40))]
+
+
+def test_every_transformed_request_gets_an_outcome(spark, tmp_path):
+    lists = ["aa,none", " , ", "none", "x.y,none"]
+    data_dir = data_folder(
+        tmp_path / "in",
+        vendor_history=quotes("AA", [day(0), day(1)]) + quotes("X.Y", [day(0)], 5),
+        load_requests=[(number, NOON, tickers, "1mo", "mine") for number, tickers in enumerate(lists)],
+    )
+    transform_requested_batches(spark, data_dir, str(tmp_path))
+    assert rows_of(read_published(spark, f"{tmp_path}/enriched"), "request_id", "batch_id") == [(0, "mine")] * 2
+    assert rows_of(read_published(spark, f"{tmp_path}/outcomes")) == [
+        (0, 2, 1, 2, None),
+        (1, 0, 0, 0, "tickers_required"),
+        (2, 1, 1, 0, "no_data"),
+        (3, 2, 1, 0, "no_valid_records"),
+    ]

@@ -12,11 +12,15 @@ from barloom.plans.readers import read_requested_history
 
 
 @pytest.fixture
-def plan_of(spark, data_root, capsys):
+def plan_of(spark, data_root, capsys, stored_frames):
+    """The plan of a job's result. The plans of all that it stores on the way are checked too."""
+
     def explain(job: str) -> str:
         all_jobs()[job](spark, str(data_root / "sf0.001")).explain("formatted")
         plan = capsys.readouterr().out
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        for stored in stored_frames:
+            stored.explain()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan + capsys.readouterr().out)
         return plan
 
     return explain
@@ -35,6 +39,7 @@ def plan_of(spark, data_root, capsys):
         ("rsi_episodes", 1),
         ("weekly_monthly_candles", 1),
         ("var_backtest", 1),
+        ("crossover_backtest", 1),
     ],
 )
 def test_number_of_shuffles_of_the_large_table(plan_of, job, shuffles):
@@ -56,3 +61,14 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, job):
 def test_a_short_list_of_requested_symbols_reaches_the_scan(spark, data_root, capsys):
     read_requested_history(spark, str(data_root / "sf0.001"), new_request(spark, "aa, bb", "1mo")).explain("formatted")
     assert re.search(r"PushedFilters: \[In\(symbol, \[AA,BB\]\)\]", capsys.readouterr().out)
+
+
+def test_correlations_store_each_history_once_and_none_per_pair(plan_of, stored_frames):
+    plan_of("watchlist_correlations")
+    (histories,) = [rows for rows in stored_frames if any(kind.startswith("array") for _, kind in rows.dtypes)]
+    assert histories.count() == histories.select("ticker").distinct().count()
+
+
+def test_the_rows_of_a_hot_ticker_are_stored_once(strained, data_root, stored_frames):
+    all_jobs()["risk_metrics"](strained(100), str(data_root / "sf0.001"))
+    assert sum("daily_return" in rows.columns for rows in stored_frames) == 1

@@ -6,7 +6,7 @@ import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
 
@@ -14,22 +14,36 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barloom.errors import NoDataError
+from barloom.plans.dashboard import ticker_charts, ticker_panels
 from barloom.plans.scheduler import recent_errors, run_status
+from barloom.plans.star import ticker_history_audit
+from barloom.sources.inputs import read_table
 from barloom.sources.outputs import Output
 from barloom.streaming.extract_ingest import problem_table, stream_extract_ingest
 from barloom.streaming.fact_load import quarantine_table, stream_fact_load
 from barloom.streaming.indicators import stream_indicators
 from barloom.streaming.live_stats import stream_stats_panel
-from barloom.streaming.load_cycle import scheduled_load_cycle
+from barloom.streaming.load_cycle import scheduled_load_cycle, standing_watchlist_cycle, tick_table
 from barloom.streaming.run_health import stream_run_health
 from barloom.streaming.runner import Schedule
 from barloom.streaming.ticker_versions import stream_ticker_history
 from tests.awkward_market import awkward_tables
-from tests.builders import NOON, arrow_table, bar, bars, numbered, rows_of
+from tests.builders import NOON, arrow_table, bar, bars, data_folder, day, numbered, rows_of
 from tests.comparison import assert_as_defined
 
 MARKET = awkward_tables(seed=2)
 
+INPUTS = {
+    stream_fact_load: "raw_bars",
+    stream_extract_ingest: "extract_responses",
+    scheduled_load_cycle: "load_requests",
+    stream_indicators: "raw_bars",
+    stream_stats_panel: "raw_bars",
+    stream_ticker_history: "vendor_profiles",
+    stream_run_health: "scheduler_calls",
+}
+
 
 class Stream:
     """One streaming job with an input folder that the test delivers files to."""
@@ -41,12 +55,16 @@ class Stream:
         self.deliveries = 0
         (self.data_dir / f"{table}.parquet").mkdir(parents=True)
 
-    def deliver(self, *files: list) -> Stream:
+    def deliver(self, *files: list, days_old: int = 0) -> Stream:
         for rows in files:
             self.deliveries += 1
             path = self.data_dir / f"{self.table}.parquet" / f"{self.deliveries}.parquet"
             pq.write_table(arrow_table(self.table, rows), path)
-            os.utime(path, (NOON.timestamp() + self.deliveries,) * 2)
+            os.utime(path, (NOON.timestamp() + self.deliveries - 86400 * days_old,) * 2)
+        return self
+
+    def with_history(self, quotes: list) -> Stream:
+        pq.write_table(arrow_table("vendor_history", quotes), self.data_dir / "vendor_history.parquet")
         return self
 
     def run(self, schedule: Schedule = Schedule(once=True, files_per_batch=1)):
@@ -63,6 +81,14 @@ def stream(spark, tmp_path):
     return lambda job, table: Stream(spark, tmp_path, job, table)
 
 
+def quote(offset: int, volume: int = 5) -> tuple:
+    return offset, "A", day(offset), 10.0, 11.0, 10.0, 11.0, volume, None
+
+
+def in_order(table: str) -> list:
+    return sorted(MARKET[table], key=lambda row: (row[1], row[0])) if table == "load_requests" else MARKET[table]
+
+
 def thirds(rows: list, shuffled: bool = False) -> list[list]:
     rows = Random(0).sample(rows, len(rows)) if shuffled else rows
     return [rows[len(rows) * i // 3 : len(rows) * (i + 1) // 3] for i in range(3)]
@@ -75,7 +101,7 @@ def thirds(rows: list, shuffled: bool = False) -> list[list]:
         (stream_extract_ingest, "extract_responses", False, "accepted_batches"),
         (stream_indicators, "raw_bars", True, "bar_counts"),
         (stream_stats_panel, "raw_bars", True, "statistics"),
-        (stream_ticker_history, "vendor_profiles", True, "ticker_versions"),
+        (stream_ticker_history, "vendor_profiles", True, "dim_ticker"),
         (stream_run_health, "scheduler_calls", True, "hourly_runs"),
     ],
 )
@@ -94,8 +120,94 @@ def test_stop_in_mid_batch_and_replay_of_a_finished_batch(stream, failing_write,
     running.deliver(third).run_and_check()
 
 
+def test_no_stream_passes_over_a_file_that_is_much_older_than_those_before_it(spark, tmp_path):
+    def follow(job, table: str) -> None:
+        first, second, third = thirds(in_order(table))
+        running = Stream(spark, tmp_path / job.__name__, job, table).with_history(MARKET["vendor_history"])
+        running.deliver(first).run()
+        running.deliver(second + third, days_old=100).run_and_check()
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(follow, INPUTS, INPUTS.values()))
+
+
+def test_ordered_streams_follow_the_ids_and_not_the_file_times(spark, tmp_path):
+    def follow(job) -> None:
+        first, second, third = thirds(in_order(INPUTS[job]))
+        running = Stream(spark, tmp_path / f"{job.__name__} 100%", job, INPUTS[job])
+        running.with_history(MARKET["vendor_history"])
+        running.deliver(third[::2] + second, third[1::2] + first).run_and_check()
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(follow, [stream_fact_load, stream_extract_ingest, scheduled_load_cycle]))
+
+
+def test_ids_that_arrive_after_higher_ones_are_loaded_and_reported(stream):
+    first, second, third = numbered([bar("A", 0), bar("A", 1), bar("A", 0)])
+    running = stream(stream_fact_load, "raw_bars")
+    running.deliver([third]).run()
+    running.deliver([]).run()
+    assert rows_of(running.deliver([first, second]).run(), "record_id") == [(2,), (3,)]
+    (report,) = Path(running.output.path("reports")).glob("*.json")
+    assert json.loads(report.read_text())["rows_out_of_order"] == 2
+
+
+def test_the_streamed_dimension_is_sound_and_its_keys_are_stable(spark, stream):
+    def snapshot(number: int, days: int, sector: str) -> dict:
+        return {"snapshot_id": number, "symbol": "A", "fetched_at": NOON + timedelta(days=days), "sector": sector}
+
+    running, keys = stream(stream_ticker_history, "vendor_profiles"), []
+    for arrival in [(1, 0, "first"), (2, 9, "last"), (3, 5, "late"), (4, 5, "first"), (5, 7, "later")]:
+        running.deliver([snapshot(*arrival)]).run()
+        keys.append(dict(rows_of(read_table(spark, running.output.folder, "dim_ticker"), "sector", "ticker_key")))
+    assert keys[2:] == [{"first": 1, "last": 2, **more} for more in ({"late": 3}, {}, {"later": 4})]
+    assert rows_of(ticker_history_audit(spark, running.output.folder), "versions", "is_sound") == [(3, True)]
+
+
+def test_a_refresh_stores_all_panels_and_leaves_no_stale_ones(spark, stream):
+    running = stream(scheduled_load_cycle, "load_requests").with_history([quote(0), quote(1)])
+    running.deliver([(1, NOON, "a", "1d", None)]).run()
+    served = ticker_panels(spark, running.output.folder, "a")
+    assert rows_of(served, "panel", "data_points", "bars") == [
+        ("histogram", None, 2),
+        ("series", None, None),
+        ("series", None, None),
+        ("statistics", 2, None),
+    ]
+    running.with_history([quote(0), quote(1), quote(3000, volume=-1)]).deliver([(2, NOON, "a", "1d", None)]).run()
+    assert ticker_charts(spark, running.output.folder, "a", "5y").isEmpty()
+    with pytest.raises(NoDataError):
+        ticker_panels(spark, running.output.folder, "a", "1d")
+
+
+def test_a_watchlist_picks_up_new_quotes_without_any_request_and_logs_idle_ticks(spark, stream):
+    running = stream(scheduled_load_cycle, "load_requests")
+    for quotes in (1, 1, 3):
+        running.with_history([quote(offset) for offset in range(quotes)])
+        facts = scheduled_load_cycle(spark, str(running.data_dir), running.output.folder, watchlist="a,none")
+    assert facts.count() == ticker_charts(spark, running.output.folder, "A").count() == 3
+    ticks = rows_of(tick_table(running.output).read(), "run_id", "status", "facts_loaded")
+    assert [tick[1:] for tick in ticks] == [("completed", 1), ("completed", 0), ("completed", 2)]
+
+
+def test_logged_ticks_resume_after_a_stop_and_are_each_served_once(spark, tmp_path, failing_write):
+    times = [datetime(2024, 1, number, tzinfo=timezone.utc) for number in (1, 1, 3)]
+    calls = [(number, number, "load", time, 1, 200) for number, time in enumerate(times)]
+    data_dir = data_folder(tmp_path / "in", vendor_history=map(quote, range(9)), scheduler_calls=calls)
+    output = Output(spark, str(tmp_path / "out"), "test")
+
+    def run() -> list[tuple]:
+        facts = standing_watchlist_cycle(spark, data_dir, output.folder, watchlist="A", at_logged_times=True)
+        return rows_of(facts, "trade_day", "run_id")
+
+    with failing_write("ticks"), pytest.raises(OSError):
+        run()
+    assert run() == run() == [(day(0), 0), (day(1), 2), (day(2), 2)]
+    assert rows_of(tick_table(output).read(), "run_id", "facts_loaded") == [(0, 1), (1, 0), (2, 2)]
+
+
 def test_load_cycle_logs_each_run_and_loses_no_request(spark, stream, failing_write):
-    first, second, third = thirds(sorted(MARKET["load_requests"], key=lambda request: (request[1], request[0])))
+    first, second, third = thirds(in_order("load_requests"))
     running = stream(scheduled_load_cycle, "load_requests")
     with pytest.raises(StreamingQueryException):
         running.deliver(first).run()
@@ -106,7 +218,9 @@ def test_load_cycle_logs_each_run_and_loses_no_request(spark, stream, failing_wr
 
     statuses = rows_of(run_status(spark, running.output.folder), "run_id", "status")
     assert [status for _, status in statuses] == ["error", "partial", "completed"]
-    reports = [json.loads(path.read_text()) for path in sorted(Path(running.output.path("reports")).glob("*.json"))]
+    report_files = sorted(Path(running.output.path("reports")).glob("*.json"))
+    *reports, repeats = [json.loads(path.read_text()) for path in report_files]
+    assert 0 < repeats["rows_out_of_order"] <= len(first)
     assert [(report["run_id"], report["status"]) for report in reports] == statuses
     assert rows_of(recent_errors(spark, running.output.folder, 1), "error_text") == [("stopped by the test",)]
     charts = spark.read.parquet(running.output.path("charts"))
@@ -141,7 +255,7 @@ def test_indicators_switch_on_as_histories_grow_and_only_the_affected_bars_are_r
     running = stream(stream_indicators, "raw_bars")
     for delivery, filled in [(records[:7], 0), (records[7:13], 7), (records[13:-1], 207), (records[-1:], 207)]:
         assert running.deliver(delivery).run_and_check().where("ma_7 IS NOT NULL").count() == filled
-    assert spark.read.parquet(running.output.path("indicators/commit=00000004-append")).count() == 10
+    assert spark.read.parquet(running.output.path("indicators/commit=00000004-append-*")).count() == 10
 
 
 def test_a_late_call_moves_its_run_to_another_hour_and_status(stream):

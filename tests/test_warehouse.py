@@ -5,11 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from barloom.errors import TickerNotFoundError
+from barloom.errors import ConcurrentWriteError, TickerNotFoundError
 from barloom.plans import loads, star
 from barloom.sources.inputs import read_table
 from barloom.warehouse.facts import with_stored_types
 from barloom.warehouse.store import Warehouse
+from tests.awkward_market import awkward_tables
 from tests.builders import NOON, bar, bars, data_folder, day, frame, numbered, rows_of
 
 TEN = Decimal(10)
@@ -63,8 +64,8 @@ def test_initial_load_builds_a_sound_star_schema_once(spark, data_dir, output, t
     assert len({fact_id for fact_id, _, _ in first}) == len(first) == 5
     assert len({row[1:] for row in first}) == len({row[1] for row in first}) == 3
     assert star.fact_key_integrity(spark, output).isEmpty()
-    partitions = tmp_path.glob("warehouse/fact_stock_prices/*/fact_year=*")
-    assert {path.name for path in partitions} == {"fact_year=2023", "fact_year=2024"}
+    partitions = tmp_path.glob("warehouse/fact_stock_prices/*/fact_month=*")
+    assert {path.name for path in partitions} == {"fact_month=202312", "fact_month=202401"}
     types = dict(spark.read.parquet(f"{output}/fact_stock_prices").dtypes)
     assert (types["ma_7"], types["rsi"], types["volatility"]) == ("decimal(12,4)", "decimal(5,2)", "decimal(8,4)")
     assert rows_of(spark.read.parquet(f"{output}/oversized_bars"), "record_id") == [(5,)]
@@ -90,12 +91,12 @@ def test_incremental_load_resumes_after_a_failure_without_partial_or_duplicate_f
     assert rows_of(star.fact_key_integrity(spark, output)) == [(14, "ticker", 6)]
 
 
-def test_corrections_update_in_place_and_rewrite_only_touched_years(spark, data_dir, output, tmp_path):
+def test_corrections_update_in_place_and_rewrite_only_touched_months(spark, data_dir, output, tmp_path):
     changed = loads.fact_corrections_upsert(spark, data_dir, output).where("ticker = 'AA'")
     assert rows_of(changed, "trade_day", "action", "facts_written") == [(day(1), "updated", 2), (day(2), "inserted", 1)]
     facts = rows_of(read_table(spark, output, "fact_stock_prices"), "fact_id", "ticker_key", "close_price")
     assert facts[:5] == [(10, 5, 10), (11, 5, 10), (12, 5, 11), (13, 5, 11), (14, 6, 10)] and len(facts) == 8
-    assert len(list(tmp_path.glob("warehouse/fact_stock_prices/*/fact_year=2022"))) == 1
+    assert len(list(tmp_path.glob("warehouse/fact_stock_prices/*/fact_month=202201"))) == 1
 
     assert loads.fact_corrections_upsert(spark, data_dir, output).isEmpty()
     assert rows_of(read_table(spark, output, "fact_stock_prices"), "fact_id", "ticker_key", "close_price") == facts
@@ -170,3 +171,48 @@ def test_upkeep_in_place_keeps_a_loaded_warehouse_usable(spark, data_dir, output
     for upkeep in (loads.fact_deduplicate, loads.fact_indicator_backfill):
         upkeep(spark, output, output)
         assert rows_of(facts.read()) == before
+
+
+def test_new_companies_are_described_by_their_latest_bar(spark, tmp_path, output):
+    records = [bar("AA", 1, sector="Fuels", industry="", market_cap=7), bar("AA", 0, sector="Old", industry="Old")]
+    loads.warehouse_initial_load(spark, data_folder(tmp_path / "in", raw_bars=numbered(records)), output)
+    tickers = read_table(spark, output, "dim_ticker")
+    assert rows_of(tickers, "sector", "industry", "market_cap") == [("Fuels", "Software", 7)]
+
+
+def test_a_load_stores_its_facts_once_before_writing_them(spark, data_dir, output, stored_frames):
+    loads.warehouse_initial_load(spark, data_dir, output)
+    wide = [rows.columns for rows in stored_frames if "close_price" in rows.columns]
+    assert sum("_serial" in columns for columns in wide) == 1
+    assert len(wide) == len(["staged", "fact_stock_prices", "oversized_bars"])
+
+
+def test_a_load_that_overlaps_with_another_fails_instead_of_repeating_facts(spark, data_dir, output):
+    overtaken = Warehouse(spark, output)
+    assert overtaken.named_facts().isEmpty()
+    loads.load_tickers(spark, data_dir, "AA", "1d", output)
+    candidate = frame(spark, "ticker_symbol string, trade_day date, period_code string", [("BB", day(0), "1d")])
+    with pytest.raises(ConcurrentWriteError):
+        overtaken.load(candidate)
+    assert rows_of(Warehouse(spark, output).named_facts(), "ticker_symbol") == [("AA",)]
+
+
+def test_a_repair_changes_both_tables_or_neither_and_only_once(spark, tmp_path, output, failing_write):
+    data_dir = data_folder(tmp_path / "in", **awkward_tables(seed=3))
+
+    def stored(folder: str) -> list[list[tuple]]:
+        return [rows_of(read_table(spark, folder, name)) for name in ("fact_stock_prices", "dim_ticker")]
+
+    Warehouse(spark, output).copy_from(data_dir)
+    with failing_write("dim_ticker"), pytest.raises(OSError):
+        loads.warehouse_history_repair(spark, data_dir, output)
+    before = stored(data_dir)
+    assert stored(output) == before
+
+    loads.warehouse_history_repair(spark, data_dir, output)
+    after = stored(output)
+    assert [(row[0], *row[2:]) for row in after[0]] == [(row[0], *row[2:]) for row in before[0]]
+    assert star.ticker_history_audit(spark, output).where("NOT is_sound").isEmpty()
+    assert star.facts_point_in_time(spark, output).where("key_differs").isEmpty()
+    assert loads.warehouse_history_repair(spark, data_dir, output).where("rows_merged + facts_moved > 0").isEmpty()
+    assert stored(output) == after
