@@ -7,30 +7,21 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from barloom.definitions import definition
-from barloom.operators.indicators import INDICATOR_COLUMNS
-from barloom.operators.peer_groups import PEER_COLUMNS
-from barloom.operators.risk import RISK_COLUMNS
-from barloom.sources.schemas import SCHEMAS
 
-# Where a value lies exactly between two roundings, the order of summation decides. These columns may be one
-# step apart on a few rows.
-ROUNDING_STEPS = {
-    **dict.fromkeys([*INDICATOR_COLUMNS, *PEER_COLUMNS, *RISK_COLUMNS, "volatility"], 1e-4),
-    "volatility_pct": 1e-2,
-    "rsi": 1e-2,
-}
-MAX_SHARE_OF_TIES = 0.05
+# Where a value lies exactly between two roundings, the order of summation decides. Rounding such values down and
+# up, and all others as usual, gives the only two other results that count as right.
+_ROUND_TIES = "CREATE MACRO round_ties(x, digits) AS round_even(x {} (1e-6 + abs(x) * 1e-14), digits); "
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -38,33 +29,34 @@ def assert_as_defined(actual: pa.Table, name: str, data_dir: str | Path) -> None
     """The result has the rows of its definition, in the columns that the definition states."""
     expected = run_sql(definition(name), data_dir)
     assert [column for column in actual.column_names if column in expected.column_names] == expected.column_names
-    assert_same_rows(actual.select(expected.column_names), expected)
-
-
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    actual, expected = _in_order(actual), _in_order(expected)
+    actual = _in_order(actual.select(expected.column_names))
+    expected = _in_order(expected)
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    for field in actual.schema:
-        ours, theirs = actual[field.name], expected[field.name]
-        if pa.types.is_floating(field.type):
-            wrong = _differing_numbers(ours, theirs, ROUNDING_STEPS.get(field.name))
-        else:
-            wrong = [] if ours.equals(theirs) else [i for i in range(len(ours)) if ours[i] != theirs[i]]
-        assert not len(wrong), (
-            f"{field.name} differs on {len(wrong)} of {len(ours)} rows, first:\n"
-            f"{actual.slice(wrong[0], 1).to_pylist()}\n{expected.slice(wrong[0], 1).to_pylist()}"
+    wrong = _differences(actual, expected)
+    for sign in "-+":
+        if wrong.any() and "round_even(" in definition(name):
+            sql = _ROUND_TIES.format(sign) + definition(name).replace("round_even(", "round_ties(")
+            if (other := _in_order(run_sql(sql, data_dir))).num_rows == actual.num_rows:
+                wrong &= _differences(actual, other)
+    for column, rows in zip(actual.column_names, map(np.flatnonzero, wrong)):
+        assert not len(rows), (
+            f"{column} differs on {len(rows)} of {len(actual)} rows, first:\n"
+            f"{actual.slice(rows[0], 1).to_pylist()}\n{expected.slice(rows[0], 1).to_pylist()}"
         )
 
 
-def _differing_numbers(ours: pa.ChunkedArray, theirs: pa.ChunkedArray, step: float | None) -> np.ndarray:
-    a, b = ours.to_numpy(), theirs.to_numpy()
-    same = np.isclose(a, b, rtol=1e-10, atol=1e-9, equal_nan=True)
-    if step:
-        ties = ~same & np.isclose(np.abs(a - b), step, rtol=1e-3)
-        if ties.sum() <= max(3, MAX_SHARE_OF_TIES * len(a)):
-            same |= ties
-    return np.flatnonzero(~same | (ours.is_null().to_numpy() != theirs.is_null().to_numpy()))
+def _differences(actual: pa.Table, expected: pa.Table) -> np.ndarray:
+    """Per column and row, whether the values differ."""
+
+    def differ(ours: pa.ChunkedArray, theirs: pa.ChunkedArray) -> np.ndarray:
+        if pa.types.is_floating(ours.type):
+            same = np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-10, atol=1e-9, equal_nan=True)
+        else:
+            same = pc.equal(ours, theirs).fill_null(True).to_numpy()
+        return ~same | (ours.is_null().to_numpy() != theirs.is_null().to_numpy())
+
+    return np.array([differ(*columns) for columns in zip(actual.columns, expected.columns)])
 
 
 def _in_order(table: pa.Table) -> pa.Table:

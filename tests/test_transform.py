@@ -35,16 +35,15 @@ def enriched(spark) -> dict[str, pd.DataFrame]:
 
 
 def test_two_bars_worked_by_hand(spark):
-    company = {"sector": "Tools", "market_cap": 3 * 10**12, "trailing_pe": 25.5, "forward_pe": 22.0}
-    volumes = {"volume": 10**6, "average_volume": 5 * 10**7}
+    company = {"sector": "Tools", "market_cap": 4 * 10**10, "trailing_pe": 14.25, "forward_pe": 16.0}
     records = [
-        bar("ABC", 0, 154.0, 150.0, high_price=155.0, low_price=149.0, **volumes, **company),
-        bar("ABC", 1, 157.0, 154.0, high_price=158.0, low_price=153.0, volume=1_200_000, **company),
+        bar("ABC", 0, 31.0, 30.0, high_price=33.0, low_price=28.0, volume=900, average_volume=3600, **company),
+        bar("ABC", 1, 39.0, 42.0, high_price=42.0, low_price=36.0, volume=70, **company),
     ]
     result = transform_feed(feed_of(spark, records))
     assert rows_of(result, "record_id", *BASIC_COLUMNS, "sector_avg_return", "sector_relative_performance") == [
-        (1, 2.6667, 6.0, 152.6667, 0.02, 152666700.0, 3.5, "Large", 2.3074, 0.3593),
-        (2, 1.9481, 5.0, 156.0, 1.0, 187200000.0, 3.5, "Large", 2.3074, -0.3593),
+        (1, 3.3333, 5.0, 30.6667, 0.25, 27600.03, -1.75, "Large", -1.9048, 5.2381),
+        (2, -7.1429, 6.0, 39.0, 1.0, 2730.0, -1.75, "Large", -1.9048, -5.2381),
     ]
     assert set(rows_of(result, *INDICATOR_COLUMNS, *RISK_COLUMNS)) == {(None,) * 15}
 
