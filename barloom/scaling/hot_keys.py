@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ _TASK_ROWS_LIMITS = (50_000, 2_000_000)
 
 # At most this many hot keys are broadcast. Any further ones are found by a join.
 MAX_BROADCAST_KEYS = 20_000
+_FIRST_LOOK_KEYS = 100
 
 # The pieces of a hot key reach tasks by hash, which evens out only if there are many more pieces than tasks.
 _PIECES_PER_TASK = 16
@@ -94,12 +96,19 @@ def pick_hot_keys(sizes: DataFrame) -> HotKeys:
     spark = sizes.sparkSession
     cores, fixed = spark.sparkContext.defaultParallelism, spark.conf.get(TASK_ROWS_SETTING, None)
     fewest, most = (int(fixed), int(fixed)) if fixed else _TASK_ROWS_LIMITS
-    total, largest = map(int, sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first())
+    # One pass yields the total and the largest keys, and those are nearly always all that are hot.
+    largest = sizes.where(f"_rows > {fewest}").orderBy(F.desc("_rows")).limit(_FIRST_LOOK_KEYS)
+    seen = largest.unionByName(sizes.selectExpr("sum(_rows) AS _total"), allowMissingColumns=True).toArrow()
+    total = int(pc.sum(seen["_total"], min_count=0).as_py())
     task_rows = min(max(total // cores, fewest), most)
-    if largest <= task_rows:
+    hot = seen.filter(pc.greater(seen["_rows"], task_rows)).drop_columns("_total")
+    if not len(hot):
         return HotKeys(total)
-    table = checkpoint(sizes.where(f"_rows > {task_rows}"))
-    keys, hot_rows = map(int, table.coalesce(1).selectExpr("count(*)", "sum(_rows)").first())
+    if len(hot) < _FIRST_LOOK_KEYS:
+        table, keys, hot_rows = spark.createDataFrame(hot), len(hot), int(pc.sum(hot["_rows"]).as_py())
+    else:
+        table = checkpoint(sizes.where(f"_rows > {task_rows}"))
+        keys, hot_rows = map(int, table.selectExpr("count(*)", "sum(_rows)").first())
     # Hot keys have stages to themselves, so their rows are cut finely enough to keep every core busy.
     task_rows = max(min(task_rows, hot_rows // cores + 1), fewest)
     joined_up_to = hot_rows // MAX_BROADCAST_KEYS if keys > MAX_BROADCAST_KEYS else 0

@@ -22,6 +22,12 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI that Spark takes a path to mean."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files below a folder."""
     file_system, path = _locate(spark, folder)
