@@ -11,28 +11,31 @@ import numpy as np
 
 LANDING_UNITS = 10
 
+_LARGEST_FIRST = 8
 _DECIDED = 1e-12
 
 
 def fly(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide all but ``LANDING_UNITS`` units. ``totals`` has a row per unit: its tokens and its documents.
 
-    Three units leave one direction that changes neither total, and following it to the cube's surface decides at
-    least one of them. Disjoint triples move at once. They are neighbours in size, so that long documents are
-    traded against each other and not left for the landing.
+    The largest units go first, while many others can still make up for them. After that, any three units leave
+    one direction that changes neither total, and following it to the cube's surface decides at least one of them.
+    Disjoint triples of neighbours in size move at once.
     """
     chances = chances.astype(float)
     undecided = np.lexsort((random.random(len(chances)), -totals[:, 0]))
+    largest = set(undecided[:_LARGEST_FIRST])
     while len(undecided := undecided[(chances[undecided] > 0) & (chances[undecided] < 1)]) > LANDING_UNITS:
-        triples = undecided[: 3 * min(len(undecided) // 3, len(undecided) - LANDING_UNITS)].reshape(-1, 3)
-        now, documents = chances[triples], totals[triples, 1].astype(float)
-        direction = np.cross(totals[triples, 0].astype(float), documents)
-        # Where the two constraints coincide, any direction that keeps the documents will do.
-        direction = np.where(direction.any(axis=1, keepdims=True), direction, np.cross(documents, [0, 0, 1]))
-        ahead, back = _reach(now, direction), _reach(now, -direction)
-        step = np.where(random.random(len(triples)) * (ahead + back) < back, ahead, -back)
-        moved = now + step[:, None] * direction
-        chances[triples] = np.where(np.abs(moved - np.round(moved)) < _DECIDED, np.round(moved), moved)
+        direction = _against_all(chances[undecided], totals[undecided]) if undecided[0] in largest else None
+        if direction is not None:
+            moving = undecided[None]
+        else:
+            moving = undecided[: 3 * min(len(undecided) // 3, len(undecided) - LANDING_UNITS)].reshape(-1, 3)
+            direction = _within_triples(totals[moving].astype(float))
+        ahead, back = _reach(chances[moving], direction), _reach(chances[moving], -direction)
+        step = np.where(random.random(len(moving)) * (ahead + back) < back, ahead, -back)
+        moved = chances[moving] + step[:, None] * direction
+        chances[moving] = np.where(np.abs(moved - np.round(moved)) < _DECIDED, np.round(moved), moved)
     return chances
 
 
@@ -47,7 +50,20 @@ def land(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -
     return landed
 
 
+def _against_all(chances: np.ndarray, totals: np.ndarray) -> np.ndarray | None:
+    """The null-space direction that moves the first unit while disturbing the others least, if there is one."""
+    leverage = totals[1:].T * (chances[1:] * (1 - chances[1:]))
+    others = -np.linalg.lstsq(leverage @ totals[1:], totals[0])[0] @ leverage
+    return np.append(1, others)[None] if np.allclose(others @ totals[1:], -totals[0], rtol=1e-9) else None
+
+
+def _within_triples(totals: np.ndarray) -> np.ndarray:
+    """Each triple's null-space direction. Where the two constraints coincide, any that keeps the documents will do."""
+    direction = np.cross(totals[..., 0], totals[..., 1])
+    return np.where(direction.any(axis=1, keepdims=True), direction, np.cross(totals[..., 1], [0, 0, 1]))
+
+
 def _reach(chances: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    """How far each triple can follow its direction before a chance leaves the range from 0 to 1."""
+    """How far each row can follow its direction before a chance leaves the range from 0 to 1."""
     room = np.where(direction > 0, 1 - chances, chances)
     return np.divide(room, np.abs(direction), out=np.full(room.shape, np.inf), where=direction != 0).min(axis=1)

@@ -30,6 +30,15 @@ def test_a_flight_keeps_both_totals_and_every_expectation(sizes):
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.05)
 
 
+def test_a_very_long_document_is_decided_while_others_can_still_make_up_for_it():
+    random = np.random.default_rng(0)
+    sizes = np.append(20_000, random.lognormal(5, 1, 500).astype(int))
+    totals = np.column_stack([sizes, np.ones(501, int)])
+    for _ in range(30):
+        taken = land(fly(np.full(501, 0.5), totals, random), totals, random) @ sizes
+        assert taken == pytest.approx(sizes.sum() / 2, rel=0.01)
+
+
 def test_the_landing_picks_the_rounding_nearest_to_the_tokens():
     totals = np.array([[100, 1], [40, 1], [30, 1], [9, 1], [5, 1]])
     assert land(np.array([0.4, 0.4, 0.4, 0.4, 1.0]), totals, np.random.default_rng(0)).tolist() == [0, 1, 1, 0, 1]
