@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import aggregates
+from barloom.llm.training import lowest_hashes
 from barloom.scaling.numbering import top_per_key
 from barloom.scaling.scratch import stage
 
@@ -69,7 +70,7 @@ class PivotIndex:
         """Index every row of ``vectors``, as ``quantize`` returns them. Shorter vectors count as padded with zeros."""
         vectors = stage(vectors.select("vec_id", "vector"))
         rows, width = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(settings.sample_rows).toArrow()["vector"]
+        sample = lowest_hashes(vectors, "vec_id", settings.sample_rows, rows).toArrow()["vector"]
         wanted = min(max(settings.min_pivots, 4 * rows // settings.tile_rows), settings.max_pivots)
         pivots = _fit_pivots(_matrix(sample, width).astype(float), wanted)
         entries = stage(vectors.mapInArrow(partial(_key_vectors, pivots=pivots), _KEYED))

@@ -31,13 +31,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     label 1. A text that would take the sample over ``max_bytes`` is passed over, not shortened.
     """
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
-    drawn = (
-        known.groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(bounds.max_rows)
-    )
+    per_id = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    usable = stage(per_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    drawn = lowest_hashes(usable, "doc_id", bounds.max_rows, usable.count())
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = stage(
         texts.select(F.xxhash64("doc_id", "text").alias("draw"), whole_text("text").alias("text"), "label").distinct()
@@ -52,6 +48,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     return table["text"].combine_chunks(), table["label"].to_numpy()
 
 
+def lowest_hashes(rows: DataFrame, key: str, wanted: int, total: int) -> DataFrame:
+    """Of ``total`` rows with distinct keys, the ``wanted`` ones whose keys hash lowest, in that order.
+
+    A generous threshold goes first. Without it every partition would send ``wanted`` rows to a single task.
+    """
+    threshold = min(2**64 * (2 * wanted + 100) // max(total, 1), 2**64 - 1) - 2**63
+    return rows.where(F.xxhash64(key) <= threshold).orderBy(F.xxhash64(key), key).limit(wanted)
+
+
 def combine_hashes(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     """One hash for a sequence and the element that follows it."""
     mixed = earlier * _MULTIPLIER

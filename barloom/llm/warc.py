@@ -7,7 +7,6 @@ an object store.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 import zlib
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from barloom.llm.texts import whole_text
 from barloom.scaling.joins import lookup
 from barloom.scaling.scratch import stage
-from barloom.sources.files import escape_glob
+from barloom.sources.files import escape_glob, qualified
 
 _GZIP = 31
 _BLANK_LINE = b"\r\n\r\n"
@@ -80,12 +79,13 @@ def write_archives(
     planned = lookup(captures, repeated, ["digest"]).withColumn(
         "original", F.expr("IF(page_id > original.page_id, original, NULL)")
     )
-    write = partial(_write_partition, folder=absolute(folder), archive_bytes=archive_bytes)
+    folder = qualified(pages.sparkSession, folder)
+    write = partial(_write_partition, folder=folder, archive_bytes=archive_bytes)
     listed = planned.sortWithinPartitions("page_id", "url", "date", "digest").mapInArrow(
         write, "archive string, records long, bytes long"
     )
-    listed.write.parquet(f"{absolute(folder)}/manifest")
-    return pages.sparkSession.read.schema(listed.schema).parquet(escape_glob(f"{absolute(folder)}/manifest"))
+    listed.write.parquet(f"{folder}/manifest")
+    return pages.sparkSession.read.schema(listed.schema).parquet(escape_glob(f"{folder}/manifest"))
 
 
 def read_records(archive: str, offset: int = 0) -> Iterator[Record]:
@@ -101,14 +101,8 @@ def read_records(archive: str, offset: int = 0) -> Iterator[Record]:
             raise ValueError(f"{archive} is damaged at byte {offset}: {error}") from error
 
 
-def absolute(location: str) -> str:
-    """The location as a URI. A plain path is one of the file system that all machines share."""
-    return location if re.match(r"\w+:/", location) else f"file:{os.path.abspath(location)}"
-
-
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    uri = absolute(location)
-    if uri.startswith("file:"):
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith(("file:", "/")):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
