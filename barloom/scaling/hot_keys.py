@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,14 +97,16 @@ def pick_hot_keys(sizes: DataFrame) -> HotKeys:
     fewest, most = (int(fixed), int(fixed)) if fixed else _TASK_ROWS_LIMITS
     # One pass yields the total and the largest keys, and those are nearly always all that are hot.
     largest = sizes.where(f"_rows > {fewest}").orderBy(F.desc("_rows")).limit(_FIRST_LOOK_KEYS)
-    seen = largest.unionByName(sizes.selectExpr("sum(_rows) AS _total"), allowMissingColumns=True).toArrow()
-    total = int(pc.sum(seen["_total"], min_count=0).as_py())
+    seen = largest.unionByName(sizes.selectExpr("sum(_rows) AS _total"), allowMissingColumns=True)
+    counts = seen.collect()
+    total = int(sum(row["_total"] or 0 for row in counts))
     task_rows = min(max(total // cores, fewest), most)
-    hot = seen.filter(pc.greater(seen["_rows"], task_rows)).drop_columns("_total")
-    if not len(hot):
+    hot = [row["_rows"] for row in counts if (row["_rows"] or 0) > task_rows]
+    if not hot:
         return HotKeys(total)
     if len(hot) < _FIRST_LOOK_KEYS:
-        table, keys, hot_rows = spark.createDataFrame(hot), len(hot), int(pc.sum(hot["_rows"]).as_py())
+        # The same frame keeps its finished shuffles, so nothing is counted again.
+        table, keys, hot_rows = checkpoint(seen).where(f"_rows > {task_rows}").drop("_total"), len(hot), int(sum(hot))
     else:
         table = checkpoint(sizes.where(f"_rows > {task_rows}"))
         keys, hot_rows = map(int, table.selectExpr("count(*)", "sum(_rows)").first())
