@@ -86,7 +86,7 @@ def standing_watchlist_cycle(
         runs = run_log.runs(read_table(spark, data_dir, "scheduler_calls")).select("run_id", "started_at")
         return checkpoint(runs.join(tick_table(output).read().where("status = 'completed'"), "run_id", "left_anti"))
 
-    repeat(lambda: run_ticks(data_dir, due_ticks(), watchlist, period, output), schedule)
+    repeat(lambda: run_ticks(data_dir, due_ticks(), watchlist, period, output, logged), schedule)
     facts = Warehouse(spark, output.folder).named_facts().where(F.col("period_code") == period)
     return facts.selectExpr("ticker_symbol", "trade_day", "source_id AS run_id", *REPORTED_MEASURES)
 
@@ -110,41 +110,44 @@ def run_cycle(data_dir: str, requests: DataFrame, batch_no: str, output: Output)
         raise loaded.error
 
 
-def run_ticks(data_dir: str, ticks: DataFrame, watchlist: str | None, period: str, output: Output) -> None:
+def run_ticks(
+    data_dir: str, ticks: DataFrame, watchlist: str | None, period: str, output: Output, may_be_repeats: bool = False
+) -> None:
     """Serve any number of ticks (run_id, started_at) in one load, with the result of serving them one by one.
 
-    Facts carry their tick, so a run that is repeated after a stop still counts and refreshes what it had loaded.
+    Facts carry their tick. So where ticks ``may_be_repeats``, what a stopped run had loaded still counts for them.
     """
-    spark, warehouse = output.spark, Warehouse(output.spark, output.folder)
-    first_id = ticks.selectExpr("min(run_id)").first()[0]
+    spark, first_id = output.spark, ticks.selectExpr("min(run_id)").first()[0]
+    if first_id is None:
+        return
+
+    def history_of(symbols: DataFrame) -> DataFrame:
+        return of_symbols(read_table(spark, data_dir, "vendor_history"), symbols)
 
-    def load() -> None:
+    def load() -> DataFrame:
+        """Returns the number of facts per tick and symbol."""
         if watchlist:
             symbols = requested_symbols(new_request(spark, watchlist, period)).select("symbol")
         else:
             symbols = watched_symbols(read_table(spark, data_dir, "dim_ticker"))
-        history = of_symbols(read_table(spark, data_dir, "vendor_history"), symbols)
-        _load(standing_requests(symbols, ticks, period), history, data_dir, output)
-
-    def written() -> DataFrame:
-        recent = warehouse.named_facts().where(F.col("source_id") >= first_id)
-        counts = recent.groupBy(F.col("source_id").alias("run_id"), F.col("ticker_symbol").alias("symbol")).count()
+        facts = _load(standing_requests(symbols, ticks, period), history_of(symbols), data_dir, output)
+        if may_be_repeats:
+            facts = Warehouse(spark, output.folder).named_facts(f"source_id >= {first_id}L")
+        counts = facts.groupBy(F.col("source_id").alias("run_id"), F.col("ticker_symbol").alias("symbol")).count()
         return checkpoint(counts.join(ticks, "run_id", "left_semi"))
 
     def refresh() -> None:
         if loaded.error:
             raise loaded.error
-        if not added.isEmpty():
-            refresh_symbols(of_symbols(read_table(spark, data_dir, "vendor_history"), added), output)
+        if not loaded.result.isEmpty():
+            refresh_symbols(history_of(loaded.result), output)
 
-    if first_id is None:
-        return
     loaded = _attempt("load", load)
-    added = written()
     status = _log_run(loaded, _attempt("refresh", refresh), output)
-    per_tick = ticks.join(added.groupBy("run_id").agg(*aggregates(facts_loaded="sum(count)")), "run_id", "left")
+    counted = ticks.withColumn("count", F.lit(0)) if loaded.error else ticks.join(loaded.result, "run_id", "left")
+    per_tick = counted.groupBy("run_id", "started_at").agg(*aggregates(facts_loaded="coalesce(sum(count), 0)"))
     table = tick_table(output)
-    table.append(per_tick.fillna(0, ["facts_loaded"]).withColumn("status", F.lit(status)))
+    table.append(per_tick.withColumn("status", F.lit(status)))
     table.compact()
     if loaded.error:
         raise loaded.error
@@ -154,10 +157,11 @@ def _tick_now(spark: SparkSession) -> DataFrame:
     return new_request(spark, "", DEFAULT_PERIOD).selectExpr("request_id AS run_id", "requested_at AS started_at")
 
 
-def _load(symbols: DataFrame, history: DataFrame, data_dir: str, output: Output) -> None:
-    warehouse = Warehouse(output.spark, output.folder)
-    warehouse.load(RequestLoads.extract(symbols, history).candidates(), read_companies(output.spark, data_dir))
+def _load(symbols: DataFrame, history: DataFrame, data_dir: str, output: Output) -> DataFrame:
+    warehouse, candidates = Warehouse(output.spark, output.folder), RequestLoads.extract(symbols, history).candidates()
+    inserted = warehouse.load(candidates, read_companies(output.spark, data_dir))
     warehouse.compact()
+    return inserted
 
 
 def _log_run(loaded: _Attempt, refreshed: _Attempt, output: Output, **findings: object) -> str:
@@ -176,6 +180,7 @@ class _Attempt:
     started_micros: int
     duration_ms: int
     error: Exception | None
+    result: DataFrame | None
 
     def as_call(self, run_id: int) -> Column:
         """The log row. Start times serve as ids, so a repeated cycle is logged as a run of its own."""
@@ -190,11 +195,11 @@ class _Attempt:
         )
 
 
-def _attempt(step_name: str, step: Callable[[], None]) -> _Attempt:
-    started, error = time.time_ns(), None
+def _attempt(step_name: str, step: Callable[[], DataFrame | None]) -> _Attempt:
+    started, error, result = time.time_ns(), None, None
     try:
-        step()
+        result = step()
     except Exception as failure:
         log.exception("the %s step failed", step_name)
         error = failure
-    return _Attempt(step_name, started // 1_000, (time.time_ns() - started) // 1_000_000, error)
+    return _Attempt(step_name, started // 1_000, (time.time_ns() - started) // 1_000_000, error, result)

@@ -118,9 +118,9 @@ class Warehouse:
 
         run_together(self.spark, *(partial(copy, name) for name in names))
 
-    def named_facts(self) -> DataFrame:
-        """All facts with their ``ticker_symbol``, ``trade_day`` and ``period_code``."""
-        facts = join_times(join_dates(self.facts.read(), self.dates.read()), self.times.read())
+    def named_facts(self, condition: str = "true") -> DataFrame:
+        """The facts that meet a condition, with their ``ticker_symbol``, ``trade_day`` and ``period_code``."""
+        facts = join_times(join_dates(self.facts.read().where(condition), self.dates.read()), self.times.read())
         return join_tickers(facts, self.tickers.read()).withColumnRenamed("full_date", "trade_day")
 
     def load(self, candidates: DataFrame, companies: DataFrame | None = None) -> DataFrame:
