@@ -9,6 +9,7 @@ spanning forest, never all pairs, and the forests are joined into components acr
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -68,11 +69,12 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
 
     Among different texts with one id a hash decides, and of repeated rows any one stays.
     """
-    identity = F.expr("struct(doc_id IS NULL AS lacks_id, doc_id, xxhash64(text) AS digest)").alias("member")
-    prints = stage(docs.select(identity, fingerprint("text", settings).alias("fingerprint")))
-    keepers = _leaders(prints, settings).where("member = leader").select("member")
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["member"])
-    return rows.join(keepers, "member", "left_semi").select("row.*")
+    identity = F.expr("struct(doc_id IS NULL AS lacks_id, doc_id, xxhash64(text) AS digest)")
+    prints = stage(docs.select(identity.alias("member"), fingerprint("text", settings).alias("fingerprint")))
+    # With a flat key, dropping the repeats and joining share one shuffle of the texts.
+    keepers = _leaders(prints, settings).where("member = leader").select(F.to_json("member").alias("key"))
+    rows = docs.select(F.to_json(identity).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rows.join(keepers, "key", "left_semi").select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
@@ -100,9 +102,9 @@ def _cells(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """
     crowded, masks, settled = fingerprints.selectExpr("fingerprint", "0L AS mask"), [0], []
     while masks:
-        blocks = [(mask, _finer_masks(mask, settings.max_distance + 1)) for mask in masks]
-        finer = F.broadcast(fingerprints.sparkSession.createDataFrame(blocks, "mask long, finer array<long>"))
-        entries = crowded.join(finer, "mask").selectExpr("fingerprint", "explode(finer) AS mask")
+        finer = F.lit(json.dumps({mask: _finer_masks(mask, settings.max_distance + 1) for mask in masks}))
+        of_cell = F.from_json(finer, "map<string,array<long>>")[F.col("mask").cast("string")]
+        entries = crowded.select("fingerprint", F.explode(of_cell).alias("mask"))
         entries = entries.withColumn("pattern", F.expr("fingerprint & mask"))
         too_large = stage(entries.groupBy(*_CELL).count().where(F.col("count") > settings.cell_rows))
         masks = [row.mask for row in too_large.select("mask").distinct().collect()]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -102,6 +103,14 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(group_near_duplicates(docs).where("doc_id IS NULL"), "component_id") == [(2,)] * 2 + [(None,)] * 2
 
 
+def test_texts_are_shuffled_once_and_no_join_pairs_all_rows(strained, stored_frames, capsys):
+    drop_near_duplicates(documents(strained(1000), [(1, "a b c"), (2, "a b c")])).explain()
+    assert capsys.readouterr().out.count("Exchange") == len(["texts", "keepers"])
+    for stored in stored_frames:
+        stored.explain()
+    assert not re.search("NestedLoop|Cartesian", capsys.readouterr().out)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(group_near_duplicates(documents(spark, []))) == []
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
