@@ -84,10 +84,14 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as often as the plan says."""
+    """Each row of ``docs``, with all its columns, as often as the plan says.
+
+    The rows are dealt out by a hash at any size, so every partition holds all sources, however the input was stored.
+    """
     document = F.struct("doc_id", "source").alias("document")
     wanted = stage(plan.where("copies > 0").select(document, F.col("copies").cast("int")))
-    chosen = lookup(docs.select(document, F.struct("*").alias("row")), wanted, ["document"], "inner")
+    rows = docs.select(document, F.struct("*").alias("row"))
+    chosen = lookup(rows, wanted.hint("merge"), ["document"], "inner", small=False)
     return chosen.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
