@@ -78,7 +78,7 @@ def fit_subword_model(texts: pa.Array, labels: np.ndarray, settings: SubwordSett
     vectors = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
     output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    bags = [bag for part in slices(texts) for bag in Subwords(texts[part], settings).bags()]
+    bags = [bag for part in slices(texts, 1 << 17) for bag in Subwords(texts[part], settings).bags()]
     epochs = max(settings.epochs, -(-settings.min_steps // len(bags))) if bags else 0
     order = [index for _ in range(epochs) for index in random.permutation(len(bags))]
     for step, index in enumerate(order):
