@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from hashlib import sha256
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pytest
 import corpus_pipeline
 from barloom.llm import definitions, jobs
 from barloom.llm.__main__ import main
+from barloom.llm.capture_index import fetch_payloads
 from barloom.llm.secret_scan import SecretScanner
 from barloom.llm.simhash import group_near_duplicates
 from tests.builders import arrow_table, rows_of
@@ -71,6 +73,26 @@ def test_secret_findings_count_and_digest_the_known_shapes_only(spark, tmp_path)
     ]
 
 
+def test_results_survive_the_repeated_loss_of_all_shuffle_output(spark, strained, data_root):
+    session, data_dir = strained(100), str(data_root / "sf0.001")
+    fragile = [jobs.near_duplicate_groups, jobs.source_mix, jobs.packed_pieces, jobs.archived_pages]
+
+    def run(job) -> list[tuple]:
+        result = job(session, data_dir)
+        if job is jobs.archived_pages:
+            # Where a record lies depends on how Spark cuts the partitions. What is found there must not.
+            result = result.join(fetch_payloads(result, result), "serial").drop("archive", "offset", "serial")
+        return rows_of(result)
+
+    executor = spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor(max_workers=len(fragile)) as pool:
+        undisturbed = list(pool.map(run, fragile))
+        disturbed = [pool.submit(run, job) for job in fragile]
+        while wait(disturbed, timeout=1).not_done:
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert [result.result() for result in disturbed] == undisturbed
+
+
 def test_the_command_line_runs_a_corpus_job_with_its_options(spark, sample, tmp_path):
     assert main(["packed_pieces", sample, "--capacity", "500", "--output-dir", str(tmp_path)], spark) == 0
     lengths = spark.read.parquet(str(tmp_path / "sequences")).selectExpr("max(size(input_ids))")
