@@ -28,7 +28,7 @@ def test_every_job_is_documented():
     "options, trigger", [([], {"processingTime": "30 seconds"}), (["--once"], {"availableNow": True})]
 )
 def test_the_load_cycle_recurs_unless_it_is_asked_to_run_once(spark, tmp_path, options, trigger):
-    with patch("barloom.streaming.load_cycle.run_stream") as run_stream:
+    with patch("barloom.streaming.runner.run_stream") as run_stream:
         assert main(["scheduled_load_cycle", data_folder(tmp_path), *options], spark) == 0
     assert run_stream.call_args.args[-1].trigger == trigger
 
