@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.texts import whole_text
-from barloom.scaling.series import SUM, per_series
+from barloom.scaling.series import LENGTH, SUM, per_series
 
 PART = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 
@@ -93,9 +93,10 @@ def format_conversations(
 
     A segment holds the whole turns that start within one stretch of ``segment_chars`` characters. Nearly every
     conversation is one segment, and an endless one is spread over the cluster. The columns are conv_id,
-    ``segment_start`` (its offset in the conversation), ``text``, ``loss_spans`` (start and end of every text part
-    of ``trained_role``), ``attachments`` (kind, uri, start and tokens of every placeholder, in order) and
-    ``attachment_tokens``. Offsets count code points from 0, and ends are exclusive.
+    ``segment_start`` (its offset in the conversation), ``is_whole`` (whether it is the only one), ``text``,
+    ``loss_spans`` (start and end of every text part of ``trained_role``), ``attachments`` (kind, uri, start and
+    tokens of every placeholder, in order) and ``attachment_tokens``. Offsets count code points from 0, and ends
+    are exclusive.
 
     Turns are ordered by number, null last, then by role and content; repeated rows all stay. A null role or text
     is empty, null parts are none, and turns without a conv_id form one conversation. Other columns are ignored.
@@ -110,11 +111,13 @@ def format_conversations(
     located = placed.withColumn("turn_start", F.col("turn_end") - F.col("turn_chars"))
     segments = located.groupBy("conversation", F.floor(F.col("turn_start") / segment_chars)).agg(
         F.min("turn_start").alias("segment_start"),
+        (F.count("*") == F.max(LENGTH)).alias("is_whole"),
         F.sort_array(F.collect_list(F.struct("turn_start", "head", "trained", "parts"))).alias("turns"),
     )
     flat = segments.select(
         "conversation.conv_id",
         "segment_start",
+        "is_whole",
         F.array_join(F.transform("turns", lambda turn: _turn_text(turn["head"], turn["parts"])), "").alias("text"),
         F.flatten(F.transform("turns", _located_parts)).alias("parts"),
     )
@@ -123,6 +126,7 @@ def format_conversations(
     return flat.select(
         "conv_id",
         "segment_start",
+        "is_whole",
         "text",
         _with_fields(learned, "start", "end").alias("loss_spans"),
         _with_fields(attached, "kind", "uri", "start", "tokens").alias("attachments"),
@@ -151,33 +155,39 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give counts and digests by which they can be held against the source.
 
     Per conversation: its turns and the SHA-256 of their roles and texts, each followed by a line end; the length
-    and SHA-256 of the text under the loss; and the formatted length. SHA-256 cannot be computed in pieces, so
-    unlike formatting this needs each conversation to fit one row.
+    and SHA-256 of the text under the loss; and the formatted length. A whole segment is digested where it lies.
+    SHA-256 cannot be computed in pieces, so unlike formatting this needs a longer conversation to fit one row too.
     """
-    turns = parse_turns(F.col("text"))
+
+    def digested_if(condition: Column, text: Column) -> Column:
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
+    parsed = {"turns": parse_turns(F.col("text")), "learned": text_under_loss(F.col("text"), F.col("loss_spans"))}
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    read = segments.withColumn("turns", turns).select(
+    read = segments.withColumns(parsed).select(
         "conv_id",
+        "is_whole",
+        F.length("learned").alias("loss_chars"),
         F.size("turns").alias("n_turns"),
         F.length("text").alias("chars"),
         _struct(
             start=F.col("segment_start"),
-            said=F.array_join(lines, ""),
-            learned=text_under_loss(F.col("text"), F.col("loss_spans")),
+            said=digested_if(F.col("is_whole"), F.array_join(lines, "")),
+            learned=digested_if(F.col("is_whole"), F.col("learned")),
         ).alias("segment"),
     )
-    whole = read.groupBy("conv_id").agg(
+    whole = read.groupBy("conv_id", "is_whole").agg(
+        F.sum("loss_chars").alias("loss_chars"),
         F.sum("n_turns").alias("n_turns"),
         F.sum("chars").alias("formatted_chars"),
         F.sort_array(F.collect_list("segment")).alias("segments"),
     )
-    learned = F.array_join("segments.learned", "")
     return whole.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("segments.said", ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
+        digested_if(~F.col("is_whole"), F.array_join("segments.said", "")).alias("turns_sha256"),
+        "loss_chars",
+        digested_if(~F.col("is_whole"), F.array_join("segments.learned", "")).alias("loss_sha256"),
         "formatted_chars",
     )
 
