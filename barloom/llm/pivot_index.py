@@ -7,6 +7,9 @@ triangle inequality, a query is at least as far from a vector as their distances
 A query first searches its own pivot, which sets a score to beat, and then only the pivots that might beat it.
 Within a pivot it expands from the nearest annulus outwards and stops at the first that cannot. Tasks work on
 tiles of a bounded number of vectors and queries, so only the pivots are ever broadcast.
+
+No bound can tell equal vectors apart. But ties go to the smaller id, so of any number of copies only the first
+k + 1 can be found, one of which may be the query itself. The others are never scored.
 """
 
 from __future__ import annotations
@@ -58,11 +61,10 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The stored ``entries``, the ``pivots``, and per pivot: rows, least and greatest distance, greatest norm^2."""
+    """The ``pivots``, and the stored ``entries``: every vector with its pivot, its distance from it and its norm^2."""
 
     entries: DataFrame
     pivots: np.ndarray
-    extents: np.ndarray
     settings: IndexSettings
 
     @staticmethod
@@ -73,12 +75,7 @@ class PivotIndex:
         sample = lowest_hashes(vectors, "vec_id", settings.sample_rows, rows).toArrow()["vector"]
         wanted = min(max(settings.min_pivots, 4 * rows // settings.tile_rows), settings.max_pivots)
         pivots = _fit_pivots(_matrix(sample, width).astype(float), wanted)
-        entries = stage(vectors.mapInArrow(partial(_key_vectors, pivots=pivots), _KEYED))
-        measures = aggregates(size="count(*)", inner="min(distance)", outer="max(distance)", norm2="max(norm2)")
-        extents = np.zeros((len(pivots), 4))
-        for pivot, *extent in entries.groupBy("pivot").agg(*measures).collect():
-            extents[pivot] = extent
-        return PivotIndex(entries, pivots, extents, settings)
+        return PivotIndex(stage(vectors.mapInArrow(partial(_key_vectors, pivots=pivots), _KEYED)), pivots, settings)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` highest inner products, or all if fewer: query_id, rank from 1, vec_id and score.
@@ -87,17 +84,37 @@ class PivotIndex:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        queries = queries.select("vec_id", "vector")
+        queries, contenders = queries.select("vec_id", "vector"), _Contenders.of(self, k)
         best = partial(top_per_key, keys=["query_id"], order="score DESC, vec_id", limit=k, place="rank")
-        at_home = stage(best(self._visit(queries.withColumn("bar", F.lit(_NO_SCORE)), k, home=True)))
+        at_home = stage(best(contenders.visit(queries.withColumn("bar", F.lit(_NO_SCORE)), home=True)))
         bars = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
         bounded = queries.join(bars, "vec_id", "left").withColumn("bar", F.coalesce("bar", F.lit(_NO_SCORE)))
-        found = at_home.drop("rank").unionByName(self._visit(stage(bounded), k, home=False))
+        found = at_home.drop("rank").unionByName(contenders.visit(stage(bounded), home=False))
         return best(found).select("query_id", "rank", "vec_id", "score")
 
-    def _visit(self, queries: DataFrame, k: int, home: bool) -> DataFrame:
+
+@dataclass(frozen=True)
+class _Contenders:
+    """The entries that can be among a best ``k``, and per pivot: rows, least and greatest distance, greatest norm^2."""
+
+    k: int
+    entries: DataFrame
+    pivots: np.ndarray
+    extents: np.ndarray
+    settings: IndexSettings
+
+    @staticmethod
+    def of(index: PivotIndex, k: int) -> _Contenders:
+        entries = stage(top_per_key(index.entries, ["vector"], "vec_id", k + 1, "copy").drop("copy"))
+        measures = aggregates(size="count(*)", inner="min(distance)", outer="max(distance)", norm2="max(norm2)")
+        extents = np.zeros((len(index.pivots), 4))
+        for pivot, *extent in entries.groupBy("pivot").agg(*measures).collect():
+            extents[pivot] = extent
+        return _Contenders(k, entries, index.pivots, extents, index.settings)
+
+    def visit(self, queries: DataFrame, home: bool) -> DataFrame:
         """Search each query's own pivot, or else all the others that might reach its ``bar``."""
-        tile_rows, annulus_rows = self.settings.tile_rows, self.settings.annulus_rows
+        k, tile_rows, annulus_rows = self.k, self.settings.tile_rows, self.settings.annulus_rows
         visits = queries.mapInArrow(partial(_route, pivots=self.pivots, extents=self.extents, home=home), _VISITS)
         cuts = [
             (pivot, -(-int(self.extents[pivot, 0]) // tile_rows), -(-visitors // tile_rows))
@@ -128,12 +145,12 @@ def search_annuli(queries: pa.Table, members: pa.Table, k: int, annulus_rows: in
     ids, radii, vectors = members["vec_id"].to_numpy(), members["distance"].to_numpy(), _matrix(members["vector"])
     query_ids, bars, own = (queries[name].to_numpy()[:, None] for name in ("vec_id", "bar", "distance"))
     asked = _matrix(queries["vector"], vectors.shape[1])
-    norms2, longest2 = _norms2(asked)[:, None], members["norm2"].to_numpy().max(initial=0)
+    firsts = np.arange(0, len(ids), annulus_rows)
+    norms2, longest2 = _norms2(asked)[:, None], np.maximum.reduceat(members["norm2"].to_numpy(), firsts)
     # Doubles multiply much faster, and are exact while no sum can pass 2^53.
-    exact = float if norms2.max(initial=0) * longest2 < 2.0**104 else np.int64
+    exact = float if norms2.max(initial=0) * longest2.max(initial=0) < 2.0**104 else np.int64
     asked, vectors = asked[:, : vectors.shape[1]].astype(exact), vectors.astype(exact)
 
-    firsts = np.arange(0, len(ids), annulus_rows)
     ceilings = _highest_score(norms2, own, radii[firsts], np.maximum.reduceat(radii, firsts), longest2)
     best_scores, best_ids = np.full((len(asked), k), _NO_SCORE), np.zeros((len(asked), k), np.int64)
     for annuli in np.argsort(-ceilings, axis=1).T:
@@ -164,9 +181,13 @@ def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 def _highest_score(
     norm2: np.ndarray, distance: np.ndarray, inner: np.ndarray, outer: np.ndarray, longest2: np.ndarray
 ) -> np.ndarray:
-    """A bound on a query's score in an annulus, with a margin well beyond the rounding of the distances."""
+    """A bound on a query's score in an annulus, with a margin well beyond the rounding of the distances.
+
+    Where the lengths differ much, their product is the tighter bound.
+    """
     gap = np.maximum(0, np.maximum(inner - distance, distance - outer))
-    return (norm2 + longest2 - gap**2) / 2 + 1e-5 * (norm2 + longest2 + distance**2 + outer**2)
+    bound = np.minimum((norm2 + longest2 - gap**2) / 2, np.sqrt(norm2 * longest2))
+    return bound + 1e-5 * (norm2 + longest2 + distance**2 + outer**2)
 
 
 def _key_vectors(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -67,3 +67,21 @@ def test_distant_annuli_are_never_scored():
     best = [other for other in np.argsort(-(circle @ circle[1000]), kind="stable") if other != 1000]
     assert found["vec_id"].to_pylist() == best[:3]
     assert scoring.call_count <= 4
+
+
+def test_short_vectors_are_never_scored_once_long_ones_have_set_the_bar():
+    line = np.column_stack([np.arange(1, 4001), np.zeros(4000)]).astype(np.int32)
+    keys = {"distance": line[:, 0].astype(float), "norm2": np.square(line[:, 0], dtype=float)}
+    members = pa.table({"vec_id": np.arange(4000), "vector": list(line), **keys})
+    query = members.slice(9, 1).append_column("bar", pa.array([-(2**62)]))
+    with patch.object(pivot_index, "inner_products", wraps=pivot_index.inner_products) as scoring:
+        assert search_annuli(query, members, 3, 100)["vec_id"].to_pylist() == [3999, 3998, 3997]
+    assert scoring.call_count == 1
+
+
+def test_only_the_first_few_of_many_copies_are_candidates(spark, stored_frames):
+    rows = [(number, [1.0, 1.0] if number % 3 else [number / 200, -1.0]) for number in range(300)]
+    assert search_all(embeddings(spark, rows), 2) == plain_search(rows, 2)
+    indexed, searched = (stored for stored in stored_frames if "norm2" in stored.columns)
+    assert indexed.count() == 300
+    assert rows_of(searched.where("vector = array(256, 256)"), "vec_id") == [(1,), (2,), (4,)]
