@@ -3,7 +3,8 @@
 Each archive is read once and gives runs of captures, sorted by URL key and time. Spark cuts the key space into
 ranges of about equal size and sends every range its slice of each run. There a loser tree merges the slices
 (Knuth, "The Art of Computer Programming", 5.4.1). A capture's place in its archive ends the sort key, so even
-the history of a single URL is spread over many ranges.
+the history of a single URL is spread over many ranges. A finished index is one more sorted run, so a new crawl is
+merged into it without reading the old archives again.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ _CAPTURES = pa.schema(
         "payload_digest": pa.string(),
         "page_id": pa.int64(),
         "refers_to": pa.int64(),
+        "other_digest": pa.string(),
         "serial": pa.int64(),
     }
 )
@@ -64,22 +66,32 @@ def url_key(url: str) -> str:
     return f"{authority}){path or '/'}" + (f"?{'&'.join(sorted(query.split('&')))}" if query else "")
 
 
-def index_captures(archives: DataFrame, run_rows: int = 50_000, range_rows: int = 100_000) -> DataFrame:
+def index_captures(
+    archives: DataFrame, earlier: DataFrame | None = None, run_rows: int = 50_000, range_rows: int = 100_000
+) -> DataFrame:
     """Index the responses and revisits of all files in the column ``archive``; null and repeated names are skipped.
 
     The result is stored in order of ``SORT_KEY``, and ``serial`` rises in that order, with gaps. A response's size
-    and SHA-256 are taken from its payload, and one that contradicts its stated SHA-256 fails the job. A revisit
-    states those of the payload it stands for. The two sizes bound a task's memory and do not change the order.
+    and SHA-256 are taken from its payload, and one that contradicts its stated SHA-256 fails the job. A digest
+    that it states in any other form, such as SHA-1, is its ``other_digest``. A revisit states the size and digest
+    of the payload it stands for.
+
+    The captures of an ``earlier`` index are merged in, and its archives are not read again. The two sizes bound a
+    task's memory and do not change the order.
     """
     spark = archives.sparkSession
-    names = stage(archives.select("archive").dropna().distinct())
+    names = archives.select("archive").dropna().distinct()
+    names = stage(names if earlier is None else names.join(earlier.select("archive").distinct(), "archive", "anti"))
     dealt = names.repartitionByRange(max(1, min(names.count(), 100_000)), "archive").sortWithinPartitions("archive")
     schema = from_arrow_schema(_CAPTURES)
     runs = stage(dealt.mapInArrow(partial(_sorted_runs, run_rows=run_rows), schema))
+    runs = runs.withColumn("run", F.expr(f"serial DIV {int(run_rows)}"))
+    if earlier is not None:
+        runs = runs.union(earlier.select(*_CAPTURES.names, F.lit(-1).alias("run")))
     ranges = max(spark.sparkContext.defaultParallelism, -(-runs.count() // range_rows))
     # A shuffle keeps no order, so each run's slice is put back together by its serial numbers.
-    slices = runs.repartitionByRange(ranges, *SORT_KEY).sortWithinPartitions("serial")
-    return stage(slices.mapInArrow(partial(_merge_range, run_rows=run_rows), schema))
+    slices = runs.repartitionByRange(ranges, *SORT_KEY).sortWithinPartitions("run", "serial")
+    return stage(slices.mapInArrow(_merge_range, schema))
 
 
 def capture_history(index: DataFrame, url: str) -> DataFrame:
@@ -88,14 +100,19 @@ def capture_history(index: DataFrame, url: str) -> DataFrame:
 
 
 def fetch_payloads(captures: DataFrame, index: DataFrame) -> DataFrame:
-    """The ``serial`` and ``payload`` of some rows of an index. A revisit gets that of a response with its digest."""
-    place = F.min(F.struct("archive", "offset")).alias("place")
-    holders = stage(index.where("record_type = 'response'").groupBy("payload_digest").agg(place))
-    wanted = lookup(captures.select("serial", "payload_digest"), holders, ["payload_digest"], "inner")
+    """The ``serial`` and ``payload`` of some rows of an index.
+
+    A revisit gets the payload of a response with its digest, in either form, and null if the index has none.
+    """
+    digests = F.explode(F.array_compact(F.array("payload_digest", "other_digest"))).alias("payload_digest")
+    responses = index.where("record_type = 'response'").select(digests, F.struct("archive", "offset").alias("place"))
+    holders = stage(responses.groupBy("payload_digest").agg(F.min("place").alias("place")))
+    wanted = lookup(captures.select("serial", "payload_digest"), holders, ["payload_digest"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            yield pa.record_batch({"serial": [row["serial"]], "payload": [next(read_records(**row["place"])).payload]})
+            payload = row["place"] and next(read_records(**row["place"])).payload
+            yield pa.record_batch({"serial": [row["serial"]], "payload": pa.array([payload], pa.binary())})
 
     return wanted.mapInArrow(fetch, "serial long, payload binary")
 
@@ -148,27 +165,29 @@ def _capture(archive: str, record: Record) -> tuple:
     """The columns of ``_CAPTURES`` up to the serial number."""
     fields = record.fields
     url, stated = fields.get("warc-target-uri", "").strip("<>"), fields.get("warc-payload-digest", "")
+    claimed = stated.removeprefix("sha256:")
     if fields["warc-type"] == "response":
         size, digest = len(record.payload), hashlib.sha256(record.payload).hexdigest()
         if re.fullmatch("sha256:[0-9a-f]{64}", stated) and stated != f"sha256:{digest}":
             raise ValueError(f"{archive} is damaged at byte {record.offset}: the payload contradicts its digest")
     else:
-        size, digest = _number(record.http.get("content-length")), stated.removeprefix("sha256:")
+        size, digest = _number(record.http.get("content-length")), claimed
+    other_digest = None if claimed in ("", digest) else claimed
     timestamp = re.sub(r"\D", "", fields.get("warc-date", ""))[:14]
     place = (archive, record.offset, record.length)
     pages = (_number(fields.get("warc-page-id")), _number(fields.get("warc-refers-to-page-id")))
-    return url_key(url), timestamp, *place, url, fields["warc-type"], size, digest, *pages
+    return url_key(url), timestamp, *place, url, fields["warc-type"], size, digest, *pages, other_digest
 
 
 def _number(field: str | None) -> int | None:
     return int(field) if field and re.fullmatch(r"-?[0-9]+", field) else None
 
 
-def _merge_range(batches: Iterator[pa.RecordBatch], run_rows: int) -> Iterator[pa.RecordBatch]:
+def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (received := list(batches)):
         return
     captures = pa.Table.from_batches(received).combine_chunks()
-    edges = np.flatnonzero(np.diff(captures["serial"].to_numpy() // run_rows, prepend=-1, append=-1))
+    edges = [0, *(np.flatnonzero(np.diff(captures["run"].to_numpy())) + 1), len(captures)]
 
     def read_slice(start: int, end: int) -> Iterator[tuple]:
         for at in range(start, end, 256):
@@ -179,5 +198,5 @@ def _merge_range(batches: Iterator[pa.RecordBatch], run_rows: int) -> Iterator[p
     first = TaskContext.get().partitionId() << 33
     while rows := [key[-1] for key in islice(merged, 8192)]:
         serials = pa.array(np.arange(first, first + len(rows)))
-        yield from captures.take(rows).drop_columns("serial").append_column("serial", serials).to_batches()
+        yield from captures.take(rows).drop_columns(["serial", "run"]).append_column("serial", serials).to_batches()
         first += len(rows)

@@ -134,9 +134,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str, bounds: SampleBounds = S
     return TOXICITY.report(docs, model.score("text"))
 
 
-def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all pages to WARC archives in ``output_dir``, read those back, and return their ordered index."""
+def archived_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, earlier_index: str | None = None
+) -> DataFrame:
+    """Write all pages to WARC archives in ``output_dir``, read those back, and return their ordered index.
+
+    ``earlier_index`` is the saved result of an earlier crawl, whose captures are merged in.
+    """
     pages = use_all_cores(read_corpus_table(spark, data_dir, "pages"), "page_id")
-    index = index_captures(write_archives(pages, output_dir or fresh_folder(spark, "archives")))
+    earlier = spark.read.parquet(escape_glob(earlier_index)) if earlier_index else None
+    index = index_captures(write_archives(pages, output_dir or fresh_folder(spark, "archives")), earlier)
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return index.select(*first, *(name for name in index.columns if name not in first))

@@ -93,6 +93,30 @@ def test_the_index_is_in_global_order_even_where_one_url_fills_many_ranges(strai
     assert len({row.serial >> 33 for row in history}) >= 3
 
 
+def test_a_new_crawl_is_merged_into_an_index_without_reading_the_old_archives(spark, tmp_path):
+    def crawl(name: str, hours: range):
+        rows = [(hour, f"http://example.org/{hour % 3}", name, NOON + timedelta(hours=hour)) for hour in hours]
+        return write_archives(frame(spark, PAGES, rows), str(tmp_path / name), F.col("fetched_at"))
+
+    old, new = crawl("old", range(0, 60, 2)), crawl("new", range(1, 60, 2))
+    earlier = with_clashing_columns(index_captures(old), "run")
+    for path in tmp_path.glob("old/*.warc.gz"):
+        path.write_bytes(b"no longer readable")
+    merged = index_captures(old.union(new), earlier, run_rows=4, range_rows=10)
+    assert [page for _, page in rows_of(merged, "serial", "page_id")] == sorted(range(60), key=lambda hour: hour % 3)
+
+
+def test_revisits_of_other_crawlers_find_their_payload_and_none_is_lost(spark, tmp_path):
+    def record(kind: str, path: str, digest: str, body: str = "") -> bytes:
+        head = f"WARC-Type: {kind}\r\nWARC-Target-URI: <http://example.org/{path}>\r\nWARC-Payload-Digest: {digest}"
+        return gzip.compress(f"WARC/1.0\r\n{head}\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode())
+
+    records = [("response", "a", "sha1:AAAA", "body"), ("revisit", "b", "sha1:AAAA"), ("revisit", "c", "sha1:BBBB")]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(record(*fields) for fields in records))
+    index = index_captures(frame(spark, "archive string", [(str(tmp_path / "other.warc.gz"),)]))
+    assert [payload for _, payload in rows_of(fetch_payloads(index, index))] == [b"body", b"body", None]
+
+
 def test_damage_is_reported_not_passed_over(spark, tmp_path):
     archives = write_archives(frame(spark, PAGES, [(1, "http://example.org/", "intact")]), str(tmp_path))
     (path,) = Path(tmp_path).glob("*.warc.gz")
