@@ -2,51 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barloom.functions import aggregates, formulas
 from barloom.functions.numbers import clamp, finite, ten_thousandths
 from barloom.functions.text import is_named
 from barloom.models.fitted import Fitted
-from barloom.scaling.joins import fan_out_join, lookup
+from barloom.scaling.joins import lookup
 from barloom.scaling.scratch import checkpoint
 
 MIN_DAYS = 30
 
 
-def infer_sectors(candles: DataFrame) -> Fitted:
+def infer_sectors(candles: DataFrame, tile_size: int = 512) -> Fitted:
     """Give each ticker the sector whose daily moves, net of the market's, it follows most closely.
 
     A ticker is always left out of the sector it is compared with. Moves are whole numbers, so taking it out
-    of a total is exact, and every prediction is one on a ticker held out from training.
+    of a total is exact, and every prediction is one on a ticker held out from training. A task compares about
+    ``tile_size`` tickers with at most about as many sectors, which bounds its memory and does not change the result.
     """
     moves = checkpoint(_moves_against_market(candles))
-    sector_moves = checkpoint(
-        moves.where("known_sector IS NOT NULL")
-        .selectExpr("known_sector AS sector", "trade_day", "move")
-        .groupBy("sector", "trade_day")
-        .agg(*aggregates(total="sum(move)", members="count(*)"))
-    )
-    own = "int(sector <=> known_sector)"
-    # The sum of products over its standard error: a resemblance on few days counts for less.
-    evidence = "try_divide(sum(move * others), sqrt(sum(others * others)))"
-    best = (
-        fan_out_join(moves, sector_moves, ["trade_day"], spread_by=["ticker"])
-        .where(f"members > {own}")
-        .withColumns(formulas(others=f"(total - {own} * move) / sqrt(members - {own})"))
-        .groupBy("ticker", "sector")
-        .agg(*aggregates(evidence=f"round({evidence}, 3)"))
-        .groupBy("ticker")
-        .agg(*aggregates(closest="max(struct(evidence, sector)).sector"))
-    )
-    tickers = checkpoint(moves.select("ticker", "known_sector").distinct().join(best, "ticker", "left"))
+    labels = checkpoint(moves.select("ticker", "known_sector").distinct())
+    counts = labels.selectExpr("count(*) AS ticker", "count(DISTINCT known_sector) AS sector").first().asDict()
+    per_tile = _closest_per_tile(moves, {side: max(-(-count // tile_size), 1) for side, count in counts.items()})
+    best = per_tile.groupBy("ticker").agg(*aggregates(closest="max(struct(evidence, sector)).sector"))
+    tickers = checkpoint(labels.join(best, "ticker", "left"))
     prediction = F.coalesce("closest", _commonest_of_others(tickers))
     rows = tickers.select("ticker", "known_sector", prediction.alias("predicted_sector"))
     quality = aggregates(held_out_tickers="count(known_sector)", accuracy="avg(int(known_sector = predicted_sector))")
     return Fitted(rows, rows.agg(*quality).first().asDict())
 
 
+def _closest_per_tile(moves: DataFrame, blocks: dict[str, int]) -> DataFrame:
+    """Each ticker's best sector within each block of sectors. A series travels once per block, not once per pair."""
+
+    def closest(tickers: pd.DataFrame, sectors: pd.DataFrame) -> pd.DataFrame:
+        if tickers.empty or sectors.empty:
+            return pd.DataFrame()
+        by_day = sectors.pivot(index="sector", columns="day", values=["total", "members"]).sort_index(ascending=False)
+        totals, members = (by_day[name].fillna(0).to_numpy(float) for name in ("total", "members"))
+        series = tickers.pivot(index="ticker", columns="day", values="move").reindex(columns=by_day["total"].columns)
+        moved, traded = series.fillna(0).to_numpy(float), series.notna().to_numpy(float)
+        others = totals / np.sqrt(np.maximum(members, 1))
+        products, squares = moved @ others.T, traded @ np.square(others).T
+
+        own = by_day.index.get_indexer(tickers.groupby("ticker")["known_sector"].first().reindex(series.index))
+        inside, own = np.flatnonzero(own >= 0), own[own >= 0]
+        rest = traded[inside] * (totals[own] - moved[inside]) / np.sqrt(np.maximum(members[own] - 1, 1))
+        products[inside, own], squares[inside, own] = (moved[inside] * rest).sum(axis=1), np.square(rest).sum(axis=1)
+
+        # The sum of products over its standard error: a resemblance on few days counts for less.
+        scores = np.divide(products, np.sqrt(squares), out=np.full_like(products, -np.inf), where=squares > 0).round(3)
+        found = {"ticker": series.index, "sector": by_day.index[scores.argmax(axis=1)], "evidence": scores.max(axis=1)}
+        return pd.DataFrame(found)[np.isfinite(found["evidence"])]
+
+    def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
+        tile = ["ticker_block", "sector_block"]
+        dealt = rows.selectExpr(
+            "*",
+            f"pmod(xxhash64({side}), {blocks[side]}) AS {side}_block",
+            f"explode(sequence(0L, {blocks[other] - 1})) AS {other}_block",
+        )
+        return dealt.repartition(min(blocks[side] * blocks[other], 100_000), *tile).groupBy(*tile)
+
+    daily = moves.selectExpr("ticker", "known_sector", "unix_date(trade_day) AS day", "move")
+    labelled = daily.where("known_sector IS NOT NULL").withColumnRenamed("known_sector", "sector")
+    sums = checkpoint(labelled.groupBy("sector", "day").agg(*aggregates(total="sum(move)", members="count(*)")))
+    tiles = tiled(daily, "ticker", "sector").cogroup(tiled(sums, "sector", "ticker"))
+    return tiles.applyInPandas(closest, "ticker string, sector string, evidence double")
+
+
 def _moves_against_market(candles: DataFrame) -> DataFrame:
     """Each day's return in units of the ticker's own spread, less the market's mean. No label is involved."""
     of_ticker = {

@@ -217,6 +217,16 @@ def test_sectors_are_inferred_without_a_tickers_own_label(spark):
     assert rows_of(relabelled.rows)[3] == (NAMES[3], "all alone", "sector 0")
 
 
+def test_many_sectors_are_compared_in_tiles_with_the_same_result(spark):
+    random = np.random.default_rng(1)
+    truth = np.arange(90) % 30
+    returns = random.normal(size=(90, 80)) + random.normal(size=(30, 80))[truth]
+    returns[random.random(returns.shape) < 0.2] = np.nan
+    candles = candles_of(spark, returns, [None, "all alone", *(f"sector {number}" for number in truth[2:])])
+    whole, tiled = (sectors.infer_sectors(candles, tile_size) for tile_size in (512, 12))
+    assert rows_of(tiled.rows) == rows_of(whole.rows) and tiled.quality["accuracy"] > 0.9
+
+
 def test_a_ticker_without_shared_days_still_gets_another_tickers_sector(spark):
     returns = np.random.default_rng(0).normal(size=(2, 60))
     returns[0, 30:], returns[1, :30] = np.nan, np.nan
