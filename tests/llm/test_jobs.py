@@ -99,6 +99,16 @@ def test_the_command_line_runs_a_corpus_job_with_its_options(spark, sample, tmp_
     assert rows_of(lengths.toDF("longest")) == [(500,)]
 
 
+def test_the_command_line_merges_a_crawl_into_a_saved_index(spark, data_root, tmp_path):
+    def crawl(name: str, *options: str) -> list[tuple]:
+        folders = ["--output-dir", str(tmp_path / name), "--save-result", str(tmp_path / f"{name} index")]
+        assert main(["archived_pages", str(data_root / "sf0.001"), *folders, *options], spark) == 0
+        return [row[1:] for row in rows_of(spark.read.parquet(folders[-1]), "serial", "url_key")]
+
+    first = crawl("first")
+    assert crawl("second", "--earlier-index", str(tmp_path / "first index")) == sorted(first * 2)
+
+
 def test_each_stage_of_the_pipeline_takes_effect_and_a_rerun_resumes(spark, sample, tmp_path):
     pieces = corpus_pipeline.run(spark, sample, str(tmp_path))
     docs, labels = (spark.read.parquet(f"{sample}/{name}.parquet") for name in ("documents", "labels"))
