@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -24,9 +23,12 @@ from barloom.scaling.series import IS_LAST, LENGTH, Series
 
 MIN_COMMON_DAYS = 20
 
-# A task holds the daily returns of two blocks of tickers at a time.
+# A task holds the daily returns of about two blocks of tickers at a time.
 _BLOCK_TICKERS = 512
-_MAX_TASKS = 100_000
+
+# A task works through as many tiles as hold this many pairs, or this many daily returns.
+_TASK_PAIRS = 500_000
+_TASK_RETURNS = 5_000_000
 
 
 def portfolio_risk(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -65,18 +67,19 @@ def portfolio_risk(requests: DataFrame, history: DataFrame) -> DataFrame:
 def pair_correlations(requests: DataFrame, candles: DataFrame) -> DataFrame:
     """The correlation of daily returns of every two tickers that were requested together.
 
-    Tickers are hashed into blocks, and the pairs between two blocks form a tile. A ticker's history is sent once
-    to each tile that needs it, however many pairs it has there, and only one row per pair comes back.
+    Pairs are grouped into tiles along the lists that ask for them, so the work follows the requests and not the
+    square of the market. A ticker's history is sent once to each tile that needs it, however many pairs it has
+    there, and only one row per pair comes back.
     """
     points = "collect_list(struct(unix_date(trade_day) AS day, daily_return))"
     packed = candles.groupBy("ticker").agg(*aggregates(points=points, days="count(*)"))
     histories = stage(packed.where(f"days >= {MIN_COMMON_DAYS}"))
-    spark = candles.sparkSession
-    blocks = max(-(-histories.count() // _BLOCK_TICKERS), math.isqrt(2 * spark.sparkContext.defaultParallelism))
-    tile = f"pmod(xxhash64(shorter), {blocks}) * {blocks} + pmod(xxhash64(longer), {blocks})"
-    pairs = stage(_requested_pairs(requests, histories.drop("points")).withColumns(formulas(tile=tile)))
+    listed = checkpoint(_listed_tickers(requests, histories.select("ticker", "days")))
+    task_share = f"list_size / {2 * _TASK_PAIRS} + days * blocks / {_TASK_RETURNS}"
+    needed = listed.selectExpr(f"ceil(count(*) / {_BLOCK_TICKERS})", f"ceil(sum({task_share}))").first()
+    shared_tiles, tasks = (max(count or 0, candles.sparkSession.sparkContext.defaultParallelism) for count in needed)
+    pairs = stage(_requested_pairs(listed, shared_tiles))
     members = pairs.selectExpr("tile AS needed_in", "explode(array(shorter, longer)) AS ticker").distinct()
-    tasks = min(blocks**2, _MAX_TASKS)
     schema = "shorter string, longer string, requests bigint, common_days bigint, correlation double"
     return (
         pairs.repartition(tasks, "tile")
@@ -92,7 +95,7 @@ def pair_correlations(requests: DataFrame, candles: DataFrame) -> DataFrame:
 def correlated_groups(correlations: DataFrame, threshold: float) -> DataFrame:
     """Group the tickers that a chain of correlations of at least ``threshold`` connects."""
     is_link = f"correlation >= {float(threshold)}D"
-    pairs = checkpoint(correlations.selectExpr("ticker_a AS a", "ticker_b AS b", f"{is_link} AS linked"))
+    pairs = stage(correlations.selectExpr("ticker_a AS a", "ticker_b AS b", f"{is_link} AS linked"))
     members = checkpoint(
         pairs.selectExpr("explode(array(a, b)) AS node", "linked")
         .groupBy("node")
@@ -135,27 +138,34 @@ def _tile_correlator() -> Callable[[pa.Table, pa.Table], pa.Table]:
     return correlate
 
 
-def _requested_pairs(requests: DataFrame, traded: DataFrame) -> DataFrame:
-    """The pairs to correlate, the ticker with the ``shorter`` history first, with their number of requests.
-
-    The result is by definition one row per pair. Tickers without enough history go before pairing, a list
-    that is requested again and again is paired once, and a very long list is spread over many tasks.
-    """
+def _listed_tickers(requests: DataFrame, traded: DataFrame) -> DataFrame:
+    """One row per distinct list and ticker with enough history, with its ``block`` among the list's ``blocks``."""
     lists = (
         symbol_lists(requests)
         .selectExpr("request_id", "sort_array(symbols) AS symbols")
         .groupBy("symbols")
         .agg(*aggregates(list_id="min(request_id)", requests="count(*)"))
+        .withColumns(formulas(list_size="size(symbols)", blocks=f"ceil(size(symbols) / {_BLOCK_TICKERS})"))
+        .where("list_size > 1")
     )
-    listed = lists.selectExpr("list_id", "requests", "explode(symbols) AS ticker")
-    members = checkpoint(lookup(listed, traded, ["ticker"], "inner"))
+    listed = lists.selectExpr("* EXCEPT (symbols)", "explode(symbols) AS ticker")
+    return lookup(listed, traded, ["ticker"], "inner").withColumns(formulas(block="pmod(xxhash64(ticker), blocks)"))
+
+
+def _requested_pairs(listed: DataFrame, shared_tiles: int) -> DataFrame:
+    """The pairs to correlate, the ticker with the ``shorter`` history first, with their ``requests`` and ``tile``.
+
+    A list of one block lies whole in one of the ``shared_tiles``. A longer one has a tile for every two of its
+    blocks, and so is spread over many tasks. A pair that is in several lists is correlated once, with the first.
+    """
+    tile = f"IF(blocks = 1, pmod(xxhash64(list_id), {shared_tiles}), xxhash64(list_id, block, other_block))"
     return (
         fan_out_join(
-            members.selectExpr("list_id", "requests", "ticker AS shorter", "days"),
-            members.selectExpr("list_id", "ticker AS longer", "days AS other_days"),
+            listed.selectExpr("list_id", "requests", "blocks", "ticker AS shorter", "days", "block"),
+            listed.selectExpr("list_id", "ticker AS longer", "days AS other_days", "block AS other_block"),
             ["list_id"],
         )
         .where("days < other_days OR (days = other_days AND shorter < longer)")
         .groupBy("shorter", "longer")
-        .agg(*aggregates(requests="sum(requests)"))
+        .agg(*aggregates(requests="sum(requests)", tile=f"min_by({tile}, list_id)"))
     )
