@@ -73,7 +73,9 @@ def pair_correlations(requests: DataFrame, candles: DataFrame) -> DataFrame:
     """
     points = "collect_list(struct(unix_date(trade_day) AS day, daily_return))"
     packed = candles.groupBy("ticker").agg(*aggregates(points=points, days="count(*)"))
-    histories = stage(packed.where(f"days >= {MIN_COMMON_DAYS}"))
+    # Two plain arrays take 12 bytes a day in a shuffled row, where an array of structs takes 32.
+    flat = packed.selectExpr("ticker", "days", "points.day AS trade_days", "points.daily_return AS returns")
+    histories = stage(flat.where(f"days >= {MIN_COMMON_DAYS}"))
     listed = checkpoint(_listed_tickers(requests, histories.select("ticker", "days")))
     task_share = f"list_size / {2 * _TASK_PAIRS} + days * blocks / {_TASK_RETURNS}"
     needed = listed.selectExpr(f"ceil(count(*) / {_BLOCK_TICKERS})", f"ceil(sum({task_share}))").first()
@@ -119,7 +121,7 @@ def _tile_correlator() -> Callable[[pa.Table, pa.Table], pa.Table]:
         return deviations / np.linalg.norm(deviations, axis=1, keepdims=True)
 
     def correlate(pairs: pa.Table, histories: pa.Table) -> pa.Table:
-        days, returns = (values.to_numpy() for values in pc.list_flatten(histories["points"]).flatten())
+        days, returns = (pc.list_flatten(histories[name]).to_numpy() for name in ("trade_days", "returns"))
         calendar, columns = np.unique(days, return_inverse=True)
         matrix = np.full((len(histories), len(calendar)), np.nan)
         matrix[np.repeat(np.arange(len(histories)), histories["days"].to_numpy()), columns] = returns

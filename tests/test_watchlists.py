@@ -42,3 +42,11 @@ def test_long_repeated_and_overlapping_lists_give_each_pair_once(spark, strained
     result = market.watchlist_correlations(spark if broadcasts else strained(160), data_dir).toArrow()
     assert result.num_rows > 400
     assert_as_defined(result, "watchlist_correlations", data_dir)
+
+
+def test_a_list_ships_each_history_once_and_as_plain_numbers(spark, tmp_path, stored_frames):
+    market.watchlist_correlations(spark, watched_market(tmp_path, [TICKERS]))
+    (pairs,) = [rows for rows in stored_frames if "tile" in rows.columns]
+    assert pairs.selectExpr("tile", "explode(array(shorter, longer))").distinct().count() == len(TICKERS)
+    arrays = [kind for rows in stored_frames for _, kind in rows.dtypes if kind.startswith("array")]
+    assert arrays == ["array<int>", "array<double>"]
