@@ -46,6 +46,9 @@ EXPORT_SCHEMA = (
     "rsi_14 double, sharpe_ratio double"
 )
 
+# About a gigabyte of JSON text.
+PLAIN_EXPORT_RECORDS = 1_000_000
+
 _DOCUMENT_RESULT = ["ticker", "bar_time", "close_price", *METRIC_COLUMNS]
 
 
@@ -126,16 +129,24 @@ def transform_requested_batches(
 
 
 def transform_json_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: TransformConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: TransformConfig = DEFAULT_CONFIG,
+    plain_up_to: int = PLAIN_EXPORT_RECORDS,
 ) -> DataFrame:
     """Hand the enriched records to consumers without Spark, as JSON lines that any parser accepts.
 
     Every run writes a new folder. The result is read back from it in strict mode, as proof that it is usable.
+    The text is some forty times the size of the feed in Parquet, so a feed of more than ``plain_up_to`` records
+    is exported as ``.json.gz`` files. With 0 every export that holds a record is.
     """
-    records = with_metadata(transform_feed(read_feed(spark, data_dir), config))
+    feed = read_feed(spark, data_dir)
+    records = with_metadata(transform_feed(feed, config))
+    compressed = feed.hot_tickers.all_rows > plain_up_to
     output = Output(spark, output_dir, "transform_json_export")
-    folder = output.export_json("export", records.withColumnRenamed("bar_time", "bar_date"))
-    output.report(exported_to=folder)
+    folder = output.export_json("export", records.withColumnRenamed("bar_time", "bar_date"), compressed)
+    output.report(exported_to=folder, compressed=compressed)
     return spark.read.json(escape_glob(folder), EXPORT_SCHEMA, mode="FAILFAST", allowNonNumericNumbers=False)
 
 

@@ -17,6 +17,10 @@ from barloom.sources.tables import publish
 
 log = logging.getLogger("barloom")
 
+# Repeated field names are most of the text, so the fastest level does well. A gzip file is read by one task
+# only, hence the limit on its length.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "100000"}
+
 
 class Output:
     """Writes below ``folder``, or below a fresh folder in shared storage if none is given."""
@@ -34,15 +38,15 @@ class Output:
         """Replace a table with these rows and return them as stored."""
         return publish(rows, self.path(name), partition_by)
 
-    def export_json(self, name: str, rows: DataFrame) -> str:
+    def export_json(self, name: str, rows: DataFrame, compressed: bool = False) -> str:
         """Write strictly valid JSON lines to a new folder and return its path.
 
         Doubles have four decimals, NaN and infinity become null, nulls are written out, and instants are
-        ISO texts in UTC.
+        ISO texts in UTC. If ``compressed``, the same lines go into ``.json.gz`` files.
         """
         folder = f"{self.path(name)}/{_run_name()}"
         columns = [f"{round_result(c)} AS {c}" if kind == "double" else c for c, kind in rows.dtypes]
-        rows.selectExpr(*columns).write.option("timeZone", "UTC").json(
+        rows.selectExpr(*columns).write.options(timeZone="UTC", **(_GZIP_OPTIONS if compressed else {})).json(
             folder, ignoreNullFields=False, encoding="UTF-8", timestampFormat="yyyy-MM-dd'T'HH:mm:ss'Z'"
         )
         return folder

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import json
 import math
 
@@ -153,6 +154,24 @@ def test_export_is_strict_json_with_every_column(spark, tmp_path):
     assert (exported["trailing_pe"], exported["forward_pe"], exported["ma_7"]) == (None, 1.2346, None)
 
 
+def test_a_large_export_holds_the_same_lines_in_gzip_files(spark, tmp_path):
+    records = [bar("A", n, 10.0 + n % 7, sector='Café "quoted"', industry="") for n in range(200)]
+    data_dir = data_folder(tmp_path / "in", raw_bars=numbered(records))
+    plain = transform_json_export(spark, data_dir, str(tmp_path / "plain"), plain_up_to=200)
+    packed = transform_json_export(spark, data_dir, str(tmp_path / "packed"), plain_up_to=199)
+    assert rows_of(packed) == rows_of(plain)
+
+    def exported(text: bytes) -> dict[int, dict]:
+        rows = [json.loads(line.decode("utf-8"), parse_constant=pytest.fail) for line in text.splitlines()]
+        return {row["record_id"]: row for row in rows if row.pop("transformation_timestamp")}
+
+    text = b"".join(path.read_bytes() for path in (tmp_path / "plain/export").glob("*/part-*.json"))
+    archives = b"".join(path.read_bytes() for path in (tmp_path / "packed/export").glob("*/part-*.json.gz"))
+    assert len(exported(text)) == 200
+    assert exported(gzip.decompress(archives)) == exported(text)
+    assert len(archives) < len(text) / 4
+
+
 def test_values_near_the_limits_of_their_types_leave_no_nan_or_infinity(spark):
     sizes = {"volume": 2**63 - 1, "average_volume": 1, "trailing_pe": 1e308, "forward_pe": -1e308}
     prices = [1.7e308, 5e-324, 1e300, 0.0001, 1e16] * 4
