@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from barloom.functions import aggregates, aliased, formulas
 from barloom.functions.dates import second_of_day, trading_session, utc_day
 from barloom.operators.bar_metrics import TYPICAL_PRICE, with_daily_return
-from barloom.scaling.hot_keys import HotKeys
+from barloom.scaling.hot_keys import HotKeys, in_bounded_tasks
 from barloom.sources.schemas import PRICES
 
 BY_DAY = "PARTITION BY ticker ORDER BY trade_day"
@@ -27,14 +27,15 @@ def daily_candles(bars: DataFrame, hot_tickers: HotKeys) -> DataFrame:
     """One candle per ticker and UTC day, from the corrected bars; company fields come from the day's last.
 
     Most tickers have about one bar per candle, so aggregating before a shuffle would gain nothing. They are
-    shuffled once, by ticker, which also serves whatever is computed per ticker next. Hot tickers are first
-    reduced to one bar per day by aggregations that spread over the cluster.
+    shuffled once, by ticker, into tasks of bounded size, which also serves whatever is computed per ticker next.
+    Hot tickers are first reduced to one bar per day by aggregations that spread over the cluster.
     """
     day = aliased(trade_day=utc_day("bar_time"), bars="1L")
     bars = bars.selectExpr("record_id", "ticker", "bar_time", *day, *PRICES, "volume", "sector", "market_cap")
     if hot_tickers:
         ordinary, oversized = hot_tickers.separate(bars)
         bars = ordinary.unionByName(_merged_by_day(corrected_bars(oversized)))
+    bars = in_bounded_tasks(bars, ["ticker"], hot_tickers.all_rows)
     # Ordering by the day as well lets the aggregation by day reuse the window's sort.
     corrected_later = f"lead(bar_time) OVER ({BY_DAY}, bar_time, record_id) <=> bar_time"
     counted = bars.withColumns(formulas(superseded=corrected_later)).where("NOT superseded")

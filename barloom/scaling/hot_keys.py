@@ -21,6 +21,9 @@ _FIRST_LOOK_KEYS = 100
 # The pieces of a hot key reach tasks by hash, which evens out only if there are many more pieces than tasks.
 _PIECES_PER_TASK = 16
 
+# A task holds its rows once for every sort and aggregation that follows the shuffle.
+_SORTED_TASK_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -80,6 +83,18 @@ def salt(rows: DataFrame, columns: list[str] | None = None) -> str:
     return f"xxhash64({', '.join(['spark_partition_id()', *columns])})"
 
 
+def in_bounded_tasks(rows: DataFrame, keys: list[str], all_rows: int) -> DataFrame:
+    """Prepare up to ``all_rows`` rows for windows by ``keys``, so that more rows make more tasks, not larger ones.
+
+    Adaptive execution only merges a window's partitions; it never splits them. Few rows are left to it.
+    """
+    spark = rows.sparkSession
+    cores, tasks = spark.sparkContext.defaultParallelism, -(-all_rows // _SORTED_TASK_ROWS)
+    if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return rows
+    return rows.repartition(-(-tasks // cores) * cores, *keys)
+
+
 def key_sizes(rows: DataFrame, keys: list[str], name: str = "_rows") -> DataFrame:
     """The number of rows per key. Counting is combined before the shuffle, so skew does it no harm."""
     return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {name}"))

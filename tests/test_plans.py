@@ -7,8 +7,12 @@ import re
 import pytest
 
 from barloom.catalog import all_jobs
+from barloom.operators.feed import Feed
+from barloom.operators.market import breadth
 from barloom.operators.requests import new_request
 from barloom.plans.readers import read_requested_history
+from barloom.session import prepare
+from tests.builders import rows_of
 
 
 @pytest.fixture
@@ -72,3 +76,26 @@ def test_correlations_store_each_history_once_and_none_per_pair(plan_of, stored_
 def test_the_rows_of_a_hot_ticker_are_stored_once(strained, data_root, stored_frames):
     all_jobs()["risk_metrics"](strained(100), str(data_root / "sf0.001"))
     assert sum("daily_return" in rows.columns for rows in stored_frames) == 1
+
+
+def test_a_large_feed_is_sorted_into_candles_by_more_tasks_than_the_session_sets(spark, capsys):
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    # A made-up market of 3,000 tickers that rise on each of 100 days.
+    records = session.range(300_000).selectExpr(
+        "id AS record_id",
+        "translate(string(id DIV 100), '0123456789', 'ABCDEFGHIJ') AS ticker",
+        "string(date_add(DATE '2024-01-01', int(id % 100))) AS bar_date",
+        *(f"1D + id % 100 AS {price}_price" for price in ("open", "high", "low", "close")),
+        "1L AS volume",
+        "'' AS sector",
+        "1L AS market_cap",
+    )
+    candles = Feed(records).candles()
+    per_task = candles.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(rows_of(per_task, "count")) < (100_000,)
+
+    days = breadth(candles)
+    days.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(ticker") == 1
+    assert rows_of(days, "tickers", "advancers", "new_highs") == [(3000, 0, 0)] + [(3000, 3000, 3000)] * 99
